@@ -6,32 +6,48 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import ident
+from riskloom.functions.sqltext import ident, literals
 
 
 class DateForm(NamedTuple):
-    """A way of writing a date: a pattern for the whole text, and SQL that makes ``{text}`` ISO."""
+    """A way of writing a date: SQL that recognises ``{text}`` by its shape, and SQL that makes it ISO."""
 
-    pattern: str
+    shape: str
     as_iso: str
 
 
-_YEAR = r"(?!0000)\d{4}"
-_MONTH_NUMBER = "find_in_set(lower(left({text}, 3)), 'jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec')"
-_MONTH_AND_DAY = "replace(substring_index({text}, '/', 2), '/', '-')"
+# The cast to a date checks digits and calendar, so the common forms need no regular expression. Their
+# shapes only rule out what the cast would let pass: signs, padding, one-digit parts and a trailing time.
+_STARTS_WITH_YEAR = "instr({text}, '-') = 5 AND {text} >= '0001'"
+_MONTH_NAMES = "jan-,feb-,mar-,apr-,may-,jun-,jul-,aug-,sep-,oct-,nov-,dec-"
 
-ISO_DAY = DateForm(rf"{_YEAR}-\d\d-\d\d", "{text}")
-ISO_MONTH = DateForm(rf"{_YEAR}-\d\d", "{text}")
-NAMED_MONTH = DateForm(rf"[A-Za-z]{{3}}-{_YEAR}", f"concat(right({{text}}, 4), '-', {_MONTH_NUMBER})")
-US_DAY = DateForm(rf"\d\d?/\d\d?/{_YEAR}", f"concat(right({{text}}, 4), '-', {_MONTH_AND_DAY})")
-US_DAY_SHORT_YEAR = DateForm(r"\d\d?/\d\d?/\d\d", f"concat('20', right({{text}}, 2), '-', {_MONTH_AND_DAY})")
+# 2018-01-31
+ISO_DAY = DateForm(
+    f"""octet_length({{text}}) = 10 AND {_STARTS_WITH_YEAR}
+        AND substring({{text}}, 8) IN ({literals(f"-{day:02d}" for day in range(1, 32))})""",
+    "{text}",
+)
 
-DAY_FORMS = (ISO_DAY, US_DAY_SHORT_YEAR, US_DAY)
+# 2018-01
+ISO_MONTH = DateForm(f"octet_length({{text}}) = 7 AND {_STARTS_WITH_YEAR}", "concat({text}, '-01')")
+
+# Jan-2018, in any case
+NAMED_MONTH = DateForm(
+    "octet_length({text}) = 8 AND instr({text}, '-') = 4 AND NOT endswith({text}, '0000')",
+    f"concat(substring({{text}}, 5), '-', find_in_set(lower(left({{text}}, 4)), '{_MONTH_NAMES}'))",
+)
+
+# 1/31/2018 or 1/31/18
+US_DAY = DateForm(
+    r"octet_length({text}) <= 10 AND contains({text}, '/') AND {text} RLIKE r'\A\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)?\z'",
+    """concat(lpad(substring_index({text}, '/', -1), 4, '20'), '-',
+              replace(substring_index({text}, '/', 2), '/', '-'))""",
+)
+
+DAY_FORMS = (ISO_DAY, US_DAY)
 ISSUE_MONTH_FORMS = (NAMED_MONTH, ISO_MONTH, ISO_DAY)
 ALL_FORMS = (*DAY_FORMS, NAMED_MONTH, ISO_MONTH)
 
-_SHORTEST, _LONGEST = len("M/d/yy"), len("yyyy-MM-dd")
-
 
 def parse_date(column: str, forms: Sequence[DateForm] = DAY_FORMS) -> Column:
     """Read each value in whichever of the forms it is written.
@@ -40,12 +56,8 @@ def parse_date(column: str, forms: Sequence[DateForm] = DAY_FORMS) -> Column:
     so a table with one row per parsed month has fewer than 120,000 rows whatever the input holds.
     The library relies on that bound wherever it broadcasts or orders a monthly table.
     """
-    text = ident(column)
-    branches = " ".join(
-        rf"WHEN {text} RLIKE r'\A{form.pattern}\z' THEN {form.as_iso.format(text=text)}" for form in forms
-    )
-    wrong_length = f"octet_length({text}) NOT BETWEEN {_SHORTEST} AND {_LONGEST}"
-    return F.expr(f"try_cast(CASE WHEN {wrong_length} THEN NULL {branches} END AS DATE)")
+    branches = " ".join(f"WHEN {form.shape} THEN {form.as_iso}" for form in forms)
+    return F.expr(f"try_cast(CASE {branches.format(text=ident(column))} END AS DATE)")
 
 
 def parse_issue_month(column: str, forms: Sequence[DateForm] = ISSUE_MONTH_FORMS) -> Column:

@@ -5,6 +5,9 @@ from datetime import date
 
 type Scalar = str | int | float | date | None
 
+# The brace is escaped because Spark would take "${name}" for a variable, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def ident(name: str) -> str:
     """A column name, quoted so that it may hold spaces, dots and other punctuation."""
@@ -17,7 +20,7 @@ def literal(value: Scalar) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case float():
             return f"double('{float(value)!r}')"
         case date():

@@ -1,27 +1,28 @@
 """Natural borrower segments, by k-means over income, debt burden and employment length.
 
-Restarts and most iterations run on a weighted grid summary of the borrowers. Only the last few
-iterations, which make the result hold for the loans themselves, scan all of them.
+Lloyd's iterations run as aggregations over all loans. They start from the best centres of a grid
+summary, so two or three scans suffice where a cold start needs dozens and may stall on outliers.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literal
-from riskloom.runtime.concurrency import map_concurrently
-from riskloom.runtime.scratch import materialize
+from riskloom.models.features import clamp
 
 type Point = tuple[float, ...]
 
 _FEATURES = {"log_income": "ln(annual_income)", "debt_to_income": "debt_to_income", "emp_length": "emp_length"}
 _AXES = tuple(f"z_{name}" for name in _FEATURES)
 
+# The outermost cells take in everything beyond them, so the grid has at most 41 ** 3 cells.
 _CELLS_PER_DEVIATION = 5
-_RESTARTS = 4
+_OUTERMOST_CELL = 20
+
+_RESTARTS = 16
 _MAX_PASSES = 200
 
 # The search ends once no more than this share of loans lies nearer to another cluster's mean.
@@ -63,17 +64,34 @@ def _standardise(points: DataFrame) -> DataFrame:
 
 def _seed(points: DataFrame, clusters: int) -> list[Point]:
     """The best centres that several k-means runs find on the grid summary; none without points."""
-    cells = points.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION})") for axis in _AXES)).agg(
-        F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in _AXES)
-    )
-    summary = materialize(cells.select("weight", *_AXES))
-    if summary.isEmpty():
-        return []
-    vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(summary)
-    estimators = [KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=50, tol=5e-3) for seed in range(_RESTARTS)]
-    models = map_concurrently(points.sparkSession, lambda estimator: estimator.fit(vectors), estimators)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
+    grid = (clamp(f"floor({axis} * {_CELLS_PER_DEVIATION})", -_OUTERMOST_CELL, _OUTERMOST_CELL) for axis in _AXES)
+    cells = points.groupBy(*map(F.expr, grid)).agg(F.array(F.count("*"), *map(F.avg, _AXES)).alias("summary"))
+    summary = np.array([cell.summary for cell in sorted(cells.collect())]).reshape(-1, 1 + len(_AXES))
+    weights, centres = summary[:, 0], summary[:, 1:]
+    if len(centres) > clusters:
+        runs = [_weighted_kmeans(centres, weights, clusters, seed) for seed in range(_RESTARTS)]
+        _, centres = min(runs, key=lambda run: run[0])
+    return sorted(map(tuple, centres.tolist()))
+
+
+def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
+    """One run from a k-means++ start. Returns its sum of squared distances and its centres."""
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    rng, chosen, odds = np.random.default_rng(seed), [], weights
+    for _ in range(clusters):
+        chosen.append(rng.choice(len(cells), p=odds / odds.sum()))
+        odds = weights * squared_distances(cells[chosen]).min(axis=1)
+    centres = cells[chosen]
+    for _ in range(_MAX_PASSES):
+        nearest = squared_distances(centres).argmin(axis=1)
+        means = np.array([np.average(cells, 0, weights * (nearest == cluster)) for cluster in np.unique(nearest)])
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return weights @ squared_distances(centres).min(axis=1), centres
 
 
 def _refine(points: DataFrame, centres: list[Point], clusters: int) -> list[Point]:
@@ -106,6 +124,10 @@ def _split_one(points: DataFrame, centres: list[Point]) -> list[Point] | None:
 
 def _nearest(centres: list[Point]) -> str:
     """SQL for the number of the centre that is nearest to a point."""
-    squares = (" + ".join(f"pow({a} - {literal(c)}, 2)" for a, c in zip(_AXES, centre)) for centre in centres)
-    distances = f"array({', '.join(squares)})"
+
+    def squared_distance(centre: Point) -> str:
+        gaps = (f"({axis} - {literal(value)})" for axis, value in zip(_AXES, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = f"array({', '.join(map(squared_distance, centres))})"
     return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -1,36 +1,44 @@
-"""Turning named SQL features into the vectors that Spark's estimators take."""
+"""Fitting Spark's estimators on features that are given as SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sqltext import literal
+from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
 
 
-def fit_featuriser(training: DataFrame, features: Mapping[str, str]) -> PipelineModel:
-    """A model stage that adds ``features``, filling each null with the feature's training mean.
+def fit_model(
+    training: DataFrame, features: Mapping[str, str], columns: Sequence[str], fit: Callable[[DataFrame], Model]
+) -> PipelineModel:
+    """Fit a model that carries its own feature expressions and fills nulls with training means.
 
     Unlike Spark's ``Imputer`` this accepts a feature that is null throughout, which becomes 0.
 
+    Args:
+        features: SQL for each feature, by name.
+        columns: What the estimator needs besides ``features``, such as its label.
+        fit: Fits the estimator. Its examples are cached for as long as that takes.
+
     Raises:
         ValueError: If there are no training rows.
     """
-    n_rows, *means = training.selectExpr("count(*)", *(f"avg({sql})" for sql in features.values())).first()
-    if not n_rows:
-        raise ValueError("There are no rows to train on")
-    filled = {
-        f"feature_{name}": f"coalesce(double({sql}), {literal(float(mean or 0))})"
-        for (name, sql), mean in zip(features.items(), means)
-    }
-    columns = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=list(filled), outputCol="features"),
-        ]
-    )
+    names = [f"feature_{name}" for name in features]
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    with session_settings(training.sparkSession, COMPILABLE_STAGES):
+        values = (f"double({sql}) AS {name}" for name, sql in zip(names, features.values()))
+        examples = training.selectExpr(*columns, *values).persist()
+        try:
+            n_rows, *means = examples.selectExpr("count(*)", *(f"coalesce(avg({n}), 0)" for n in names)).first()
+            if not n_rows:
+                raise ValueError("There are no rows to train on")
+            model = fit(assembler.transform(examples.fillna(dict(zip(names, means)))))
+        finally:
+            examples.unpersist()
+    filled = (f"coalesce({sql}, {literal(mean)}) AS {name}" for name, sql, mean in zip(names, features.values(), means))
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"), assembler, model])
 
 
 def clamp(sql: str, low: float, high: float) -> str:

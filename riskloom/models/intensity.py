@@ -90,8 +90,9 @@ class _MonthFactors:
 
     def _evaluate(self, logs: np.ndarray) -> tuple[np.ndarray, float]:
         """One pass: the log correction that each month needs, and the negative log-likelihood."""
+        weight = f"aggregate(months, 0D, (so_far, month) -> so_far + {self._factor_sql(logs, 'month')})"
         by_month = (
-            self._series.withColumn("weight", F.expr(f"aggregate(months, 0D, (w, m) -> w + {self._factor_sql(logs, 'm')})"))
+            self._series.withColumn("weight", F.expr(weight))
             .selectExpr(
                 "explode(months) AS month", "total / weight AS factor", "total * ln(weight) / size(months) AS loss"
             )

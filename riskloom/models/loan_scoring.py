@@ -5,14 +5,13 @@ a saved one scores later loans with no further preparation.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.feeds import MACRO_MEASURES
-from riskloom.models.features import clamp, fit_featuriser
+from riskloom.functions.sqltext import ident, literal
+from riskloom.models.features import clamp, fit_model
 
 # Sub-grades A1 to G5 as steps 1 to 35. Without one, the middle step of the grade stands in.
 _GRADE_STEP = """IF(sub_grade RLIKE '^[A-G][1-5]$',
@@ -40,15 +39,13 @@ _SCORE_DECIMALS = 5
 
 def fit_trouble_model(labelled: DataFrame) -> PipelineModel:
     """Fit a lightly penalised logistic regression of the 0 or 1 column ``troubled``."""
-    featuriser = fit_featuriser(labelled, APPLICATION_FEATURES)
-    regression = LogisticRegression(labelCol="troubled", family="binomial", regParam=1e-3, tol=1e-5)
-    return PipelineModel([*featuriser.stages, regression.fit(featuriser.transform(labelled))])
+    regression = GeneralizedLinearRegression(family="binomial", labelCol="troubled", regParam=1e-3, tol=1e-3)
+    return fit_model(labelled, APPLICATION_FEATURES, ["troubled"], regression.fit)
 
 
 def score_trouble(model: PipelineModel, loans: DataFrame) -> DataFrame:
     """Add each loan's ``trouble_probability``."""
-    probability = vector_to_array(F.col("probability"))[1].alias("trouble_probability")
-    return model.transform(loans).select(*loans.columns, probability)
+    return model.transform(loans).selectExpr(*map(ident, loans.columns), "prediction AS trouble_probability")
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -74,19 +71,19 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 def fit_rate_model(priced: DataFrame) -> PipelineModel:
     """Fit a linear model of ``interest_rate``, then fit it again without gross outliers."""
-    featuriser = fit_featuriser(priced, APPLICATION_FEATURES)
-    examples = featuriser.transform(priced).select("features", "interest_rate").persist()
-    try:
-        regression = LinearRegression(labelCol="interest_rate", solver="normal", regParam=1e-6)
+    regression = LinearRegression(labelCol="interest_rate", solver="normal", regParam=1e-6)
+
+    def fit_twice(examples: DataFrame) -> LinearRegressionModel:
         first = regression.fit(examples)
         limit = _OUTLIER_ERRORS * first.summary.rootMeanSquaredError
-        typical = first.transform(examples).where(F.abs(F.expr("interest_rate - prediction")) <= limit)
-        return PipelineModel([*featuriser.stages, regression.fit(typical.drop("prediction"))])
-    finally:
-        examples.unpersist()
+        typical = first.transform(examples).where(f"abs(interest_rate - prediction) <= {literal(limit)}")
+        return regression.fit(typical.drop("prediction"))
+
+    return fit_model(priced, APPLICATION_FEATURES, ["interest_rate"], fit_twice)
 
 
 def score_rate(model: PipelineModel, loans: DataFrame) -> DataFrame:
     """Add each loan's ``predicted_rate`` and the ``residual`` of its actual rate."""
-    predicted = model.transform(loans).withColumn("predicted_rate", F.expr(clamp("prediction", 0, 100)))
-    return predicted.select(*loans.columns, "predicted_rate", F.expr("interest_rate - predicted_rate AS residual"))
+    rate = clamp("prediction", 0, 100)
+    predicted = model.transform(loans).selectExpr(*map(ident, loans.columns), f"{rate} AS predicted_rate")
+    return predicted.withColumn("residual", F.expr("interest_rate - predicted_rate"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_index
 from riskloom.functions.sqltext import literal
-from riskloom.models.features import clamp, fit_featuriser
+from riskloom.models.features import clamp, fit_model
 from riskloom.operators.early_warning import product_links
 from riskloom.operators.joins import join_monthly
 from riskloom.operators.measures import roll_up, unrounded
@@ -109,7 +109,8 @@ class _Before:
         self._partition = partition
 
     def over(self, months: int | None = None) -> str:
-        return f"OVER ({self._partition} ORDER BY month RANGE BETWEEN {months or 'UNBOUNDED'} PRECEDING AND 1 PRECEDING)"
+        frame = f"RANGE BETWEEN {months or 'UNBOUNDED'} PRECEDING AND 1 PRECEDING"
+        return f"OVER ({self._partition} ORDER BY month {frame})"
 
     def total(self, column: str, months: int | None = None) -> str:
         return f"coalesce(sum({column}) {self.over(months)}, 0)"
@@ -144,7 +145,6 @@ def _market_signals(lending: DataFrame, macro_monthly: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame, features: Mapping[str, str], prediction: str) -> PipelineModel:
-    featuriser = fit_featuriser(training, features)
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="high_risk_rate",
@@ -154,4 +154,4 @@ def _fit(training: DataFrame, features: Mapping[str, str], prediction: str) -> P
         regParam=0.005,
         tol=1e-4,
     )
-    return PipelineModel([*featuriser.stages, regression.fit(featuriser.transform(training))])
+    return fit_model(training, features, ["high_risk_rate", "loan_count", "usual_log_odds"], regression.fit)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINTS
 from riskloom.functions.dates import month_start
-from riskloom.operators.conform import add_missing_columns, parse_dates, require_columns
+from riskloom.operators.conform import add_missing_columns, drop_undated, parse_dates, require_columns, where_derived
 
 DATE_COLUMNS = ("date_received", "date_sent_to_company")
 
@@ -26,9 +26,8 @@ def with_month_received(complaints: DataFrame) -> DataFrame:
 
 def counted_complaints(complaints: DataFrame, *labels: str) -> DataFrame:
     """The complaints that reports count: those with an id, a date received and the given labels."""
-    return complaints.where(
-        " AND ".join(f"{name} IS NOT NULL" for name in ("complaint_id", *labels, "date_received"))
-    )
+    known = " AND ".join(f"{name} IS NOT NULL" for name in (*labels, "date_received"))
+    return where_derived(complaints.where("complaint_id IS NOT NULL"), known)
 
 
 def complaint_counts(complaints: DataFrame, counts_if: Column | None = None) -> DataFrame:
@@ -42,9 +41,9 @@ def complaint_counts(complaints: DataFrame, counts_if: Column | None = None) ->
         counts_if = F.expr("complaint_id IS NOT NULL" if "complaint_id" in complaints.columns else "true")
     return (
         with_month_received(add_missing_columns(complaints, {"product": "string"}))
-        .where("month_start IS NOT NULL")
         .groupBy("month_start", "product")
         .agg(F.count_if(counts_if).alias("complaints_count"))
+        .transform(drop_undated, "month_start")
     )
 
 

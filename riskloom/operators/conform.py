@@ -79,14 +79,24 @@ def parse_dates(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return _with_columns(df, {name: parse_date(name) for name in present_columns(df, names)})
 
 
+def where_derived(df: DataFrame, condition: str) -> DataFrame:
+    """Filter on parsed or cleaned columns while computing them only once.
+
+    Spark moves a plain filter towards the scan by copying into it every expression that it depends
+    on. No file can be skipped on a parsed value, so that only repeats the work and can swell the
+    generated code past what the JVM compiles. A filter on a generator's output stays where it is.
+    """
+    return df.selectExpr("*", f"explode(array({condition})) AS _keep").where("_keep").drop("_keep")
+
+
 def drop_undated(df: DataFrame, column: str) -> DataFrame:
-    """Keep the rows that have a date."""
-    return df.where(f"{ident(column)} IS NOT NULL")
+    """Keep the rows whose parsed date is known."""
+    return where_derived(df, f"{ident(column)} IS NOT NULL")
 
 
 def date_slice(df: DataFrame, column: str, first: date, last: date) -> DataFrame:
-    """Keep the rows dated from ``first`` to ``last``, both included."""
-    return df.where(f"{ident(column)} BETWEEN {literal(first)} AND {literal(last)}")
+    """Keep the rows whose parsed date lies from ``first`` to ``last``, both included."""
+    return where_derived(df, f"{ident(column)} BETWEEN {literal(first)} AND {literal(last)}")
 
 
 def label_unknown(df: DataFrame, *names: str) -> DataFrame:

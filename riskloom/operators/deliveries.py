@@ -7,7 +7,7 @@ from riskloom.feeds import COMPLAINTS, Feed
 from riskloom.functions.dates import ISO_DAY, ISO_MONTH, NAMED_MONTH, parse_issue_month
 from riskloom.functions.sqltext import literal
 from riskloom.operators.complaints import both_facts, clean_complaints, complaint_counts
-from riskloom.operators.conform import cast_columns, null_missing
+from riskloom.operators.conform import cast_columns, null_missing, where_derived
 from riskloom.operators.csv_records import Headers, with_fields
 
 # What becomes of a record. A sound file without records leaves one row that is neither.
@@ -52,8 +52,8 @@ def for_storage(judged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    """The judged records that may be loaded."""
-    return judged.where(f"outcome = '{ACCEPTED}'")
+    """The freshly judged records that may be loaded."""
+    return where_derived(judged, f"outcome = '{ACCEPTED}'")
 
 
 def validate_files(records: DataFrame, feed: Feed) -> DataFrame:

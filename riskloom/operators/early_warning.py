@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import month_index
 from riskloom.functions.numbers import correlation
 from riskloom.operators.complaints import counted_complaints
-from riskloom.operators.conform import label_unknown
+from riskloom.operators.conform import drop_undated, label_unknown
 from riskloom.operators.measures import roll_up, unrounded
 
 SPIKE_FACTOR = 1.5
@@ -73,7 +73,7 @@ def lead_lag(by_product: DataFrame, tallies: DataFrame, crosswalk: DataFrame, ma
 
 def state_scorecard(tallies: DataFrame, complaints: DataFrame) -> DataFrame:
     """Lending risk and complaint pressure for each state and year."""
-    dated = label_unknown(tallies.where("month_start IS NOT NULL"), "state")
+    dated = label_unknown(drop_undated(tallies, "month_start"), "state")
     lending = roll_up(dated, "state", F.year("month_start").alias("year"))
     pressure = (
         label_unknown(counted_complaints(complaints), "state")

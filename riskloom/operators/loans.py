@@ -4,7 +4,6 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.feeds import LOANS
 from riskloom.functions import risk

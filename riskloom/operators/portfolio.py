@@ -9,7 +9,7 @@ from riskloom.feeds import MACRO_MEASURES
 from riskloom.functions.dates import quarter_label
 from riskloom.functions.numbers import correlation, ratio
 from riskloom.functions.risk import is_troubled
-from riskloom.operators.conform import decimals_to_double, label_unknown
+from riskloom.operators.conform import decimals_to_double, drop_undated, label_unknown, where_derived
 from riskloom.operators.joins import join_monthly
 from riskloom.operators.measures import RATE, roll_up, tally_sums, unrounded
 from riskloom.operators.quantiles import histogram_quantile, with_value_ranks
@@ -38,7 +38,7 @@ def high_risk_segment_pareto(tallies: DataFrame) -> DataFrame:
     """Borrower segments ranked by high-risk exposure, with the cumulative share down to each."""
     keys = DIM_BORROWER_SEGMENT.attributes
     segments = (
-        roll_up(label_unknown(tallies.where("high_risk_loans > 0"), *keys), *keys)
+        roll_up(label_unknown(where_derived(tallies, "high_risk_loans > 0"), *keys), *keys)
         .where("high_risk_exposure > 0")
         .select(*keys, "high_risk_loans", "high_risk_exposure")
     )
@@ -75,7 +75,8 @@ def underpriced_loans(loans: DataFrame, min_shortfall: float = 2) -> DataFrame:
     ones. There are seven groups per calendar quarter, which bounds the broadcast.
     """
     keys = ["quarter_start", "grade_clean"]
-    priced = loans.where("grade_score IS NOT NULL AND interest_rate IS NOT NULL").selectExpr(
+    comparable = "issue_month_start IS NOT NULL AND grade_score IS NOT NULL AND interest_rate IS NOT NULL"
+    priced = where_derived(loans, comparable).selectExpr(
         "row_id", "trunc(issue_month_start, 'quarter') AS quarter_start", "grade_clean", f"{RATE} AS rate"
     )
     histogram = priced.groupBy(*keys, "rate").agg(F.count("*").alias("n_loans"))
@@ -85,8 +86,8 @@ def underpriced_loans(loans: DataFrame, min_shortfall: float = 2) -> DataFrame:
         .agg(F.sum("n_loans").alias("peer_count"), histogram_quantile("rate", 0.5).alias("peer_median"))
     )
     return decimals_to_double(
-        priced.join(F.broadcast(peers), keys)
-        .where(f"peer_median - rate > {min_shortfall}BD")
+        priced.join(F.broadcast(peers), keys, "left")
+        .transform(where_derived, f"peer_median - rate > {min_shortfall}BD")
         .select(
             "row_id",
             quarter_label("quarter_start").alias("issue_quarter"),
@@ -157,7 +158,7 @@ def macro_sensitivity(tallies: DataFrame, macro_monthly: DataFrame) -> DataFrame
     """The least-squares line of each purpose's monthly high-risk rate on each macro series."""
     months = roll_up(label_unknown(tallies, "loan_purpose"), "loan_purpose", "month_start")
     points = (
-        join_monthly(months.where("month_start IS NOT NULL"), macro_monthly)
+        join_monthly(drop_undated(months, "month_start"), macro_monthly)
         .selectExpr("loan_purpose", "high_risk_loans / loan_count AS y", *MACRO_MEASURES)
         .unpivot(["loan_purpose", "y"], list(MACRO_MEASURES), "driver", "x")
     )

@@ -100,13 +100,20 @@ def date_range(df: DataFrame, column: str) -> DataFrame:
 
 def date_column_candidates(df: DataFrame) -> DataFrame:
     """For each text column: whether its name suggests dates, and how many of its values are dates."""
-    columns = columns_of_type(df, "string")
-    parsed = df.withColumns({f"_date_{i}": parse_date(name, ALL_FORMS) for i, name in enumerate(columns)})
-    aggregates = (
-        f"{literal(name)}, count({ident(name)}), count(_date_{i}), min(_date_{i}), max(_date_{i})"
-        for i, name in enumerate(columns)
+    columns = [ident(name) for name in columns_of_type(df, "string")]
+    # One row of nulls counts for nothing, but keeps the columns of an empty table in the result.
+    padded = df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+    profile = (
+        padded.unpivot([], columns, "column_name", "text")
+        .withColumn("day", parse_date("text", ALL_FORMS))
+        .groupBy("column_name")
+        .agg(
+            F.count("text").alias("n_present"),
+            F.count("day").alias("n_parsed"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
     )
-    profile = per_column(parsed, aggregates, ("column_name", "n_present", "n_parsed", "first_date", "last_date"))
     return profile.selectExpr(
         "column_name",
         "column_name RLIKE '(?i)date' AS name_has_date",

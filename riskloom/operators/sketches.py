@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import INCOME_LABELS
 from riskloom.functions.sqltext import ident, literal
+from riskloom.operators.conform import where_derived
 from riskloom.operators.profiling import per_column
 from riskloom.operators.quantiles import QUARTILES
 
@@ -41,7 +42,7 @@ def approx_rate_percentiles(loans: DataFrame, rank_error: float = 0.005) -> Data
     probabilities = [percent / 100 for percent in RATE_PERCENTILES]
     estimates = F.percentile_approx("interest_rate", probabilities, math.ceil(_SAFETY_FACTOR / rank_error))
     return (
-        loans.where("interest_rate IS NOT NULL AND issue_month_start IS NOT NULL")
+        where_derived(loans, "interest_rate IS NOT NULL AND issue_month_start IS NOT NULL")
         .groupBy(F.year("issue_month_start").alias("issue_year"), "risk_band")
         .agg(F.count("*").alias("n_rates"), estimates.alias("estimates"))
         .selectExpr("*", *(f"estimates[{i}] AS p{percent}" for i, percent in enumerate(RATE_PERCENTILES)))

@@ -62,4 +62,4 @@ def _ingest(spark: SparkSession, source: Source, files: Feed, output: str | None
     """Dividing the output by outcome fills the table and its quarantine from one pass over the text."""
     records = deliveries.for_storage(_judged(spark, source, files), _CONTENT[files])
     stored = write_table(records, output_folder(spark, output), name, partition_by="outcome")
-    return deliveries.accepted(stored).selectExpr("file_id", *_CONTENT[files].columns)
+    return stored.where(f"outcome = '{deliveries.ACCEPTED}'").selectExpr("file_id", *_CONTENT[files].columns)

@@ -12,6 +12,7 @@ from riskloom.models.clusters import cluster_borrowers
 from riskloom.models.forecast import backtest_forecast
 from riskloom.models.intensity import excess_intensity
 from riskloom.models.risk_factors import risk_factor_coefficients
+from riskloom.operators.conform import where_derived
 from riskloom.plans.datasets import Datasets
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import output_folder
@@ -52,8 +53,8 @@ def loan_trouble_model(
     """
     location = output_folder(spark, output)
     loans = Datasets(spark, source).loans_with_macro().withColumn("troubled", is_troubled().cast("int"))
-    older, newer = _split(loans, training_end)
-    model = loan_scoring.fit_trouble_model(older.where("troubled IS NOT NULL"))
+    older, newer = _split(loans, "troubled", training_end)
+    model = loan_scoring.fit_trouble_model(older)
     scored = loan_scoring.score_trouble(model, newer)
     run_concurrently(
         spark,
@@ -67,8 +68,8 @@ def interest_rate_model(
     spark: SparkSession, source: Source, output: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn how older loans were priced, save the model, and show how far newer loans depart from it."""
-    older, newer = _split(Datasets(spark, source).loans_with_macro(), training_end)
-    model = loan_scoring.fit_rate_model(older.where("interest_rate IS NOT NULL"))
+    older, newer = _split(Datasets(spark, source).loans_with_macro(), "interest_rate", training_end)
+    model = loan_scoring.fit_rate_model(older)
     save_model(spark, model, output_folder(spark, output), "interest_rate_model")
     return loan_scoring.score_rate(model, newer).select("row_id", "interest_rate", "predicted_rate", "residual")
 
@@ -108,7 +109,8 @@ def complaint_narrative_themes(
     return themes.monthly_theme_shares(model, texts)
 
 
-def _split(loans: DataFrame, training_end: date) -> tuple[DataFrame, DataFrame]:
-    """The loans issued before a day, and those issued from it on. Undated loans are in neither."""
+def _split(loans: DataFrame, label: str, training_end: date) -> tuple[DataFrame, DataFrame]:
+    """The labelled loans issued before a day, and all issued from it on. Undated loans are in neither."""
     day = literal(training_end)
-    return loans.where(f"issue_month_start < {day}"), loans.where(f"issue_month_start >= {day}")
+    older = where_derived(loans, f"issue_month_start < {day} AND {label} IS NOT NULL")
+    return older, where_derived(loans, f"issue_month_start >= {day}")

@@ -1,13 +1,19 @@
 """Creating a Spark session and adjusting its settings for a while."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# The JVM interprets methods above 8,000 bytes, which whole-stage code for a wide cleaned table
+# exceeds. With this limit Spark generates small methods for such a stage, which run much faster.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Results do not depend on these settings; they only make jobs cheaper to run.
-_DEFAULTS = {
+_DEFAULTS = COMPILABLE_STAGES | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +22,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = Lock()
+_open_blocks: Counter[tuple[int, str]] = Counter()
+_earlier_values: dict[tuple[int, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
@@ -27,15 +37,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier ones back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings inside a ``with`` block and put the earlier ones back after it.
+
+    Blocks may overlap on several threads; a setting is restored when the last of them ends.
+    """
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                _earlier_values.setdefault((id(spark), key), spark.conf.get(key, None))
+                _open_blocks[id(spark), key] += 1
+            for key, value in settings.items():
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                _open_blocks[id(spark), key] -= 1
+                if not _open_blocks[id(spark), key]:
+                    _restore(spark, key, _earlier_values.pop((id(spark), key)))
+
+
+def _restore(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

@@ -124,7 +124,7 @@ class CsvFiles:
     @cached_property
     def _blocks(self) -> DataFrame:
         """Per block: the lines, and lines with odd quotes, before it; per first block, the header."""
-        has_text = rf"block = 0 AND line NOT IN ('', '\r')"
+        has_text = r"block = 0 AND line NOT IN ('', '\r')"
         blocks = self._lines.groupBy("uri", "file_path", "block").agg(
             F.expr("count(*) AS n_lines"),
             F.expr("sum(odd) AS n_odd"),

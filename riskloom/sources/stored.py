@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.sqltext import Scalar, ident
 from riskloom.runtime import filesystem
+from riskloom.sources.tables import save_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -91,12 +92,11 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kept: list[str], after: int) -> None:
         change = f"change=c{uuid.uuid4().hex}"
-        path = f"{self._data}/{change}"
-        if self._partition_by:
-            rows.hint("rebalance", self._partition_by).write.parquet(path, partitionBy=self._partition_by)
-            partitions = filesystem.list_names(self._spark, f"{path}/{self._partition_by}=*")
+        if column := self._partition_by:
+            save_table(rows.hint("rebalance", column), self._data, change, partition_by=column)
+            partitions = filesystem.list_names(self._spark, f"{self._data}/{change}/{column}=*")
             written = [f"{change}/{partition}" for partition in partitions]
         else:
-            rows.write.parquet(path)
+            save_table(rows, self._data, change)
             written = [change]
         self._journal.add({"schema": rows.schema.jsonValue(), "folders": kept + written}, after)

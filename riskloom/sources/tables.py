@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.conform import cast_columns, present_columns
 from riskloom.runtime import filesystem
+from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
 from riskloom.star_schema import TableSpec
 
 PARQUET, CSV = "parquet", "csv"
@@ -31,16 +32,23 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in path.rpartition("/")[2].lower() or filesystem.exists(spark, f"{path}/*.{{csv,CSV}}*")
 
 
-def write_table(
+def save_table(
     df: DataFrame, location: str, name: str, file_format: str = PARQUET, partition_by: str | None = None
-) -> DataFrame:
-    """Write a table and return it as read back from its files."""
+) -> None:
+    """Write a table to its folder in a location."""
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"file_format must be one of: {', '.join(_WRITE_OPTIONS)}")
-    path = f"{location}/{name}"
     writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
-    writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
-    return df.sparkSession.read.load(path, file_format, df.schema, **_READ_OPTIONS[file_format])
+    with session_settings(df.sparkSession, COMPILABLE_STAGES):
+        writer.save(f"{location}/{name}", file_format, mode="overwrite", partitionBy=partition_by)
+
+
+def write_table(
+    df: DataFrame, location: str, name: str, file_format: str = PARQUET, partition_by: str | None = None
+) -> DataFrame:
+    """Write a table and return it as read back from its files."""
+    save_table(df, location, name, file_format, partition_by)
+    return df.sparkSession.read.load(f"{location}/{name}", file_format, df.schema, **_READ_OPTIONS[file_format])
 
 
 def write_by_month(fact: DataFrame, location: str, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,6 @@ tables and its checkpoint under ``store`` and returns the stored result when it
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINT_FILES, COMPLAINT_UPDATES, COMPLAINTS
 from riskloom.operators import deliveries
@@ -15,6 +14,7 @@ from riskloom.operators.csv_records import records_in_bodies
 from riskloom.operators.early_warning import spike_alerts
 from riskloom.operators.revisions import where_in
 from riskloom.runtime.scratch import materialize, output_folder
+from riskloom.runtime.session import COMPILABLE_STAGES
 from riskloom.sources.inputs import Source
 from riskloom.sources.stored import StoredTable
 from riskloom.streaming.running import (
@@ -46,7 +46,7 @@ def stream_complaint_files(
     judged = deliveries.judge_records(records_in_bodies(files, deliveries.feed_headers(COMPLAINTS)), COMPLAINTS)
     records = deliveries.for_storage(judged, COMPLAINTS)
     writer = records.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    run_stream(spark, writer, f"{location}/checkpoints/complaint_records", pace, {})
+    run_stream(spark, writer, f"{location}/checkpoints/complaint_records", pace, COMPILABLE_STAGES)
     return deliveries.complaint_file_summary(spark.read.schema(records.schema).parquet(path))
 
 
