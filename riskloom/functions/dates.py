@@ -45,7 +45,8 @@ US_DAY = DateForm(
 )
 
 DAY_FORMS = (ISO_DAY, US_DAY)
-ISSUE_MONTH_FORMS = (NAMED_MONTH, ISO_MONTH, ISO_DAY)
+NUMERIC_MONTH_FORMS = (ISO_MONTH, ISO_DAY)
+ISSUE_MONTH_FORMS = (NAMED_MONTH, *NUMERIC_MONTH_FORMS)
 ALL_FORMS = (*DAY_FORMS, NAMED_MONTH, ISO_MONTH)
 
 

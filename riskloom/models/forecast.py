@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.early_warning import SPIKE_FACTOR
+from riskloom.runtime.scratch import materialize
 
 
 def backtest_forecast(
@@ -15,6 +16,7 @@ def backtest_forecast(
     times the days of the target month. Recent months weigh more, by ``half_life`` in months, and a
     month counts at most as a spike over the product's median, so one-off events do not carry over.
     """
+    by_product = materialize(by_product)
     first_target = F.add_months(by_product.agg(F.max("month_start")).scalar(), -horizon)
     levels = (
         by_product.withColumn("first_target", first_target)

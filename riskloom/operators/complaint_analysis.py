@@ -23,12 +23,11 @@ def top_companies(complaints: DataFrame, top: int = 10) -> DataFrame:
     Spark trims each task's rows to the top places before it shuffles them for the ranking.
     """
     keys = ["product", "year"]
-    counts = (
+    counts = materialize(
         counted_complaints(complaints, "product", "company")
         .groupBy("product", F.year("date_received").alias("year"), "company")
         .agg(F.count("*").alias("complaints_count"))
     )
-    counts = materialize(counts)
     totals = counts.groupBy(*keys).agg(F.sum("complaints_count").alias("total"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("complaints_count"), "company"))
     leaders = counts.withColumn("company_rank", place).where(f"company_rank <= {top}")
@@ -148,16 +147,11 @@ def late_arrivals(complaints: DataFrame) -> DataFrame:
     )
 
 
-def distinct_by_rolling_window(complaints: DataFrame, weeks: int = 4) -> DataFrame:
-    """Distinct ids per product in windows of some weeks, one starting every Monday. Works on streams."""
+def in_rolling_windows(complaints: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each counted complaint's product and id, once per window that covers it. A window starts every Monday."""
     starts = ", ".join(f"date_sub(date_received, weekday(date_received) + {7 * week})" for week in range(weeks))
-    return (
-        counted_complaints(complaints, "product")
-        .selectExpr(f"explode(array({starts})) AS window_start", "product", "complaint_id")
-        .dropDuplicates()
-        .groupBy("window_start", "product")
-        .agg(F.count("*").alias("distinct_complaints"))
-    )
+    counted = counted_complaints(complaints, "product")
+    return counted.selectExpr(f"explode(array({starts})) AS window_start", "product", "complaint_id")
 
 
 def current_status(updates: DataFrame) -> DataFrame:

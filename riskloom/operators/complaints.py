@@ -30,21 +30,21 @@ def counted_complaints(complaints: DataFrame, *labels: str) -> DataFrame:
     return where_derived(complaints.where("complaint_id IS NOT NULL"), known)
 
 
+def is_counted(complaints: DataFrame) -> Column:
+    """Which rows the facts count: those with an id, or all if there is no id column."""
+    return F.expr("complaint_id IS NOT NULL" if "complaint_id" in complaints.columns else "true")
+
+
+def count_by_month(complaints: DataFrame, *labels: str, counts_if: Column | None = None) -> DataFrame:
+    """Count dated complaints by month and labels. A row that does not count still makes its group appear."""
+    counted = F.count_if(is_counted(complaints) if counts_if is None else counts_if)
+    months = with_month_received(complaints).groupBy("month_start", *labels)
+    return drop_undated(months.agg(counted.alias("complaints_count")), "month_start")
+
+
 def complaint_counts(complaints: DataFrame, counts_if: Column | None = None) -> DataFrame:
-    """Count dated complaints by month and product, null included. Both facts roll up from this.
-
-    Args:
-        counts_if: Which rows count. By default those with an id, or all if there is no id column.
-            The other rows still make their month and product appear, with 0.
-    """
-    if counts_if is None:
-        counts_if = F.expr("complaint_id IS NOT NULL" if "complaint_id" in complaints.columns else "true")
-    return (
-        with_month_received(add_missing_columns(complaints, {"product": "string"}))
-        .groupBy("month_start", "product")
-        .agg(F.count_if(counts_if).alias("complaints_count"))
-        .transform(drop_undated, "month_start")
-    )
+    """Count complaints by month and product, null included. Both facts roll up from this."""
+    return count_by_month(add_missing_columns(complaints, {"product": "string"}), "product", counts_if=counts_if)
 
 
 def monthly_fact(counts: DataFrame) -> DataFrame:

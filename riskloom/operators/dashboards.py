@@ -14,6 +14,7 @@ from riskloom.operators.joins import join_monthly
 from riskloom.operators.measures import roll_up, rounded, unrounded
 from riskloom.operators.ranking import share_of_total, with_rank
 from riskloom.operators.views import COMPLAINTS_MONTHLY, at_warehouse_scale
+from riskloom.runtime.scratch import materialize
 
 # The coarsest grain from which all six loan datasets can be rolled up.
 LOAN_DASHBOARD_GRAIN = ("month_start", "risk_band", "grade", "income_band", "loan_purpose", "term_bucket")
@@ -102,6 +103,7 @@ def complaint_concentration(by_product: DataFrame) -> DataFrame:
 
 def complaint_intensity(by_product: DataFrame) -> DataFrame:
     """Each product's complaints in a month as a share of that month's complaints."""
+    by_product = materialize(by_product)
     totals = by_product.groupBy("month_start").agg(F.sum("complaints_count").alias("month_total"))
     cells = join_monthly(by_product, totals)
     return cells.withColumn("month_share", ratio("complaints_count", "month_total"))

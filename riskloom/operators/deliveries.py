@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINTS, Feed
-from riskloom.functions.dates import ISO_DAY, ISO_MONTH, NAMED_MONTH, parse_issue_month
+from riskloom.functions.dates import NAMED_MONTH, NUMERIC_MONTH_FORMS, parse_issue_month
 from riskloom.functions.sqltext import literal
 from riskloom.operators.complaints import both_facts, clean_complaints, complaint_counts
 from riskloom.operators.conform import cast_columns, null_missing, where_derived
 from riskloom.operators.csv_records import Headers, with_fields
+from riskloom.operators.loans import MAX_FAILURE_SHARE
 
 # What becomes of a record. A sound file without records leaves one row that is neither.
 ACCEPTED, REJECTED, NO_RECORDS = "accepted", "rejected", "no_records"
@@ -87,7 +88,7 @@ def validate_files(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def issue_months_by_file(loans: DataFrame, max_failure_share: float = 0.25) -> DataFrame:
+def issue_months_by_file(loans: DataFrame, max_failure_share: float = MAX_FAILURE_SHARE) -> DataFrame:
     """Read each file's issue months in one form and report the period that the file covers.
 
     The numeric forms are tried first. If more than ``max_failure_share`` of a file's records fail,
@@ -101,7 +102,7 @@ def issue_months_by_file(loans: DataFrame, max_failure_share: float = 0.25) -> D
     return (
         loans.select(
             "file_id",
-            parse_issue_month("issue_month", (ISO_MONTH, ISO_DAY)).alias("numeric"),
+            parse_issue_month("issue_month", NUMERIC_MONTH_FORMS).alias("numeric"),
             parse_issue_month("issue_month", (NAMED_MONTH,)).alias("named"),
         )
         .groupBy("file_id")

@@ -1,14 +1,16 @@
 """Cleaning loans and deriving their risk features."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.feeds import LOANS
 from riskloom.functions import risk
-from riskloom.functions.dates import parse_issue_month
-from riskloom.operators.conform import add_missing_columns, present_columns, require_columns
+from riskloom.functions.dates import ISSUE_MONTH_FORMS, NAMED_MONTH, NUMERIC_MONTH_FORMS, DateForm, parse_issue_month
+from riskloom.operators.conform import add_missing_columns, drop_undated, present_columns, require_columns
 from riskloom.operators.joins import join_monthly
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 
@@ -32,6 +34,11 @@ _FEATURES_BY_SOURCE = {
     "term": ("term_bucket",),
 }
 
+# A column of issue months is taken to be in named form if more than this share is not numeric.
+MAX_FAILURE_SHARE = 0.25
+
+_NO_DATED_LOAN = "No loan has a readable issue_month"
+
 
 class MonthWindow(NamedTuple):
     """A run of whole months, given by the first days of the first and the last."""
@@ -40,7 +47,7 @@ class MonthWindow(NamedTuple):
     last: date
 
 
-def clean_loans(loans: DataFrame) -> DataFrame:
+def clean_loans(loans: DataFrame, month_forms: Sequence[DateForm] = ISSUE_MONTH_FORMS) -> DataFrame:
     """Clean standardised loans and add every feature that depends on the loan alone.
 
     No row is dropped. Absent loan columns are added as nulls, so later steps need no special cases.
@@ -50,7 +57,7 @@ def clean_loans(loans: DataFrame) -> DataFrame:
     complete = add_missing_columns(loans, LOANS.columns).drop(*JOINT_COLUMNS)
     return with_grade_risk(null_out_of_range(complete)).withColumns(
         {
-            "issue_month_start": parse_issue_month("issue_month"),
+            "issue_month_start": parse_issue_month("issue_month", month_forms),
             "behavioral_risk_flag": risk.behavioral_risk_flag(),
             "emp_length_bucket": risk.EMPLOYMENT_BANDS.of("emp_length"),
             "term_bucket": risk.term_bucket(),
@@ -58,6 +65,16 @@ def clean_loans(loans: DataFrame) -> DataFrame:
     )
 
 
+def single_month_form(loans: DataFrame, max_failure_share: float = MAX_FAILURE_SHARE) -> Sequence[DateForm]:
+    """The forms for :func:`clean_loans` if a source is trusted to write all its months one way.
+
+    They are the numeric ones, unless too many values, missing ones included, fail to read that way.
+    """
+    failed = parse_issue_month("issue_month", NUMERIC_MONTH_FORMS).isNull()
+    failures, total = loans.agg(F.count_if(failed), F.count("*")).first()
+    return (NAMED_MONTH,) if failures > max_failure_share * total else NUMERIC_MONTH_FORMS
+
+
 def unsourced_columns(loans: DataFrame) -> list[str]:
     """The columns and features that an input cannot fill, which the layers therefore omit."""
     absent = [name for name in LOANS.columns if name not in (*loans.columns, *CREDIT_HISTORY_COLUMNS)]
@@ -104,5 +121,11 @@ def loan_month_window(loans: DataFrame) -> MonthWindow:
     """The period in which loans were issued. Raises ``ValueError`` if no issue month is readable."""
     window = MonthWindow(*issue_month_range(loans).first())
     if window.first is None:
-        raise ValueError("No loan has a readable issue_month")
+        raise ValueError(_NO_DATED_LOAN)
     return window
+
+
+def require_dated_loan(loans: DataFrame) -> None:
+    """Raise ``ValueError`` if no issue month is readable. The scan stops at the first one that is."""
+    if drop_undated(loans, "issue_month_start").isEmpty():
+        raise ValueError(_NO_DATED_LOAN)

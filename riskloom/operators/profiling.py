@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import ALL_FORMS, parse_date
 from riskloom.functions.numbers import rounded_percentage
 from riskloom.functions.sqltext import ident, literal, literals
-from riskloom.operators.conform import present_columns, union_all
+from riskloom.operators.conform import union_all
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.ranking import with_rank
 
@@ -46,11 +46,14 @@ def column_profile(df: DataFrame) -> DataFrame:
     return profile.selectExpr("*", "try_divide(100 * n_missing, n_rows) AS missing_pct")
 
 
-def missing_percentages(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How much of each named column is missing, as a percentage to two decimals."""
-    profile = column_profile(df.select(*present_columns(df, columns)))
-    percentage = rounded_percentage("n_missing", "n_rows").alias("missing_pct")
-    return profile.select("column_name", "n_rows", "n_missing", percentage)
+def missing_percentages(df: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
+    """How much of each column is missing, as a percentage to two decimals. A row counts ``weight`` times."""
+    aggregates = (
+        f"{literal(name)}, zeroifnull(sum({weight})), zeroifnull(sum(IF({ident(name)} IS NULL, {weight}, 0)))"
+        for name in columns
+    )
+    profile = per_column(df, aggregates, ("column_name", "n_rows", "n_missing"))
+    return profile.withColumn("missing_pct", rounded_percentage("n_missing", "n_rows"))
 
 
 def top_missing_columns(df: DataFrame, top: int = 15) -> DataFrame:

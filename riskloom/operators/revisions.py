@@ -15,7 +15,7 @@ from riskloom.operators.conform import add_missing_columns, union_all
 from riskloom.operators.joins import join_monthly, lookup_join
 from riskloom.operators.loans import income_bands, with_income_band, with_macro
 from riskloom.operators.measures import AMOUNT
-from riskloom.runtime.scratch import materialize
+from riskloom.runtime.scratch import materialize, materialize_as_table
 
 
 class Change(NamedTuple):
@@ -57,37 +57,33 @@ def merge_complaints(stored: DataFrame, updates: DataFrame) -> Change | None:
 
     Stored rows remember the update they came from and yield only to a newer one. Updates may
     therefore be applied in any order, and more than once. Those without an id are ignored.
+    The winners are chosen from the key columns alone, and then fetched by their unique ``update_id``.
     """
-    key = ["complaint_id"]
+    key, version = ["complaint_id"], ["extracted_at", "update_id"]
+    updates = add_missing_columns(with_month_received(updates), dict(stored.dtypes)).drop("merge_action")
     latest = materialize(
-        keep_latest(
-            add_missing_columns(with_month_received(updates), dict(stored.dtypes))
-            .where("complaint_id IS NOT NULL")
-            .selectExpr(*map(ident, stored.columns)),
-            key,
-            ["extracted_at", "update_id"],
-        )
+        keep_latest(updates.where("complaint_id IS NOT NULL").select(*key, *version, "month_start"), key, version)
     )
-    versions = stored.select(*key, "month_start", "extracted_at", "update_id", "merge_action")
     current = (
-        lookup_join(versions, latest.select(*key), key, "semi")
+        lookup_join(stored.select(*key, *version, "month_start", "merge_action"), latest.select(*key), key, "semi")
         .groupBy(*key)
         .agg(
-            F.expr("max(struct(extracted_at, update_id)) AS stored_version"),
+            F.max(F.struct(*version)).alias("stored_version"),
             F.expr("bool_or(merge_action != 'inserted') AS was_delivered"),
             F.expr("collect_set(struct(month_start)) AS stored_months"),
         )
     )
-    applied = materialize(
+    winners = materialize(
         latest.join(current, key, "left")
         .where("stored_version.update_id IS NULL OR struct(extracted_at, update_id) > stored_version")
         .withColumn("merge_action", F.expr("IF(was_delivered, 'updated', 'inserted')"))
     )
-    months = distinct_months(applied.select("month_start"), applied.select(F.inline("stored_months")))
+    months = distinct_months(winners.select("month_start"), winners.select(F.inline("stored_months")))
     if not months:
         return None
-    untouched = lookup_join(where_in(stored, "month_start", months), applied.select(*key), key, "anti")
-    return Change(untouched.unionByName(applied.selectExpr(*map(ident, stored.columns))), months)
+    untouched = lookup_join(where_in(stored, "month_start", months), winners.select(*key), key, "anti")
+    revised = lookup_join(updates, winners.select("update_id", "merge_action"), ["update_id"], "inner")
+    return Change(untouched.unionByName(revised.selectExpr(*map(ident, stored.columns))), months)
 
 
 def append_loans(stored: DataFrame, delivered: DataFrame) -> Change | None:
@@ -96,9 +92,9 @@ def append_loans(stored: DataFrame, delivered: DataFrame) -> Change | None:
     Income bands are cut again over all loans. A month is rewritten only if one of its stored loans
     changes band; other months just gain rows.
     """
-    unseen = delivered.dropDuplicates(["row_id"]).join(stored.select("row_id"), "row_id", "anti")
+    unseen = keep_latest(delivered.join(stored.select("row_id"), "row_id", "anti"), ["row_id"], ["loaded_at"])
     complete = add_missing_columns(unseen, dict(stored.dtypes))
-    added = materialize(complete.selectExpr(*map(ident, stored.columns)))
+    added = materialize_as_table(complete.selectExpr(*map(ident, stored.columns)))
     if added.isEmpty():
         return None
     bands = income_bands(stored.select("annual_income").union(added.select("annual_income")))

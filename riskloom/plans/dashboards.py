@@ -23,12 +23,11 @@ def refresh_dashboard_extracts(
     they agree with one another even if the inputs change meanwhile.
     """
     data, location = Datasets(spark, source), output_folder(spark, extracts)
-    tallies, macro, monthly, by_product = run_concurrently(
+    tallies, macro, (monthly, by_product) = run_concurrently(
         spark,
         lambda: materialize(roll_up(data.banded_tallies(), *dashboards.LOAN_DASHBOARD_GRAIN)),
         lambda: data.macro_context([UNEMPLOYMENT]),
-        data.fact_complaints_monthly,
-        data.fact_complaints_by_product_month,
+        data.complaint_facts,
     )
     recipes = [
         ("executive", dashboards.executive_kpis, tallies),

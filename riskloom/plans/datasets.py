@@ -1,18 +1,27 @@
 """The datasets that jobs derive from one raw location, each planned once and only when needed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINTS, CORE_FEEDS, LOANS, MACRO_SERIES, UNEMPLOYMENT, Feed, MacroSeries
 from riskloom.operators import macro
-from riskloom.operators.complaints import clean_complaints, complaint_counts, monthly_fact, product_month_fact
+from riskloom.operators.complaints import (
+    clean_complaints,
+    complaint_counts,
+    count_by_month,
+    monthly_fact,
+    product_month_fact,
+)
 from riskloom.operators.conform import present_columns, require_columns, union_all
 from riskloom.operators.dimensions import build_dimension, month_union, with_calendar_parts
 from riskloom.operators.loans import (
     MonthWindow,
     clean_loans,
     loan_month_window,
+    require_dated_loan,
     unsourced_columns,
     with_income_band,
     with_macro,
@@ -21,7 +30,12 @@ from riskloom.operators.measures import loan_tallies
 from riskloom.runtime.concurrency import map_concurrently, once, run_concurrently
 from riskloom.runtime.scratch import materialize
 from riskloom.sources.inputs import FILE_ORDER, Source, read_input
-from riskloom.star_schema import DIM_BORROWER_SEGMENT, DIM_LOAN_PRODUCT, FACT_LOANS, TABLES
+from riskloom.star_schema import DIM_BORROWER_SEGMENT, DIM_LOAN_PRODUCT, FACT_LOANS
+
+
+class ComplaintFacts(NamedTuple):
+    monthly: DataFrame
+    by_product: DataFrame
 
 
 class Datasets:
@@ -49,12 +63,13 @@ class Datasets:
         return dict(zip((feed.name for feed in feeds), map_concurrently(self.spark, self.raw, feeds)))
 
     def validate(self) -> None:
-        """Raise unless all five inputs exist and have their required columns."""
+        """Raise unless all five inputs exist and have their required columns, and some loan is dated."""
         tables = self.raw_tables()
         for feed in CORE_FEEDS:
             require_columns(tables[feed.name], [feed.date_column], feed.name)
         for series in MACRO_SERIES:
             require_columns(tables[series.dataset], [series.value_column], series.dataset)
+        require_dated_loan(self.loans())
 
     def numbered_loans(self) -> DataFrame:
         """The standardised loans with a ``row_id``: their own, or else their place in file order."""
@@ -84,10 +99,15 @@ class Datasets:
         absent = unsourced_columns(self._read(LOANS))
         return loans.drop(*absent) if absent else loans
 
+    @once
+    def loan_months(self) -> DataFrame:
+        """The ``loan_count`` of each ``issue_month_start``, null included."""
+        return materialize(self.loans().groupBy("issue_month_start").agg(F.count("*").alias("loan_count")))
+
     @once
     def loan_window(self) -> MonthWindow:
         """The period in which loans were issued. Raises ``ValueError`` if no month is readable."""
-        return loan_month_window(self.loans())
+        return loan_month_window(self.loan_months())
 
     def observations(self, series: Sequence[MacroSeries] = MACRO_SERIES) -> DataFrame:
         """The observations of macro series in one long table."""
@@ -111,9 +131,10 @@ class Datasets:
         return clean_complaints(self.raw(COMPLAINTS))
 
     @once
-    def complaint_counts(self) -> DataFrame:
-        """Complaints by month and product, computed once for every table that rolls up from them."""
-        return materialize(complaint_counts(self.complaints()))
+    def complaint_facts(self) -> ComplaintFacts:
+        """The monthly fact and the fact by product from a single scan, for jobs that need both."""
+        counts = materialize(complaint_counts(self.complaints()))
+        return ComplaintFacts(monthly_fact(counts), product_month_fact(counts))
 
     @once
     def loans_processed(self) -> DataFrame:
@@ -130,10 +151,10 @@ class Datasets:
         return materialize(macro.macro_monthly(observed, window))
 
     def fact_complaints_monthly(self) -> DataFrame:
-        return monthly_fact(self.complaint_counts())
+        return count_by_month(self.complaints())
 
     def fact_complaints_by_product_month(self) -> DataFrame:
-        return product_month_fact(self.complaint_counts())
+        return product_month_fact(complaint_counts(self.complaints()))
 
     def dim_borrower_segment(self) -> DataFrame:
         return build_dimension(self.sourced(self.banded_loans()), DIM_BORROWER_SEGMENT)
@@ -141,16 +162,25 @@ class Datasets:
     def dim_loan_product(self) -> DataFrame:
         return build_dimension(self.sourced(self.loans()), DIM_LOAN_PRODUCT)
 
-    def dim_time(self) -> DataFrame:
-        def loan_months() -> DataFrame:
-            return materialize(month_union(self.loans().select("issue_month_start")))
-
-        issued, received = run_concurrently(self.spark, loan_months, self.complaint_counts)
+    def dim_time(self, complaints_monthly: DataFrame) -> DataFrame:
+        issued = self.loan_months().selectExpr("issue_month_start AS month_start")
         observed = macro.months_within(macro.by_month(self.observations([UNEMPLOYMENT])), issued)
-        return with_calendar_parts(month_union(issued, observed, received.select("month_start")))
+        return with_calendar_parts(month_union(issued, observed, complaints_monthly.select("month_start")))
+
+    def table_builders(self) -> dict[str, Callable[[], DataFrame]]:
+        """How to build each of the seven analytics tables. The builders may run side by side."""
+        return {
+            "dim_time": lambda: self.dim_time(self.complaint_facts().monthly),
+            "dim_borrower_segment": self.dim_borrower_segment,
+            "dim_loan_product": self.dim_loan_product,
+            "fact_loans": self.fact_loans,
+            "fact_macro_monthly": self.fact_macro_monthly,
+            "fact_complaints_monthly": lambda: self.complaint_facts().monthly,
+            "fact_complaints_by_product_month": lambda: self.complaint_facts().by_product,
+        }
 
     def analytics_tables(self) -> dict[str, DataFrame]:
         """The seven analytics tables by name. Any fault in the inputs is raised here."""
         self.validate()
-        names = [spec.name for spec in TABLES]
-        return dict(zip(names, run_concurrently(self.spark, *(getattr(self, name) for name in names))))
+        builders = self.table_builders()
+        return dict(zip(builders, run_concurrently(self.spark, *builders.values())))

@@ -6,7 +6,7 @@ from riskloom.feeds import COMPLAINTS, CORE_FEEDS, LOANS
 from riskloom.operators import exploration, profiling, quality
 from riskloom.operators.complaints import DATE_COLUMNS
 from riskloom.operators.conform import present_columns
-from riskloom.operators.loans import issue_month_range, with_macro
+from riskloom.operators.loans import issue_month_range
 from riskloom.plans.datasets import Datasets
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import output_folder
@@ -90,8 +90,7 @@ def cleaning_impact(spark: SparkSession, source: Source) -> DataFrame:
 def macro_join_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How much macro context is missing, per month and per loan, to catch a failed alignment."""
     data = Datasets(spark, source)
-    monthly = data.fact_macro_monthly()
-    return quality.macro_coverage(monthly, with_macro(data.loans(), monthly))
+    return quality.macro_coverage(data.fact_macro_monthly(), data.loan_months())
 
 
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,4 +129,5 @@ def loan_period(spark: SparkSession, source: Source) -> DataFrame:
 
 def months_in_use(spark: SparkSession, source: Source) -> DataFrame:
     """Every month that occurs in a fact, in calendar order, so that gaps stand out."""
-    return Datasets(spark, source).dim_time().select("month_start").orderBy("month_start")
+    data = Datasets(spark, source)
+    return data.dim_time(data.fact_complaints_monthly()).select("month_start").orderBy("month_start")

@@ -92,8 +92,8 @@ def refresh_complaint_facts(spark: SparkSession, source: Source, store: str | No
     change, _, _ = run_concurrently(
         spark,
         pending_change,
-        lambda: monthly.create_if_absent(data.fact_complaints_monthly),
-        lambda: by_product.create_if_absent(data.fact_complaints_by_product_month),
+        lambda: monthly.create_if_absent(lambda: data.complaint_facts().monthly),
+        lambda: by_product.create_if_absent(lambda: data.complaint_facts().by_product),
     )
     if change:
         counts = materialize(complaint_counts(change.rows))
@@ -126,7 +126,8 @@ def append_loan_deliveries(
         )
 
     table.create_if_absent(initial_load)
-    if change := revisions.append_loans(table.read(), loans.withColumn("in_initial_load", F.lit(False))):
+    delivered = loans.where(~is_initial).withColumn("in_initial_load", F.lit(False))
+    if change := revisions.append_loans(table.read(), delivered):
         table.update(*change)
     return revisions.delivery_summary(table.read())
 

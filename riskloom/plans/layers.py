@@ -5,6 +5,7 @@ what it reads back from the files that it wrote.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from riskloom.operators.dimensions import with_dimension_key
 from riskloom.operators.profiling import missing_percentages
 from riskloom.operators.quality import macro_coverage, status_totals
 from riskloom.plans.datasets import Datasets
-from riskloom.runtime.concurrency import map_concurrently, run_concurrently
+from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source
 from riskloom.sources.tables import CSV, PARQUET, write_by_month, write_table
@@ -60,24 +61,26 @@ def build_analytics_layers(
     and its first and last month.
     """
     data = Datasets(spark, source)
-    analytics_tables = data.analytics_tables()
-    processed_tables = {
-        "loans_processed": data.loans_processed(),
-        "complaints_processed": data.complaints(),
-        "macro_monthly_processed": data.fact_macro_monthly(),
+    data.validate()
+    builders = {
+        "processed": {
+            "loans_processed": data.loans_processed,
+            "complaints_processed": data.complaints,
+            "macro_monthly_processed": data.fact_macro_monthly,
+        },
+        "analytics": data.table_builders(),
     }
-    tables = processed_tables | analytics_tables
-    layers = dict.fromkeys(processed_tables, "processed") | dict.fromkeys(analytics_tables, "analytics")
     locations = {"processed": output_folder(spark, processed), "analytics": output_folder(spark, analytics)}
 
-    def write(name: str) -> DataFrame:
-        return write_table(tables[name], locations[layers[name]], name, file_format)
+    def build(layer: str, name: str) -> DataFrame:
+        return _describe(write_table(builders[layer][name](), locations[layer], name, file_format), name, layer)
 
-    def report_coverage() -> None:
-        _log_missing(macro_coverage(data.fact_macro_monthly(), tables[star.FACT_LOANS.name]))
-
-    written, _ = run_concurrently(spark, lambda: map_concurrently(spark, write, tables), report_coverage)
-    return union_all(_describe(rows, name, layers[name]) for name, rows in zip(tables, written))
+    *descriptions, _ = run_concurrently(
+        spark,
+        *(partial(build, layer, name) for layer in builders for name in builders[layer]),
+        lambda: _log_missing(macro_coverage(data.fact_macro_monthly(), data.loan_months())),
+    )
+    return union_all(descriptions)
 
 
 def loans_processed(
@@ -146,7 +149,8 @@ def dim_time(
     spark: SparkSession, source: Source, analytics: str | None = None, file_format: str = PARQUET
 ) -> DataFrame:
     """Build the month dimension from every month that occurs in a fact."""
-    return _store(Datasets(spark, source).dim_time(), analytics, star.DIM_TIME, file_format)
+    data = Datasets(spark, source)
+    return _store(data.dim_time(data.fact_complaints_monthly()), analytics, star.DIM_TIME, file_format)
 
 
 def dim_borrower_segment(

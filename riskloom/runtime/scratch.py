@@ -7,6 +7,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
+
 _SETTING = "spark.checkpoint.dir"
 _lock = Lock()
 
@@ -44,3 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a reliable checkpoint, so that every use sees the same rows."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for many wide rows: as Parquet, later steps read only their columns."""
+    spark = df.sparkSession
+    path = output_folder(spark)
+    with session_settings(spark, COMPILABLE_STAGES):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,10 +10,10 @@ from riskloom.operators.csv_records import records_in_bodies
 from riskloom.operators.deliveries import feed_headers
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import filesystem
-from riskloom.runtime.scratch import output_folder
+from riskloom.runtime.scratch import materialize_as_table
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
-from riskloom.sources.tables import holds_csv, write_table
+from riskloom.sources.tables import holds_csv
 
 # A folder that holds the inputs under their feed names, or a path for each feed name.
 type Source = str | Mapping[str, str]
@@ -50,7 +50,7 @@ def read_input(spark: SparkSession, source: Source, feed: Feed, *, ordered: bool
     path = locate(spark, source, feed)
     if holds_csv(spark, path):
         typed = cast_columns(standardise(CsvFiles(spark, path).as_table(FILE_ORDER), feed), _LOAD_STAMPS)
-        table = write_table(typed, output_folder(spark), feed.name)
+        table = materialize_as_table(typed)
         return table if ordered and "row_id" not in table.columns else table.drop(FILE_ORDER)
     table = spark.read.parquet(path)
     return standardise(_with_file_order(table) if ordered and "row_id" not in table.columns else table, feed)

@@ -5,10 +5,11 @@ tables and its checkpoint under ``store`` and returns the stored result when it
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINT_FILES, COMPLAINT_UPDATES, COMPLAINTS
 from riskloom.operators import deliveries
-from riskloom.operators.complaint_analysis import current_status, distinct_by_rolling_window
+from riskloom.operators.complaint_analysis import current_status, in_rolling_windows
 from riskloom.operators.complaints import both_facts, clean_complaints, complaint_counts, product_month_fact
 from riskloom.operators.csv_records import records_in_bodies
 from riskloom.operators.early_warning import spike_alerts
@@ -77,10 +78,30 @@ def stream_complaint_spike_alerts(
 def stream_distinct_complaints(
     spark: SparkSession, source: Source, store: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Track distinct complaints per product over rolling four-week windows, whatever is redelivered."""
+    """Track distinct complaints per product over rolling four-week windows, whatever is redelivered.
+
+    The state holds the first and last micro-batch, known by its time, in which an id was seen. Unlike
+    ``dropDuplicates``, that aggregate merges copies before the shuffle, so a flood of one id is harmless.
+    """
     location = output_folder(spark, store)
     table = StoredTable(spark, f"{location}/distinct_complaints")
-    writer = storing(distinct_by_rolling_window(_complaints(spark, source, pace)), "complete", table.replace)
+    keys = ("window_start", "product")
+
+    def add_new_ids(batch: DataFrame, batch_id: int) -> None:
+        # Batch n makes version n + 1, which shows whether it was stored before a restart.
+        added = batch.where("first_seen = last_seen").selectExpr(*keys, "1L AS distinct_complaints")
+        rows = added.unionByName(table.read(version=batch_id)) if batch_id else added
+        totals = materialize(rows.groupBy(*keys).agg(F.sum("distinct_complaints").alias("distinct_complaints")))
+        if table.version == batch_id:
+            table.replace(totals)
+
+    sightings = (
+        in_rolling_windows(_complaints(spark, source, pace))
+        .withColumn("seen", F.current_timestamp())
+        .groupBy(*keys, "complaint_id")
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    )
+    writer = sightings.writeStream.outputMode("update").foreachBatch(add_new_ids)
     run_stream(spark, writer, f"{location}/checkpoints/distinct_complaints", pace, PER_COMPLAINT_STATE)
     return table.read()
 

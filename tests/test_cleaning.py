@@ -80,6 +80,13 @@ def test_loans_need_a_readable_issue_month(spark):
         loans.loan_month_window(loans.clean_loans(spark.createDataFrame([("soon",)], "issue_month string")))
 
 
+@pytest.mark.parametrize(("named", "months"), [(1, [JANUARY] * 3 + [None]), (2, [None] * 2 + [MARCH] * 2)])
+def test_a_column_read_in_one_form_switches_above_a_quarter_of_failures(spark, named, months):
+    texts = ["2018-01"] * (4 - named) + ["Mar-2018"] * named
+    raw = spark.createDataFrame(list(enumerate(texts)), "row_id long, issue_month string")
+    assert column(loans.clean_loans(raw, loans.single_month_form(raw)), "issue_month_start") == months
+
+
 def test_unemployment_decides_which_months_exist(spark):
     rows = [
         ("macro_unrate", JANUARY, 4.0),
