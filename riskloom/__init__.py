@@ -1,3 +1 @@
 """Loan portfolio risk and complaint analytics on Apache Spark."""
-
-__version__ = "0.1.0"

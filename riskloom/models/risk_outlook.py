@@ -41,15 +41,18 @@ def predict_high_risk_rates(
     """Train on months before the cutoff and predict those from it on, with and without complaints.
 
     The model is a logistic regression for how far a month departs from its purpose's usual rate.
+    Without any month to train on, the usual rate is the prediction.
     """
     examples = materialize(monthly_signals(tallies, by_product, crosswalk, macro_monthly))
     training = examples.where(f"month_start < {literal(cutoff)}")
+    scored = examples.where(f"month_start >= {literal(cutoff)}")
+    if training.isEmpty():
+        return scored.withColumns({column: F.col("usual_rate") for column in _PREDICTIONS.values()})
     models = run_concurrently(
         examples.sparkSession,
         lambda: _fit(training, _BASE_FEATURES | _COMPLAINT_FEATURES, _PREDICTIONS["with_complaints"]),
         lambda: _fit(training, _BASE_FEATURES, _PREDICTIONS["without_complaints"]),
     )
-    scored = examples.where(f"month_start >= {literal(cutoff)}")
     for model in models:
         scored = model.transform(scored).select(*scored.columns, model.stages[-1].getPredictionCol())
     return scored

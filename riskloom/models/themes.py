@@ -15,7 +15,7 @@ from riskloom.operators.conform import label_unknown
 _VOCABULARY = 20_000
 
 # A word in more than this share of narratives is a turn of phrase, not a theme.
-_MAX_WORD_SHARE = 0.25
+_MAX_WORD_SHARE = 0.15
 
 # What publishers write over names, dates and account numbers.
 _REDACTIONS = ("xxx", "xxxx", "xxxxx")

@@ -117,9 +117,12 @@ def emerging_issues(complaints: DataFrame, recent_months: int = 3, earlier_month
 def repeated_ids(complaints: DataFrame) -> DataFrame:
     """The ids delivered more than once, with how many different versions of each there are.
 
-    The ids are found from their own column first, so only repeated rows are compared in full.
+    The ids are found from their own column first, so only repeated rows are compared. Narratives
+    are compared by their SHA-256 digests, so that no long text is shuffled.
     """
     ids = complaints.where("complaint_id IS NOT NULL").groupBy("complaint_id").count()
+    if "complaint_narrative" in complaints.columns:
+        complaints = complaints.withColumn("complaint_narrative", F.sha2("complaint_narrative", 256))
     repeats = lookup_join(complaints, ids.where("count > 1").select("complaint_id"), ["complaint_id"], "semi")
     versions = repeats.groupBy(*present_columns(complaints, COMPLAINTS.columns)).agg(
         F.count("*").alias("n_rows"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest")

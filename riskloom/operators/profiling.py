@@ -129,5 +129,11 @@ def date_column_candidates(df: DataFrame) -> DataFrame:
 
 
 def first_rows(df: DataFrame, count: int) -> DataFrame:
-    """The first rows in file order: by ``row_id`` where there is one, else as they are stored."""
-    return (df.orderBy("row_id") if "row_id" in df.columns else df).limit(count)
+    """The first rows in file order: by ``row_id`` where there is one, else as they are stored.
+
+    The last id is found from its own column, which lets the scan skip nearly all of the other columns.
+    """
+    if "row_id" not in df.columns:
+        return df.limit(count)
+    (last_id,) = df.select("row_id").orderBy("row_id").limit(count).agg(F.max("row_id")).first()
+    return df.where(f"row_id <= {literal(last_id)}").orderBy("row_id").limit(count)

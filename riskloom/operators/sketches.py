@@ -52,16 +52,22 @@ def approx_rate_percentiles(loans: DataFrame, rank_error: float = 0.005) -> Data
 
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """Each column's exact count of values and a HyperLogLog estimate of how many are distinct."""
-    partial = []
-    for i, name in enumerate(map(ident, df.columns)):
-        hashed = f"IF({name} IS NULL, NULL, xxhash64({name}))"
-        partial += [f"count({name}) AS present_{i}", f"hll_sketch_agg({hashed}, {_LOG_REGISTERS}) AS sketch_{i}"]
-    groups = df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    names = [f"hash_{i}" for i in range(len(df.columns))]
+    hashes = (f"IF({c} IS NULL, NULL, xxhash64({c})) AS {name}" for c, name in zip(map(ident, df.columns), names))
+    groups = (
+        df.selectExpr(*hashes)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(
+            *(F.expr(f"count({name}) AS {name}_count") for name in names),
+            *(F.expr(f"hll_sketch_agg({name}, {_LOG_REGISTERS}) AS {name}_sketch") for name in names),
+        )
+    )
     merged = (
-        f"{literal(name)}, coalesce(sum(present_{i}), 0), hll_sketch_estimate(hll_union_agg(sketch_{i}))"
-        for i, name in enumerate(df.columns)
+        f"{literal(column)}, zeroifnull(sum({name}_count)), hll_sketch_estimate(hll_union_agg({name}_sketch))"
+        for column, name in zip(df.columns, names)
     )
-    profile = per_column(groups.agg(*map(F.expr, partial)), merged, ("column_name", "n_present", "estimate"))
+    profile = per_column(groups, merged, ("column_name", "n_present", "estimate"))
     return profile.selectExpr("column_name", "n_present", "least(estimate, n_present) AS distinct_estimate")
 
 

@@ -14,7 +14,7 @@ from riskloom.models.intensity import excess_intensity
 from riskloom.models.risk_factors import risk_factor_coefficients
 from riskloom.operators.conform import where_derived
 from riskloom.plans.datasets import Datasets
-from riskloom.runtime.concurrency import run_concurrently
+from riskloom.runtime.concurrency import run_concurrently, spread
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source
 from riskloom.sources.model_store import save_model
@@ -103,7 +103,7 @@ def complaint_narrative_themes(
     spark: SparkSession, source: Source, output: str | None = None, n_themes: int = 8
 ) -> DataFrame:
     """Discover themes in complaint narratives and follow their monthly share per product."""
-    texts = themes.narratives(Datasets(spark, source).complaints())
+    texts = spread(themes.narratives(Datasets(spark, source).complaints()))
     model = themes.fit_themes(texts, n_themes)
     save_model(spark, model, output_folder(spark, output), "narrative_themes")
     return themes.monthly_theme_shares(model, texts)

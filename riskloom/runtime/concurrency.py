@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+"""Keeping all cores busy: independent Spark jobs run side by side, and small scans are spread out."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +7,7 @@ from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_THREADS = 12
 
@@ -27,6 +27,15 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     return run_concurrently(spark, *(partial(action, item) for item in items))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan over all cores before heavy per-row work, if it has fewer splits than cores.
+
+    An input of any real size has more, so it is never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def once[R](method: Callable[..., R]) -> Callable[..., R]:
     """Remember a method's result per instance and arguments. Concurrent callers share one call."""
 

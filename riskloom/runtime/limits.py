@@ -25,4 +25,4 @@ BROADCAST_BYTES = Limit("spark.riskloom.maxBroadcastBytes", 64 * _MEBIBYTE)
 RANKED_ROWS_PER_TASK = Limit("spark.riskloom.maxRankedRowsPerTask", 250_000)
 
 # The largest CSV file that is read in one piece.
-WHOLE_FILE_BYTES = Limit("spark.riskloom.maxWholeFileBytes", 32 * _MEBIBYTE)
+WHOLE_FILE_BYTES = Limit("spark.riskloom.maxWholeFileBytes", 8 * _MEBIBYTE)

@@ -7,7 +7,7 @@ back together: a line lies inside a quoted field exactly if an odd number of quo
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv import has_odd_quotes
@@ -22,7 +22,7 @@ from riskloom.operators.csv_records import (
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import filesystem
 from riskloom.runtime.limits import WHOLE_FILE_BYTES
-from riskloom.runtime.scratch import materialize
+from riskloom.runtime.scratch import materialize, materialize_as_table
 from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
 
 _MAX_COLUMNS = 2_000
@@ -107,12 +107,14 @@ class CsvFiles:
 
     @cached_property
     def _lines(self) -> DataFrame:
-        """The lines of the large files. A block is read by one task, so ``sequence`` orders it."""
-        return (
+        """The lines of the large files. A block is read by one task, so ``sequence`` counts through it.
+
+        Where Spark cuts the blocks depends on the executors at hand, so the cut is stored once.
+        """
+        return materialize_as_table(
             self._spark.read.text(self._path, lineSep="\n")
             .where(f"_metadata.file_size > {self._whole_file_bytes}")
             .selectExpr(
-                "_metadata.file_path AS uri",
                 FILE_PATH,
                 "_metadata.file_block_start AS block",
                 "monotonically_increasing_id() AS sequence",
@@ -123,26 +125,24 @@ class CsvFiles:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """Per block: the lines, and lines with odd quotes, before it; per first block, the header."""
-        has_text = r"block = 0 AND line NOT IN ('', '\r')"
-        blocks = self._lines.groupBy("uri", "file_path", "block").agg(
+        """What a block's lines need to know about the rest of their file, and each file's header."""
+        blocks = self._lines.groupBy("file_path", "block").agg(
             F.expr("count(*) AS n_lines"),
             F.expr("sum(odd) AS n_odd"),
             F.expr("min(sequence) AS first_sequence"),
-            F.expr(f"min(IF({has_text}, struct(sequence, odd, line), NULL)) AS header"),
+            F.expr(r"min(IF(block = 0 AND line NOT IN ('', '\r'), struct(sequence, odd, line), NULL)) AS header"),
         )
-        whole_file = Window.partitionBy("uri")
-        so_far = whole_file.orderBy("block")
-        broken = (F.sum("n_odd").over(whole_file) % 2 == 1) | (F.col("header.odd") == 1)
-        failure = F.raise_error(F.expr("concat(uri, ' has an unclosed quote or a line break in its header')"))
-        described = blocks.select(
-            "uri",
+        in_file, so_far = "OVER (PARTITION BY file_path)", "OVER (PARTITION BY file_path ORDER BY block)"
+        broken = f"sum(n_odd) {in_file} % 2 = 1 OR header.odd = 1"
+        failure = "raise_error(concat(file_path, ' has an unclosed quote or a line break in its header'))"
+        described = blocks.selectExpr(
             "file_path",
             "block",
-            (F.sum("n_lines").over(so_far) - F.col("n_lines")).alias("lines_before"),
-            F.when(broken, failure).otherwise(F.sum("n_odd").over(so_far) - F.col("n_odd")).alias("odd_before"),
-            F.expr("coalesce(header.sequence - first_sequence + 1, 0) AS header_position"),
-            F.expr(f"{_without_line_end('header.line')} AS header_record"),
+            "n_odd",
+            f"IF({broken}, {failure}, sum(n_odd) {so_far} - n_odd) AS odd_before",
+            f"sum(n_lines) {so_far} - n_lines - first_sequence AS sequence_shift",
+            "coalesce(header.sequence, -1) AS header_sequence",
+            f"{_without_line_end('header.line')} AS header_record",
         )
         return materialize(described.join(self._files, "file_path"))
 
@@ -151,34 +151,33 @@ class CsvFiles:
         return self._blocks.where("block = 0").select("file_id", "file_name", "header_record")
 
     def _large_records(self) -> DataFrame:
-        offsets = self._blocks.select("uri", "block", "file_id", "lines_before", "odd_before", "header_position")
-        in_block = "OVER (PARTITION BY file_id, block ORDER BY sequence ROWS UNBOUNDED PRECEDING)"
+        """Only blocks that hold part of a multi-line record are shuffled."""
         lines = (
-            lookup_join(self._lines, offsets, ["uri", "block"])
-            .selectExpr(
-                "file_id",
-                "line",
-                "odd",
-                "header_position",
-                f"lines_before + count(*) {in_block} AS position",
-                f"odd_before + sum(odd) {in_block} - odd AS odd_above",
-            )
-            .where("position > header_position")
-        )
-        stands_alone = F.expr("odd = 0 AND odd_above % 2 = 0")
-        single = lines.where(stands_alone).select("file_id", "position", "line")
-        # A record of several lines has odd quotes in its first and last line and in no other.
-        joined = (
-            lines.where(~stands_alone)
-            .groupBy("file_id", F.expr("odd_above DIV 2 AS pair"))
-            .agg(
-                F.min("position").alias("position"),
-                F.expr(r"array_join(sort_array(collect_list(struct(position, line))).line, '\n') AS line"),
-            )
-            .drop("pair")
+            lookup_join(self._lines, self._blocks.drop("header_record", "file_name", "size"), ["file_path", "block"])
+            .where("sequence > header_sequence")
+            .withColumn("position", F.expr("sequence + sequence_shift"))
         )
+        one_record_per_line = F.expr("n_odd = 0 AND odd_before % 2 = 0")
         return (
-            single.unionByName(joined)
+            lines.where(one_record_per_line)
+            .select("file_id", "position", "line")
+            .unionByName(_join_lines(lines.where(~one_record_per_line)))
+            .where(r"line NOT IN ('', '\r')")
             .selectExpr("file_id", "position", f"{_without_line_end('line')} AS record")
-            .where("record != ''")
         )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put together records of several lines: each has odd quotes in its first and last line, and no other."""
+    in_block = "OVER (PARTITION BY file_id, block ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    counted = lines.selectExpr("file_id", "position", "line", "odd", f"odd_before + sum(odd) {in_block} - odd AS above")
+    stands_alone = F.expr("odd = 0 AND above % 2 = 0")
+    joined = (
+        counted.where(~stands_alone)
+        .groupBy("file_id", F.expr("above DIV 2 AS pair"))
+        .agg(
+            F.min("position").alias("position"),
+            F.expr(r"array_join(sort_array(collect_list(struct(position, line))).line, '\n') AS line"),
+        )
+    )
+    return counted.where(stands_alone).drop("odd", "above").unionByName(joined.drop("pair"))

@@ -1,20 +1,20 @@
 """Numbering the files behind a scan, so that rows can be put in file order."""
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A scanned row's file, without the scheme and host, which Spark writes in more than one way.
-FILE_PATH = r"regexp_replace(_metadata.file_path, r'^[^:/]+:(//[^/]*)?', '') AS file_path"
+# A scanned row's file without its scheme and leading slashes, which Spark writes in more than one way.
+FILE_PATH = "trim(LEADING '/' FROM substring_index(_metadata.file_path, ':/', -1)) AS file_path"
 
 _ROWS_PER_FILE = 1 << 40
 
 
 def numbered_files(scan: DataFrame) -> DataFrame:
     """``file_id``, ``file_name`` and ``file_path`` of a scan's files, empty ones too, in path order."""
-    paths = sorted((urlsplit(uri).path for uri in scan.inputFiles()), key=unquote)
+    paths = sorted((uri.rpartition(":/")[2].lstrip("/") for uri in scan.inputFiles()), key=unquote)
     listing = {
         "file_id": pa.array(range(1, len(paths) + 1), pa.int64()),
         "file_name": pa.array([unquote(path.rpartition("/")[2]) for path in paths], pa.string()),

@@ -10,6 +10,7 @@ from riskloom.operators.csv_records import records_in_bodies
 from riskloom.operators.deliveries import feed_headers
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import filesystem
+from riskloom.runtime.concurrency import spread
 from riskloom.runtime.scratch import materialize_as_table
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
@@ -61,7 +62,7 @@ def read_delivered_records(spark: SparkSession, source: Source, files: Feed, con
     path = locate(spark, source, files)
     if holds_csv(spark, path):
         return CsvFiles(spark, path).records(feed_headers(content))
-    return records_in_bodies(spark.read.parquet(path), feed_headers(content))
+    return records_in_bodies(spread(spark.read.parquet(path)), feed_headers(content))
 
 
 def fingerprint(spark: SparkSession, source: Source, feeds: Iterable[Feed]) -> str:

@@ -24,6 +24,9 @@ _WRITE_OPTIONS = {
 # With a non-character as the null marker, a quoted empty text stays distinct from an empty field.
 _READ_OPTIONS = {PARQUET: {}, CSV: _CSV_DIALECT | {"multiLine": "true", "nullValue": chr(0xFFFF)}}
 
+# Opening a file per partition takes time however few its rows, so even a small shuffle is kept spread out.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether a file, folder or pattern is CSV rather than Parquet."""
@@ -39,7 +42,7 @@ def save_table(
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"file_format must be one of: {', '.join(_WRITE_OPTIONS)}")
     writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
-    with session_settings(df.sparkSession, COMPILABLE_STAGES):
+    with session_settings(df.sparkSession, COMPILABLE_STAGES | (_ALL_CORES if partition_by else {})):
         writer.save(f"{location}/{name}", file_format, mode="overwrite", partitionBy=partition_by)
 
 

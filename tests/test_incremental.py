@@ -104,7 +104,7 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
         (incremental.restate_macro_revisions, "fact_macro_monthly", "fact_loans", {"2020-01-01", "2020-03-01"}),
     ],
 )
-def test_a_job_survives_a_stop_and_changes_nothing_when_repeated(spark, book, tmp_path, job, stops_at, table, untouched):
+def test_a_job_survives_a_stop_and_is_repeatable(spark, book, tmp_path, job, stops_at, table, untouched):
     expected, stored = crosscheck_sql(job.__name__), StoredTable(spark, str(tmp_path / table))
     with stopped_before_second_version(stops_at):
         job(spark, book, str(tmp_path))

@@ -21,9 +21,10 @@ def downloads(tmp_path_factory):
     """The five inputs as their publishers offer them: CSV under other names, without load stamps."""
     folder = tmp_path_factory.mktemp("downloads")
     loans = sample_table("loans").sort_by("row_id").drop_columns(["row_id", "loaded_at"])
+    complaints = sample_table("complaints").drop_columns("loaded_at")
     files = {
         "loans_export.csv": loans.rename_columns({"interest_rate": "int_rate", "annual_income": "annual_inc"}),
-        "complaints-extract.csv": sample_table("complaints").drop_columns("loaded_at").rename_columns(COMPLAINT_HEADERS),
+        "complaints-extract.csv": complaints.rename_columns(COMPLAINT_HEADERS),
     } | {f"{s.code}.csv": sample_table(s.dataset).rename_columns({s.value_column: s.code}) for s in MACRO_SERIES}
     for name, table in files.items():
         pyarrow.csv.write_csv(table, folder / name)
@@ -60,7 +61,12 @@ def test_a_rerun_replaces_every_table_and_nothing_else(spark, odd_book, small_bo
 
 @pytest.mark.parametrize(
     ("table", "column"),
-    [("loans", "issue_month"), ("complaints", "date_received"), ("macro_dff", "dff"), ("macro_cpi", "observation_date")],
+    [
+        ("loans", "issue_month"),
+        ("complaints", "date_received"),
+        ("macro_dff", "dff"),
+        ("macro_cpi", "observation_date"),
+    ],
 )
 def test_nothing_is_written_if_a_required_column_is_absent(spark, tmp_path, table, column):
     book = write_book(tmp_path / "raw", **{table: sample_table(table).drop_columns(column)})

@@ -70,9 +70,9 @@ def test_expected_counts_are_a_product_of_factors_that_keeps_all_margins(spark,
     for margin in (["state", "product"], ["month_start"]):
         totals = cells.groupby(margin)[["complaints_count", "expected_count"]].sum()
         assert totals.expected_count.to_numpy() == pytest.approx(totals.complaints_count.to_numpy(), rel=1e-9)
-    design = pd.get_dummies(pd.DataFrame({"s": cells.state + "/" + cells["product"], "m": cells.month_start}), dtype=float)
-    logs = np.log(cells.expected_count.to_numpy())
-    assert design.to_numpy() @ np.linalg.lstsq(design, logs)[0] == pytest.approx(logs, abs=1e-9)
+    factors = pd.DataFrame({"series": cells.state + "/" + cells["product"], "month": cells.month_start})
+    design, logs = pd.get_dummies(factors).to_numpy(float), np.log(cells.expected_count.to_numpy())
+    assert design @ np.linalg.lstsq(design, logs)[0] == pytest.approx(logs, abs=1e-9)
 
 
 def test_clusters_are_settled_and_nearly_as_tight_as_the_best_of_many_runs(spark, large_book, large_loans, tmp_path):
@@ -128,7 +128,8 @@ def test_the_trouble_model_ranks_newer_loans_better_than_the_grade(spark, large_
 
 def test_the_rate_model_beats_the_mean_rate_of_the_grade(spark, large_book, large_loans, tmp_path):
     older, newer = older_and_newer(large_loans)
-    by_grade = newer.grade_score.map(older.groupby("grade_score").interest_rate.mean()).fillna(older.interest_rate.mean())
+    grade_means = older.groupby("grade_score").interest_rate.mean()
+    by_grade = newer.grade_score.map(grade_means).fillna(older.interest_rate.mean())
     scored = modelling.interest_rate_model(spark, large_book, str(tmp_path)).toPandas()
     assert sorted(scored.row_id) == sorted(newer.index) and scored.predicted_rate.between(0, 100).all()
     assert scored.residual.abs().mean() < 0.6 * (newer.interest_rate - by_grade).abs().mean()
@@ -156,8 +157,8 @@ def test_the_forecast_sees_neither_its_targets_nor_old_months(spark):
     counts = {(2019, 12): 999, (2020, 10): 31, (2020, 11): 30, (2021, 1): 999, (2021, 4): 999}
     rows = [(date(*month, 1), "X", n) for month, n in counts.items()] + [(date(2021, 2, 1), "New", 5)]
     fact = spark.createDataFrame(rows, "month_start date, product string, complaints_count long")
-    expected = [("X", date(2021, month, 1), n, days) for month, n, days in [(1, 999, 31.0), (2, None, 28.0), (3, None, 31.0)]]
-    assert_same_rows(backtest_forecast(fact).collect(), expected)
+    expected = [(date(2021, 1, 1), 999, 31.0), (date(2021, 2, 1), None, 28.0), (date(2021, 3, 1), None, 31.0)]
+    assert_same_rows(backtest_forecast(fact).collect(), [("X", *row) for row in expected])
 
 
 def test_the_outlook_keeps_up_with_each_purposes_past_rate(spark, large_book, large_loans, tmp_path):

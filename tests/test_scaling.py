@@ -83,7 +83,8 @@ def test_lookups_match_a_dictionary(spark, settings, how):
 
 
 @pytest.mark.parametrize(
-    "name", ["fact_loans_keyed", "high_risk_segment_pareto", "value_counts", "repeated_complaint_ids", "upsert_complaints"]
+    "name",
+    ["fact_loans_keyed", "high_risk_segment_pareto", "value_counts", "repeated_complaint_ids", "upsert_complaints"],
 )
 def test_jobs_give_the_same_rows_beyond_the_size_limits(spark, odd_book, name):
     with session_settings(spark, NOTHING_IS_SMALL):
