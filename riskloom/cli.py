@@ -10,6 +10,7 @@ from typing import Any
 
 from riskloom.jobs import JOBS, Job
 from riskloom.runtime.session import build_session
+from riskloom.sources.inputs import Source
 from riskloom.sources.tables import write_table
 from riskloom.streaming.running import Pace
 
@@ -20,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     job = JOBS[arguments.job]
-    result = job(build_session(arguments.master), arguments.source, **_job_options(job, arguments))
+    result = job(build_session(arguments.master), _source(arguments.source), **_job_options(job, arguments))
     if arguments.save:
         result = write_table(result, arguments.save, f"{arguments.job}_result")
     result.show(arguments.show, truncate=60)
@@ -32,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="folder that holds the raw inputs")
+        command.add_argument("source", nargs="+", help="folder that holds the raw inputs, or NAME=PATH for each")
         for parameter in _optional_parameters(job):
             _add_option(command, parameter)
         command.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -41,6 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source(words: Sequence[str]) -> Source:
+    pairs = [word.partition("=") for word in words]
+    if all(name.isidentifier() and path for name, _, path in pairs):
+        return {name: path for name, _, path in pairs}
+    if len(words) > 1:
+        raise SystemExit("Give either one folder or NAME=PATH for each input")
+    return words[0]
+
+
 def _optional_parameters(job: Job) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.default is not p.empty]
 

@@ -61,6 +61,12 @@ def parse_date(column: str, forms: Sequence[DateForm] = DAY_FORMS) -> Column:
     return F.expr(f"try_cast(CASE {branches.format(text=ident(column))} END AS DATE)")
 
 
+def could_be_date(column: str) -> Column:
+    """A quick test that every date passes and most labels fail: short, and ending in a digit."""
+    text = ident(column)
+    return F.expr(f"octet_length({text}) BETWEEN 6 AND 10 AND right({text}, 1) BETWEEN '0' AND '9'")
+
+
 def parse_issue_month(column: str, forms: Sequence[DateForm] = ISSUE_MONTH_FORMS) -> Column:
     """The first day of a month written like ``Jan-2018``, ``2018-01`` or ``2018-01-15``."""
     return month_start(parse_date(column, forms))

@@ -14,6 +14,18 @@ def parse_number(column: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)")
 
 
+def fixed_point_sql(column: str, precision: int, scale: int) -> str:
+    """SQL for a number as a decimal of the given size, counted in units of its last place.
+
+    Rounding is half-up, and a value that does not fit gives null. Converting a double to a decimal
+    goes through text, so doubles that need no rounding, which is nearly all, take a shortcut.
+    """
+    value, unit = ident(column), 10**scale
+    on_grid = f"abs({value}) < 1e{precision - scale} AND rint({value} * {unit}) / {unit} = {value}"
+    rounded = f"bigint(try_cast({value} AS DECIMAL({precision},{scale})) * {unit})"
+    return f"IF(typeof({value}) = 'double' AND {on_grid}, bigint(rint({value} * {unit})), {rounded})"
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient as a double; null if the denominator is 0 or null."""
     sides = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))

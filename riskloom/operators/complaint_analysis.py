@@ -75,8 +75,8 @@ def response_timeliness(complaints: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_rows").alias("complaints_count"),
             *(F.expr(f"try_divide(sum({name}_yes), sum({name}_known)) AS {name}_rate") for name in answers),
-            histogram_quantile("delay", 0.5).cast("double").alias("median_days"),
-            histogram_quantile("delay", 0.9).cast("double").alias("p90_days"),
+            histogram_quantile("delay", 0.5).alias("median_days"),
+            histogram_quantile("delay", 0.9).alias("p90_days"),
         )
     )
 

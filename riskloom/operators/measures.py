@@ -9,24 +9,44 @@ The definitions are SQL text so that DataFrame operators and catalog views use t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import rounded_ratio_sql
-from riskloom.star_schema import declared_type
+from riskloom.functions.numbers import fixed_point_sql, rounded_ratio_sql
+from riskloom.star_schema import DECIMALS
+
+# Amounts and rates count at the precision that the warehouse stores. As integers they add up
+# exactly, and several times faster than as decimals.
+UNITS = (
+    f"{fixed_point_sql('loan_amount', *DECIMALS['loan_amount'])} AS amount_cents",
+    f"{fixed_point_sql('interest_rate', *DECIMALS['interest_rate'])} AS rate_thousandths",
+)
+
+# The cents that one loan adds to each sum of money. A sum of only nulls stays null.
+_MONEY = {
+    "exposure": "amount_cents",
+    "high_risk_exposure": "IF(high_risk_flag = 1, amount_cents, 0)",
+    "flagged_exposure": "IF(behavioral_risk_flag = 1, amount_cents, 0)",
+}
 
-# Amounts and rates count at the precision that the warehouse stores, so sums are exact.
-AMOUNT = f"try_cast(loan_amount AS {declared_type('loan_amount')})"
-RATE = f"try_cast(interest_rate AS {declared_type('interest_rate')})"
+# Cents are summed as whole millions and the rest, so that trillions of loans cannot overflow 64 bits.
+_MILLION = 1_000_000
 
-# What one loan adds to each tally. A sum of only nulls stays null.
-TALLIES = {
+# What one loan adds to each tally.
+_TALLIES = {
     "loan_count": "1",
-    "exposure": AMOUNT,
     "high_risk_loans": "high_risk_flag",
-    "high_risk_exposure": f"IF(high_risk_flag = 1, {AMOUNT}, 0)",
     "flagged_loans": "behavioral_risk_flag",
-    "flagged_exposure": f"IF(behavioral_risk_flag = 1, {AMOUNT}, 0)",
-    "rated_loans": "IF(interest_rate IS NULL, 0, 1)",
-    "rate_sum": RATE,
+    "rated_loans": "IF(rate_thousandths IS NULL, 0, 1)",
+    "rate_units": "rate_thousandths",
+    **{f"{name}_millions": f"{cents} DIV {_MILLION}" for name, cents in _MONEY.items()},
+    **{f"{name}_rest": f"{cents} % {_MILLION}" for name, cents in _MONEY.items()},
 }
+TALLIES = tuple(f"{share} AS {name}" for name, share in _TALLIES.items())
+
+# The aggregates of a group: its tallies, and its money and rates as decimals. Spark prunes those not used.
+TOTALS = (
+    *(f"sum({name}) AS {name}" for name in _TALLIES),
+    *(f"(sum({name}_millions) * {_MILLION}BD + sum({name}_rest)) * 0.01 AS {name}" for name in _MONEY),
+    "sum(rate_units) * 0.001 AS rate_sum",
+)
 
 # The rates as the reporting views round them. Shares are fractions from 0 to 1.
 ROUNDED_RATES = {
@@ -45,18 +65,12 @@ UNROUNDED_RATES = {
 
 def loan_tallies(loans: DataFrame) -> DataFrame:
     """Add the tally columns to cleaned loans, and their issue month as ``month_start``."""
-    tallies = (f"{share} AS {name}" for name, share in TALLIES.items())
-    return loans.selectExpr("*", "issue_month_start AS month_start", *tallies)
-
-
-def tally_sums() -> list[Column]:
-    """The aggregates that add up all tallies. Spark prunes those that a report does not use."""
-    return [F.expr(f"sum({name}) AS {name}") for name in TALLIES]
+    return loans.selectExpr("*", *UNITS).selectExpr("*", "issue_month_start AS month_start", *TALLIES)
 
 
 def roll_up(tallies: DataFrame, *keys: str | Column) -> DataFrame:
     """Add tallies up to one row per combination of the keys."""
-    return tallies.groupBy(*keys).agg(*tally_sums())
+    return tallies.groupBy(*keys).agg(*map(F.expr, TOTALS))
 
 
 def rounded(name: str) -> str:

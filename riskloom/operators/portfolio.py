@@ -9,9 +9,10 @@ from riskloom.feeds import MACRO_MEASURES
 from riskloom.functions.dates import quarter_label
 from riskloom.functions.numbers import correlation, ratio
 from riskloom.functions.risk import is_troubled
+from riskloom.functions.sqltext import literal
 from riskloom.operators.conform import decimals_to_double, drop_undated, label_unknown, where_derived
 from riskloom.operators.joins import join_monthly
-from riskloom.operators.measures import RATE, roll_up, tally_sums, unrounded
+from riskloom.operators.measures import TOTALS, UNITS, roll_up, unrounded
 from riskloom.operators.quantiles import histogram_quantile, with_value_ranks
 from riskloom.operators.ranking import with_rank
 from riskloom.runtime.scratch import materialize
@@ -29,7 +30,7 @@ def risk_cube(tallies: DataFrame) -> DataFrame:
     """
     keys = ("issue_year", "loan_purpose", "term_bucket", "state")
     labelled = label_unknown(tallies.withColumn("issue_year", F.year("month_start")), *keys[1:])
-    cube = roll_up(labelled, *keys).cube(*keys).agg(F.expr("int(grouping_id()) AS rolled_up"), *tally_sums())
+    cube = roll_up(labelled, *keys).cube(*keys).agg(F.expr("int(grouping_id()) AS rolled_up"), *map(F.expr, TOTALS))
     measures = ("loan_count", "exposure", "high_risk_exposure", unrounded("high_risk_rate"))
     return decimals_to_double(cube.selectExpr("rolled_up", *keys, *measures))
 
@@ -77,26 +78,29 @@ def underpriced_loans(loans: DataFrame, min_shortfall: float = 2) -> DataFrame:
     keys = ["quarter_start", "grade_clean"]
     comparable = "issue_month_start IS NOT NULL AND grade_score IS NOT NULL AND interest_rate IS NOT NULL"
     priced = where_derived(loans, comparable).selectExpr(
-        "row_id", "trunc(issue_month_start, 'quarter') AS quarter_start", "grade_clean", f"{RATE} AS rate"
+        "row_id", "trunc(issue_month_start, 'quarter') AS quarter_start", "grade_clean", *UNITS
     )
-    histogram = priced.groupBy(*keys, "rate").agg(F.count("*").alias("n_loans"))
+    histogram = priced.groupBy(*keys, "rate_thousandths").agg(F.count("*").alias("n_loans"))
     peers = (
-        with_value_ranks(histogram, keys, "rate", "n_loans")
+        with_value_ranks(histogram, keys, "rate_thousandths", "n_loans")
         .groupBy(*keys)
-        .agg(F.sum("n_loans").alias("peer_count"), histogram_quantile("rate", 0.5).alias("peer_median"))
+        .agg(
+            F.sum("n_loans").alias("peer_count"),
+            histogram_quantile("rate_thousandths", 0.5).alias("median_thousandths"),
+        )
     )
-    return decimals_to_double(
+    return (
         priced.join(F.broadcast(peers), keys, "left")
-        .transform(where_derived, f"peer_median - rate > {min_shortfall}BD")
         .select(
             "row_id",
             quarter_label("quarter_start").alias("issue_quarter"),
             "grade_clean",
-            F.expr("rate AS interest_rate"),
+            F.expr("rate_thousandths / 1000 AS interest_rate"),
             "peer_count",
-            "peer_median",
-            F.expr("peer_median - rate AS shortfall"),
+            F.expr("median_thousandths / 1000 AS peer_median"),
+            F.expr("(median_thousandths - rate_thousandths) / 1000 AS shortfall"),
         )
+        .transform(where_derived, f"shortfall > {literal(float(min_shortfall))}")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import ALL_FORMS, parse_date
+from riskloom.functions.dates import ALL_FORMS, could_be_date, parse_date
 from riskloom.functions.numbers import rounded_percentage
 from riskloom.functions.sqltext import ident, literal, literals
 from riskloom.operators.conform import union_all
@@ -108,7 +108,7 @@ def date_column_candidates(df: DataFrame) -> DataFrame:
     padded = df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
     profile = (
         padded.unpivot([], columns, "column_name", "text")
-        .withColumn("day", parse_date("text", ALL_FORMS))
+        .withColumn("day", F.when(could_be_date("text"), parse_date("text", ALL_FORMS)))
         .groupBy("column_name")
         .agg(
             F.count("text").alias("n_present"),

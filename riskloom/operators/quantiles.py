@@ -143,10 +143,10 @@ def with_value_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weig
 
 
 def histogram_quantile(value: str, probability: float) -> Column:
-    """Aggregate a group's rows from :func:`with_value_ranks` to a quantile, in exact decimals."""
+    """Aggregate a group's rows from :func:`with_value_ranks` to a quantile, interpolating in decimals."""
     position = f"({probability}BD * (values_total - 1))"
     below, above = (
         f"min(IF(values_through > {nearest}({position}), {ident(value)}, NULL))"
         for nearest in ("floor", "ceil")
     )
-    return F.expr(f"{below} + ({above} - {below}) * max({position} % 1)")
+    return F.expr(f"double({below} + ({above} - {below}) * max({position} % 1))")

@@ -11,10 +11,10 @@ from riskloom.feeds import MACRO_MEASURES, MACRO_SERIES
 from riskloom.functions.dates import month_start, parse_date
 from riskloom.functions.sqltext import Scalar, ident, literal, literals
 from riskloom.operators.complaints import with_month_received
-from riskloom.operators.conform import add_missing_columns, union_all
+from riskloom.operators.conform import add_missing_columns, decimals_to_double, union_all
 from riskloom.operators.joins import join_monthly, lookup_join
 from riskloom.operators.loans import income_bands, with_income_band, with_macro
-from riskloom.operators.measures import AMOUNT
+from riskloom.operators.measures import TOTALS, loan_tallies
 from riskloom.runtime.scratch import materialize, materialize_as_table
 
 
@@ -106,11 +106,17 @@ def append_loans(stored: DataFrame, delivered: DataFrame) -> Change | None:
 
 def delivery_summary(stored: DataFrame) -> DataFrame:
     """Per month and income band: the stored loans, and those added or rebanded since the initial load."""
-    return stored.groupBy(F.col("issue_month_start").alias("month_start"), "income_band").agg(
-        F.expr("count(*) AS loan_count"),
-        F.expr("count_if(NOT in_initial_load) AS added_loans"),
-        F.expr("count_if(initial_band != income_band) AS rebanded_loans"),
-        F.expr(f"double(sum({AMOUNT})) AS exposure"),
+    totals = (
+        loan_tallies(stored)
+        .groupBy("month_start", "income_band")
+        .agg(
+            F.expr("count_if(NOT in_initial_load) AS added_loans"),
+            F.expr("count_if(initial_band != income_band) AS rebanded_loans"),
+            *map(F.expr, TOTALS),
+        )
+    )
+    return decimals_to_double(
+        totals.select("month_start", "income_band", "loan_count", "added_loans", "rebanded_loans", "exposure")
     )
 
 

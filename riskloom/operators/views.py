@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.missing import or_unknown_sql
 from riskloom.functions.numbers import rounded_ratio_sql
-from riskloom.operators.measures import RISK_MEASURES, TALLIES, rounded
+from riskloom.operators.measures import RISK_MEASURES, TALLIES, TOTALS, UNITS, rounded
 from riskloom.star_schema import DECIMALS
 
 
@@ -37,8 +37,8 @@ def at_warehouse_scale(measure: str) -> str:
 
 def _monthly_tallies(*labels: str) -> str:
     keys = ["issue_month_start AS month_start", *(f"{or_unknown_sql(label)} AS {label}" for label in labels)]
-    sums = [f"sum({share}) AS {name}" for name, share in TALLIES.items()]
-    return f"SELECT {', '.join(keys + sums)} FROM {{fact_loans}} GROUP BY ALL"
+    tallies = f"SELECT *, {', '.join(TALLIES)} FROM (SELECT *, {', '.join(UNITS)} FROM {{fact_loans}})"
+    return f"SELECT {', '.join([*keys, *TOTALS])} FROM ({tallies}) GROUP BY ALL"
 
 
 def _monthly_risk(*labels: str) -> str:

@@ -23,7 +23,6 @@ from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import materialize, output_folder
 from riskloom.sources.inputs import Source
 from riskloom.sources.stored import StoredTable
-from riskloom.sources.tables import write_table
 
 # Loans delivered before this day form the initial load, unless another day is given.
 INITIAL_LOAD_END = date(2025, 1, 1)
@@ -58,7 +57,7 @@ def upsert_complaints(spark: SparkSession, source: Source, store: str | None = N
     run_concurrently(
         spark,
         lambda: table.create_if_absent(first_version),
-        lambda: write_table(unusable, location, "quarantined_updates"),
+        lambda: _quarantine(unusable, f"{location}/quarantined_updates", "update_id"),
     )
     if change := revisions.merge_complaints(table.read(), updates):
         table.update(*change)
@@ -171,10 +170,16 @@ def restate_macro_revisions(spark: SparkSession, source: Source, store: str | No
         revised_fact,
         lambda: loans.create_if_absent(data.fact_loans),
         lambda: macro.create_if_absent(data.fact_macro_monthly),
-        lambda: write_table(judged.where("reason IS NOT NULL"), location, "quarantined_revisions"),
+        lambda: _quarantine(judged.where("reason IS NOT NULL"), f"{location}/quarantined_revisions", "revision_id"),
     )
     # The macro fact changes last: while it still differs, a rerun restates the same months.
     if change := revisions.restate_loans(loans.read(), macro.read(), revised):
         loans.update(*change)
         macro.replace(revised)
     return revisions.restatement_summary(macro.read(), applied.read(), loans.read())
+
+
+def _quarantine(rejected: DataFrame, path: str, key: str) -> None:
+    """Add to a stored quarantine the rejected rows that it does not hold yet."""
+    table = StoredTable(rejected.sparkSession, path)
+    table.update(rejected.join(table.read(), key, "anti") if table.version else rejected)

@@ -11,13 +11,12 @@ from riskloom.operators.joins import join_monthly
 from riskloom.operators.views import COMPLAINTS_MONTHLY, PORTFOLIO_MONTHLY
 from riskloom.plans.layers import build_analytics_layers
 from riskloom.runtime import filesystem
-from riskloom.runtime.concurrency import map_concurrently
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source, fingerprint
 from riskloom.sources.stored import Journal
-from riskloom.sources.tables import CSV, read_table
+from riskloom.sources.tables import CSV, read_analytics_layer
 from riskloom.sources.warehouse import Warehouse
-from riskloom.star_schema import DIM_TIME, TABLES
+from riskloom.star_schema import DIM_TIME
 
 logger = logging.getLogger(__name__)
 
@@ -29,15 +28,17 @@ def full_refresh(
     warehouse: str | None = None,
     database: str | None = None,
     file_format: str = CSV,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build the layers, load the warehouse and publish the views. Returns a summary per month.
 
-    A run is identified by its input files and works in ``<output>/run-<id>``. Started again on the
-    same inputs, it skips the stages that it finished. Readers go on seeing the previous run until
-    the last step switches all tables at once; ``<output>/published`` then names the new layers.
+    A run works in a folder of its own under ``output``. Its id is by default a fingerprint of the
+    input files, so started again on the same inputs it skips the stages that it finished. Readers go
+    on seeing the previous run until one step switches all tables; ``<output>/published`` then names
+    the new layers.
     """
     location = output_folder(spark, output)
-    run = f"{location}/run-{fingerprint(spark, source, CORE_FEEDS)}-{file_format}"
+    run = f"{location}/run-{run_id or fingerprint(spark, source, CORE_FEEDS)}-{file_format}"
     layers = {"processed": f"{run}/processed", "analytics": f"{run}/analytics"}
     target = Warehouse(spark, output_folder(spark, warehouse or f"{location}/warehouse"), database)
 
@@ -45,10 +46,7 @@ def full_refresh(
         build_analytics_layers(spark, source, **layers, file_format=file_format)
 
     def stage_load() -> str:
-        tables = map_concurrently(
-            spark, lambda spec: read_table(spark, layers["analytics"], spec.name, spec.layer_types), TABLES
-        )
-        return target.stage({spec.name: table for spec, table in zip(TABLES, tables)})
+        return target.stage(read_analytics_layer(spark, layers["analytics"]))
 
     _run_stage(spark, f"{run}/stages/layers.json", build_layers)
     target.publish(_run_stage(spark, f"{run}/stages/load-{target.identity}.json", stage_load))

@@ -5,23 +5,21 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # The JVM interprets methods above 8,000 bytes, which whole-stage code for a wide cleaned table
 # exceeds. With this limit Spark generates small methods for such a stage, which run much faster.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# Results do not depend on these settings; they only make jobs cheaper to run.
-_DEFAULTS = COMPILABLE_STAGES | {
+# Results depend on none of the settings below; they only make jobs cheaper to run.
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = COMPILABLE_STAGES | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _lock = Lock()
 _open_blocks: Counter[tuple[int, str]] = Counter()
@@ -29,11 +27,13 @@ _earlier_values: dict[tuple[int, str], str | None] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    conf = SparkConf().setAppName("riskloom").setAll(list((_DEFAULTS | dict(settings or {})).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Get or create a session. Under ``spark-submit``, leave ``master`` unset; its SQL settings are kept."""
+    builder = SparkSession.builder.appName("riskloom").config(map=_START_UP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

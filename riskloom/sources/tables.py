@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.conform import cast_columns, present_columns
 from riskloom.runtime import filesystem
+from riskloom.runtime.concurrency import map_concurrently
 from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
-from riskloom.star_schema import TableSpec
+from riskloom.star_schema import TABLES, TableSpec
 
 PARQUET, CSV = "parquet", "csv"
 
@@ -19,7 +20,12 @@ PARQUET, CSV = "parquet", "csv"
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     PARQUET: {},
-    CSV: _CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    CSV: {
+        **_CSV_DIALECT,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    },
 }
 # With a non-character as the null marker, a quoted empty text stays distinct from an empty field.
 _READ_OPTIONS = {PARQUET: {}, CSV: _CSV_DIALECT | {"multiLine": "true", "nullValue": chr(0xFFFF)}}
@@ -29,10 +35,9 @@ _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a file, folder or pattern is CSV rather than Parquet."""
-    if path.endswith(".parquet"):
-        return False
-    return ".csv" in path.rpartition("/")[2].lower() or filesystem.exists(spark, f"{path}/*.{{csv,CSV}}*")
+    """Whether a file, folder or pattern is CSV: it is, unless its name or its content is Parquet's."""
+    parquet_or_partition = f"{path}/{{*.parquet,*=*}}"
+    return not (path.rstrip("/").endswith(".parquet") or filesystem.exists(spark, parquet_or_partition))
 
 
 def save_table(
@@ -73,3 +78,9 @@ def read_table(spark: SparkSession, location: str, name: str, types: Mapping[str
         raise FileNotFoundError(path)
     file_format = CSV if holds_csv(spark, path) else PARQUET
     return cast_columns(spark.read.load(path, file_format, **_READ_OPTIONS[file_format]), types)
+
+
+def read_analytics_layer(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The seven tables of a stored analytics layer, by name."""
+    tables = map_concurrently(spark, lambda spec: read_table(spark, location, spec.name, spec.layer_types), TABLES)
+    return {spec.name: table for spec, table in zip(TABLES, tables)}

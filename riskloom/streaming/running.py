@@ -11,6 +11,7 @@ from riskloom.operators.conform import standardise
 from riskloom.runtime import filesystem
 from riskloom.runtime.session import session_settings
 from riskloom.sources.inputs import Source, locate
+from riskloom.sources.tables import holds_csv
 
 # State by month and product is small at any input size, so a few partitions hold it.
 MONTHLY_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -46,10 +47,11 @@ def read_stream(spark: SparkSession, source: Source, feed: Feed, pace: Pace) ->
 def read_file_stream(spark: SparkSession, source: Source, files: Feed, pace: Pace) -> DataFrame:
     """Delivered CSV files as a stream of ``file_id``, ``file_name`` and ``body``.
 
-    They may arrive in a table or in a folder. In a folder, a file's id is a hash of its name.
+    They may arrive in a table or in a folder. In a folder, a file's id is a hash of its name, and Spark
+    passes over files of zero bytes.
     """
     path = locate(spark, source, files)
-    if path.endswith(".parquet") or filesystem.exists(spark, f"{path}/*.parquet"):
+    if not holds_csv(spark, path):
         return _parquet_stream(spark, path, pace)
     bodies = _reader(spark, pace).text(_watchable(spark, path), wholetext=True)
     return bodies.selectExpr(

@@ -42,6 +42,12 @@ def test_options_are_converted_to_the_types_that_jobs_take(spark, tmp_path):
     assert options_passed("stream_complaint_facts", "--interval", "1 hour")["pace"] == Pace("1 hour")
 
 
-def test_an_unknown_job_is_refused():
+def test_inputs_can_be_named_one_by_one(spark, small_book, capsys):
+    cli.main(["loan_period", f"loans={small_book}/loans.parquet"])
+    assert "min_month" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("arguments", [["nothing", "raw"], ["loan_period", "raw", "loans=elsewhere"]])
+def test_a_faulty_command_is_refused(spark, arguments):
     with pytest.raises(SystemExit):
-        cli.main(["nothing", "raw"])
+        cli.main(arguments)

@@ -117,12 +117,12 @@ def test_a_job_survives_a_stop_and_is_repeatable(spark, book, tmp_path, job, sto
 
 def test_updates_may_be_applied_in_any_order(spark, book, tmp_path):
     store = str(tmp_path / "store")
-    for name, updates in {"first": UPDATES[:2], "second": UPDATES[2:]}.items():
+    for name, updates in {"first": [*UPDATES[:2], UPDATES[-1]], "second": UPDATES[2:]}.items():
         extract = write_book(tmp_path / name, complaints=FILED, complaint_updates=updates)
         merged = incremental.upsert_complaints(spark, extract, store)
     assert_matches_sql(merged, duckdb_over(book), crosscheck_sql("upsert_complaints"))
     assert set(StoredTable(spark, f"{store}/complaints_merged").read().columns) > set(COMPLAINTS.columns)
-    quarantined = spark.read.parquet(f"{store}/quarantined_updates")
+    quarantined = StoredTable(spark, f"{store}/quarantined_updates").read()
     assert rows_of(quarantined.select("update_id", "reason")) == [(5, "no_complaint_id")]
 
 
@@ -142,11 +142,10 @@ def test_merging_segments_again_keeps_every_key(spark, small_book, tmp_path):
 def test_revisions_reach_the_loans_and_outlast_later_ones(spark, book, tmp_path):
     store = str(tmp_path / "store")
     incremental.restate_macro_revisions(spark, book, store)
-    quarantined = spark.read.parquet(f"{store}/quarantined_revisions")
-    assert rows_of(quarantined.select("revision_id", "reason")) == [(2, "unknown_series"), (3, "undated")]
-
     later = [{"revision_id": 9, "series_name": "unrate", "observation_date": "2020-03-01", "revised_value": None}]
     incremental.restate_macro_revisions(spark, write_book(tmp_path / "raw", loans=LENT, macro_revisions=later), store)
     loans = StoredTable(spark, f"{store}/fact_loans").read()
     rates = dict(loans.select("issue_month_start", "unemployment_rate").distinct().collect())
     assert (loans.count(), rates[date(2020, 2, 1)], rates[date(2020, 3, 1)]) == (len(LENT), 12.5, None)
+    quarantined = StoredTable(spark, f"{store}/quarantined_revisions").read()
+    assert rows_of(quarantined.select("revision_id", "reason")) == [(2, "unknown_series"), (3, "undated")]

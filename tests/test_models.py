@@ -213,7 +213,7 @@ def test_themes_learnt_in_one_month_tell_apart_the_products_of_the_next(spark):
     model = themes.fit_themes(texts.where("month(month_start) = 1"), themes=2, max_word_share=0.5)
     shares = themes.monthly_theme_shares(model, texts.where("month(month_start) = 2"))
     leading = shares.where("theme_share > 0.8").collect()
-    assert {row.product: set(row.theme_terms.split()) for row in leading} == {p: set(v) for p, v in vocabularies.items()}
+    assert all(set(row.theme_terms.split()) == set(vocabularies[row.product]) for row in leading)
     assert [row.leading_narratives for row in leading] == [200, 200]
 
 

@@ -44,7 +44,7 @@ def test_histogram_quantiles_match_sorting(spark):
     groups = {"one": [4], "even": [1, 2, 2, 9], "heaped": [0] * 30 + list(range(11)), "none": []}
     rows = [(key, value, n) for key, values in groups.items() for value, n in Counter([*values, None]).items()]
     histogram = with_value_ranks(spark.createDataFrame(rows, "key string, value int, n long"), ["key"], "value", "n")
-    found = histogram.groupBy("key").agg(*(histogram_quantile("value", p).cast("double") for p in (0.5, 0.9)))
+    found = histogram.groupBy("key").agg(*(histogram_quantile("value", p) for p in (0.5, 0.9)))
     expected = [(key, *(np.quantile(v, (0.5, 0.9)) if v else (None, None))) for key, v in groups.items()]
     assert_same_rows(found.collect(), expected)
 
