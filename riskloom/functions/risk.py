@@ -74,8 +74,7 @@ def grade_clean(column: str = "grade") -> Column:
 
 def grade_score(column: str = "grade_clean") -> Column:
     """1 for grade A to 7 for grade G; null for anything else."""
-    scores = " ".join(f"WHEN {literal(grade)} THEN {score}" for score, grade in enumerate(GRADES, start=1))
-    return F.expr(f"CASE {ident(column)} {scores} END")
+    return F.expr(f"nullif(find_in_set({ident(column)}, {literal(','.join(GRADES))}), 0)")
 
 
 def risk_band(score: str = "grade_score") -> Column:

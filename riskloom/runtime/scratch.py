@@ -7,6 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.runtime import filesystem
 from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
 
 _SETTING = "spark.checkpoint.dir"
@@ -19,21 +20,20 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``, ready for checkpoints.
+def _default_folder(spark: SparkSession) -> str:
+    """A temporary folder on a single machine; on a cluster, one in a shared SQL warehouse."""
+    if spark.sparkContext.master.startswith("local"):
+        return _local_folder().name
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:"):
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
+    return f"{warehouse}/riskloom-scratch"
+
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``, or a default where it names none."""
     with _lock:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(_SETTING, None) or in_use
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-            folder = _local_folder().name
-        if not in_use:
-            context.setCheckpointDir(folder)
+        folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir() or _default_folder(spark)
     return folder.rstrip("/")
 
 
@@ -44,7 +44,11 @@ def output_folder(spark: SparkSession, location: str | None = None) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a reliable checkpoint, so that every use sees the same rows."""
-    shared_folder(df.sparkSession)
+    spark = df.sparkSession
+    folder = filesystem.qualified(spark, shared_folder(spark))
+    with _lock:
+        if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+            spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
 
 

@@ -11,23 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv import has_odd_quotes
-from riskloom.operators.csv_records import (
-    Headers,
-    records_in_bodies,
-    split_bodies,
-    with_fields,
-    with_header,
-    with_layout,
-)
+from riskloom.operators.csv_records import Headers, records_in_bodies, split_bodies, with_header, with_layout
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import filesystem
 from riskloom.runtime.limits import WHOLE_FILE_BYTES
 from riskloom.runtime.scratch import materialize, materialize_as_table
-from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
+from riskloom.sources.file_order import FILE_PATH, numbered_files
 
 _MAX_COLUMNS = 2_000
 
 
+def read_lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+    """The lines of the files above a size. One task reads a ``block``, so ``sequence`` counts through it."""
+    return (
+        spark.read.text(path, lineSep="\n")
+        .where(f"_metadata.file_size > {larger_than}")
+        .selectExpr(
+            FILE_PATH,
+            "_metadata.file_size",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS sequence",
+            "value AS line",
+        )
+    )
+
+
 def _without_line_end(line: str) -> str:
     return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
@@ -72,18 +80,6 @@ class CsvFiles:
             raise ValueError(f"{self._path} must have headers that name 1 to {_MAX_COLUMNS} columns")
         return [row.name for row in names]
 
-    def as_table(self, order_column: str) -> DataFrame:
-        """The files as one table of text columns, matched by header name, plus their row order.
-
-        Reading fails at a record with more fields than its header, rather than losing part of it.
-        """
-        names = self.column_names()
-        headers = {f"field_{i}": [name] for i, name in enumerate(names)}
-        too_long = F.raise_error(F.expr("concat(file_name, ' has a record with more fields than its header')"))
-        order = F.when(F.expr("n_fields > layout.width"), too_long).otherwise(row_order("position"))
-        records = with_fields(self.records(headers).where("record IS NOT NULL"), headers)
-        return records.select(*headers, order).toDF(*(name or "unnamed" for name in names), order_column)
-
     @cached_property
     def _files(self) -> DataFrame:
         """Every file with its ``size``. Scans skip empty files, so those come from the listing."""
@@ -107,21 +103,9 @@ class CsvFiles:
 
     @cached_property
     def _lines(self) -> DataFrame:
-        """The lines of the large files. A block is read by one task, so ``sequence`` counts through it.
-
-        Where Spark cuts the blocks depends on the executors at hand, so the cut is stored once.
-        """
-        return materialize_as_table(
-            self._spark.read.text(self._path, lineSep="\n")
-            .where(f"_metadata.file_size > {self._whole_file_bytes}")
-            .selectExpr(
-                FILE_PATH,
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS sequence",
-                "value AS line",
-            )
-            .withColumn("odd", has_odd_quotes("line").cast("int"))
-        )
+        """The lines of the large files, stored once because the blocks depend on the executors at hand."""
+        lines = read_lines(self._spark, self._path, larger_than=self._whole_file_bytes)
+        return materialize_as_table(lines.withColumn("odd", has_odd_quotes("line").cast("int")))
 
     @cached_property
     def _blocks(self) -> DataFrame:

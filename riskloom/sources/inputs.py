@@ -13,6 +13,7 @@ from riskloom.runtime import filesystem
 from riskloom.runtime.concurrency import spread
 from riskloom.runtime.scratch import materialize_as_table
 from riskloom.sources.csv_files import CsvFiles
+from riskloom.sources.csv_tables import read_csv_table
 from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
 from riskloom.sources.tables import holds_csv
 
@@ -50,7 +51,7 @@ def read_input(spark: SparkSession, source: Source, feed: Feed, *, ordered: bool
     """
     path = locate(spark, source, feed)
     if holds_csv(spark, path):
-        typed = cast_columns(standardise(CsvFiles(spark, path).as_table(FILE_ORDER), feed), _LOAD_STAMPS)
+        typed = cast_columns(standardise(read_csv_table(spark, path, FILE_ORDER), feed), _LOAD_STAMPS)
         table = materialize_as_table(typed)
         return table if ordered and "row_id" not in table.columns else table.drop(FILE_ORDER)
     table = spark.read.parquet(path)

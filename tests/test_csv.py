@@ -10,14 +10,14 @@ from pyspark.errors import PySparkException
 
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.plans import ingestion
-from riskloom.runtime.limits import WHOLE_FILE_BYTES
+from riskloom.runtime.limits import UNSPLIT_FILE_BYTES, WHOLE_FILE_BYTES
 from riskloom.runtime.session import session_settings
-from riskloom.sources.csv_files import CsvFiles
+from riskloom.sources.csv_tables import read_csv_table
 from riskloom.sources.tables import CSV, write_table
 from tests.books import sample_table
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
-IN_BLOCKS = {WHOLE_FILE_BYTES.setting: "0", "spark.sql.files.maxPartitionBytes": "2000"}
+IN_BLOCKS = {WHOLE_FILE_BYTES.setting: "0", UNSPLIT_FILE_BYTES.setting: "0", "spark.sql.files.maxPartitionBytes": "2000"}
 BOTH_WAYS = pytest.mark.parametrize("settings", [{}, IN_BLOCKS], ids=["whole", "in blocks"])
 
 
@@ -35,6 +35,31 @@ def as_csv(rows, **dialect):
     return text.getvalue().encode()
 
 
+def read_in_order(spark, folder):
+    """The header and the rows in file order."""
+    table = read_csv_table(spark, str(folder), "place")
+    rows = sorted(table.collect(), key=lambda row: row.place)
+    return [tuple(row[:-1]) for row in (table.columns, *rows)]
+
+
+def with_nulls(rows):
+    return [tuple(field or None for field in row) for row in rows]
+
+
+@BOTH_WAYS
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("left_out", ["", "\n", "\r\n"], ids=["multi-line", "lone returns", "one record per line"])
+def test_files_with_one_header_are_read_exactly_and_in_order(spark, tmp_path, settings, line_end, left_out):
+    header = ("a, b", "c", "d")
+    rows = [tuple("".join(c for c in field if c not in left_out) for field in row) for row in awkward_rows(300, 3)]
+    for name, part in {"1.csv": rows[:100], "2.csv": rows[100:]}.items():
+        body = as_csv([header, *part, (), ("short",)], lineterminator=line_end, quoting=csv.QUOTE_ALL)
+        (tmp_path / name).write_bytes(b"\xef\xbb\xbf" + body)
+    short = ("short", "", "")
+    with session_settings(spark, settings):
+        assert read_in_order(spark, tmp_path) == with_nulls([header, *rows[:100], short, *rows[100:], short])
+
+
 @BOTH_WAYS
 def test_files_are_read_by_header_name_and_in_order(spark, tmp_path, settings):
     first, second, third = awkward_rows(300, 3), awkward_rows(100, 2, seed=1), awkward_rows(20, 2, seed=2)
@@ -43,22 +68,23 @@ def test_files_are_read_by_header_name_and_in_order(spark, tmp_path, settings):
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress(as_csv([("a", "d"), *third])))
     (tmp_path / "4.csv").write_bytes(b"")
     with session_settings(spark, settings):
-        table = CsvFiles(spark, str(tmp_path)).as_table("place")
-        rows = [row[:-1] for row in sorted(table.collect(), key=lambda row: row.place)]
-    assert table.columns == ["a", "b, c", "d", "place"]
-    assert rows == first + [(a, None, d) for d, a in second] + [(a, None, d) for a, d in third]
+        header, *rows = read_in_order(spark, tmp_path)
+    assert header == ("a", "b, c", "d")
+    assert rows == with_nulls(first + [(a, None, d) for d, a in second] + [(a, None, d) for a, d in third])
 
 
-def test_a_record_that_is_too_long_fails_a_table(spark, tmp_path):
+@pytest.mark.parametrize("other_file", ["a,b\n", 'a,b\n"1\n2",3\n', "b,a\n"], ids=["plain", "multi-line", "by name"])
+def test_a_record_that_is_too_long_fails_a_table(spark, tmp_path, other_file):
     (tmp_path / "t.csv").write_text("a,b\n1,2,3\n")
-    with pytest.raises(PySparkException, match="more fields"):
-        CsvFiles(spark, str(tmp_path)).as_table("place").collect()
+    (tmp_path / "u.csv").write_text(other_file)
+    with pytest.raises(PySparkException, match="t.csv has a record with more fields"):
+        read_in_order(spark, tmp_path)
 
 
 def test_an_unclosed_quote_fails_a_large_file_instead_of_swallowing_it(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b\n1,"2\n3,4\n')
     with session_settings(spark, IN_BLOCKS), pytest.raises(PySparkException, match="unclosed quote"):
-        CsvFiles(spark, str(tmp_path)).as_table("place").collect()
+        read_in_order(spark, tmp_path)
 
 
 def test_written_csv_is_standard_and_reads_back_unchanged(spark, tmp_path):

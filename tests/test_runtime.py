@@ -1,18 +1,19 @@
 """Scratch space, session settings and concurrent submission."""
 
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom.runtime.concurrency import once, run_concurrently
-from riskloom.runtime.scratch import output_folder, shared_folder
+from riskloom.runtime.scratch import materialize, output_folder, shared_folder
 from riskloom.runtime.session import session_settings
 
 
-def unconfigured_session(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    return SimpleNamespace(sparkContext=context, conf={})
+def unconfigured_session(master, warehouse="file:/home/analyst/spark-warehouse"):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
 
 
 def test_jobs_get_fresh_folders_in_the_shared_scratch_space(spark):
@@ -20,10 +21,17 @@ def test_jobs_get_fresh_folders_in_the_shared_scratch_space(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_scratch_space(master):
+def test_results_are_materialised_in_the_shared_scratch_space(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    stored = materialize(spark.range(3))
+    assert set(folder.glob("*/rdd-*")) - before and stored.count() == 3
+
+
+def test_a_cluster_never_gets_a_folder_on_one_machine():
+    assert shared_folder(unconfigured_session("yarn", "hdfs://warehouse")).startswith("hdfs://warehouse/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured_session(master))
+        shared_folder(unconfigured_session("yarn"))
 
 
 def test_a_single_machine_falls_back_to_a_temporary_folder():
