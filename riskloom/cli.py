@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -14,6 +15,25 @@ from riskloom.sources.inputs import Source
 from riskloom.sources.tables import write_table
 from riskloom.streaming.running import Pace
 
+# Help for the options that many jobs share. A job's own description explains the others.
+_SHARED_OPTIONS = {
+    "output": "folder to write to",
+    "report": "folder for the report",
+    "processed": "folder of the processed layer",
+    "analytics": "folder of the analytics layer",
+    "extracts": "folder for the dashboard extracts",
+    "store": "folder of the stored tables; give the same one on every run",
+    "warehouse": "folder of the warehouse",
+    "database": "name of the warehouse in the Spark catalog",
+    "file_format": "parquet or csv",
+    "url": "JDBC address",
+    "properties": "file of key=value connection properties",
+    "first": "first day of the period",
+    "last": "last day of the period",
+    "initial_load_end": "loans delivered before this day form the initial load",
+    "training_end": "loans issued before this day are trained on",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result."""
@@ -57,19 +77,20 @@ def _optional_parameters(job: Job) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    notes = (_SHARED_OPTIONS.get(parameter.name), None if default is None else "default: %(default)s")
+    add = partial(command.add_argument, flag, default=default, help="; ".join(filter(None, notes)))
     match default:
         case Pace():
             command.add_argument("--interval", help='keep running and look for input this often: "5 minutes"')
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
-        case None if parameter.name == "properties":
-            command.add_argument(flag, type=_read_properties, metavar="FILE", help="file of key=value lines")
         case None:
-            command.add_argument(flag)
+            add(type=_read_properties if parameter.name == "properties" else str)
         case tuple():
-            command.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
+            add(nargs="+")
+        case date():
+            add(type=date.fromisoformat)
         case _:
-            convert = date.fromisoformat if isinstance(default, date) else type(default)
-            command.add_argument(flag, type=convert, default=default, help="default: %(default)s")
+            add(type=type(default))
 
 
 def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:

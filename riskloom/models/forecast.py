@@ -7,17 +7,21 @@ from riskloom.operators.early_warning import SPIKE_FACTOR
 from riskloom.runtime.scratch import materialize
 
 
-def backtest_forecast(
-    by_product: DataFrame, horizon: int = 3, history_months: int = 12, half_life: float = 6.0
+def forecast_complaints(
+    by_product: DataFrame, horizon: int = 3, held_out: int = 3, history_months: int = 12, half_life: float = 6.0
 ) -> DataFrame:
-    """Forecast the last ``horizon`` complete months from the months before, beside their actual counts.
+    """Forecast ``horizon`` months from the months before them, beside their actual counts so far.
 
-    The latest month is ignored as incomplete. A product's forecast is its recent complaints per day
-    times the days of the target month. Recent months weigh more, by ``half_life`` in months, and a
-    month counts at most as a spike over the product's median, so one-off events do not carry over.
+    A product's forecast is its recent complaints per day times the days of the target month. A month
+    counts at most as a spike over the product's median, so one-off events do not carry over.
+
+    Args:
+        held_out: How many complete months to forecast instead of learning from them. With 0 the
+            forecast starts at the latest month, which is always taken to be incomplete.
+        half_life: The age in months at which a month counts half.
     """
     by_product = materialize(by_product)
-    first_target = F.add_months(by_product.agg(F.max("month_start")).scalar(), -horizon)
+    first_target = F.add_months(by_product.agg(F.max("month_start")).scalar(), -held_out)
     levels = (
         by_product.withColumn("first_target", first_target)
         .withColumn("age", F.expr("months_between(first_target, month_start)"))

@@ -46,6 +46,10 @@ class MonthWindow(NamedTuple):
     first: date
     last: date
 
+    @property
+    def months(self) -> int:
+        return 12 * (self.last.year - self.first.year) + self.last.month - self.first.month + 1
+
 
 def clean_loans(loans: DataFrame, month_forms: Sequence[DateForm] = ISSUE_MONTH_FORMS) -> DataFrame:
     """Clean standardised loans and add every feature that depends on the loan alone.

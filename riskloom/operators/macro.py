@@ -92,6 +92,22 @@ def macro_monthly(
     )
 
 
+def window_coverage(observed: DataFrame, window: MonthWindow) -> DataFrame:
+    """Per series that has rows: its rows and values within the window, and the months that have a value."""
+    inside = f"month_start BETWEEN {literal(window.first)} AND {literal(window.last)}"
+    valued = f"{inside} AND observed_value IS NOT NULL"
+    return (
+        observed.withColumn("month_start", month_start("observation_date"))
+        .groupBy("dataset")
+        .agg(
+            F.expr(f"count_if({inside}) AS n_rows"),
+            F.expr(f"count_if({valued}) AS n_values"),
+            F.expr(f"count(DISTINCT IF({valued}, month_start, NULL)) AS months_with_value"),
+            F.lit(window.months).alias("months_in_window"),
+        )
+    )
+
+
 def value_column_of(table: DataFrame, dataset: str) -> str:
     """The column of a series' table that follows its date, whatever it is called."""
     require_columns(table, ["observation_date"], dataset)

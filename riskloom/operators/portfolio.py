@@ -107,6 +107,8 @@ def underpriced_loans(loans: DataFrame, min_shortfall: float = 2) -> DataFrame:
 def mix_drift(loans: DataFrame, attributes: Sequence[str] = MIX_ATTRIBUTES, floor: float = 1e-4) -> DataFrame:
     """The population stability index of each attribute against the previous quarter with loans.
 
+    The two broadcast tables have one row per attribute and calendar quarter.
+
     Args:
         floor: The least share that a label is given, so that one that comes or goes stays finite.
     """

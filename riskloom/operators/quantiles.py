@@ -25,7 +25,7 @@ _BINS_PER_REFINEMENT = 65_536
 class _Bin(NamedTuple):
     """A run of a column's sorted values, numbered from 0 among its ``total`` values."""
 
-    column: str
+    column: int
     total: int
     first_rank: int
     last_rank: int
@@ -49,12 +49,13 @@ def exact_quantiles(
     wanted position, until its value is known. Two scans usually do, however many columns there
     are, and each returns at most two rows per column and quantile.
     """
-    totals: dict[str, int] = {}
-    values: dict[tuple[str, int], float] = {}
-    binnings = [_logarithmic_bins(column) for column in columns]
+    numbered = df.selectExpr(*(f"double({ident(name)}) AS x{number}" for number, name in enumerate(columns)))
+    totals: dict[int, int] = {}
+    values: dict[tuple[int, int], float] = {}
+    binnings = [_logarithmic_bins(column) for column in range(len(columns))]
     while binnings:
-        unsettled: dict[str, set[_Bin]] = {}
-        for found in _bins_at_quantiles(df, binnings, probabilities):
+        unsettled: dict[int, set[_Bin]] = {}
+        for found in _bins_at_quantiles(numbered, binnings, probabilities):
             totals[found.column] = found.total
             for rank in _wanted_ranks(found, probabilities):
                 if (value := found.value_at(rank)) is None:
@@ -63,7 +64,7 @@ def exact_quantiles(
                     values[found.column, rank] = value
         binnings = [_subdivided_bins(column, sorted(bins)) for column, bins in sorted(unsettled.items())]
 
-    def interpolate(column: str, probability: float) -> float | None:
+    def interpolate(column: int, probability: float) -> float | None:
         if column not in totals:
             return None
         position = probability * (totals[column] - 1)
@@ -71,7 +72,7 @@ def exact_quantiles(
         weight = position % 1
         return below if below == above else below * (1 - weight) + above * weight
 
-    return {column: [interpolate(column, p) for p in probabilities] for column in columns}
+    return {name: [interpolate(number, p) for p in probabilities] for number, name in enumerate(columns)}
 
 
 def _wanted_ranks(found: _Bin, probabilities: Sequence[float]) -> set[int]:
@@ -79,21 +80,21 @@ def _wanted_ranks(found: _Bin, probabilities: Sequence[float]) -> set[int]:
     return {rank for rank in ranks if found.first_rank <= rank <= found.last_rank}
 
 
-def _binned_value(column: str, bin_number: str, skipped: int = 0, total: int | None = None) -> str:
+def _binned_value(column: int, bin_number: str, skipped: int = 0, total: int | None = None) -> str:
     return (
-        f"named_struct('column', {literal(column)}, 'skipped', {skipped}L, 'total', bigint({literal(total)}),"
-        f" 'bin', bigint({bin_number}), 'value', double({ident(column)}))"
+        f"named_struct('column', {column}, 'skipped', {skipped}L, 'total', bigint({literal(total)}),"
+        f" 'bin', bigint({bin_number}), 'value', x{column})"
     )
 
 
-def _logarithmic_bins(column: str) -> str:
-    value = ident(column)
+def _logarithmic_bins(column: int) -> str:
+    value = f"x{column}"
     magnitude = f"floor((log2(abs({value})) - ({_SMALLEST_EXPONENT})) * {_BINS_PER_DOUBLING})"
     return _binned_value(column, f"IF({value} = 0, 0, sign({value}) * {magnitude})")
 
 
-def _subdivided_bins(column: str, bins: Sequence[_Bin]) -> str:
-    value = ident(column)
+def _subdivided_bins(column: int, bins: Sequence[_Bin]) -> str:
+    value = f"x{column}"
     branches = []
     for parent in bins:
         low, high = literal(parent.low), literal(parent.high)

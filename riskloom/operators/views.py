@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.functions.missing import or_unknown_sql
-from riskloom.functions.numbers import rounded_ratio_sql
 from riskloom.operators.measures import RISK_MEASURES, TALLIES, TOTALS, UNITS, rounded
+from riskloom.operators.trends import month_on_month_sql
 from riskloom.star_schema import DECIMALS
 
 
@@ -83,16 +83,11 @@ RISK_BY_SEGMENT = View(
     exposure_column="exposure",
 )
 
-# "Previous" is the previous month that has a row, even across a gap. The window sees one row per month.
 COMPLAINTS_MONTHLY = View(
     name="vw_complaints_monthly",
     query=f"""
-        SELECT month_start,
-               complaints_count,
-               complaints_count - previous AS mom_change,
-               {rounded_ratio_sql("complaints_count - previous", "previous", 4)} AS mom_growth_rate
-        FROM (SELECT *, lag(complaints_count) OVER (ORDER BY month_start) AS previous
-              FROM {{fact_complaints_monthly}})
+        SELECT month_start, complaints_count, {", ".join(month_on_month_sql("complaints_count"))}
+        FROM {{fact_complaints_monthly}}
     """,
     count_column="complaints_count",
 )

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.feeds import PRODUCT_CROSSWALK
 from riskloom.functions.risk import FIXED_INCOME_BANDS
 from riskloom.operators import complaint_analysis, early_warning, portfolio
+from riskloom.operators.conform import drop_undated
 from riskloom.operators.loans import with_income_band
+from riskloom.operators.measures import roll_up
+from riskloom.operators.trends import with_month_on_month
 from riskloom.plans.datasets import Datasets
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.sources.inputs import Source
@@ -42,6 +45,19 @@ def portfolio_mix_drift(spark: SparkSession, source: Source) -> DataFrame:
     return portfolio.mix_drift(Datasets(spark, source).loans())
 
 
+def lending_growth(spark: SparkSession, source: Source) -> DataFrame:
+    """How the number of new loans in each risk band changes from month to month."""
+    months = roll_up(Datasets(spark, source).tallies(), "month_start", "risk_band")
+    dated = drop_undated(months.select("month_start", "risk_band", "loan_count"), "month_start")
+    return with_month_on_month(dated, "loan_count", ["risk_band"])
+
+
+def product_complaint_change(spark: SparkSession, source: Source) -> DataFrame:
+    """How each product's complaints change from month to month, to trace a jump in the total."""
+    by_product = Datasets(spark, source).fact_complaints_by_product_month()
+    return with_month_on_month(by_product, "complaints_count", ["product"])
+
+
 def risk_driver_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly high risk goes with borrower behaviour and with each macro series."""
     return portfolio.risk_correlations(Datasets(spark, source).loans_with_macro())

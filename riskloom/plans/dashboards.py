@@ -1,5 +1,7 @@
 """Jobs for the ten datasets behind the three dashboards, singly or as one refresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.feeds import UNEMPLOYMENT
@@ -8,7 +10,7 @@ from riskloom.operators import dashboards
 from riskloom.operators.conform import present_columns, union_all
 from riskloom.operators.measures import roll_up
 from riskloom.plans.datasets import Datasets
-from riskloom.runtime.concurrency import map_concurrently, run_concurrently
+from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import materialize, output_folder
 from riskloom.sources.inputs import Source
 from riskloom.sources.tables import PARQUET, write_table
@@ -29,31 +31,37 @@ def refresh_dashboard_extracts(
         lambda: data.macro_context([UNEMPLOYMENT]),
         data.complaint_facts,
     )
-    recipes = [
-        ("executive", dashboards.executive_kpis, tallies),
-        ("executive", dashboards.behavioral_indicators, tallies),
-        ("executive", dashboards.unemployment_overlay, tallies, macro),
-        ("segmentation", dashboards.income_grade_heatmap, tallies),
-        ("segmentation", dashboards.product_concentration, tallies),
-        ("segmentation", dashboards.rate_vs_risk, tallies),
-        ("complaints", dashboards.complaints_latest_mom, monthly),
-        ("complaints", dashboards.complaint_concentration, by_product),
-        ("complaints", dashboards.complaint_intensity, by_product),
-        ("complaints", dashboards.complaint_trend, monthly),
-    ]
-
-    def refresh(recipe: tuple) -> DataFrame:
-        dashboard, build, *inputs = recipe
-        stored = write_table(build(*inputs), location, build.__name__, file_format)
+    builders = {
+        "executive": {
+            "executive_kpis": lambda: dashboards.executive_kpis(tallies),
+            "behavioral_indicators": lambda: dashboards.behavioral_indicators(tallies),
+            "unemployment_overlay": lambda: dashboards.unemployment_overlay(tallies, macro),
+        },
+        "segmentation": {
+            "income_grade_heatmap": lambda: dashboards.income_grade_heatmap(tallies),
+            "product_concentration": lambda: dashboards.product_concentration(tallies),
+            "rate_vs_risk": lambda: dashboards.rate_vs_risk(tallies),
+        },
+        "complaints": {
+            "complaints_latest_mom": lambda: dashboards.complaints_latest_mom(monthly),
+            "complaint_concentration": lambda: dashboards.complaint_concentration(by_product),
+            "complaint_intensity": lambda: dashboards.complaint_intensity(by_product),
+            "complaint_trend": lambda: dashboards.complaint_trend(monthly),
+        },
+    }
+
+    def refresh(dashboard: str, name: str) -> DataFrame:
+        stored = write_table(builders[dashboard][name](), location, name, file_format)
         (counted,) = present_columns(stored, ("loan_count", "complaints_count"))
         return stored.selectExpr(
-            f"{literal(build.__name__)} AS extract_name",
+            f"{literal(name)} AS extract_name",
             f"{literal(dashboard)} AS dashboard",
             "count(*) AS row_count",
             f"coalesce(sum({counted}), 0) AS total_count",
         )
 
-    return union_all(map_concurrently(spark, refresh, recipes))
+    refreshes = (partial(refresh, dashboard, name) for dashboard in builders for name in builders[dashboard])
+    return union_all(run_concurrently(spark, *refreshes))
 
 
 def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:

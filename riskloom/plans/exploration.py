@@ -93,6 +93,12 @@ def macro_join_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return quality.macro_coverage(data.fact_macro_monthly(), data.loan_months())
 
 
+def macro_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The months whose loans lack a macro value, to see which observations must be obtained."""
+    data = Datasets(spark, source)
+    return quality.macro_gaps(*run_concurrently(spark, data.macro_context, data.loan_months))
+
+
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account, month by month, for every raw row that the warehouse does not report."""
     data = Datasets(spark, source)

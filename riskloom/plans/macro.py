@@ -52,6 +52,12 @@ def macro_in_loan_period(spark: SparkSession, source: Source) -> DataFrame:
     return macro.by_month(*run_concurrently(spark, data.observations, data.loan_window))
 
 
+def macro_period_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of the months in the loans' period each series has a value for."""
+    data = Datasets(spark, source)
+    return macro.window_coverage(*run_concurrently(spark, data.observations, data.loan_window))
+
+
 def macro_monthly_mean(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce each series to its mean per month over the loans' period."""
     data = Datasets(spark, source)

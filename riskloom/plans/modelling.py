@@ -9,7 +9,7 @@ from riskloom.functions.risk import is_troubled
 from riskloom.functions.sqltext import literal
 from riskloom.models import loan_scoring, risk_outlook, themes
 from riskloom.models.clusters import cluster_borrowers
-from riskloom.models.forecast import backtest_forecast
+from riskloom.models.forecast import forecast_complaints
 from riskloom.models.intensity import excess_intensity
 from riskloom.models.risk_factors import risk_factor_coefficients
 from riskloom.operators.conform import where_derived
@@ -74,9 +74,12 @@ def interest_rate_model(
     return loan_scoring.score_rate(model, newer).select("row_id", "interest_rate", "predicted_rate", "residual")
 
 
-def complaint_volume_forecast(spark: SparkSession, source: Source, horizon: int = 3) -> DataFrame:
-    """Forecast each product's complaints some months ahead, tested on the last complete months."""
-    return backtest_forecast(Datasets(spark, source).fact_complaints_by_product_month(), horizon)
+def complaint_volume_forecast(spark: SparkSession, source: Source, horizon: int = 3, held_out: int = 3) -> DataFrame:
+    """Forecast each product's complaints some months ahead, tested on the last complete months.
+
+    Hold out no months to forecast the future instead.
+    """
+    return forecast_complaints(Datasets(spark, source).fact_complaints_by_product_month(), horizon, held_out)
 
 
 def early_warning_model(

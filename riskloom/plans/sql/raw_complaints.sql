@@ -1,7 +1,4 @@
 -- Complaints with missing values as nulls.
 -- uses: null_tokens
-SELECT complaint_id,
-       loaded_at,
-       list_filter([COLUMNS(* EXCLUDE (complaint_id, loaded_at, tokens))],
-                   lambda text: NOT list_contains(tokens, text))[1] AS "\0"
+SELECT list_filter([COLUMNS(* EXCLUDE (tokens))], lambda x: NOT list_contains(tokens, x::VARCHAR))[1] AS "\0"
 FROM (SELECT *, (SELECT tokens FROM null_tokens) AS tokens FROM complaints)

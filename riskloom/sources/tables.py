@@ -30,6 +30,9 @@ _WRITE_OPTIONS = {
 # With a non-character as the null marker, a quoted empty text stays distinct from an empty field.
 _READ_OPTIONS = {PARQUET: {}, CSV: _CSV_DIALECT | {"multiLine": "true", "nullValue": chr(0xFFFF)}}
 
+# What Spark leaves in a table's folder: part files, partition folders and its own bookkeeping.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
+
 # Opening a file per partition takes time however few its rows, so even a small shuffle is kept spread out.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
@@ -43,12 +46,20 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
 def save_table(
     df: DataFrame, location: str, name: str, file_format: str = PARQUET, partition_by: str | None = None
 ) -> None:
-    """Write a table to its folder in a location."""
+    """Write a table to its folder in a location, replacing an earlier version of it.
+
+    Raises:
+        FileExistsError: If the folder holds something that Spark did not write.
+    """
+    spark, path = df.sparkSession, f"{location}/{name}"
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"file_format must be one of: {', '.join(_WRITE_OPTIONS)}")
+    entries = filesystem.count(spark, f"{path}/*")
+    if filesystem.is_file(spark, path) or entries > filesystem.count(spark, f"{path}/{_SPARK_OUTPUT}"):
+        raise FileExistsError(f"{path} holds other files than an earlier version of the table")
     writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
-    with session_settings(df.sparkSession, COMPILABLE_STAGES | (_ALL_CORES if partition_by else {})):
-        writer.save(f"{location}/{name}", file_format, mode="overwrite", partitionBy=partition_by)
+    with session_settings(spark, COMPILABLE_STAGES | (_ALL_CORES if partition_by else {})):
+        writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
 
 
 def write_table(

@@ -88,10 +88,10 @@ def stream_distinct_complaints(
     keys = ("window_start", "product")
 
     def add_new_ids(batch: DataFrame, batch_id: int) -> None:
-        # Batch n makes version n + 1, which shows whether it was stored before a restart.
         added = batch.where("first_seen = last_seen").selectExpr(*keys, "1L AS distinct_complaints")
         rows = added.unionByName(table.read(version=batch_id)) if batch_id else added
         totals = materialize(rows.groupBy(*keys).agg(F.sum("distinct_complaints").alias("distinct_complaints")))
+        # Batch n makes version n + 1. One that is replayed must be computed, for its state, but not added again.
         if table.version == batch_id:
             table.replace(totals)
 

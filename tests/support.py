@@ -60,8 +60,9 @@ def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql
     """Assert that a result has the columns, types and rows of a DuckDB query."""
     expected = connection.sql(sql)
     types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
-    assert dict(df.dtypes) == dict(zip(expected.columns, types))
-    assert_same_rows(df.select(*expected.columns).collect(), expected.fetchall())
+    columns = list(zip(expected.columns, types))
+    assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
+    assert_same_rows(df.collect(), expected.fetchall())
 
 
 def physical_plan(df: DataFrame) -> str:

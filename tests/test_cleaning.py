@@ -2,11 +2,12 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from riskloom.feeds import COMPLAINTS, LOANS
-from riskloom.operators import complaints, dimensions, loans, macro, views
+from riskloom.operators import complaints, dimensions, loans, macro, measures, views
 from riskloom.operators.conform import decimals_to_double, standardise
 from riskloom.star_schema import DIM_LOAN_PRODUCT
 from tests.support import rows_of
@@ -143,6 +144,12 @@ def test_portfolio_sums_keep_nulls(spark, rows, expected):
     assert rows_of(decimals_to_double(measures)) == [expected]
 
 
+def test_exposure_stays_exact_beyond_64_bits_of_cents(spark):
+    raw = spark.range(200_000).selectExpr("'2018-01' AS issue_month", "999999999999.99D AS loan_amount")
+    totals = measures.roll_up(measures.loan_tallies(loans.clean_loans(raw)))
+    assert totals.first().exposure == 200_000 * Decimal("999999999999.99")
+
+
 def test_the_portfolio_view_reads_the_macro_fact_and_not_the_copies(spark):
     fact = cleaned(spark, "unemployment_rate double", [99.0])
     monthly = macro.macro_monthly(observed(spark, [("macro_unrate", JANUARY, 1.4175)]))

@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -21,9 +22,10 @@ def options_passed(name, *arguments):
 
 
 def test_every_job_takes_a_session_and_a_source_and_is_documented():
-    for job in JOBS.values():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, job in JOBS.items():
         required = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
-        assert required == ["spark", "source"] and job.__doc__
+        assert required == ["spark", "source"] and job.__doc__ and f"`{name}`" in catalogue
 
 
 def test_a_job_prints_and_saves_its_result(spark, small_book, tmp_path, capsys):

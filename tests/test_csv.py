@@ -17,7 +17,11 @@ from riskloom.sources.tables import CSV, write_table
 from tests.books import sample_table
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
-IN_BLOCKS = {WHOLE_FILE_BYTES.setting: "0", UNSPLIT_FILE_BYTES.setting: "0", "spark.sql.files.maxPartitionBytes": "2000"}
+IN_BLOCKS = {
+    WHOLE_FILE_BYTES.setting: "0",
+    UNSPLIT_FILE_BYTES.setting: "0",
+    "spark.sql.files.maxPartitionBytes": "2000",
+}
 BOTH_WAYS = pytest.mark.parametrize("settings", [{}, IN_BLOCKS], ids=["whole", "in blocks"])
 
 

@@ -97,6 +97,15 @@ def test_ratios_round_exactly(spark):
         assert got == (float((Decimal(n) / d).quantize(Decimal("0.0001"), ROUND_HALF_UP)) if defined else None)
 
 
+def test_fixed_point_numbers_round_as_they_print(spark):
+    rng = random.Random(2)
+    values = [round(rng.uniform(-1, 1) * 10 ** rng.randint(0, 11), rng.randint(0, 4)) for _ in range(5_000)]
+    values += [1.005, -0.005, 999_999_999_999.994]
+    cents = [int(Decimal(repr(value)).scaleb(2).quantize(1, ROUND_HALF_UP)) for value in values]
+    found = evaluate(spark, F.expr(numbers.fixed_point_sql("x", 14, 2)), [*values, 999_999_999_999.995, 1e30], "double")
+    assert found == [*cents, None, None]
+
+
 def test_percentages_round_ties_to_even(spark):
     pairs = [(n, d) for d in (7, 32, 160, 800, 20_000) for n in range(8)]
     rows = spark.createDataFrame([*pairs, (0, 0)], "n long, d long").select(numbers.rounded_percentage("n", "d"))

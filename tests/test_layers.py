@@ -44,6 +44,8 @@ def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_bo
     for spec in TABLES:
         table = read_table(spark, str(tmp_path / "a"), spec.name, spec.layer_types)
         assert_matches_sql(table, expected, crosscheck_sql(spec.name))
+    loaded = publishing.warehouse_load(spark, str(downloads), analytics=str(tmp_path / "a"))
+    assert_matches_sql(loaded, expected, crosscheck_sql("warehouse_load"))
     assert contents(downloads) == before
     assert caplog.text.count("% missing") == 6
     with next((tmp_path / "p/loans_processed").glob("*.csv")).open() as part:
@@ -59,6 +61,14 @@ def test_a_rerun_replaces_every_table_and_nothing_else(spark, odd_book, small_bo
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, small_book, tmp_path):
+    (tmp_path / "dim_loan_product").mkdir()
+    (tmp_path / "dim_loan_product/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        layers.dim_loan_product(spark, small_book, str(tmp_path))
+    assert (tmp_path / "dim_loan_product/notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize(
     ("table", "column"),
     [

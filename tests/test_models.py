@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.models import loan_scoring, themes
-from riskloom.models.forecast import backtest_forecast
+from riskloom.models.forecast import forecast_complaints
 from riskloom.models.risk_factors import FACTORS
 from riskloom.models.risk_outlook import monthly_signals
 from riskloom.plans import modelling
@@ -158,7 +158,9 @@ def test_the_forecast_sees_neither_its_targets_nor_old_months(spark):
     rows = [(date(*month, 1), "X", n) for month, n in counts.items()] + [(date(2021, 2, 1), "New", 5)]
     fact = spark.createDataFrame(rows, "month_start date, product string, complaints_count long")
     expected = [(date(2021, 1, 1), 999, 31.0), (date(2021, 2, 1), None, 28.0), (date(2021, 3, 1), None, 31.0)]
-    assert_same_rows(backtest_forecast(fact).collect(), [("X", *row) for row in expected])
+    assert_same_rows(forecast_complaints(fact).collect(), [("X", *row) for row in expected])
+    future = forecast_complaints(fact, horizon=2, held_out=0).select("product", "month_start")
+    assert rows_of(future) == [(product, date(2021, month, 1)) for product in ("New", "X") for month in (4, 5)]
 
 
 def test_the_outlook_keeps_up_with_each_purposes_past_rate(spark, large_book, large_loans, tmp_path):

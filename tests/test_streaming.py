@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order and size of batches and wherever they stop."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.feeds import COMPLAINTS
 from riskloom.plans.ingestion import ingest_complaint_files
-from riskloom.sources.stored import Journal
+from riskloom.sources.stored import Journal, StoredTable
 from riskloom.streaming import complaints, portfolio
 from riskloom.streaming.running import Pace
 from tests.books import make_table, sample_table
@@ -31,10 +33,11 @@ class Inbox:
 
     def deliver(self, table) -> None:
         self._delivered += 1
-        path = self.folder / f"part-{self._delivered}.parquet"
+        path = self.folder / "_arriving"
         pq.write_table(table, path)
         modified = path.stat().st_mtime - self._delivered * 365 * 86_400
         os.utime(path, (modified, modified))
+        path.rename(self.folder / f"part-{self._delivered}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -81,6 +84,29 @@ def test_an_alert_is_withdrawn_when_late_rows_explain_it(spark, tmp_path):
     assert deliver("1/2/20") == []
 
 
+def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, tmp_path):
+    inbox, store = Inbox(tmp_path / "complaints"), str(tmp_path / "store")
+    facts = StoredTable(spark, f"{store}/complaint_facts")
+    complaint = make_table("complaints", [{"complaint_id": 1, "date_received": "1/1/20"}])
+    inbox.deliver(complaint)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(complaints.stream_complaint_facts, spark, str(tmp_path), store, Pace("1 second"))
+
+        def wait_for(version):
+            deadline = time.monotonic() + 120
+            while facts.version < version and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+
+        try:
+            wait_for(1)
+            inbox.deliver(complaint)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.complaints_count for row in running.result().collect()] == [2]
+
+
 def test_files_dropped_in_a_folder_are_loaded_exactly_once(spark, small_book, tmp_path):
     folder, store = tmp_path / "complaint_files", str(tmp_path / "store")
     folder.mkdir()
