@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.csv import split_fields, split_records, unquote_sql
 from riskloom.functions.sqltext import ident, literal, literals
+from riskloom.runtime.limits import WHOLE_FILE_BYTES
 
 # The wanted columns, each with the headers that may name it, best first.
 type Headers = Mapping[str, Sequence[str]]
@@ -54,13 +55,23 @@ def with_layout(files: DataFrame, headers: Headers) -> DataFrame:
     return located.withColumn("layout", F.expr(layout)).drop("header_record", "header", "positions")
 
 
-def records_in_bodies(files: DataFrame, headers: Headers) -> DataFrame:
-    """The records of files that are held whole in a ``body`` column. Nothing is shuffled."""
+def explode_bodies(files: DataFrame, headers: Headers) -> DataFrame:
+    """The records of files that are held whole in a ``body`` column, each in the task that read its file."""
     return with_layout(split_bodies(files), headers).selectExpr(
         "file_id", "file_name", "layout", "posexplode_outer(records) AS (position, record)"
     )
 
 
+def records_in_bodies(files: DataFrame, headers: Headers) -> DataFrame:
+    """Like :func:`explode_bodies`, but the records of large files are dealt out over many tasks.
+
+    Parsing fields costs many times more than scanning, so a second scan is cheaper than shuffling all.
+    """
+    is_large = F.octet_length("body") > WHOLE_FILE_BYTES.of(files.sparkSession)
+    large = explode_bodies(files.where(is_large), headers).repartition("file_id", "position")
+    return explode_bodies(files.where(~is_large), headers).unionByName(large)
+
+
 def with_fields(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add each record's ``n_fields`` and the text of the wanted columns, null where it has none."""
     names = [ident(name) for name in columns]

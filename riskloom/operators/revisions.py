@@ -92,7 +92,9 @@ def append_loans(stored: DataFrame, delivered: DataFrame) -> Change | None:
     Income bands are cut again over all loans. A month is rewritten only if one of its stored loans
     changes band; other months just gain rows.
     """
-    unseen = keep_latest(delivered.join(stored.select("row_id"), "row_id", "anti"), ["row_id"], ["loaded_at"])
+    key = ["row_id"]
+    redelivered = lookup_join(stored.select(*key), delivered.select(*key).distinct(), key, "semi")
+    unseen = keep_latest(lookup_join(delivered, redelivered, key, "anti"), key, ["loaded_at"])
     complete = add_missing_columns(unseen, dict(stored.dtypes))
     added = materialize_as_table(complete.selectExpr(*map(ident, stored.columns)))
     if added.isEmpty():

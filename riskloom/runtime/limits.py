@@ -24,7 +24,7 @@ BROADCAST_BYTES = Limit("spark.riskloom.maxBroadcastBytes", 64 * _MEBIBYTE)
 # The most rows that one task is given to rank.
 RANKED_ROWS_PER_TASK = Limit("spark.riskloom.maxRankedRowsPerTask", 250_000)
 
-# The largest CSV file that a task holds in memory whole.
+# The largest CSV file that a single task holds in memory and parses.
 WHOLE_FILE_BYTES = Limit("spark.riskloom.maxWholeFileBytes", 16 * _MEBIBYTE)
 
 # The largest CSV file that a single task streams through. The default is the size of an input split.

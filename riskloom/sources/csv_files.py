@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv import has_odd_quotes
-from riskloom.operators.csv_records import Headers, records_in_bodies, split_bodies, with_header, with_layout
+from riskloom.operators.csv_records import Headers, explode_bodies, split_bodies, with_header, with_layout
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import filesystem
 from riskloom.runtime.limits import WHOLE_FILE_BYTES
@@ -56,7 +56,7 @@ class CsvFiles:
 
     def records(self, headers: Headers) -> DataFrame:
         """All records, in the form that :mod:`riskloom.operators.csv_records` describes."""
-        records = records_in_bodies(self._small_bodies, headers)
+        records = explode_bodies(self._small_bodies, headers)
         if not self._has_large_files:
             return records
         layouts = with_layout(self._large_headers, headers)

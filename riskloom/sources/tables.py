@@ -76,9 +76,7 @@ def write_by_month(fact: DataFrame, location: str, spec: TableSpec) -> DataFrame
     Folders by month let Spark skip whole files. Sorting by the filter columns lets Parquet skip row
     groups and pages. Rebalancing spreads a very large month over several tasks and files.
     """
-    clustered = fact.hint("rebalance", spec.month_column).sortWithinPartitions(
-        spec.month_column, *present_columns(fact, spec.filter_columns)
-    )
+    clustered = fact.hint("rebalance", spec.month_column).sortWithinPartitions(*present_columns(fact, spec.sort_order))
     return write_table(clustered, location, spec.name, partition_by=spec.month_column)
 
 

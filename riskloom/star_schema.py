@@ -89,6 +89,11 @@ class TableSpec:
         """The columns outside the key."""
         return tuple(column for column in self.columns if column not in self.key)
 
+    @property
+    def sort_order(self) -> tuple[str, ...]:
+        """The order of rows within a file that lets Parquet skip the most for the usual filters."""
+        return (self.month_column, *self.filter_columns) if self.month_column else self.key
+
     @property
     def layer_types(self) -> dict[str, str]:
         """The type of each column in the analytics layer."""

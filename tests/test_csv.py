@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from riskloom.crosscheck import crosscheck_sql
+from riskloom.jobs import JOBS
 from riskloom.plans import ingestion
 from riskloom.runtime.limits import UNSPLIT_FILE_BYTES, WHOLE_FILE_BYTES
 from riskloom.runtime.session import session_settings
@@ -111,10 +112,17 @@ def test_a_folder_gives_the_same_as_a_table_of_bodies(spark, small_book, tmp_pat
         for file in sample_table(name).to_pylist():
             (tmp_path / name / file["file_name"]).write_bytes(file["body"].encode())
     with session_settings(spark, settings):
-        result = getattr(ingestion, job)(spark, str(tmp_path))
+        result = JOBS[job](spark, str(tmp_path))
     assert_matches_sql(result, duckdb_over(small_book), crosscheck_sql(job))
 
 
+@pytest.mark.parametrize("job", ["ingest_loan_files", "validate_raw_files", "stream_complaint_files"])
+def test_dealing_out_large_bodies_changes_no_row(spark, odd_book, job):
+    with session_settings(spark, {WHOLE_FILE_BYTES.setting: "60"}):
+        result = JOBS[job](spark, odd_book)
+    assert_matches_sql(result, duckdb_over(odd_book), crosscheck_sql(job))
+
+
 @pytest.fixture
 def faulty_deliveries(tmp_path):
     files = {
