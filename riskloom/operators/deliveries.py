@@ -30,7 +30,7 @@ def _file_status(feed: Feed) -> str:
                     ELSE 'ok' END"""
 
 
-def judge_records(records: DataFrame, feed: Feed) -> DataFrame:
+def classify_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns to each record, with its ``outcome`` and any ``reason`` against it.
 
     A file without a header or without the feed's date column is rejected whole. A record with more
@@ -46,15 +46,15 @@ def judge_records(records: DataFrame, feed: Feed) -> DataFrame:
     return typed.withColumn("reason", F.expr(reason)).withColumn("outcome", F.expr(outcome))
 
 
-def for_storage(judged: DataFrame, feed: Feed) -> DataFrame:
-    """What is worth keeping of judged records: the original text only of those rejected."""
+def for_storage(classified: DataFrame, feed: Feed) -> DataFrame:
+    """What is worth keeping of classified records: the original text only of those rejected."""
     original = f"IF(outcome = '{REJECTED}', record, NULL) AS record"
-    return judged.selectExpr("file_id", "file_name", "position", *feed.columns, "reason", original, "outcome")
+    return classified.selectExpr("file_id", "file_name", "position", *feed.columns, "reason", original, "outcome")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The freshly judged records that may be loaded."""
-    return where_derived(judged, f"outcome = '{ACCEPTED}'")
+def accepted(classified: DataFrame) -> DataFrame:
+    """The freshly classified records that may be loaded."""
+    return where_derived(classified, f"outcome = '{ACCEPTED}'")
 
 
 def validate_files(records: DataFrame, feed: Feed) -> DataFrame:
@@ -114,7 +114,7 @@ def issue_months_by_file(loans: DataFrame, max_failure_share: float = MAX_FAILUR
 
 
 def complaint_facts(complaints: DataFrame) -> DataFrame:
-    """Both complaint facts from judged records. In a file without an id column, every record counts."""
+    """Both complaint facts from classified records. In a file without an id column, every record counts."""
     counts_if = F.expr(f"complaint_id IS NOT NULL OR {_lacks('complaint_id')}")
     return both_facts(complaint_counts(complaints, counts_if))
 

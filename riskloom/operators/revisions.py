@@ -57,7 +57,7 @@ def merge_complaints(stored: DataFrame, updates: DataFrame) -> Change | None:
 
     Stored rows remember the update they came from and yield only to a newer one. Updates may
     therefore be applied in any order, and more than once. Those without an id are ignored.
-    The winners are chosen from the key columns alone, and then fetched by their unique ``update_id``.
+    The winners are chosen from the key columns alone, so only their own narratives are shuffled.
     """
     key, version = ["complaint_id"], ["extracted_at", "update_id"]
     updates = add_missing_columns(with_month_received(updates), dict(stored.dtypes)).drop("merge_action")
@@ -82,8 +82,9 @@ def merge_complaints(stored: DataFrame, updates: DataFrame) -> Change | None:
     if not months:
         return None
     untouched = lookup_join(where_in(stored, "month_start", months), winners.select(*key), key, "anti")
-    revised = lookup_join(updates, winners.select("update_id", "merge_action"), ["update_id"], "inner")
-    return Change(untouched.unionByName(revised.selectExpr(*map(ident, stored.columns))), months)
+    revised = lookup_join(updates, winners.select(*key, *version, "merge_action"), [*key, *version], "inner")
+    single = keep_latest(revised, key, version).selectExpr(*map(ident, stored.columns))
+    return Change(untouched.unionByName(single), months)
 
 
 def append_loans(stored: DataFrame, delivered: DataFrame) -> Change | None:
@@ -122,7 +123,7 @@ def delivery_summary(stored: DataFrame) -> DataFrame:
     )
 
 
-def judge_macro_revisions(revisions: DataFrame) -> DataFrame:
+def classify_macro_revisions(revisions: DataFrame) -> DataFrame:
     """Add each revision's ``dataset`` and ``revised_date``, and a ``reason`` if it is invalid."""
     datasets = " ".join(f"WHEN {literal(s.name)} THEN {literal(s.dataset)}" for s in MACRO_SERIES)
     reason = "CASE WHEN dataset IS NULL THEN 'unknown_series' WHEN revised_date IS NULL THEN 'undated' END"
@@ -131,9 +132,9 @@ def judge_macro_revisions(revisions: DataFrame) -> DataFrame:
     ).withColumn("reason", F.expr(reason))
 
 
-def winning_macro_revisions(judged: DataFrame) -> DataFrame:
+def winning_macro_revisions(classified: DataFrame) -> DataFrame:
     """The valid revision that was released last for each series and date."""
-    valid = judged.where("reason IS NULL")
+    valid = classified.where("reason IS NULL")
     return keep_latest(valid, ["dataset", "revised_date"], ["released_at", "revision_id"])
 
 

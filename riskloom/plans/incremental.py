@@ -112,6 +112,7 @@ def append_loan_deliveries(
 ) -> DataFrame:
     """Add later deliveries to the stored loan fact and keep its quartile income bands right.
 
+    The table keeps each loan's id and income, to recognise and reband it, but no copies of macro values.
     Returns, per month and band, the loans stored, added since the initial load and moved to the band.
     """
     loans = Datasets(spark, source).loans()
@@ -157,10 +158,10 @@ def restate_macro_revisions(spark: SparkSession, source: Source, store: str | No
     loans = StoredTable(spark, f"{location}/{star.FACT_LOANS.name}", "issue_month_start")
     macro = StoredTable(spark, f"{location}/{star.FACT_MACRO_MONTHLY.name}")
     applied = StoredTable(spark, f"{location}/applied_revisions")
-    judged = revisions.judge_macro_revisions(data.raw(MACRO_REVISIONS))
+    classified = revisions.classify_macro_revisions(data.raw(MACRO_REVISIONS))
 
     def revised_fact() -> DataFrame:
-        known = judged.unionByName(applied.read()) if applied.version else judged
+        known = classified.unionByName(applied.read()) if applied.version else classified
         applied.replace(revisions.winning_macro_revisions(known))
         observed = revisions.revise_observations(data.observations(), applied.read())
         return materialize(macro_monthly(observed, data.loan_window()))
@@ -170,7 +171,7 @@ def restate_macro_revisions(spark: SparkSession, source: Source, store: str | No
         revised_fact,
         lambda: loans.create_if_absent(data.fact_loans),
         lambda: macro.create_if_absent(data.fact_macro_monthly),
-        lambda: _quarantine(judged.where("reason IS NOT NULL"), f"{location}/quarantined_revisions", "revision_id"),
+        lambda: _quarantine(classified.where("reason IS NOT NULL"), f"{location}/quarantined_revisions", "revision_id"),
     )
     # The macro fact changes last: while it still differs, a rerun restates the same months.
     if change := revisions.restate_loans(loans.read(), macro.read(), revised):

@@ -45,21 +45,21 @@ def ingest_complaint_files(spark: SparkSession, source: Source, output: str | No
 
 def issue_month_column_parse(spark: SparkSession, source: Source) -> DataFrame:
     """Read each loan file's issue months in a single form and report the period that it covers."""
-    return deliveries.issue_months_by_file(deliveries.accepted(_judged(spark, source, LOAN_FILES)))
+    return deliveries.issue_months_by_file(deliveries.accepted(_classified(spark, source, LOAN_FILES)))
 
 
 def complaint_facts_from_files(spark: SparkSession, source: Source) -> DataFrame:
     """Build both monthly complaint counts straight from extracts, even ones without id or product."""
-    return deliveries.complaint_facts(deliveries.accepted(_judged(spark, source, COMPLAINT_FILES)))
+    return deliveries.complaint_facts(deliveries.accepted(_classified(spark, source, COMPLAINT_FILES)))
 
 
-def _judged(spark: SparkSession, source: Source, files: Feed) -> DataFrame:
+def _classified(spark: SparkSession, source: Source, files: Feed) -> DataFrame:
     content = _CONTENT[files]
-    return deliveries.judge_records(read_delivered_records(spark, source, files, content), content)
+    return deliveries.classify_records(read_delivered_records(spark, source, files, content), content)
 
 
 def _ingest(spark: SparkSession, source: Source, files: Feed, output: str | None, name: str) -> DataFrame:
     """Dividing the output by outcome fills the table and its quarantine from one pass over the text."""
-    records = deliveries.for_storage(_judged(spark, source, files), _CONTENT[files])
+    records = deliveries.for_storage(_classified(spark, source, files), _CONTENT[files])
     stored = write_table(records, output_folder(spark, output), name, partition_by="outcome")
     return stored.where(f"outcome = '{deliveries.ACCEPTED}'").selectExpr("file_id", *_CONTENT[files].columns)

@@ -20,7 +20,7 @@ from riskloom.sources.inputs import Source
 from riskloom.sources.model_store import save_model
 from riskloom.sources.tables import write_table
 
-# Models learn from loans issued before this day and are judged on the rest, unless told otherwise.
+# Models learn from loans issued before this day and are evaluated on the rest, unless told otherwise.
 TRAINING_END = date(2024, 1, 1)
 
 

@@ -1,6 +1,7 @@
-"""Finding and reading the raw inputs, which may be Parquet tables or CSV files."""
+"""Finding and reading the raw inputs, which may be Parquet files, CSV files or catalog tables."""
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,15 @@ from riskloom.runtime.scratch import materialize_as_table
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.csv_tables import read_csv_table
 from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
-from riskloom.sources.tables import holds_csv
+from riskloom.sources.tables import CSV, format_at
 
-# A folder that holds the inputs under their feed names, or a path for each feed name.
+# A folder that holds the inputs under their feed names, or a path for each feed name. In place of a
+# folder, "table:db" names a database of the catalog, and in place of a path "table:db.name" a table.
 type Source = str | Mapping[str, str]
 
+_CATALOG_PREFIX = "table:"
+CATALOG = "catalog"
+
 # Where a table without a row_id gets its rows' places in file order.
 FILE_ORDER = "_file_order"
 
@@ -27,16 +32,25 @@ FILE_ORDER = "_file_order"
 _LOAD_STAMPS = {"row_id": "bigint", "loaded_at": "timestamp_ntz"}
 
 
-def locate(spark: SparkSession, source: Source, feed: Feed) -> str:
-    """The path of an input. Raises ``FileNotFoundError`` if the source does not have it."""
-    if isinstance(source, Mapping):
-        candidates = [str(source[feed.name])] if feed.name in source else []
-    else:
-        names = (f"{feed.name}.parquet", f"{feed.name}.csv", feed.name, feed.download)
-        candidates = [f"{str(source).rstrip('/')}/{name}" for name in names if name]
-    for path in candidates:
-        if filesystem.exists(spark, path):
-            return path
+class Location(NamedTuple):
+    """Where an input is: ``PARQUET`` or ``CSV`` at a path, or ``CATALOG`` under a table name."""
+
+    kind: str
+    address: str
+
+    def read_typed(self, spark: SparkSession) -> DataFrame:
+        """Read an input that has a schema, so any but CSV."""
+        return spark.table(self.address) if self.kind == CATALOG else spark.read.parquet(self.address)
+
+
+def locate(spark: SparkSession, source: Source, feed: Feed) -> Location:
+    """Find an input. Raises ``FileNotFoundError`` if the source does not have it."""
+    for candidate in _candidates(source, feed):
+        if candidate.startswith(_CATALOG_PREFIX):
+            if spark.catalog.tableExists(name := candidate.removeprefix(_CATALOG_PREFIX)):
+                return Location(CATALOG, name)
+        elif filesystem.exists(spark, candidate):
+            return Location(format_at(spark, candidate), candidate)
     raise FileNotFoundError(f"Input {feed.name} is not in {source}")
 
 
@@ -49,31 +63,50 @@ def read_input(spark: SparkSession, source: Source, feed: Feed, *, ordered: bool
     Args:
         ordered: Add the column ``FILE_ORDER`` unless the input has a ``row_id``.
     """
-    path = locate(spark, source, feed)
-    if holds_csv(spark, path):
-        typed = cast_columns(standardise(read_csv_table(spark, path, FILE_ORDER), feed), _LOAD_STAMPS)
-        table = materialize_as_table(typed)
+    location = locate(spark, source, feed)
+    if location.kind == CSV:
+        texts = read_csv_table(spark, location.address, FILE_ORDER)
+        table = materialize_as_table(cast_columns(standardise(texts, feed), _LOAD_STAMPS))
         return table if ordered and "row_id" not in table.columns else table.drop(FILE_ORDER)
-    table = spark.read.parquet(path)
+    table = location.read_typed(spark)
     return standardise(_with_file_order(table) if ordered and "row_id" not in table.columns else table, feed)
 
 
 def read_delivered_records(spark: SparkSession, source: Source, files: Feed, content: Feed) -> DataFrame:
     """The records of delivered CSV files, which lie in a folder or in a table of file bodies."""
-    path = locate(spark, source, files)
-    if holds_csv(spark, path):
-        return CsvFiles(spark, path).records(feed_headers(content))
-    return records_in_bodies(spread(spark.read.parquet(path)), feed_headers(content))
+    location = locate(spark, source, files)
+    if location.kind == CSV:
+        return CsvFiles(spark, location.address).records(feed_headers(content))
+    return records_in_bodies(spread(location.read_typed(spark)), feed_headers(content))
 
 
 def fingerprint(spark: SparkSession, source: Source, feeds: Iterable[Feed]) -> str:
-    """A short text that changes whenever a file of the inputs is added, removed or modified."""
-    paths = [locate(spark, source, feed) for feed in feeds]
+    """A short text that changes whenever a file of the inputs is added, removed or modified.
+
+    Raises:
+        ValueError: If an input is a catalog table without files, whose changes cannot be seen.
+    """
+    paths = []
+    for kind, address in (locate(spark, source, feed) for feed in feeds):
+        if not (found := spark.table(address).inputFiles() if kind == CATALOG else [address]):
+            raise ValueError(f"{address} has no files by which to recognise its state")
+        paths += found
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.selectExpr("lower(hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
 
 
+def _candidates(source: Source, feed: Feed) -> list[str]:
+    if isinstance(source, Mapping):
+        return [str(source[feed.name])] if feed.name in source else []
+    folder = str(source).rstrip("/")
+    if folder.startswith(_CATALOG_PREFIX):
+        return [f"{folder}.{feed.name}"]
+    names = (f"{feed.name}.parquet", f"{feed.name}.csv", feed.name, feed.download)
+    return [f"{folder}/{name}" for name in names if name]
+
+
 def _with_file_order(scan: DataFrame) -> DataFrame:
+    """Number the rows of Parquet files. A view or another kind of table must bring its own ``row_id``."""
     located = scan.selectExpr("*", FILE_PATH, "_metadata.row_index AS _position")
     numbered = lookup_join(located, numbered_files(scan).drop("file_name"), ["file_path"])
     return numbered.withColumn(FILE_ORDER, row_order("_position")).drop("file_path", "file_id", "_position")

@@ -37,10 +37,10 @@ _SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
-def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a file, folder or pattern is CSV: it is, unless its name or its content is Parquet's."""
-    parquet_or_partition = f"{path}/{{*.parquet,*=*}}"
-    return not (path.rstrip("/").endswith(".parquet") or filesystem.exists(spark, parquet_or_partition))
+def format_at(spark: SparkSession, path: str) -> str:
+    """The format of a file, folder or pattern: CSV, unless its name or its content is Parquet's."""
+    is_parquet = path.rstrip("/").endswith(".parquet") or filesystem.exists(spark, f"{path}/{{*.parquet,*=*}}")
+    return PARQUET if is_parquet else CSV
 
 
 def save_table(
@@ -85,7 +85,7 @@ def read_table(spark: SparkSession, location: str, name: str, types: Mapping[str
     path = f"{location}/{name}"
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    file_format = CSV if holds_csv(spark, path) else PARQUET
+    file_format = format_at(spark, path)
     return cast_columns(spark.read.load(path, file_format, **_READ_OPTIONS[file_format]), types)
 
 

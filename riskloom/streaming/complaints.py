@@ -44,8 +44,8 @@ def stream_complaint_files(
     location = output_folder(spark, store)
     path = f"{location}/complaint_records"
     files = read_file_stream(spark, source, COMPLAINT_FILES, pace)
-    judged = deliveries.judge_records(records_in_bodies(files, deliveries.feed_headers(COMPLAINTS)), COMPLAINTS)
-    records = deliveries.for_storage(judged, COMPLAINTS)
+    classified = deliveries.classify_records(records_in_bodies(files, deliveries.feed_headers(COMPLAINTS)), COMPLAINTS)
+    records = deliveries.for_storage(classified, COMPLAINTS)
     writer = records.writeStream.format("parquet").partitionBy("outcome").option("path", path)
     run_stream(spark, writer, f"{location}/checkpoints/complaint_records", pace, COMPILABLE_STAGES)
     return deliveries.complaint_file_summary(spark.read.schema(records.schema).parquet(path))

@@ -10,8 +10,8 @@ from riskloom.feeds import Feed
 from riskloom.operators.conform import standardise
 from riskloom.runtime import filesystem
 from riskloom.runtime.session import session_settings
-from riskloom.sources.inputs import Source, locate
-from riskloom.sources.tables import holds_csv
+from riskloom.sources.inputs import CATALOG, Location, Source, locate
+from riskloom.sources.tables import CSV
 
 # State by month and product is small at any input size, so a few partitions hold it.
 MONTHLY_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -40,8 +40,8 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, source: Source, feed: Feed, pace: Pace) -> DataFrame:
-    """A Parquet input as a standardised stream, which grows as files are added to it."""
-    return standardise(_parquet_stream(spark, locate(spark, source, feed), pace), feed)
+    """A Parquet input or a catalog table as a standardised stream, which grows as files are added."""
+    return standardise(_typed_stream(spark, locate(spark, source, feed), pace), feed)
 
 
 def read_file_stream(spark: SparkSession, source: Source, files: Feed, pace: Pace) -> DataFrame:
@@ -50,10 +50,10 @@ def read_file_stream(spark: SparkSession, source: Source, files: Feed, pace: Pac
     They may arrive in a table or in a folder. In a folder, a file's id is a hash of its name, and Spark
     passes over files of zero bytes.
     """
-    path = locate(spark, source, files)
-    if not holds_csv(spark, path):
-        return _parquet_stream(spark, path, pace)
-    bodies = _reader(spark, pace).text(_watchable(spark, path), wholetext=True)
+    location = locate(spark, source, files)
+    if location.kind != CSV:
+        return _typed_stream(spark, location, pace)
+    bodies = _reader(spark, pace).text(_watchable(spark, location.address), wholetext=True)
     return bodies.selectExpr(
         "xxhash64(_metadata.file_name) AS file_id", "_metadata.file_name AS file_name", "value AS body"
     )
@@ -88,8 +88,12 @@ def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch).option("maxFileAge", "36500d")
 
 
-def _parquet_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    return _reader(spark, pace).schema(spark.read.parquet(path).schema).parquet(_watchable(spark, path))
+def _typed_stream(spark: SparkSession, location: Location, pace: Pace) -> DataFrame:
+    if location.kind == CSV:
+        raise ValueError(f"{location.address} holds no Parquet files to stream")
+    if location.kind == CATALOG:
+        return _reader(spark, pace).table(location.address)
+    return _reader(spark, pace).schema(location.read_typed(spark).schema).parquet(_watchable(spark, location.address))
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

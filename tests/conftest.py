@@ -24,7 +24,7 @@ def odd_book(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def large_book(tmp_path_factory) -> str:
-    """The odd rows again, among enough ordinary ones to judge estimates and models."""
+    """The odd rows again, among enough ordinary ones to evaluate estimates and models."""
     return write_odd_book(tmp_path_factory.mktemp("large_book"), "sf0.01")
 
 

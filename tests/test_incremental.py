@@ -117,7 +117,7 @@ def test_a_job_survives_a_stop_and_is_repeatable(spark, book, tmp_path, job, sto
 
 def test_updates_may_be_applied_in_any_order(spark, book, tmp_path):
     store = str(tmp_path / "store")
-    for name, updates in {"first": [*UPDATES[:2], UPDATES[-1]], "second": UPDATES[2:]}.items():
+    for name, updates in {"first": [*UPDATES[:2], UPDATES[0], UPDATES[-1]], "second": UPDATES[2:]}.items():
         extract = write_book(tmp_path / name, complaints=FILED, complaint_updates=updates)
         merged = incremental.upsert_complaints(spark, extract, store)
     assert_matches_sql(merged, duckdb_over(book), crosscheck_sql("upsert_complaints"))

@@ -8,7 +8,8 @@ import pyarrow.csv
 import pytest
 
 from riskloom.crosscheck import crosscheck_sql
-from riskloom.feeds import COMPLAINT_HEADERS, MACRO_SERIES
+from riskloom.feeds import COMPLAINT_HEADERS, CORE_FEEDS, MACRO_SERIES
+from riskloom.jobs import JOBS
 from riskloom.plans import dashboards, exploration, layers, macro, publishing
 from riskloom.sources.tables import read_table
 from riskloom.star_schema import TABLES
@@ -31,6 +32,14 @@ def downloads(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def catalog_book(spark, small_book):
+    spark.sql("CREATE DATABASE raw")
+    for name in (*(feed.name for feed in CORE_FEEDS), "loan_files"):
+        spark.read.parquet(f"{small_book}/{name}.parquet").drop("row_id").write.saveAsTable(f"raw.{name}")
+    return "table:raw"
+
+
 def contents(folder):
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
@@ -53,6 +62,11 @@ def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_bo
     assert "issue_month" in header and not any(name.endswith("_joint") for name in header)
 
 
+@pytest.mark.parametrize("job", ["full_refresh", "issue_month_column_parse", "stream_complaint_facts"])
+def test_inputs_may_be_catalog_tables(spark, catalog_book, small_book, job):
+    assert_matches_sql(JOBS[job](spark, catalog_book), duckdb_over(small_book), crosscheck_sql(job))
+
+
 def test_a_rerun_replaces_every_table_and_nothing_else(spark, odd_book, small_book, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     layers.build_analytics_layers(spark, odd_book, str(tmp_path), str(tmp_path))
