@@ -32,6 +32,7 @@ _SHARED_OPTIONS = {
     "last": "last day of the period",
     "initial_load_end": "loans delivered before this day form the initial load",
     "training_end": "loans issued before this day are trained on",
+    "reuse_model": "score with the model saved last in the output folder instead of fitting one",
 }
 
 
@@ -83,6 +84,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case Pace():
             command.add_argument("--interval", help='keep running and look for input this often: "5 minutes"')
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
+            command.add_argument("--state-partitions", type=int, help="fixed by the first run")
+        case False:
+            command.add_argument(flag, action="store_true", help=_SHARED_OPTIONS.get(parameter.name))
         case None:
             add(type=_read_properties if parameter.name == "properties" else str)
         case tuple():
@@ -96,7 +100,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     def value(parameter: inspect.Parameter) -> Any:
         if isinstance(parameter.default, Pace):
-            return Pace(arguments.interval, arguments.files_per_batch)
+            return Pace(arguments.interval, arguments.files_per_batch, arguments.state_partitions)
         return getattr(arguments, parameter.name)
 
     return {parameter.name: value(parameter) for parameter in _optional_parameters(job)}

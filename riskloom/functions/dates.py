@@ -62,9 +62,8 @@ def parse_date(column: str, forms: Sequence[DateForm] = DAY_FORMS) -> Column:
 
 
 def could_be_date(column: str) -> Column:
-    """A quick test that every date passes and most labels fail: short, and ending in a digit."""
-    text = ident(column)
-    return F.expr(f"octet_length({text}) BETWEEN 6 AND 10 AND right({text}, 1) BETWEEN '0' AND '9'")
+    """A quick test of length that every date passes and most other texts fail."""
+    return F.octet_length(F.col(ident(column))).between(len("1/2/18"), len("2018-01-02"))
 
 
 def parse_issue_month(column: str, forms: Sequence[DateForm] = ISSUE_MONTH_FORMS) -> Column:

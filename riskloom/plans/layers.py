@@ -20,7 +20,7 @@ from riskloom.plans.datasets import Datasets
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source
-from riskloom.sources.tables import CSV, PARQUET, write_by_month, write_table
+from riskloom.sources.tables import CSV, PARQUET, save_table, write_by_month, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def fact_macro_monthly(
 ) -> DataFrame:
     """Align unemployment, inflation and the policy rate by month over the loans' period."""
     monthly = Datasets(spark, source).fact_macro_monthly()
-    write_table(monthly, output_folder(spark, processed), "macro_monthly_processed", file_format)
+    save_table(monthly, output_folder(spark, processed), "macro_monthly_processed", file_format)
     return _store(monthly, analytics, star.FACT_MACRO_MONTHLY, file_format)
 
 

@@ -17,8 +17,8 @@ from riskloom.plans.datasets import Datasets
 from riskloom.runtime.concurrency import run_concurrently, spread
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source
-from riskloom.sources.model_store import save_model
-from riskloom.sources.tables import write_table
+from riskloom.sources.model_store import SavedModel
+from riskloom.sources.tables import save_table, write_table
 
 # Models learn from loans issued before this day and are evaluated on the rest, unless told otherwise.
 TRAINING_END = date(2024, 1, 1)
@@ -40,12 +40,16 @@ def borrower_clusters(
 ) -> DataFrame:
     """Find natural borrower segments as a check on the hand-made bands. Saves their centres and sizes."""
     clustering = cluster_borrowers(Datasets(spark, source).loans(), clusters)
-    write_table(clustering.centres, output_folder(spark, output), "borrower_cluster_centres")
+    save_table(clustering.centres, output_folder(spark, output), "borrower_cluster_centres")
     return clustering.assignments
 
 
 def loan_trouble_model(
-    spark: SparkSession, source: Source, output: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    training_end: date = TRAINING_END,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from older loans which borrowers fall behind, and score the newer ones.
 
@@ -54,23 +58,25 @@ def loan_trouble_model(
     location = output_folder(spark, output)
     loans = Datasets(spark, source).loans_with_macro().withColumn("troubled", is_troubled().cast("int"))
     older, newer = _split(loans, "troubled", training_end)
-    model = loan_scoring.fit_trouble_model(older)
-    scored = loan_scoring.score_trouble(model, newer)
-    run_concurrently(
-        spark,
-        lambda: save_model(spark, model, location, "loan_trouble_model"),
-        lambda: write_table(loan_scoring.ranking_quality(scored), location, "loan_trouble_quality"),
-    )
-    return scored.select("row_id", "troubled", "trouble_probability")
+    saved = SavedModel(spark, f"{location}/loan_trouble_model")
+    model = saved.load() if reuse_model else saved.save(loan_scoring.fit_trouble_model(older))
+    scored = loan_scoring.score_trouble(model, newer).select("row_id", "troubled", "trouble_probability", "grade_score")
+    scores = write_table(scored, location, "loan_trouble_scores")
+    save_table(loan_scoring.ranking_quality(scores), location, "loan_trouble_quality")
+    return scores.drop("grade_score")
 
 
 def interest_rate_model(
-    spark: SparkSession, source: Source, output: str | None = None, training_end: date = TRAINING_END
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    training_end: date = TRAINING_END,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn how older loans were priced, save the model, and show how far newer loans depart from it."""
     older, newer = _split(Datasets(spark, source).loans_with_macro(), "interest_rate", training_end)
-    model = loan_scoring.fit_rate_model(older)
-    save_model(spark, model, output_folder(spark, output), "interest_rate_model")
+    saved = SavedModel(spark, f"{output_folder(spark, output)}/interest_rate_model")
+    model = saved.load() if reuse_model else saved.save(loan_scoring.fit_rate_model(older))
     return loan_scoring.score_rate(model, newer).select("row_id", "interest_rate", "predicted_rate", "residual")
 
 
@@ -98,17 +104,20 @@ def early_warning_model(
         data.macro_context,
     )
     scored = risk_outlook.predict_high_risk_rates(*inputs, training_end)
-    write_table(risk_outlook.prediction_errors(scored), output_folder(spark, output), "early_warning_errors")
+    save_table(risk_outlook.prediction_errors(scored), output_folder(spark, output), "early_warning_errors")
     return scored.select("loan_purpose", "month_start", "loan_count", "high_risk_rate", "predicted_rate")
 
 
 def complaint_narrative_themes(
-    spark: SparkSession, source: Source, output: str | None = None, n_themes: int = 8
+    spark: SparkSession, source: Source, output: str | None = None, n_themes: int = 8, reuse_model: bool = False
 ) -> DataFrame:
-    """Discover themes in complaint narratives and follow their monthly share per product."""
+    """Discover themes in complaint narratives and follow their monthly share per product.
+
+    A new fit numbers its themes afresh, so reuse the saved model to compare one run with the next.
+    """
     texts = spread(themes.narratives(Datasets(spark, source).complaints()))
-    model = themes.fit_themes(texts, n_themes)
-    save_model(spark, model, output_folder(spark, output), "narrative_themes")
+    saved = SavedModel(spark, f"{output_folder(spark, output)}/narrative_themes")
+    model = saved.load() if reuse_model else saved.save(themes.fit_themes(texts, n_themes))
     return themes.monthly_theme_shares(model, texts)
 
 

@@ -8,14 +8,20 @@ from pyspark.sql import SparkSession
 from riskloom.sources.stored import Journal
 
 
-def save_model(spark: SparkSession, model: PipelineModel, location: str, name: str) -> None:
-    """Save a model as the latest version under its name."""
-    folder = f"fit-{uuid.uuid4().hex}"
-    model.save(f"{location}/{name}/{folder}")
-    Journal(spark, f"{location}/{name}/journal").add({"folder": folder})
+class SavedModel:
+    """The versions of one model under a path."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self._journal = Journal(spark, f"{path}/journal")
 
-def load_model(spark: SparkSession, location: str, name: str, version: int | None = None) -> PipelineModel:
-    """Load a version of a model, by default the latest."""
-    folder = Journal(spark, f"{location}/{name}/journal").entry(version)["folder"]
-    return PipelineModel.load(f"{location}/{name}/{folder}")
+    def save(self, model: PipelineModel) -> PipelineModel:
+        """Save a model as the latest version, and return it."""
+        folder = f"fit-{uuid.uuid4().hex}"
+        model.save(f"{self._path}/{folder}")
+        self._journal.add({"folder": folder})
+        return model
+
+    def load(self, version: int | None = None) -> PipelineModel:
+        """Load a version, by default the latest. Raises ``FileNotFoundError`` if none was saved."""
+        return PipelineModel.load(f"{self._path}/{self._journal.entry(version)['folder']}")

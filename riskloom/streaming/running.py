@@ -13,8 +13,10 @@ from riskloom.runtime.session import session_settings
 from riskloom.sources.inputs import CATALOG, Location, Source, locate
 from riskloom.sources.tables import CSV
 
-# State by month and product is small at any input size, so a few partitions hold it.
-MONTHLY_STATE = {"spark.sql.shuffle.partitions": "4"}
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# State by month and product grows with the product range and not with the rows, so a few partitions hold it.
+MONTHLY_STATE = {_STATE_PARTITIONS: "4"}
 
 # State by complaint grows with the input, so it lives in RocksDB instead of on the executors' heap.
 PER_COMPLAINT_STATE = {
@@ -33,10 +35,13 @@ class Pace:
         interval: Keep running and look for new files this often, such as ``"5 minutes"``. Without
             one, the stream works through what has arrived and then ends.
         files_per_batch: The most input files in one micro-batch.
+        state_partitions: How many tasks share the stream's state, if not its own default. Spark
+            fixes the number when a checkpoint is first written.
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
+    state_partitions: int | None = None
 
 
 def read_stream(spark: SparkSession, source: Source, feed: Feed, pace: Pace) -> DataFrame:
@@ -67,6 +72,8 @@ def run_stream(
     The query copies the session as it starts, so ``settings`` apply to it alone.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    if pace.state_partitions:
+        settings = {**settings, _STATE_PARTITIONS: str(pace.state_partitions)}
     with session_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:

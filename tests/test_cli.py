@@ -41,6 +41,7 @@ def test_options_are_converted_to_the_types_that_jobs_take(spark, tmp_path):
     assert publishing["properties"] == {"user": "analyst", "password": "a=b"}
     assert options_passed("macro_date_slice", "--last", "2019-05-06")["last"] == date(2019, 5, 6)
     assert options_passed("complaint_spikes_vs_risk", "--factor", "2") == {"factor": 2.0}
+    assert options_passed("interest_rate_model", "--reuse-model")["reuse_model"] is True
     assert options_passed("stream_complaint_facts", "--interval", "1 hour")["pace"] == Pace("1 hour")
 
 

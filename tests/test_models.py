@@ -14,7 +14,7 @@ from riskloom.models.risk_factors import FACTORS
 from riskloom.models.risk_outlook import monthly_signals
 from riskloom.plans import modelling
 from riskloom.plans.datasets import Datasets
-from riskloom.sources.model_store import load_model
+from riskloom.sources.model_store import SavedModel
 from tests.books import write_book
 from tests.support import assert_same_rows, duckdb_over, rows_of, sample_folder
 
@@ -121,7 +121,7 @@ def test_the_trouble_model_ranks_newer_loans_better_than_the_grade(spark, large_
     assert dict(report.select("method", "roc_area").collect()) == pytest.approx(areas, abs=1e-4)
 
     applications = Datasets(spark, large_book).loans_with_macro().drop("loan_status", "balance", "loaded_at")
-    again = loan_scoring.score_trouble(load_model(spark, str(tmp_path), "loan_trouble_model"), applications)
+    again = loan_scoring.score_trouble(SavedModel(spark, str(tmp_path / "loan_trouble_model")).load(), applications)
     probabilities = dict(again.select("row_id", "trouble_probability").collect())
     assert [probabilities[row_id] for row_id in scored.index] == pytest.approx(list(scored.trouble_probability))
 
@@ -133,7 +133,10 @@ def test_the_rate_model_beats_the_mean_rate_of_the_grade(spark, large_book, larg
     scored = modelling.interest_rate_model(spark, large_book, str(tmp_path)).toPandas()
     assert sorted(scored.row_id) == sorted(newer.index) and scored.predicted_rate.between(0, 100).all()
     assert scored.residual.abs().mean() < 0.6 * (newer.interest_rate - by_grade).abs().mean()
-    assert load_model(spark, str(tmp_path), "interest_rate_model").stages
+
+    everything = modelling.interest_rate_model(spark, large_book, str(tmp_path), date.min, reuse_model=True)
+    predicted = dict(everything.select("row_id", "predicted_rate").collect())
+    assert [predicted[row_id] for row_id in scored.row_id] == pytest.approx(list(scored.predicted_rate))
 
 
 def test_a_model_without_training_rows_is_an_error(spark, small_book):
@@ -219,8 +222,11 @@ def test_themes_learnt_in_one_month_tell_apart_the_products_of_the_next(spark):
     assert [row.leading_narratives for row in leading] == [200, 200]
 
 
-def test_theme_shares_cover_every_narrative(spark, odd_book):
-    shares = modelling.complaint_narrative_themes(spark, odd_book).toPandas()
+def test_theme_shares_cover_every_narrative_and_repeat_with_the_saved_model(spark, odd_book, tmp_path):
+    fitted = modelling.complaint_narrative_themes(spark, odd_book, str(tmp_path))
+    reused = modelling.complaint_narrative_themes(spark, odd_book, str(tmp_path), reuse_model=True)
+    assert_same_rows(reused.collect(), fitted.collect())
+    shares = fitted.toPandas()
     counted = duckdb_over(odd_book).sql(crosscheck_sql("counted_complaints")).df()
     assert set(shares.groupby("theme_id").narratives.sum()) == {counted.complaint_narrative.count()}
     assert shares.dropna().groupby(["month_start", "product"]).theme_share.sum().to_numpy() == pytest.approx(1)

@@ -20,7 +20,7 @@ from riskloom.streaming.running import Pace
 from tests.books import make_table, sample_table
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over
 
-ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
+ONE_FILE_AT_A_TIME = Pace(files_per_batch=1, state_partitions=3)
 
 
 class Inbox:
