@@ -15,7 +15,8 @@ def fit_model(
 ) -> PipelineModel:
     """Fit a model that carries its own feature expressions and fills nulls with training means.
 
-    Unlike Spark's ``Imputer`` this accepts a feature that is null throughout, which becomes 0.
+    A feature that does not vary in training is held at 0. It can teach nothing, and rounding noise
+    would give it a wild coefficient that shows as soon as a scored row has another value.
 
     Args:
         features: SQL for each feature, by name.
@@ -25,20 +26,30 @@ def fit_model(
     Raises:
         ValueError: If there are no training rows.
     """
-    names = [f"feature_{name}" for name in features]
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    expressions = {f"feature_{name}": f"double({sql})" for name, sql in features.items()}
+    assembler = VectorAssembler(inputCols=list(expressions), outputCol="features")
     with session_settings(training.sparkSession, COMPILABLE_STAGES):
-        values = (f"double({sql}) AS {name}" for name, sql in zip(names, features.values()))
-        examples = training.selectExpr(*columns, *values).persist()
+        examples = training.selectExpr(*columns, *(f"{sql} AS {name}" for name, sql in expressions.items())).persist()
         try:
-            n_rows, *means = examples.selectExpr("count(*)", *(f"coalesce(avg({n}), 0)" for n in names)).first()
-            if not n_rows:
-                raise ValueError("There are no rows to train on")
-            model = fit(assembler.transform(examples.fillna(dict(zip(names, means)))))
+            means = _means_of_varying(examples, list(expressions))
+            filled = examples.selectExpr(*columns, *(_filled(name, name, means) for name in expressions))
+            model = fit(assembler.transform(filled))
         finally:
             examples.unpersist()
-    filled = (f"coalesce({sql}, {literal(mean)}) AS {name}" for name, sql, mean in zip(names, features.values(), means))
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"), assembler, model])
+    selected = ", ".join(_filled(name, sql, means) for name, sql in expressions.items())
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"), assembler, model])
+
+
+def _means_of_varying(examples: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    aggregates = (f"IF(min({name}) < max({name}), avg({name}), NULL)" for name in names)
+    n_rows, *means = examples.selectExpr("count(*)", *aggregates).first()
+    if not n_rows:
+        raise ValueError("There are no rows to train on")
+    return {name: mean for name, mean in zip(names, means) if mean is not None}
+
+
+def _filled(name: str, sql: str, means: Mapping[str, float]) -> str:
+    return f"coalesce({sql}, {literal(means[name])}) AS {name}" if name in means else f"0D AS {name}"
 
 
 def clamp(sql: str, low: float, high: float) -> str:

@@ -8,7 +8,7 @@ from riskloom.runtime.scratch import materialize
 
 
 def forecast_complaints(
-    by_product: DataFrame, horizon: int = 3, held_out: int = 3, history_months: int = 12, half_life: float = 6.0
+    by_product: DataFrame, horizon: int = 3, held_out: int = 3, history_months: int = 12, half_life: float = 12.0
 ) -> DataFrame:
     """Forecast ``horizon`` months from the months before them, beside their actual counts so far.
 

@@ -5,7 +5,7 @@ a saved one scores later loans with no further preparation.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,11 @@ APPLICATION_FEATURES = {
     "behavioral_risk": "behavioral_risk_flag",
 } | {measure: measure for measure in MACRO_MEASURES}
 
-# Training rates further than this many root mean squared errors from a first fit are entry errors.
-_OUTLIER_ERRORS = 3
+# The price model is refitted until no coefficient moves by more than the tolerance. Errors below the
+# floor, in points of interest, weigh alike.
+_MAX_REWEIGHTINGS = 20
+_TOLERANCE = 0.005
+_ERROR_FLOOR = 0.1
 
 _SCORE_DECIMALS = 5
 
@@ -70,16 +73,23 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 
 def fit_rate_model(priced: DataFrame) -> PipelineModel:
-    """Fit a linear model of ``interest_rate``, then fit it again without gross outliers."""
-    regression = LinearRegression(labelCol="interest_rate", solver="normal", regParam=1e-6)
+    """Fit a linear model of ``interest_rate`` for least absolute error, by reweighted least squares.
 
-    def fit_twice(examples: DataFrame) -> LinearRegressionModel:
-        first = regression.fit(examples)
-        limit = _OUTLIER_ERRORS * first.summary.rootMeanSquaredError
-        typical = first.transform(examples).where(f"abs(interest_rate - prediction) <= {literal(limit)}")
-        return regression.fit(typical.drop("prediction"))
-
-    return fit_model(priced, APPLICATION_FEATURES, ["interest_rate"], fit_twice)
+    Unlike plain least squares, that is hardly moved by mistyped rates or by a block of loans at one fixed rate.
+    """
+    regression = GeneralizedLinearRegression(labelCol="interest_rate", weightCol="weight", regParam=1e-6)
+    weight = F.expr(f"1 / greatest(abs(interest_rate - prediction), {literal(_ERROR_FLOOR)})")
+
+    def fit(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+        model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+        for _ in range(_MAX_REWEIGHTINGS):
+            earlier = model.coefficients.toArray()
+            model = regression.fit(model.transform(examples).withColumn("weight", weight).drop("prediction"))
+            if abs(model.coefficients.toArray() - earlier).max() <= _TOLERANCE:
+                break
+        return model
+
+    return fit_model(priced, APPLICATION_FEATURES, ["interest_rate"], fit)
 
 
 def score_rate(model: PipelineModel, loans: DataFrame) -> DataFrame:

@@ -139,6 +139,17 @@ def test_the_rate_model_beats_the_mean_rate_of_the_grade(spark, large_book, larg
     assert [predicted[row_id] for row_id in scored.row_id] == pytest.approx(list(scored.predicted_rate))
 
 
+def test_the_rate_model_is_not_pulled_away_by_outliers(spark, tmp_path):
+    loans = [
+        {"issue_month": month, "sub_grade": f"{grade}3", "interest_rate": 100.0 if copy == 0 else 5.0 + 3 * step}
+        for month in ("2023-01", "2024-01")
+        for step, grade in enumerate("ABCD")
+        for copy in range(10)
+    ]
+    scored = modelling.interest_rate_model(spark, write_book(tmp_path, loans=loans)).toPandas()
+    assert scored.residual[scored.interest_rate < 100].abs().max() < 0.05
+
+
 def test_a_model_without_training_rows_is_an_error(spark, small_book):
     with pytest.raises(ValueError, match="no rows"):
         modelling.interest_rate_model(spark, small_book, training_end=date(2000, 1, 1))
