@@ -4,6 +4,7 @@ They take cleaned loans with their macro values. A fitted model includes its fea
 a saved one scores later loans with no further preparation.
 """
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -31,10 +32,10 @@ APPLICATION_FEATURES = {
     "behavioral_risk": "behavioral_risk_flag",
 } | {measure: measure for measure in MACRO_MEASURES}
 
-# The price model is refitted until no coefficient moves by more than the tolerance. Errors below the
+# The price model is refitted until no parameter moves by more than the tolerance. Errors below the
 # floor, in points of interest, weigh alike.
 _MAX_REWEIGHTINGS = 20
-_TOLERANCE = 0.005
+_TOLERANCE = 0.02
 _ERROR_FLOOR = 0.1
 
 _SCORE_DECIMALS = 5
@@ -83,9 +84,9 @@ def fit_rate_model(priced: DataFrame) -> PipelineModel:
     def fit(examples: DataFrame) -> GeneralizedLinearRegressionModel:
         model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
         for _ in range(_MAX_REWEIGHTINGS):
-            earlier = model.coefficients.toArray()
+            earlier = np.append(model.coefficients, model.intercept)
             model = regression.fit(model.transform(examples).withColumn("weight", weight).drop("prediction"))
-            if abs(model.coefficients.toArray() - earlier).max() <= _TOLERANCE:
+            if abs(np.append(model.coefficients, model.intercept) - earlier).max() <= _TOLERANCE:
                 break
         return model
 

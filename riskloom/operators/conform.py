@@ -45,19 +45,22 @@ def add_missing_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give columns their declared types. A value that cannot be converted becomes null."""
-    casts = {}
-    for name, actual in df.dtypes:
-        wanted = types.get(name, actual)
-        if (actual, wanted) == ("string", "double"):
-            casts[name] = parse_number(name)
-        elif actual in _FLOATING_TYPES and wanted == "string":
-            # A term stored as the number 36.0 is the label "36".
-            casts[name] = F.expr(rf"regexp_replace(string({ident(name)}), r'\.0$', '')")
-        elif actual != wanted:
-            casts[name] = F.expr(f"try_cast({ident(name)} AS {wanted})")
+    casts = {name: _converted(name, kind, types[name]) for name, kind in df.dtypes if types.get(name, kind) != kind}
     return _with_columns(df, casts)
 
 
+def _converted(name: str, actual: str, wanted: str) -> Column:
+    if (actual, wanted) == ("string", "double"):
+        return parse_number(name)
+    if actual in _FLOATING_TYPES and wanted == "string":
+        # A term stored as the number 36.0 is the label "36".
+        return F.expr(rf"regexp_replace(string({ident(name)}), r'\.0$', '')")
+    if actual.startswith("timestamp") and wanted == "string":
+        # A day stored as a time stamp must stay readable as a date.
+        return F.expr(f"string(date({ident(name)}))")
+    return F.expr(f"try_cast({ident(name)} AS {wanted})")
+
+
 def null_missing(df: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Turn null tokens, NaN and infinities into nulls, in the named columns or in all."""
     chosen = set(df.columns if names is None else names)

@@ -33,8 +33,12 @@ _READ_OPTIONS = {PARQUET: {}, CSV: _CSV_DIALECT | {"multiLine": "true", "nullVal
 # What Spark leaves in a table's folder: part files, partition folders and its own bookkeeping.
 _SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
 
-# Opening a file per partition takes time however few its rows, so even a small shuffle is kept spread out.
-_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_PARTITIONED_WRITE = {
+    # Opening a file takes time however few its rows, so even a small shuffle is kept spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # A task that meets only a few partitions writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 
 def format_at(spark: SparkSession, path: str) -> str:
@@ -58,7 +62,7 @@ def save_table(
     if filesystem.is_file(spark, path) or entries > filesystem.count(spark, f"{path}/{_SPARK_OUTPUT}"):
         raise FileExistsError(f"{path} holds other files than an earlier version of the table")
     writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
-    with session_settings(spark, COMPILABLE_STAGES | (_ALL_CORES if partition_by else {})):
+    with session_settings(spark, COMPILABLE_STAGES | (_PARTITIONED_WRITE if partition_by else {})):
         writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
 
 

@@ -39,6 +39,12 @@ def test_a_numeric_term_becomes_a_whole_number_label(spark):
     assert column(cleaned(spark, "term double", [36.0, math.nan]), "term_bucket") == ["36", None]
 
 
+@pytest.mark.parametrize("kind", ["DATE", "TIMESTAMP", "TIMESTAMP_NTZ"])
+def test_dates_that_are_already_typed_stay_readable(spark, kind):
+    raw = spark.sql(f"SELECT CAST('2018-03-01 09:30:00' AS {kind}) AS date_received")
+    assert complaints.clean_complaints(standardise(raw, COMPLAINTS)).first().date_received == MARCH
+
+
 def test_values_outside_their_range_are_nulled(spark):
     rows = [(-0.01, -1.0), (0.0, 0.0), (100.0, 0.01), (100.01, math.nan)]
     df = cleaned(spark, "interest_rate double, loan_amount double", rows)

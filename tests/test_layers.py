@@ -19,9 +19,10 @@ from tests.support import assert_matches_sql, duckdb_over, physical_plan, rows_o
 
 @pytest.fixture(scope="module")
 def downloads(tmp_path_factory):
-    """The five inputs as their publishers offer them: CSV under other names, without load stamps."""
+    """The five inputs as their publishers offer them: CSV with other names, more columns and no load stamps."""
     folder = tmp_path_factory.mktemp("downloads")
     loans = sample_table("loans").sort_by("row_id").drop_columns(["row_id", "loaded_at"])
+    loans = loans.append_column("paid.total (`usd`)", loans["balance"])
     complaints = sample_table("complaints").drop_columns("loaded_at")
     files = {
         "loans_export.csv": loans.rename_columns({"interest_rate": "int_rate", "annual_income": "annual_inc"}),
@@ -59,7 +60,7 @@ def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_bo
     assert caplog.text.count("% missing") == 6
     with next((tmp_path / "p/loans_processed").glob("*.csv")).open() as part:
         header = next(csv.reader(part))
-    assert "issue_month" in header and not any(name.endswith("_joint") for name in header)
+    assert {"issue_month", "paid.total (`usd`)"} < set(header) and not any(name.endswith("_joint") for name in header)
 
 
 @pytest.mark.parametrize("job", ["full_refresh", "issue_month_column_parse", "stream_complaint_facts"])
@@ -132,7 +133,7 @@ def test_optional_columns_may_all_be_absent(spark, tmp_path):
 
 def test_exploration_saves_types_and_samples_of_csv_inputs(spark, downloads, tmp_path):
     report = exploration.explore_raw_data(spark, str(downloads), str(tmp_path))
-    assert report.where("section = 'shape' AND dataset = 'loans' AND item = 'columns'").first().value == 26
+    assert report.where("section = 'shape' AND dataset = 'loans' AND item = 'columns'").first().value == 27
     assert ("loans", "interest_rate", "double") in rows_of(spark.read.parquet(str(tmp_path / "column_types")))
     samples = spark.read.parquet(str(tmp_path / "sample_rows")).groupBy("dataset").count()
     assert [row["count"] for row in samples.collect()] == [3] * 5
