@@ -103,6 +103,7 @@ def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, t
             wait_for(2)
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
     assert [row.complaints_count for row in running.result().collect()] == [2]
 
