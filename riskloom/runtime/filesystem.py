@@ -53,7 +53,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a small JSON document that appears whole or not at all.
+    """Create a small JSON document as :func:`create_file` does."""
+    create_file(spark, path, json.dumps(document).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all.
 
     Raises:
         FileExistsError: If the path is taken.
@@ -62,7 +67,7 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = filesystem.create(draft)
     try:
-        stream.write(json.dumps(document).encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(target) or not filesystem.rename(draft, target):
