@@ -121,7 +121,7 @@ def _kmers(texts: DataFrame, scheme: Syncmers) -> DataFrame:
     stride = _SUBSTRINGS_PER_STRIP - (k - s)
     others = [name for name in texts.columns if name != "text"]
     last_start = F.greatest(F.length("_bytes") - k, F.lit(0))
-    ranks = F.array(*(F.hash(F.substring("_strip", n + 1, s)) for n in range(_SUBSTRINGS_PER_STRIP)))
+    ranks = F.array(*(F.xxhash64(F.substring("_strip", n + 1, s)) for n in range(_SUBSTRINGS_PER_STRIP)))
     strips = (
         texts.select(*others, _utf8("text").alias("_bytes"))
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
