@@ -22,14 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.batches import offsets_of, raw, sliced_udf, values_of
 from riskloom.llm.columns import whole_text, with_fields
-from riskloom.llm.vocabularies import (
-    ID_BYTES,
-    REMEMBERED_CHUNKS,
-    REMEMBERED_LENGTH,
-    SENTENCE_PIECE_FILE,
-    pack_ids,
-    read_vocabulary,
-)
+from riskloom.llm.vocabularies import ID_BYTES, SENTENCE_PIECE_FILE, ChunkMemory, pack_ids, read_vocabulary
 
 type ModelPath = str | os.PathLike | None
 
@@ -113,7 +106,7 @@ class PieceCodec:
         self._packed = {piece: pack_ids([n]) for piece, n in normal.items()}
         self._byte_ids = {value: n for n, value in byte_values.items()}
         self._splits = all(len(_WORD.findall(piece)) == 1 for piece in normal)
-        self._remembered = lru_cache(REMEMBERED_CHUNKS)(self._merge)
+        self._memory = ChunkMemory(self._merge)
         self._unchecked: list[str] = []
 
         # What each piece reads as at the start of a text, and then what it reads as further on.
@@ -149,9 +142,9 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _encode(self, text: str) -> bytes:
-        normalised, remembered, merge = self._library.normalize(text), self._remembered, self._merge
+        normalised = self._library.normalize(text)
         words = _WORD.findall(normalised) if self._splits else [normalised]
-        return b"".join([remembered(word) if len(word) <= REMEMBERED_LENGTH else merge(word) for word in words])
+        return b"".join(map(self._memory.__getitem__, words))
 
     def _merge(self, word: str) -> bytes:
         self._unchecked.append(word)

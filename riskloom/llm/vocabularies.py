@@ -4,7 +4,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,16 +16,23 @@ SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 # Ids are packed as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-# A worker remembers the ids of so many recent chunks, of at most so many characters.
-REMEMBERED_CHUNKS = 500_000
-REMEMBERED_LENGTH = 64
+# A worker remembers the ids of at most so many chunks, of at most so many characters.
+_REMEMBERED_CHUNKS = 600_000
+_REMEMBERED_LENGTH = 64
 
-# The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+# The characters with the Unicode property White_Space, the letters of Latin-1, and common punctuation.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = ".,;:!?#$%&*"
 
 # A byte-level pre-tokenizer always cuts before white space that follows anything else, and between
 # a letter and punctuation. Whether it cuts there depends on those two characters alone.
-_CHUNK = re.compile(rf"[{_SPACE}]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ .,;:!?#$%&*])|[^{_SPACE}]+)|[{_SPACE}]+")
+_CHUNK = re.compile(rf"[{_SPACE}]*+(?:[{_LETTERS}]++(?=[ {_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
+_ONE_PRE_TOKEN = re.compile(f" ?[{_LETTERS}]+")
+
+# A byte-level vocabulary writes each byte as its Latin-1 character, but numbers the invisible ones from 256.
+_INVISIBLE_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def read_vocabulary(path: str | os.PathLike | None, default_name: str) -> bytes:
@@ -39,6 +46,26 @@ def pack_ids(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+class ChunkMemory(dict[str, bytes]):
+    """The packed ids of chunks of text, each encoded when it is first looked up.
+
+    When full it forgets the newer half, because the words that are met first are the frequent ones.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= _REMEMBERED_CHUNKS:
+            for _ in range(len(self) // 2):
+                self.popitem()
+        ids = self._encode(chunk)
+        if len(chunk) <= _REMEMBERED_LENGTH:
+            self[chunk] = ids
+        return ids
+
+
 class BytePairs:
     """A tokenizer of the ``tokenizers`` library, applied to chunks whose ids do not depend on their context."""
 
@@ -46,23 +73,27 @@ class BytePairs:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._splits = _is_plain_byte_level(json.loads(definition))
-        self._remembered = lru_cache(REMEMBERED_CHUNKS)(self._encode)
+        self._memory = ChunkMemory(self._encode)
 
     def chunks(self, text: str) -> list[str]:
         """Runs of pre-tokens, mostly single ones. For another kind of tokenizer the whole text is one chunk."""
         return _CHUNK.findall(text) if self._splits else [text]
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def encode_chunks(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each chunk."""
-        remembered, encode = self._remembered, self._encode
-        return [remembered(chunk) if len(chunk) <= REMEMBERED_LENGTH else encode(chunk) for chunk in chunks]
+        return map(self._memory.__getitem__, chunks)
 
     def encode(self, text: str) -> bytes:
         """The packed ids that the library gives for the whole text, without added special tokens."""
         return b"".join(self.encode_chunks(self.chunks(text)))
 
     def _encode(self, chunk: str) -> bytes:
+        """A plain word goes straight to the library's merges, which take a fraction of the time of all its steps."""
+        if self._splits and _ONE_PRE_TOKEN.fullmatch(chunk):
+            symbols = chunk.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return pack_ids([token.id for token in self._merge(symbols)])
         return pack_ids(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
 
 
@@ -79,10 +110,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and all(_lies_within_a_chunk(token) for token in definition.get("added_tokens", []))
+        and all(_is_bracketed(token) for token in definition.get("added_tokens", []))
     )
 
 
-def _lies_within_a_chunk(token: dict) -> bool:
+def _is_bracketed(token: dict) -> bool:
+    """Whether an added token, like ``<|end|>``, is never cut, never part of a plain word and blind to its context."""
     reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not reaches_out and not re.search(rf"[{_SPACE}.,;:!?#$%&*]", token["content"])
+    content = token["content"]
+    return not (reaches_out or _ONE_PRE_TOKEN.fullmatch(content) or re.search(f"[{_SPACE}{_MARKS}]", content))
