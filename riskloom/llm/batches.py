@@ -1,6 +1,7 @@
 """Running Python over Arrow batches of text, in slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -9,27 +10,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import riskloom
 from riskloom.runtime import filesystem
-from riskloom.runtime.scratch import output_folder
+from riskloom.runtime.scratch import shared_folder
 
 # Working arrays are some tens of times larger than the text that they are made from.
 SLICE_BYTES = 2 << 20
 
 
+@cache
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on every executor, also on those that start later."""
-    if not (shipped := _shipped(spark.sparkContext)):
-        package = Path(riskloom.__file__).parent
-        if package.is_dir():
-            path = f"{output_folder(spark)}/riskloom-tasks.zip"
-            filesystem.create_file(spark, path, _zipped(package))
-            spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
-        shipped.append(package)
+    """Make this package importable on every executor, also on those that start later. Once per session is enough."""
+    package = Path(riskloom.__file__).parent
+    if package.is_dir():
+        path = f"{shared_folder(spark)}/libraries/riskloom-{uuid.uuid4().hex}.zip"
+        filesystem.create_file(spark, path, _zipped(package))
+        spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
 
 
 def sliced_udf(
@@ -103,11 +102,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-@cache
-def _shipped(context: SparkContext) -> list[Path]:
-    return []
-
-
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:

@@ -16,6 +16,11 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def row_hash(table: DataFrame) -> Column:
+    """A hash of the whole row, which deals rows out evenly and the same way on every attempt. Maps are left out."""
+    return F.xxhash64(*(ident(name) for name, kind in table.dtypes if "map<" not in kind))
+
+
 class Carried:
     """Takes a table's other columns through an operator, under names that cannot clash with its own.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import Carried
+from riskloom.llm.columns import Carried, row_hash
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime.scratch import materialize_as_table
 
@@ -47,7 +47,11 @@ def fingerprint_texts(docs: DataFrame, scheme: Syncmers = Syncmers(), clustered_
         clustered_by: Columns by which ``docs`` is already partitioned, which saves the only shuffle.
     """
     carried = Carried(docs, "text", *clustered_by)
-    texts = carried.rows.select(
+    rows = carried.rows
+    if not clustered_by:
+        rows, clustered_by = rows.withColumn("_cluster", row_hash(rows)).repartition("_cluster"), ["_cluster"]
+    # A text is taken apart and put together within one task, so its number need not be the same on a retry.
+    texts = rows.select(
         F.monotonically_increasing_id().alias("_row"),
         *clustered_by,
         F.struct(F.xxhash64(_utf8("text")).alias("_whole"), *carried.names).alias("_head"),

@@ -36,7 +36,9 @@ _FURNITURE_NAMES = frozenset(
     promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with)[-_]\S*")
+
+# Names such as "has-sidebar" or "tag-social" describe the layout or the topic, not the element.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{100})[0-9]+;?")
 
 

@@ -74,7 +74,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         .withColumns({"declared": _declares_article(blocks), "n_blocks": F.size(blocks)})
         .withColumn("blocks", F.when(declared, F.filter(blocks, _in_content)).otherwise(blocks))
         .withColumn("verdicts", _second_pass(blocks["label"], F.when(declared, _GOOD).otherwise(_BAD)))
-        .withColumn("kept", F.zip_with(blocks["text"], "verdicts", lambda text, verdict: F.when(verdict == _GOOD, text)))
+        .withColumn("kept", F.zip_with(blocks["text"], "verdicts", lambda text, final: F.when(final == _GOOD, text)))
         .withColumns({"text": F.array_join("kept", "\n"), "n_kept": F.size(F.array_compact("kept"))})
     )
     return carried.restore(judged, ["text", "n_blocks", "n_kept"])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import offsets_of, ship_library, sliced_udf, values_of
-from riskloom.llm.columns import Carried, whole_text, with_fields
+from riskloom.llm.columns import Carried, row_hash, whole_text, with_fields
 from riskloom.llm.vocabularies import BYTE_PAIR_FILE, ID_BYTES, byte_pairs, pack_ids, read_vocabulary
 from riskloom.runtime.scratch import materialize_as_table
 
@@ -109,8 +109,7 @@ def place_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), *
     """
     ship_library(pieces.sparkSession)
     carried = Carried(pieces, "length", "loss_tokens")
-    hashable = [name for name, kind in carried.rows.dtypes if "map<" not in kind]
-    stored = materialize_as_table(carried.rows.withColumn("draw", F.xxhash64(*hashable)))
+    stored = materialize_as_table(carried.rows.withColumn("draw", row_hash(carried.rows)))
     pools = max(1, math.ceil(stored.count() / pool_size))
     pooled = stored.withColumn("pool", F.pmod("draw", F.lit(pools)))
 
@@ -125,7 +124,7 @@ def place_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), *
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per ``sequence_id`` with its ``ids``, unpadded, and the ``length`` and ``loss_tokens`` of its ``segments``."""
+    """A row per ``sequence_id``: its ``ids``, unpadded, and the length and loss tokens of its ``segments``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids")))
     return (
         placed.groupBy("sequence_id")

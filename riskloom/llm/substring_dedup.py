@@ -45,7 +45,7 @@ def remove_repeated_passages(
     with the same id are ordered by their text, and of repeated rows one counts as the first.
     Windows are judged on the input. A word goes with the white space after it and all else stays
     as it is, so a text without repeats is unchanged, as are null and empty ones. A text is never
-    split, whatever its length. An empty table gives an empty result.
+    split, whatever its length, and rows that share an id share a block. An empty table stays empty.
 
     Args:
         block_bytes: How much text a task works on at a time. The sketch grows with the number of blocks.

@@ -37,7 +37,8 @@ def prose(words: int, seed: int) -> str:
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Ids and texts with nulls in both, repeated rows, repeated ids and a very long text."""
     rows = list(enumerate([*ODD_TEXTS, prose(40_000, 1), prose(60, 2)]))
-    return rows + [rows[-1], (3, prose(30, 3)), (None, prose(60, 2)), (None, prose(25, 4)), (None, None), (-(2**63), "x")]
+    unnamed = [(None, prose(60, 2)), (None, prose(25, 4)), (None, None)]
+    return [*rows, rows[-1], (3, prose(30, 3)), *unnamed, (-(2**63), "x")]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -31,7 +31,8 @@ def test_each_stage_catches_its_planted_fault_and_spares_the_original(spark, tmp
         5004: other + "\n" + " ".join(original.split()[100:160]),
     }
     rows = [{"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in planted.items()]
-    pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), tmp_path / "documents.parquet")
+    corpus = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+    pq.write_table(corpus, tmp_path / "documents.parquet")
     pq.write_table(labels, tmp_path / "labels.parquet")
 
     docs, survivors = spark.read.parquet(str(tmp_path / "documents.parquet")), []

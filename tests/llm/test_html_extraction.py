@@ -49,7 +49,7 @@ PAGES = {
     "lists and tables": ("<main><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></main>", "a\nb\nc\nd\ne"),
     "broken": (f"</b></p><![what]><article>a < b &#{'9' * 5000}; c", "a < b \N{REPLACEMENT CHARACTER} c"),
     "deep": ("<div>" * 20_000 + GOOD, GOOD),
-    "long": ("<article>" + "<p>Line." * 20_000 + "<p>" + "word " * 100_000, "Line.\n" * 20_000 + "word " * 99_999 + "word"),
+    "long": ("<article>" + "<p>A." * 20_000 + "<p>" + "word " * 100_000, "A.\n" * 20_000 + "word " * 99_999 + "word"),
 }
 
 
@@ -85,7 +85,7 @@ def test_inheritance_matches_a_search_for_neighbours(spark):
         return "G" if (labels[place] + sides[decided.index("B")]).lstrip("s")[0] == "l" else "B"
 
     pages = [(list(labels),) for labels in itertools.product("GBls", repeat=5) if "G" in labels]
-    found = spark.createDataFrame(pages, "labels array<string>").withColumn("final", _second_pass(F.col("labels"), F.lit("B")))
+    found = spark.createDataFrame(pages, "labels array<string>").select("*", _second_pass(F.col("labels"), F.lit("B")))
     for labels, final in found.collect():
         assert final[:5] == [inherit("".join(labels), place) for place in range(5)]
 

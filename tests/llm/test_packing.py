@@ -43,7 +43,8 @@ def test_every_id_of_odd_documents_lies_in_one_piece(spark, ids_of):
     examples = tokenize_documents(with_clashes(documents(spark, odd_rows()), "ids", "length", "offset"))
     placed = place_pieces(cut_examples(examples.drop("text")), pool_size=40).collect()
     encoded = [(doc_id, [*ids_of(text), 0]) for doc_id, text in odd_rows()]
-    expected = [(n, at, pack_ids(ids[at : at + 1024]), len(ids)) for n, ids in encoded for at in range(0, len(ids), 1024)]
+    starts = ((doc_id, start, ids) for doc_id, ids in encoded for start in range(0, len(ids), 1024))
+    expected = [(doc_id, start, pack_ids(ids[start : start + 1024]), len(ids)) for doc_id, start, ids in starts]
     assert_same_rows(((row.doc_id, row.start, row.ids, row.example_tokens) for row in placed), expected)
     sequences_of(placed, SequenceLimits())
     assert_clashes_survive(placed)
@@ -71,7 +72,8 @@ def test_instructions_are_packed_under_all_three_limits_and_assembled(spark, ids
     rng, limits = random.Random(0), SequenceLimits(tokens=128, segments=4, loss_tokens=48)
     rows = [(n, prose(rng.choice([1, 5, 30]), n), prose(rng.choice([1, 3, 12]), -n)) for n in range(300)]
     rows += [(300, None, None), (301, prose(100, 0), prose(100, 1))]
-    pieces = cut_examples(tokenize_instructions(spark.createDataFrame(rows, "id int, prompt string, response string")), limits)
+    pairs = spark.createDataFrame(rows, "id int, prompt string, response string")
+    pieces = cut_examples(tokenize_instructions(pairs), limits)
     placed = place_pieces(pieces, limits)
     sequences = sequences_of(placed.collect(), limits)
 

@@ -16,7 +16,10 @@ from tests.support import assert_matches_sql, duckdb_over, sample_folder
 
 @pytest.mark.parametrize(
     ("report", "sql"),
-    [(queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL), (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL)],
+    [
+        (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
     ids=["exact duplicates", "repeated passages"],
 )
 def test_a_report_matches_its_sql(spark, tmp_path, report, sql):

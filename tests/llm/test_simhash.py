@@ -44,7 +44,8 @@ def near_copies():
 def test_groups_match_all_pairs(spark):
     rows = odd_rows() + near_copies()
     prints = [plain_simhash(text) for _, text in rows]
-    reach = components_of(p for p in combinations(range(len(rows)), 2) if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 3)
+    pairs = combinations(range(len(rows)), 2)
+    reach = components_of((m, n) for m, n in pairs if (prints[m] ^ prints[n]).bit_count() <= 3)
     expected = []
     for n, (doc_id, _) in enumerate(rows):
         ids = [rows[member][0] for member in reach.get(n, {n})]
@@ -78,7 +79,8 @@ def test_every_half_has_one_home_and_visits_the_anchors_within_two_bits(spark):
     frame = spark.range(200).selectExpr("xxhash64(id) AS fingerprint")
     visits = anchor_visits(frame, 3).collect()
     assert set(Counter((row.fingerprint, row.anchor % 2) for row in visits if row.home).values()) == {1}
-    distances = Counter(((row.fingerprint >> 32 * (row.anchor % 2)) % 2**31 ^ row.anchor // 2).bit_count() for row in visits)
+    flips = ((row.fingerprint >> 32 * (row.anchor % 2)) % 2**31 ^ row.anchor // 2 for row in visits)
+    distances = Counter(map(int.bit_count, flips))
     assert distances[0] + distances[1] == 400 and distances[2] == 15 * distances[1] and max(distances) == 2
 
 

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows
 EDIT_SCHEMA = "doc_id long, edit_id long, start long, deleted long, inserted string"
 
 # Fragments whose tokens depend on their neighbours.
-FRAGMENTS = [" ", "  ", "\n", "\xa0", "\x1c", "'", "s", "ll", "the", "é", "1", ".", "!", "<|endoftext|>", "<|", "語", "😀"]
+FRAGMENTS = [*" \n\xa0\x1c'sé1.!語😀", "  ", "ll", "the", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
@@ -72,7 +72,7 @@ def test_typing_in_a_long_text_encodes_only_its_surroundings(definition, ids_of)
 def test_a_log_of_odd_edits_is_applied_in_order_and_can_be_followed_by_another(spark, ids_of):
     rows = odd_rows()
     log = [(0, None, None, None, "from nothing"), (0, 1, 4, 1, None), (3, 1, 2, 3, "x"), (3, 1, 2, 3, "x")]
-    log += [(4, 5, 1, 10**12, ""), (5, 2, 99, 0, "a"), (5, 2, 99, 0, "b"), (None, 1, 0, 0, "lost"), (77, 1, 0, 0, "lost")]
+    log += [(4, 5, 1, 10**12, ""), (5, 2, 99, 0, "a"), (5, 2, 99, 0, "b"), (None, 1, 0, 0, "x"), (77, 1, 0, 0, "x")]
     log += [(12, n, 97 * n, n % 5, prose(n % 3, n)) for n in range(1_500)]
     edits = with_clashes(spark.createDataFrame(log[::-1], EDIT_SCHEMA), "text", "tree")
     index = index_tokens(with_clashes(documents(spark, rows), "tree", "n_tokens"))
