@@ -1,9 +1,11 @@
-"""Cutting CSV text into records and fields with built-in string functions.
+"""Finding the records and fields of CSV text with built-in string functions.
 
 Spark's CSV reader takes one header for a whole folder and cannot tell a short record from one with
 empty fields. Deliveries need both, and they may arrive as table rows instead of files.
 
-The patterns use possessive repeats, so they match in linear time and constant stack depth.
+A quote opens a field only at its start. Anywhere else outside quotes it is plain text, as in
+``my 5" phone``. The patterns use possessive repeats, so they match in linear time and constant
+stack depth.
 """
 
 from pyspark.sql import Column
@@ -11,16 +13,28 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import ident
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_OPENING = r'(?<![^,\n])"'
+_BARE_QUOTE = r'(?<=[^,\n])"'
+_LONE_RETURN = r"\r(?!\n|\z)"
+
+_LINE = rf"(?:[^\r\n]++|{_LONE_RETURN})++"
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING}{_IN_QUOTES}"?|{_BARE_QUOTE}|{_LONE_RETURN})++'
+_FIELD_AND_COMMA = rf'((?:"{_IN_QUOTES}")?+[^,]*+),'
+_ALL_CLOSED = rf'(?:[^"]++|{_OPENING}{_IN_QUOTES}"|{_BARE_QUOTE})*+'
+_TIDY_FIELD = r'(?:"(?:[^"\r\x00]++|"")*+"|[^",\r\x00]*+)'
+
 
 def split_records(column: str) -> Column:
     """The records of a whole file, header first, without empty lines or a byte order mark."""
-    body = ident(column)
-    text = f"IF(startswith({body}, '{_BYTE_ORDER_MARK}'), substring({body}, 2), {body})"
-    return F.expr(f"regexp_extract_all({text}, r'{_RECORD}', 0)")
+    return _all_matches(column, _RECORD)
+
+
+def split_lines(column: str) -> Column:
+    """Like :func:`split_records`, but every line break cuts, inside quotes or not."""
+    return _all_matches(column, _LINE)
 
 
 def split_fields(column: str) -> Column:
@@ -31,12 +45,25 @@ def split_fields(column: str) -> Column:
 
 
 def unquote_sql(field: str) -> str:
-    """SQL for the text of a field: outer quotes removed and doubled quotes made single."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+    """SQL for the text of a field: outer quotes removed, doubled quotes made single and any rest appended."""
+    inner, rest = (rf"""regexp_extract({field}, r'(?s)\A"({_IN_QUOTES})"?(.*)', {part})""" for part in (1, 2))
+    return f"""CASE WHEN NOT startswith({field}, '"') THEN {field}
+                    WHEN locate('"', {field}, 2) = length({field}) THEN substring({field}, 2, length({field}) - 2)
+                    ELSE concat(replace({inner}, '""', '"'), {rest}) END"""
 
 
-def has_odd_quotes(column: str) -> Column:
-    """Whether a line opens or closes a quoted field that spans several lines."""
-    line = ident(column)
-    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1""")
+def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is still open at the end of a line or record."""
+    closed = rf'\A{_IN_QUOTES}"{_ALL_CLOSED}\z' if starts_in_quotes else rf"\A{_ALL_CLOSED}\z"
+    return F.when(text.contains('"'), ~text.rlike(closed)).otherwise(starts_in_quotes)
+
+
+def is_tidy(line: Column) -> Column:
+    """Whether a line is empty or one whole record that all CSV readers agree on."""
+    return line.rlike(rf"\A(?:(?![\x00- ]*+\z){_TIDY_FIELD}(?:,{_TIDY_FIELD})*+)?+\r?\z")
+
+
+def _all_matches(column: str, pattern: str) -> Column:
+    body = ident(column)
+    text = f"IF(startswith({body}, '{_BYTE_ORDER_MARK}'), substring({body}, 2), {body})"
+    return F.expr(f"regexp_extract_all({text}, r'{pattern}', 0)")

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.csv import split_fields, split_records, unquote_sql
+from riskloom.functions.csv import ends_in_quotes, split_fields, split_lines, split_records, unquote_sql
 from riskloom.functions.sqltext import ident, literal, literals
 from riskloom.runtime.limits import WHOLE_FILE_BYTES
 
@@ -19,12 +19,17 @@ type Headers = Mapping[str, Sequence[str]]
 
 
 def split_bodies(files: DataFrame) -> DataFrame:
-    """Cut each file's ``body`` into its ``header_record``, null if it has none, and its ``records``."""
-    return files.select("file_id", "file_name", split_records("body").alias("all_records")).selectExpr(
-        "file_id",
-        "file_name",
-        "get(all_records, 0) AS header_record",
-        "slice(all_records, 2, size(all_records)) AS records",
+    """Cut each file's ``body`` into its ``header_record``, null if it has none, and its ``records``.
+
+    If a quote is still open at its end, the file is ``unclosed`` and is cut into lines instead.
+    """
+    return (
+        files.withColumn("cut", split_records("body"))
+        .withColumn("unclosed", ends_in_quotes(F.try_element_at("cut", F.lit(-1))))
+        .withColumn("cut", F.when(F.col("unclosed"), split_lines("body")).otherwise(F.col("cut")))
+        .selectExpr(
+            "file_id", "file_name", "unclosed", "get(cut, 0) AS header_record", "slice(cut, 2, size(cut)) AS records"
+        )
     )
 
 
@@ -37,8 +42,8 @@ def with_header(files: DataFrame) -> DataFrame:
 def with_layout(files: DataFrame, headers: Headers) -> DataFrame:
     """Match each file's header to the wanted columns, once per file.
 
-    The ``layout`` holds the header's ``width``, the ``positions`` of the wanted columns, and the
-    names that are ``absent`` from it or ``unknown``. Its width is null for an empty file.
+    The ``layout`` holds the ``header`` and its ``width``, which is null for an empty file, the
+    ``positions`` of the wanted columns, the names that are ``absent`` or ``unknown``, and ``unclosed``.
     """
 
     def position(names: Sequence[str]) -> str:
@@ -46,20 +51,23 @@ def with_layout(files: DataFrame, headers: Headers) -> DataFrame:
 
     known = (name for names in headers.values() for name in names)
     layout = f"""named_struct(
+        'header', header,
         'width', array_size(header),
+        'unclosed', unclosed,
         'positions', positions,
         'absent', filter(array({literals(headers)}), (name, i) -> positions[i] IS NULL),
         'unknown', filter(coalesce(header, array()), name -> name NOT IN ({literals(known)})))"""
     positions = f"CAST(array({', '.join(map(position, headers.values()))}) AS ARRAY<INT>)"
     located = with_header(files).withColumn("positions", F.expr(positions))
-    return located.withColumn("layout", F.expr(layout)).drop("header_record", "header", "positions")
+    return located.withColumn("layout", F.expr(layout)).drop("header_record", "header", "positions", "unclosed")
 
 
 def explode_bodies(files: DataFrame, headers: Headers) -> DataFrame:
     """The records of files that are held whole in a ``body`` column, each in the task that read its file."""
-    return with_layout(split_bodies(files), headers).selectExpr(
+    records = with_layout(split_bodies(files), headers).selectExpr(
         "file_id", "file_name", "layout", "posexplode_outer(records) AS (position, record)"
     )
+    return records.withColumn("position", F.col("position").cast("bigint"))
 
 
 def records_in_bodies(files: DataFrame, headers: Headers) -> DataFrame:

@@ -9,7 +9,8 @@ from riskloom.functions.sqltext import literal
 from riskloom.operators.complaints import both_facts, clean_complaints, complaint_counts
 from riskloom.operators.conform import cast_columns, null_missing, where_derived
 from riskloom.operators.csv_records import Headers, with_fields
-from riskloom.operators.loans import MAX_FAILURE_SHARE
+from riskloom.operators.joins import lookup_join
+from riskloom.operators.loans import MAX_FAILURE_SHARE, clean_loans
 
 # What becomes of a record. A sound file without records leaves one row that is neither.
 ACCEPTED, REJECTED, NO_RECORDS = "accepted", "rejected", "no_records"
@@ -26,6 +27,7 @@ def _lacks(column: str) -> str:
 
 def _file_status(feed: Feed) -> str:
     return f"""CASE WHEN layout.width IS NULL THEN 'empty'
+                    WHEN layout.unclosed THEN 'unclosed_quote'
                     WHEN {_lacks(feed.date_column)} THEN 'missing_required'
                     ELSE 'ok' END"""
 
@@ -33,8 +35,8 @@ def _file_status(feed: Feed) -> str:
 def classify_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns to each record, with its ``outcome`` and any ``reason`` against it.
 
-    A file without a header or without the feed's date column is rejected whole. A record with more
-    fields than its header is rejected; a shorter one is padded with nulls.
+    A file is rejected whole if it lacks a header or the feed's date column, or leaves a quote open. A
+    record with more fields than its header is rejected; a shorter one is padded with nulls.
     """
     reason = f"coalesce(nullif({_file_status(feed)}, 'ok'), IF(n_fields > layout.width, 'too_many_fields', NULL))"
     outcome = f"""CASE WHEN reason IS NOT NULL THEN '{REJECTED}'
@@ -113,6 +115,14 @@ def issue_months_by_file(loans: DataFrame, max_failure_share: float = MAX_FAILUR
     )
 
 
+def clean_delivered_loans(loans: DataFrame) -> DataFrame:
+    """Clean accepted loan records, reading each file's months as :func:`issue_months_by_file` decides."""
+    named_files = issue_months_by_file(loans).where("used_fallback").select("file_id", "used_fallback")
+    cleaned = lookup_join(clean_loans(loans, NUMERIC_MONTH_FORMS), named_files, ["file_id"])
+    named = F.when(F.col("used_fallback"), parse_issue_month("issue_month", (NAMED_MONTH,)))
+    return cleaned.withColumn("issue_month_start", named.otherwise(F.col("issue_month_start"))).drop("used_fallback")
+
+
 def complaint_facts(complaints: DataFrame) -> DataFrame:
     """Both complaint facts from classified records. In a file without an id column, every record counts."""
     counts_if = F.expr(f"complaint_id IS NOT NULL OR {_lacks('complaint_id')}")

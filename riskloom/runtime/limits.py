@@ -27,5 +27,5 @@ RANKED_ROWS_PER_TASK = Limit("spark.riskloom.maxRankedRowsPerTask", 250_000)
 # The largest CSV file that a single task holds in memory and parses.
 WHOLE_FILE_BYTES = Limit("spark.riskloom.maxWholeFileBytes", 16 * _MEBIBYTE)
 
-# The largest CSV file that a single task streams through. The default is the size of an input split.
-UNSPLIT_FILE_BYTES = Limit("spark.riskloom.maxUnsplitFileBytes", 128 * _MEBIBYTE)
+# A quote that stays open over whole blocks of more than this size is taken to be unclosed.
+RECORD_BYTES = Limit("spark.riskloom.maxRecordBytes", 256 * _MEBIBYTE)

@@ -1,167 +1,91 @@
 """Reading CSV files of any size in parallel, each under its own header.
 
 A quoted field may hold line breaks, which makes Spark's CSV reader give a whole file to one task.
-Here only small files are read whole. Large ones are read as lines, in blocks, and the lines are put
-back together: a line lies inside a quoted field exactly if an odd number of quotes precedes it.
+Here only small files are read whole. Large ones are read in blocks, which give the same records.
 """
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.csv import has_odd_quotes
 from riskloom.operators.csv_records import Headers, explode_bodies, split_bodies, with_header, with_layout
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime import filesystem
 from riskloom.runtime.limits import WHOLE_FILE_BYTES
-from riskloom.runtime.scratch import materialize, materialize_as_table
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.file_order import FILE_PATH, numbered_files
-
-_MAX_COLUMNS = 2_000
-
-
-def read_lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
-    """The lines of the files above a size. One task reads a ``block``, so ``sequence`` counts through it."""
-    return (
-        spark.read.text(path, lineSep="\n")
-        .where(f"_metadata.file_size > {larger_than}")
-        .selectExpr(
-            FILE_PATH,
-            "_metadata.file_size",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS sequence",
-            "value AS line",
-        )
-    )
-
-
-def _without_line_end(line: str) -> str:
-    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+from riskloom.sources.record_boundaries import RecordBoundaries, read_lines
 
 
 class CsvFiles:
-    """The CSV files at a path, which may name a file, a folder or a pattern.
+    """The CSV files at some paths, each of which may name a file, a folder or a pattern.
 
-    Raises:
-        FileNotFoundError: If nothing is there.
+    Args:
+        identify: Lists a scan's files with a ``file_id``, ``file_name`` and ``file_path``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        if not filesystem.exists(spark, path):
-            raise FileNotFoundError(path)
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], identify: Callable[[DataFrame], DataFrame] = numbered_files
+    ) -> None:
         self._spark = spark
-        self._path = path
+        self._paths = list(paths)
+        self._identify = identify
         self._whole_file_bytes = WHOLE_FILE_BYTES.of(spark)
 
     def records(self, headers: Headers) -> DataFrame:
         """All records, in the form that :mod:`riskloom.operators.csv_records` describes."""
         records = explode_bodies(self._small_bodies, headers)
-        if not self._has_large_files:
+        if self._boundaries is None:
             return records
         layouts = with_layout(self._large_headers, headers)
-        large = lookup_join(self._large_records(), layouts, ["file_id"])
-        return records.unionByName(large).unionByName(layouts, allowMissingColumns=True)
+        large = lookup_join(self._boundaries.records(), layouts, ["file_path"])
+        large = large.unionByName(layouts.where("has_records IS NOT TRUE"), allowMissingColumns=True)
+        return records.unionByName(large.drop("file_path", "has_records"))
 
     def column_names(self) -> list[str]:
         """Every name found in a header, in order of first appearance."""
         files = split_bodies(self._small_bodies).drop("records")
-        if self._has_large_files:
-            files = files.unionByName(self._large_headers)
+        if self._boundaries is not None:
+            files = files.unionByName(self._large_headers.drop("file_path", "has_records"))
         names = (
             with_header(files)
             .selectExpr("file_id", "posexplode(header) AS (place, name)")
             .groupBy("name")
             .agg(F.expr("min(struct(file_id, place)) AS first_seen"))
-            .orderBy("first_seen")
-            .take(_MAX_COLUMNS + 1)
         )
-        if not 0 < len(names) <= _MAX_COLUMNS:
-            raise ValueError(f"{self._path} must have headers that name 1 to {_MAX_COLUMNS} columns")
-        return [row.name for row in names]
+        return [row.name for row in sorted(names.collect(), key=lambda row: row.first_seen)]
+
+    def empty_files(self) -> DataFrame:
+        """The files of zero bytes, each with an empty ``body``. Scans skip them, so they come from the listing."""
+        return self._files.where("size = 0").withColumn("body", F.lit(""))
 
     @cached_property
     def _files(self) -> DataFrame:
-        """Every file with its ``size``. Scans skip empty files, so those come from the listing."""
-        scan = self._spark.read.format("binaryFile").load(self._path)
+        """Every file with its ``size``."""
+        scan = self._spark.read.format("binaryFile").load(self._paths)
         sizes = scan.selectExpr(FILE_PATH, "length AS size")
-        return materialize(numbered_files(scan).join(sizes, "file_path", "left").fillna(0, "size"))
-
-    @cached_property
-    def _has_large_files(self) -> bool:
-        return not self._files.where(f"size > {self._whole_file_bytes}").isEmpty()
+        return materialize(self._identify(scan).join(sizes, "file_path", "left").fillna(0, "size"))
 
     @cached_property
     def _small_bodies(self) -> DataFrame:
         bodies = (
-            self._spark.read.text(self._path, wholetext=True)
+            self._spark.read.text(self._paths, wholetext=True)
             .where(f"_metadata.file_size BETWEEN 1 AND {self._whole_file_bytes}")
             .selectExpr(FILE_PATH, "value AS body")
         )
-        empty = self._files.where("size = 0").withColumn("body", F.lit(""))
-        return lookup_join(bodies, self._files, ["file_path"]).unionByName(empty)
+        return lookup_join(bodies, self._files, ["file_path"]).unionByName(self.empty_files())
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        """The lines of the large files, stored once because the blocks depend on the executors at hand."""
-        lines = read_lines(self._spark, self._path, larger_than=self._whole_file_bytes)
-        return materialize_as_table(lines.withColumn("odd", has_odd_quotes("line").cast("int")))
+    @property
+    def _large_files(self) -> DataFrame:
+        return self._files.where(f"size > {self._whole_file_bytes}").drop("size")
 
     @cached_property
-    def _blocks(self) -> DataFrame:
-        """What a block's lines need to know about the rest of their file, and each file's header."""
-        blocks = self._lines.groupBy("file_path", "block").agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("sum(odd) AS n_odd"),
-            F.expr("min(sequence) AS first_sequence"),
-            F.expr(r"min(IF(block = 0 AND line NOT IN ('', '\r'), struct(sequence, odd, line), NULL)) AS header"),
-        )
-        in_file, so_far = "OVER (PARTITION BY file_path)", "OVER (PARTITION BY file_path ORDER BY block)"
-        broken = f"sum(n_odd) {in_file} % 2 = 1 OR header.odd = 1"
-        failure = "raise_error(concat(file_path, ' has an unclosed quote or a line break in its header'))"
-        described = blocks.selectExpr(
-            "file_path",
-            "block",
-            "n_odd",
-            f"IF({broken}, {failure}, sum(n_odd) {so_far} - n_odd) AS odd_before",
-            f"sum(n_lines) {so_far} - n_lines - first_sequence AS sequence_shift",
-            "coalesce(header.sequence, -1) AS header_sequence",
-            f"{_without_line_end('header.line')} AS header_record",
-        )
-        return materialize(described.join(self._files, "file_path"))
+    def _boundaries(self) -> RecordBoundaries | None:
+        if self._large_files.isEmpty():
+            return None
+        return RecordBoundaries(read_lines(self._spark, self._paths, larger_than=self._whole_file_bytes))
 
     @cached_property
     def _large_headers(self) -> DataFrame:
-        return self._blocks.where("block = 0").select("file_id", "file_name", "header_record")
-
-    def _large_records(self) -> DataFrame:
-        """Only blocks that hold part of a multi-line record are shuffled."""
-        lines = (
-            lookup_join(self._lines, self._blocks.drop("header_record", "file_name", "size"), ["file_path", "block"])
-            .where("sequence > header_sequence")
-            .withColumn("position", F.expr("sequence + sequence_shift"))
-        )
-        one_record_per_line = F.expr("n_odd = 0 AND odd_before % 2 = 0")
-        return (
-            lines.where(one_record_per_line)
-            .select("file_id", "position", "line")
-            .unionByName(_join_lines(lines.where(~one_record_per_line)))
-            .where(r"line NOT IN ('', '\r')")
-            .selectExpr("file_id", "position", f"{_without_line_end('line')} AS record")
-        )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together records of several lines: each has odd quotes in its first and last line, and no other."""
-    in_block = "OVER (PARTITION BY file_id, block ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    counted = lines.selectExpr("file_id", "position", "line", "odd", f"odd_before + sum(odd) {in_block} - odd AS above")
-    stands_alone = F.expr("odd = 0 AND above % 2 = 0")
-    joined = (
-        counted.where(~stands_alone)
-        .groupBy("file_id", F.expr("above DIV 2 AS pair"))
-        .agg(
-            F.min("position").alias("position"),
-            F.expr(r"array_join(sort_array(collect_list(struct(position, line))).line, '\n') AS line"),
-        )
-    )
-    return counted.where(stands_alone).drop("odd", "above").unionByName(joined.drop("pair"))
+        return self._large_files.join(self._boundaries.headers(), "file_path", "left").fillna(False, "unclosed")

@@ -1,77 +1,66 @@
 """Reading CSV files as one table of text columns.
 
 Spark's own reader is the fastest, but it takes one header for all files, cannot split a file with
-multi-line records, and rewrites the line breaks inside the fields of a CRLF file. One cheap pass over
-the lines shows whether any of that matters. If so, :class:`CsvFiles` reads the files instead.
+multi-line records, and alters fields with stray quotes or returns. One pass over the lines shows
+whether any of that matters. If so, :class:`CsvFiles` reads the files instead, whatever their size.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.csv import has_odd_quotes, split_fields
-from riskloom.operators.csv_records import with_fields
+from riskloom.functions.csv import is_tidy, split_fields
+from riskloom.operators.csv_records import with_fields, with_header
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime.limits import UNSPLIT_FILE_BYTES
-from riskloom.sources.csv_files import CsvFiles, read_lines
+from riskloom.runtime import filesystem
+from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
+from riskloom.sources.record_boundaries import HAS_TEXT, read_lines
 
 # The low 33 bits of a monotonically increasing id count a task's rows. A block has fewer rows than bytes.
 _POSITION_IN_FILE = f"_metadata.file_block_start + monotonically_increasing_id() % {1 << 33} AS position"
 
-
-class _Traits(NamedTuple):
-    headers: int
-    multi_line: bool
-    crlf: bool
-    largest_file: int
+# Spark's parser allots room for a fixed number of fields. This many beyond the header's let it report a long record.
+_SPARE_FIELDS = 20_000
 
 
 def read_csv_table(spark: SparkSession, path: str, order_column: str) -> DataFrame:
     """The files at a path as text columns, matched by header name, and a column that orders the rows.
 
     An empty field is null and a short record is padded with nulls. Reading fails at a record with
-    more fields than its header, rather than losing part of it.
+    more fields than its header and at a quote that is never closed, rather than losing anything.
     """
-    files = CsvFiles(spark, path)
-    traits = _traits(spark, path)
-    awkward = traits.multi_line and (traits.crlf or traits.largest_file > UNSPLIT_FILE_BYTES.of(spark))
-    if traits.headers == 1 and not awkward:
-        names = spark.read.csv(path, header=True, escape='"').columns
-        table = _read_uniform(spark, path, len(names), traits.multi_line)
-    else:
-        names = files.column_names()
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    if names := _header_of_tidy_files(spark, path):
+        table = _read_tidy(spark, path, len(names))
+    elif names := (files := CsvFiles(spark, [path])).column_names():
         table = _read_by_name(files, names)
+    else:
+        raise ValueError(f"{path} holds no header")
     return table.toDF(*(name or "unnamed" for name in names), order_column)
 
 
-def _traits(spark: SparkSession, path: str) -> _Traits:
-    header_place = r"IF(block = 0 AND line NOT IN ('', '\r'), sequence, NULL)"
-    lone_return = F.expr(r"contains(line, '\r') AND instr(line, '\r') < length(line)")
+def _header_of_tidy_files(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names, if all files have the same distinct ones and every line is a tidy record."""
+    header = rf"min_by(trim(TRAILING '\r' FROM line), IF({HAS_TEXT} AND block = 0, sequence, NULL))"
     files = (
-        read_lines(spark, path)
+        read_lines(spark, [path])
         .groupBy("file_path")
-        .agg(
-            F.expr(f"min_by(xxhash64(line), {header_place}) AS header"),
-            F.bool_or(has_odd_quotes("line") | lone_return).alias("multi_line"),
-            F.expr(rf"min_by(endswith(line, '\r'), {header_place}) AS crlf"),
-            F.max("file_size").alias("size"),
-        )
+        .agg(F.expr(header).alias("header"), F.bool_and(is_tidy(F.col("line"))).alias("tidy"))
     )
-    overall = files.selectExpr("count(DISTINCT header)", "bool_or(multi_line)", "bool_or(crlf)", "max(size)")
-    return _Traits(*overall.first())
+    alike = "bool_and(tidy AND header IS NOT NULL) AND min(header) = max(header)"
+    names = with_header(files.selectExpr(f"IF({alike}, min(header), NULL) AS header_record")).first().header
+    return names if names and len(set(names)) == len(names) else None
 
 
-def _read_uniform(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
+def _read_tidy(spark: SparkSession, path: str, width: int) -> DataFrame:
     fields = [f"field_{i}" for i in range(width)]
     scan = spark.read.csv(
         path,
         schema=", ".join(f"{name} STRING" for name in (*fields, "misshapen")),
         header=True,
         escape='"',
-        multiLine=multi_line,
-        lineSep="\n" if multi_line else None,
+        maxColumns=width + _SPARE_FIELDS,
         columnNameOfCorruptRecord="misshapen",
     )
     records = lookup_join(scan.selectExpr("*", FILE_PATH, _POSITION_IN_FILE), numbered_files(scan), ["file_path"])
@@ -80,9 +69,11 @@ def _read_uniform(spark: SparkSession, path: str, width: int, multi_line: bool)
 
 def _read_by_name(files: CsvFiles, names: list[str]) -> DataFrame:
     headers = {f"field_{i}": [name] for i, name in enumerate(names)}
-    records = with_fields(files.records(headers).where("record IS NOT NULL"), headers)
+    records = with_fields(files.records(headers).where("record IS NOT NULL OR layout.unclosed"), headers)
     fields = (F.expr(f"nullif({field}, '')") for field in headers)
-    return records.select(*fields, _checked_order(F.expr("n_fields > layout.width")))
+    unclosed = F.raise_error(F.expr("concat(file_name, ' has an unclosed quote')"))
+    order = _checked_order(F.expr("n_fields > layout.width"))
+    return records.select(*fields, F.when(F.col("layout.unclosed"), unclosed).otherwise(order))
 
 
 def _checked_order(too_long: Column) -> Column:

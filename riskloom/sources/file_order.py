@@ -1,5 +1,6 @@
-"""Numbering the files behind a scan, so that rows can be put in file order."""
+"""Identifying the files behind a scan: by number, to put rows in file order, or by name."""
 
+import re
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -23,6 +24,17 @@ def numbered_files(scan: DataFrame) -> DataFrame:
     return scan.sparkSession.createDataFrame(pa.table(listing))
 
 
+def named_files(scan: DataFrame, location: str) -> DataFrame:
+    """Like :func:`numbered_files`, but an id stays the same whatever other files have been delivered.
+
+    It is a hash of the file's name and, if ``location`` has wildcards, of the folders that they match.
+    """
+    wildcards = re.search(r"[*?\[{].*", location.rstrip("/"))
+    levels = wildcards[0].count("/") + 2 if wildcards else 1
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -levels), F.lit("+"), F.lit("%2B")))
+    return numbered_files(scan).withColumn("file_id", F.xxhash64(name))
+
+
 def row_order(position: str) -> Column:
     """A unique number that grows with ``file_id`` and then with a row's position. It has gaps."""
     return F.expr(f"(file_id - 1) * {_ROWS_PER_FILE} + {position} + 1")

@@ -1,6 +1,10 @@
 """Finding and reading the raw inputs, which may be Parquet files, CSV files or catalog tables."""
 
-from collections.abc import Iterable, Mapping
+import hashlib
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +13,15 @@ from riskloom.feeds import Feed
 from riskloom.operators.conform import cast_columns, standardise
 from riskloom.operators.csv_records import records_in_bodies
 from riskloom.operators.deliveries import feed_headers
+from riskloom.operators.inference import infer_types
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import filesystem
 from riskloom.runtime.concurrency import spread
-from riskloom.runtime.scratch import materialize_as_table
+from riskloom.runtime.scratch import shared_folder
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.csv_tables import read_csv_table
-from riskloom.sources.file_order import FILE_PATH, numbered_files, row_order
-from riskloom.sources.tables import CSV, format_at
+from riskloom.sources.file_order import FILE_PATH, named_files, numbered_files, row_order
+from riskloom.sources.tables import CSV, format_at, write_table
 
 # A folder that holds the inputs under their feed names, or a path for each feed name. In place of a
 # folder, "table:db" names a database of the catalog, and in place of a path "table:db.name" a table.
@@ -57,16 +62,15 @@ def locate(spark: SparkSession, source: Source, feed: Feed) -> Location:
 def read_input(spark: SparkSession, source: Source, feed: Feed, *, ordered: bool = False) -> DataFrame:
     """Read and standardise an input.
 
-    CSV is parsed once and kept as Parquet in the scratch space, so that later scans read only the
-    columns they need. The input itself is never changed.
+    CSV is parsed once per state of its files and kept as Parquet in the scratch space, so that this
+    job and later ones read only the columns they need. The input itself is never changed.
 
     Args:
         ordered: Add the column ``FILE_ORDER`` unless the input has a ``row_id``.
     """
     location = locate(spark, source, feed)
     if location.kind == CSV:
-        texts = read_csv_table(spark, location.address, FILE_ORDER)
-        table = materialize_as_table(cast_columns(standardise(texts, feed), _LOAD_STAMPS))
+        table = _converted(spark, location.address, feed)
         return table if ordered and "row_id" not in table.columns else table.drop(FILE_ORDER)
     table = location.read_typed(spark)
     return standardise(_with_file_order(table) if ordered and "row_id" not in table.columns else table, feed)
@@ -76,10 +80,15 @@ def read_delivered_records(spark: SparkSession, source: Source, files: Feed, con
     """The records of delivered CSV files, which lie in a folder or in a table of file bodies."""
     location = locate(spark, source, files)
     if location.kind == CSV:
-        return CsvFiles(spark, location.address).records(feed_headers(content))
+        return delivered_files(spark, location.address).records(feed_headers(content))
     return records_in_bodies(spread(location.read_typed(spark)), feed_headers(content))
 
 
+def delivered_files(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> CsvFiles:
+    """The files in a delivery folder, or only those at some paths. A file has the same id either way."""
+    return CsvFiles(spark, only or [folder], partial(named_files, location=folder))
+
+
 def fingerprint(spark: SparkSession, source: Source, feeds: Iterable[Feed]) -> str:
     """A short text that changes whenever a file of the inputs is added, removed or modified.
 
@@ -91,10 +100,31 @@ def fingerprint(spark: SparkSession, source: Source, feeds: Iterable[Feed]) -> s
         if not (found := spark.table(address).inputFiles() if kind == CATALOG else [address]):
             raise ValueError(f"{address} has no files by which to recognise its state")
         paths += found
+    return _state_of(spark, paths)
+
+
+def _state_of(spark: SparkSession, paths: list[str]) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.selectExpr("lower(hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
 
 
+def _converted(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The Parquet copy of CSV files. Columns that the feed does not declare get the types that their values suggest."""
+    recipe = hashlib.sha256(repr((path, feed)).encode()).hexdigest()[:12]
+    folder = f"{shared_folder(spark)}/converted/{feed.name}-{recipe}-{_state_of(spark, [path])}"
+    marker = f"{folder}/ready.json"
+    if not filesystem.exists(spark, marker):
+        name, texts = f"copy-{uuid.uuid4().hex}", read_csv_table(spark, path, FILE_ORDER)
+        copy = write_table(cast_columns(standardise(texts, feed), _LOAD_STAMPS), folder, name)
+        undeclared = [column for column, kind in copy.dtypes if kind == "string" and column not in feed.columns]
+        # Of two jobs that convert the same files at once, the first to finish counts.
+        with suppress(FileExistsError):
+            types = infer_types(copy, undeclared) if undeclared else {}
+            filesystem.create_json(spark, marker, {"copy": name, "types": types})
+    ready = filesystem.read_json(spark, marker)
+    return cast_columns(spark.read.parquet(f"{folder}/{ready['copy']}"), ready["types"])
+
+
 def _candidates(source: Source, feed: Feed) -> list[str]:
     if isinstance(source, Mapping):
         return [str(source[feed.name])] if feed.name in source else []

@@ -4,25 +4,28 @@ import csv
 import gzip
 import io
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskloom.crosscheck import crosscheck_sql
+from riskloom.feeds import LOANS
+from riskloom.functions.csv import split_fields, unquote_sql
 from riskloom.jobs import JOBS
+from riskloom.operators.csv_records import records_in_bodies
 from riskloom.plans import ingestion
-from riskloom.runtime.limits import UNSPLIT_FILE_BYTES, WHOLE_FILE_BYTES
+from riskloom.runtime.limits import RECORD_BYTES, WHOLE_FILE_BYTES
 from riskloom.runtime.session import session_settings
+from riskloom.sources import inputs
+from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.csv_tables import read_csv_table
 from riskloom.sources.tables import CSV, write_table
-from tests.books import sample_table
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
+from tests.books import sample_table, write_book
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, physical_plan, rows_of
 
-IN_BLOCKS = {
-    WHOLE_FILE_BYTES.setting: "0",
-    UNSPLIT_FILE_BYTES.setting: "0",
-    "spark.sql.files.maxPartitionBytes": "2000",
-}
+IN_BLOCKS = {WHOLE_FILE_BYTES.setting: "0", "spark.sql.files.maxPartitionBytes": "2000"}
 BOTH_WAYS = pytest.mark.parametrize("settings", [{}, IN_BLOCKS], ids=["whole", "in blocks"])
 
 
@@ -47,6 +50,10 @@ def read_in_order(spark, folder):
     return [tuple(row[:-1]) for row in (table.columns, *rows)]
 
 
+def python_records(body):
+    return [row for row in csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")) if row]
+
+
 def with_nulls(rows):
     return [tuple(field or None for field in row) for row in rows]
 
@@ -86,12 +93,111 @@ def test_a_record_that_is_too_long_fails_a_table(spark, tmp_path, other_file):
         read_in_order(spark, tmp_path)
 
 
-def test_an_unclosed_quote_fails_a_large_file_instead_of_swallowing_it(spark, tmp_path):
+# Made-up files with quotes that open no field, and other things that a reader may trip over.
+TRICKY_FILES = {
+    "tidy": 'a,b\r\n"x, ""y""",\r\n\r\n"",z\\\r\n# ,2',
+    "one bare quote": 'a,b\n1,my 5" phone\n2,x\n3,y\n',
+    "two bare quotes and CRLF": 'a,b\r\n1,my 5" phone\r\n2,x\r\n3,"two\r\nlines"\r\n4,a 7" tablet\r\n5,z\r\n',
+    "mark and broken header": '\ufeff\n"a\n\nwrapped",b\n1,"said" so"\n \n"2\n",""\n',
+}
+
+
+@BOTH_WAYS
+@pytest.mark.parametrize("name", TRICKY_FILES)
+def test_a_tricky_table_is_read_as_by_python(spark, tmp_path, settings, name):
+    (tmp_path / "t.csv").write_bytes(TRICKY_FILES[name].encode())
+    expected = [(*row, "")[:2] for row in python_records(TRICKY_FILES[name])]
+    with session_settings(spark, settings):
+        assert read_in_order(spark, tmp_path) == with_nulls(expected)
+        if name == "tidy":
+            assert "FileScan csv" in physical_plan(read_csv_table(spark, str(tmp_path), "place"))
+
+
+@pytest.mark.parametrize("way", ["table of bodies", "whole", "in blocks"])
+def test_any_delivered_text_is_cut_as_by_python(spark, tmp_path, way):
+    rng = random.Random(0)
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "word", " ", "\0"]
+    noise = ["".join(rng.choices(pieces, k=size)) for size in [3, 10, 40] * 10 + [4_000] * 3]
+    long_header = '"' + "wrapped\n" * 700 + '",b\n1,"' + "line\n" * 1_000 + '"\n2,3'
+    bodies = [*TRICKY_FILES.values(), long_header, "\n" * 5_000 + "a\n1", "\ufeff", *noise]
+
+    expected = []
+    for file_id, body in enumerate(bodies, start=1):
+        (tmp_path / f"{file_id:03}.csv").write_bytes(body.encode())
+        if python_records(body + "\nend")[-1] == ["end"]:
+            header, *records = python_records(body) or [None]
+            expected.append((file_id, False, header, records))
+        else:
+            expected.append((file_id, True, None, [line for line in body.splitlines() if line][1:]))
+
+    with session_settings(spark, IN_BLOCKS if way == "in blocks" else {}):
+        if way == "table of bodies":
+            table = spark.createDataFrame(list(enumerate(bodies, start=1)), "file_id long, body string")
+            records = records_in_bodies(table.withColumn("file_name", F.lit("")), {"a": ["a"]})
+        else:
+            records = CsvFiles(spark, [str(tmp_path)]).records({"a": ["a"]})
+        fields = F.expr(f"transform(fields, field -> {unquote_sql('field')})")
+        rows = records.withColumn("fields", split_fields("record")).withColumn("fields", fields).collect()
+    found = {row.file_id: (row.layout.unclosed, None if row.layout.unclosed else row.layout.header, []) for row in rows}
+    for row in sorted((row for row in rows if row.record is not None), key=lambda row: row.position):
+        found[row.file_id][2].append(row.record if row.layout.unclosed else row.fields)
+    assert [(file_id, *found[file_id]) for file_id in sorted(found)] == expected
+
+
+@BOTH_WAYS
+def test_an_unclosed_quote_fails_a_table_instead_of_swallowing_it(spark, tmp_path, settings):
     (tmp_path / "t.csv").write_text('a,b\n1,"2\n3,4\n')
-    with session_settings(spark, IN_BLOCKS), pytest.raises(PySparkException, match="unclosed quote"):
+    with session_settings(spark, settings), pytest.raises(PySparkException, match="t.csv has an unclosed quote"):
         read_in_order(spark, tmp_path)
 
 
+def test_broken_large_deliveries_are_quarantined_and_the_others_loaded(spark, tmp_path):
+    files = {
+        "good.csv": 'issue_month,"odd\nname"\n2018-01,x\n',
+        "never closed.csv": 'issue_month\n2018-02\n"2018-03\n2018-04\n',
+        "closed too late.csv": 'issue_month\n"2018-05\n' + "2018-06\n" * 1_000 + '2018-07"\n',
+    }
+    (tmp_path / "loan_files").mkdir()
+    for name, body in files.items():
+        (tmp_path / "loan_files" / name).write_text(body)
+    with session_settings(spark, IN_BLOCKS | {RECORD_BYTES.setting: "3000"}):
+        loans = ingestion.ingest_loan_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(loans.select("issue_month")) == [("2018-01",)]
+    quarantine = spark.read.parquet(str(tmp_path / "out/loan_records/outcome=rejected"))
+    assert rows_of(quarantine.groupBy("file_name", "reason").count()) == [
+        ("closed too late.csv", "unclosed_quote", 1_002),
+        ("never closed.csv", "unclosed_quote", 3),
+    ]
+
+
+def test_a_file_may_have_thousands_of_columns(spark, tmp_path):
+    names = [f"column\n{number}" for number in range(2_500)]
+    (tmp_path / "t.csv").write_bytes(as_csv([names]))
+    assert CsvFiles(spark, [str(tmp_path)]).column_names() == names
+
+
+def test_csv_is_converted_once_per_state_and_undeclared_columns_get_types(spark, tmp_path):
+    def read():
+        return inputs.read_input(spark, str(tmp_path), LOANS)
+
+    body = "issue_month,n,x,flag,note,blank\n2018-01,1,2,TRUE,7,\n2018-02,-3,NA,false,a,\n"
+    (tmp_path / "loans.csv").write_text(body)
+    first = read()
+    assert [kind for _, kind in first.dtypes] == ["string", "bigint", "double", "boolean", "string", "string"]
+    with mock.patch.object(inputs, "read_csv_table", side_effect=AssertionError("the files are unchanged")):
+        assert read().inputFiles() == first.inputFiles()
+    (tmp_path / "loans.csv").write_text("issue_month\n2019-01\n")
+    assert rows_of(read()) == [("2019-01",)]
+    assert rows_of(first) == [("2018-01", 1, 2.0, True, "7", None), ("2018-02", -3, None, False, "a", None)]
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "loans.csv").write_text("issue_month\n2018-01\n")
+    assert ingestion.issue_month_column_parse(spark, {"loan_files": f"{tmp_path}/*day"}).count() == 2
+
+
 def test_written_csv_is_standard_and_reads_back_unchanged(spark, tmp_path):
     rows = [*awkward_rows(300, 2), (None, ""), ("NULL", None)]
     stored = write_table(spark.createDataFrame(rows, "a string, b string"), str(tmp_path), "t", CSV)
@@ -107,13 +213,16 @@ def test_written_csv_is_standard_and_reads_back_unchanged(spark, tmp_path):
 @BOTH_WAYS
 @pytest.mark.parametrize("job", ["ingest_loan_files", "ingest_complaint_files", "validate_raw_files"])
 def test_a_folder_gives_the_same_as_a_table_of_bodies(spark, small_book, tmp_path, settings, job):
+    tables = {}
     for name in ("loan_files", "complaint_files"):
         (tmp_path / name).mkdir()
         for file in sample_table(name).to_pylist():
             (tmp_path / name / file["file_name"]).write_bytes(file["body"].encode())
+        bodies = spark.read.parquet(f"{small_book}/{name}.parquet")
+        tables[name] = bodies.withColumn("file_id", F.xxhash64("file_name")).toArrow()
     with session_settings(spark, settings):
         result = JOBS[job](spark, str(tmp_path))
-    assert_matches_sql(result, duckdb_over(small_book), crosscheck_sql(job))
+    assert_matches_sql(result, duckdb_over(write_book(tmp_path / "bodies", **tables)), crosscheck_sql(job))
 
 
 @pytest.mark.parametrize("job", ["ingest_loan_files", "validate_raw_files", "stream_complaint_files"])
