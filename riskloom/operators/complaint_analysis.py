@@ -4,7 +4,7 @@ One company or product may hold a large part of all rows, so each analysis aggre
 applies its windows and joins to the counts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINTS
@@ -12,7 +12,7 @@ from riskloom.functions.dates import month_index
 from riskloom.functions.numbers import ratio
 from riskloom.operators.complaints import counted_complaints, with_month_received
 from riskloom.operators.conform import present_columns
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import bloom_filter
 from riskloom.operators.quantiles import histogram_quantile, with_value_ranks
 from riskloom.runtime.scratch import materialize
 
@@ -117,22 +117,24 @@ def emerging_issues(complaints: DataFrame, recent_months: int = 3, earlier_month
 def repeated_ids(complaints: DataFrame) -> DataFrame:
     """The ids delivered more than once, with how many different versions of each there are.
 
-    The ids are found from their own column first, so only repeated rows are compared. Narratives
-    are compared by their SHA-256 digests, so that no long text is shuffled.
+    The ids are found from their own column first. One scan then passes on hardly any other rows,
+    and only their narratives are reduced to SHA-256 digests, so that no long text is shuffled.
     """
-    ids = complaints.where("complaint_id IS NOT NULL").groupBy("complaint_id").count()
+    identified = complaints.where("complaint_id IS NOT NULL")
+    repeated = identified.groupBy("complaint_id").count().where("count > 1")
+    suspects = bloom_filter(identified, repeated, "complaint_id")
     if "complaint_narrative" in complaints.columns:
-        complaints = complaints.withColumn("complaint_narrative", F.sha2("complaint_narrative", 256))
-    repeats = lookup_join(complaints, ids.where("count > 1").select("complaint_id"), ["complaint_id"], "semi")
-    versions = repeats.groupBy(*present_columns(complaints, COMPLAINTS.columns)).agg(
+        suspects = suspects.withColumn("complaint_narrative", F.sha2("complaint_narrative", 256))
+    versions = suspects.groupBy(*present_columns(complaints, COMPLAINTS.columns)).agg(
         F.count("*").alias("n_rows"), F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest")
     )
-    return versions.groupBy("complaint_id").agg(
+    ids = versions.groupBy("complaint_id").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("count(*) AS n_versions"),
         F.expr("date(min(earliest)) AS first_loaded"),
         F.expr("date(max(latest)) AS last_loaded"),
     )
+    return ids.where("n_rows > 1")
 
 
 def late_arrivals(complaints: DataFrame) -> DataFrame:
@@ -150,11 +152,10 @@ def late_arrivals(complaints: DataFrame) -> DataFrame:
     )
 
 
-def in_rolling_windows(complaints: DataFrame, weeks: int = 4) -> DataFrame:
-    """Each counted complaint's product and id, once per window that covers it. A window starts every Monday."""
-    starts = ", ".join(f"date_sub(date_received, weekday(date_received) + {7 * week})" for week in range(weeks))
-    counted = counted_complaints(complaints, "product")
-    return counted.selectExpr(f"explode(array({starts})) AS window_start", "product", "complaint_id")
+def rolling_windows(mondays: Column, weeks: int = 4) -> Column:
+    """The distinct first days of the windows that cover any of an array of weeks. A window starts every Monday."""
+    covering = F.transform(mondays, lambda monday: F.array(*(F.date_sub(monday, 7 * week) for week in range(weeks))))
+    return F.array_distinct(F.flatten(covering))
 
 
 def current_status(updates: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from riskloom.runtime.scratch import materialize
 _HOT_KEYS = 1_000
 _SAMPLE_FRACTION = 0.01
 
+# A Bloom filter has at most 2 to this power words of 64 bits, which suits some ten million keys.
+_FILTER_WORD_BITS = 21
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key. Null keys match each other.
@@ -36,6 +39,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hot.unionByName(cold)
 
 
+def bloom_filter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, without shuffling any.
+
+    Each key sets three bits in one of a fixed number of words, so what is broadcast is bounded
+    however many keys there are. With more keys, more of the other rows pass.
+    """
+    code = F.xxhash64(key)
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({ident(key)}, {n}) & 63))" for n in range(3)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passed = rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits))
+    return passed.drop("_word", "_bits")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of the left side."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -9,46 +9,61 @@ from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINT_FILES, COMPLAINT_UPDATES, COMPLAINTS
 from riskloom.operators import deliveries
-from riskloom.operators.complaint_analysis import current_status, in_rolling_windows
-from riskloom.operators.complaints import both_facts, clean_complaints, complaint_counts, product_month_fact
-from riskloom.operators.csv_records import records_in_bodies
+from riskloom.operators.complaint_analysis import current_status, rolling_windows
+from riskloom.operators.complaints import (
+    both_facts,
+    clean_complaints,
+    complaint_counts,
+    counted_complaints,
+    product_month_fact,
+)
+from riskloom.operators.conform import add_missing_columns
+from riskloom.operators.csv_records import explode_bodies
 from riskloom.operators.early_warning import spike_alerts
-from riskloom.operators.revisions import where_in
+from riskloom.operators.joins import lookup_join
 from riskloom.runtime.scratch import materialize, output_folder
 from riskloom.runtime.session import COMPILABLE_STAGES
+from riskloom.sources.change_log import ChangeLog
 from riskloom.sources.inputs import Source
 from riskloom.sources.stored import StoredTable
 from riskloom.streaming.running import (
     MONTHLY_STATE,
     PER_COMPLAINT_STATE,
     Pace,
-    read_file_stream,
+    read_deliveries,
     read_stream,
     run_stream,
     storing,
 )
 
-# Statuses are stored in 1,024 buckets of consecutive ids. Ids grow with time and revisions mostly
-# concern recent complaints, so a micro-batch rewrites few of them.
-_ID_BUCKET = "int(pmod(complaint_id DIV 1000000, 1024)) AS id_bucket"
-
 
 def stream_complaint_files(
     spark: SparkSession, source: Source, store: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Load each newly delivered complaint extract exactly once, and return a summary per file.
 
-    Typed complaints and quarantined records share the table ``complaint_records``, divided by
-    ``outcome``, so Spark's file sink commits both together.
+    Typed complaints and quarantined records share the stored table ``complaint_records``, divided by
+    ``outcome``, so both are committed together.
     """
-    location = output_folder(spark, store)
-    path = f"{location}/complaint_records"
-    files = read_file_stream(spark, source, COMPLAINT_FILES, pace)
-    classified = deliveries.classify_records(records_in_bodies(files, deliveries.feed_headers(COMPLAINTS)), COMPLAINTS)
-    records = deliveries.for_storage(classified, COMPLAINTS)
-    writer = records.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    run_stream(spark, writer, f"{location}/checkpoints/complaint_records", pace, COMPILABLE_STAGES)
-    return deliveries.complaint_file_summary(spark.read.schema(records.schema).parquet(path))
+    location, headers = output_folder(spark, store), deliveries.feed_headers(COMPLAINTS)
+    table = StoredTable(spark, f"{location}/complaint_records", "outcome")
+    files, records_of = read_deliveries(spark, source, COMPLAINT_FILES, headers, pace)
+
+    def for_storage(records: DataFrame) -> DataFrame:
+        return deliveries.for_storage(deliveries.classify_records(records, COMPLAINTS), COMPLAINTS)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # Version 1 is empty and batch n makes version n + 2, so a batch that is replayed is not loaded again.
+        if table.version == batch_id + 1:
+            known_empty = table.read().where(f"outcome = '{deliveries.REJECTED}' AND reason = 'empty'")
+            keys = ["file_id", "reason"]
+            table.update(lookup_join(for_storage(records_of(batch)), known_empty.select(*keys), keys, "anti"))
+
+    no_files = add_missing_columns(spark.range(0).drop("id"), COMPLAINT_FILES.columns)
+    table.create_if_absent(lambda: for_storage(explode_bodies(no_files, headers)))
+    checkpoint = f"{location}/checkpoints/complaint_records"
+    run_stream(spark, files.writeStream.foreachBatch(load), checkpoint, pace, COMPILABLE_STAGES)
+    return deliveries.complaint_file_summary(table.read())
 
 
 def stream_complaint_facts(
@@ -80,26 +95,31 @@ def stream_distinct_complaints(
 ) -> DataFrame:
     """Track distinct complaints per product over rolling four-week windows, whatever is redelivered.
 
-    The state holds the first and last micro-batch, known by its time, in which an id was seen. Unlike
-    ``dropDuplicates``, that aggregate merges copies before the shuffle, so a flood of one id is harmless.
+    The state has one row per product and id, with the weeks in which it was received and the
+    micro-batches that said so. A batch is known by the stamp that Spark logs for it, which a replay
+    keeps. Unlike ``dropDuplicates``, that aggregate merges copies before the shuffle, so a flood of
+    one id is harmless.
     """
     location = output_folder(spark, store)
     table = StoredTable(spark, f"{location}/distinct_complaints")
-    keys = ("window_start", "product")
 
     def add_new_ids(batch: DataFrame, batch_id: int) -> None:
-        added = batch.where("first_seen = last_seen").selectExpr(*keys, "1L AS distinct_complaints")
+        earlier = F.filter("sightings", lambda sighting: sighting["batch"] != F.col("batch"))
+        entered = F.array_except(rolling_windows(F.col("sightings.week")), rolling_windows(earlier["week"]))
+        added = batch.select(F.explode(entered).alias("window_start"), "product", F.expr("1L AS distinct_complaints"))
         rows = added.unionByName(table.read(version=batch_id)) if batch_id else added
-        totals = materialize(rows.groupBy(*keys).agg(F.sum("distinct_complaints").alias("distinct_complaints")))
+        total = F.sum("distinct_complaints").alias("distinct_complaints")
+        totals = materialize(rows.groupBy("window_start", "product").agg(total))
         # Batch n makes version n + 1. One that is replayed must be computed, for its state, but not added again.
         if table.version == batch_id:
             table.replace(totals)
 
     sightings = (
-        in_rolling_windows(_complaints(spark, source, pace))
-        .withColumn("seen", F.current_timestamp())
-        .groupBy(*keys, "complaint_id")
-        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        counted_complaints(_complaints(spark, source, pace), "product")
+        .withColumns({"week": F.trunc("date_received", "week"), "batch": F.current_timestamp()})
+        .groupBy("product", "complaint_id")
+        .agg(F.collect_set(F.struct("week", "batch")).alias("sightings"))
+        .withColumn("batch", F.current_timestamp())
     )
     writer = sightings.writeStream.outputMode("update").foreachBatch(add_new_ids)
     run_stream(spark, writer, f"{location}/checkpoints/distinct_complaints", pace, PER_COMPLAINT_STATE)
@@ -109,22 +129,20 @@ def stream_distinct_complaints(
 def stream_complaint_status(
     spark: SparkSession, source: Source, store: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep one current row per revised complaint, in whatever order its updates arrive."""
+    """Keep one current row per revised complaint, in whatever order its updates arrive.
+
+    A micro-batch writes only the complaints that it revises. Read the table through ``complaint_statuses``.
+    """
     location = output_folder(spark, store)
-    table = StoredTable(spark, f"{location}/complaint_status", "id_bucket")
-
-    def upsert(batch: DataFrame) -> None:
-        changed = materialize(batch.selectExpr("*", _ID_BUCKET))
-        if not table.version:
-            table.replace(changed)
-            return
-        buckets = [bucket for (bucket,) in changed.select("id_bucket").distinct().collect()]
-        unchanged = where_in(table.read(), "id_bucket", buckets).join(changed, "complaint_id", "anti")
-        table.update(unchanged.unionByName(changed), buckets)
-
-    writer = storing(current_status(read_stream(spark, source, COMPLAINT_UPDATES, pace)), "update", upsert)
+    statuses = complaint_statuses(spark, location)
+    writer = storing(current_status(read_stream(spark, source, COMPLAINT_UPDATES, pace)), "update", statuses.append)
     run_stream(spark, writer, f"{location}/checkpoints/complaint_status", pace, PER_COMPLAINT_STATE)
-    return table.read().drop("id_bucket")
+    return statuses.read()
+
+
+def complaint_statuses(spark: SparkSession, store: str) -> ChangeLog:
+    """The table that :func:`stream_complaint_status` keeps in a store."""
+    return ChangeLog(spark, f"{store}/complaint_status", key="complaint_id", version="n_updates")
 
 
 def _complaints(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading inputs as streams and running a query against its checkpoint."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -8,12 +9,14 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from riskloom.feeds import Feed
 from riskloom.operators.conform import standardise
+from riskloom.operators.csv_records import Headers, explode_bodies, records_in_bodies
 from riskloom.runtime import filesystem
 from riskloom.runtime.session import session_settings
-from riskloom.sources.inputs import CATALOG, Location, Source, locate
+from riskloom.sources.inputs import CATALOG, Location, Source, delivered_files, locate
 from riskloom.sources.tables import CSV
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # State by month and product grows with the product range and not with the rows, so a few partitions hold it.
 MONTHLY_STATE = {_STATE_PARTITIONS: "4"}
@@ -49,19 +52,26 @@ def read_stream(spark: SparkSession, source: Source, feed: Feed, pace: Pace) ->
     return standardise(_typed_stream(spark, locate(spark, source, feed), pace), feed)
 
 
-def read_file_stream(spark: SparkSession, source: Source, files: Feed, pace: Pace) -> DataFrame:
-    """Delivered CSV files as a stream of ``file_id``, ``file_name`` and ``body``.
+def read_deliveries(
+    spark: SparkSession, source: Source, files: Feed, headers: Headers, pace: Pace
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream of delivered CSV files, and the function that gives the records of one of its micro-batches.
 
-    They may arrive in a table or in a folder. In a folder, a file's id is a hash of its name, and Spark
-    passes over files of zero bytes.
+    From a table the stream holds the files' bodies. From a folder it holds only their paths, which
+    the batch reader then reads in parallel. Spark passes over files of zero bytes, so each
+    micro-batch of a folder gives all of those that the folder has.
     """
     location = locate(spark, source, files)
     if location.kind != CSV:
-        return _typed_stream(spark, location, pace)
-    bodies = _reader(spark, pace).text(_watchable(spark, location.address), wholetext=True)
-    return bodies.selectExpr(
-        "xxhash64(_metadata.file_name) AS file_id", "_metadata.file_name AS file_name", "value AS body"
-    )
+        return _typed_stream(spark, location, pace), lambda batch: records_in_bodies(batch, headers)
+
+    def records(batch: DataFrame) -> DataFrame:
+        empty = explode_bodies(delivered_files(spark, location.address).empty_files(), headers)
+        paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        return empty.unionByName(delivered_files(spark, location.address, paths).records(headers)) if paths else empty
+
+    listing = _reader(spark, pace).format("binaryFile").schema(_FILE_LISTING)
+    return listing.load(_watchable(spark, location.address)).where("length > 0").select("path"), records
 
 
 def run_stream(

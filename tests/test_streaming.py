@@ -3,6 +3,8 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -12,13 +14,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.crosscheck import crosscheck_sql
-from riskloom.feeds import COMPLAINTS
 from riskloom.plans.ingestion import ingest_complaint_files
+from riskloom.runtime.limits import WHOLE_FILE_BYTES
+from riskloom.runtime.session import session_settings
+from riskloom.sources.change_log import ChangeLog
 from riskloom.sources.stored import Journal, StoredTable
 from riskloom.streaming import complaints, portfolio
 from riskloom.streaming.running import Pace
 from tests.books import make_table, sample_table
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1, state_partitions=3)
 
@@ -40,6 +44,19 @@ class Inbox:
         path.rename(self.folder / f"part-{self._delivered}.parquet")
 
 
+@contextmanager
+def dying_after_a_commit():
+    """Expect a stream to die once it has stored a batch, before its checkpoint knows of that."""
+    add = Journal.add
+
+    def add_and_die(*arguments):
+        add(*arguments)
+        raise InterruptedError
+
+    with mock.patch.object(Journal, "add", add_and_die), pytest.raises(StreamingQueryException):
+        yield
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [
@@ -54,11 +71,7 @@ def test_a_stream_that_dies_after_storing_a_batch_resumes_without_doubling(spark
     table, inbox = pq.read_table(f"{odd_book}/{name}.parquet"), Inbox(tmp_path / name)
     first, *later = np.array_split(np.random.default_rng(0).permutation(len(table)), 3)
     source = {name: str(inbox.folder), "macro_unrate": f"{odd_book}/macro_unrate.parquet"}
-    settings, add = spark.conf.getAll, Journal.add
-
-    def add_and_die(*arguments):
-        add(*arguments)
-        raise InterruptedError
+    settings = spark.conf.getAll
 
     def run():
         return job(spark, source, str(tmp_path / "store"), ONE_FILE_AT_A_TIME)
@@ -67,7 +80,7 @@ def test_a_stream_that_dies_after_storing_a_batch_resumes_without_doubling(spark
     run()
     for rows in later:
         inbox.deliver(table.take(rows))
-    with mock.patch.object(Journal, "add", add_and_die), pytest.raises(StreamingQueryException):
+    with dying_after_a_commit():
         run()
     assert_matches_sql(run(), duckdb_over(odd_book), crosscheck_sql(job.__name__))
     assert spark.conf.getAll == settings and not spark.streams.active
@@ -108,15 +121,51 @@ def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, t
     assert [row.complaints_count for row in running.result().collect()] == [2]
 
 
-def test_files_dropped_in_a_folder_are_loaded_exactly_once(spark, small_book, tmp_path):
+def test_files_dropped_in_a_folder_are_loaded_exactly_once_and_as_by_the_batch_job(spark, tmp_path):
     folder, store = tmp_path / "complaint_files", str(tmp_path / "store")
     folder.mkdir()
-    files = sample_table("complaint_files").to_pylist()
-    for delivery in (files[:2], files[2:], []):
-        for file in delivery:
-            (folder / file["file_name"]).write_bytes(file["body"].encode())
-        summary = complaints.stream_complaint_files(spark, str(tmp_path), store, Pace(files_per_batch=2))
-    stored = spark.read.parquet(f"{store}/complaint_records").where("outcome = 'accepted'")
-    expected = ingest_complaint_files(spark, small_book)
-    assert_same_rows(stored.select(*COMPLAINTS.columns).collect(), expected.drop("file_id").collect())
-    assert summary.count() == len(files)
+    files = [(file["file_name"], file["body"]) for file in sample_table("complaint_files").to_pylist()]
+    large = ("large [1] 100%.csv", "Date received,Issue\n" + '1/2/20,"two\nlines"\n1/3/20,5" phone\n' * 9_000)
+    deliveries = ([], [*files[:2], ("empty.csv", "")], [("also empty.csv", "")], [*files[2:], large])
+
+    def run():
+        with session_settings(spark, {WHOLE_FILE_BYTES.setting: "300000"}):
+            return complaints.stream_complaint_files(spark, str(tmp_path), store, Pace(files_per_batch=3))
+
+    for delivery in deliveries:
+        for name, body in delivery:
+            (folder / name).write_bytes(body.encode())
+        if large in delivery:
+            with dying_after_a_commit():
+                run()
+        summary = run()
+        assert summary.count() == len(list(folder.iterdir()))
+    ingest_complaint_files(spark, str(tmp_path), str(tmp_path / "batch"))
+    stored = StoredTable(spark, f"{store}/complaint_records").read()
+    assert_same_rows(stored.collect(), spark.read.parquet(str(tmp_path / "batch/complaint_records")).collect())
+    assert summary.where("rows_loaded = 18000").count() == 1
+
+
+def test_a_few_updates_write_only_their_own_status_rows(spark, tmp_path):
+    inbox, store = Inbox(tmp_path / "complaint_updates"), str(tmp_path / "store")
+    for first_serial, ids in ((1, range(500)), (1_000, range(495, 505))):
+        inbox.deliver(make_table("complaint_updates", [{"complaint_id": n} for n in ids], first_serial))
+        statuses = complaints.stream_complaint_status(spark, str(tmp_path), store, ONE_FILE_AT_A_TIME)
+    assert spark.read.parquet(f"{store}/complaint_status/data").count() == 510
+    assert rows_of(statuses.groupBy("n_updates").count()) == [(1, 500), (2, 5)]
+
+
+def test_a_change_log_drops_superseded_rows_now_and_then(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id", "version", max_changes=2)
+    for rows in ([(1, 1), (2, 1)], [(1, 2)], [(1, 2), (3, 1)]):
+        log.append(spark.createDataFrame(rows, "id int, version int"))
+    assert rows_of(log.read()) == rows_of(StoredTable(spark, str(tmp_path)).read()) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_distinct_counts_keep_one_state_row_per_product_and_id(spark, tmp_path):
+    inbox, store = Inbox(tmp_path / "complaints"), str(tmp_path / "store")
+    for days in (["2024-01-01", "2024-01-07"], ["2024-01-02", "2024-01-15"]):
+        inbox.deliver(make_table("complaints", [{"complaint_id": 1, "product": "X", "date_received": d} for d in days]))
+    counts = complaints.stream_distinct_complaints(spark, str(tmp_path), store, ONE_FILE_AT_A_TIME)
+    assert rows_of(counts) == [(date(2023, 12, 11) + timedelta(weeks=week), "X", 1) for week in range(6)]
+    assert spark.read.format("statestore").load(f"{store}/checkpoints/distinct_complaints").count() == 1
