@@ -1,5 +1,6 @@
 """Fitting Spark's estimators on features that are given as SQL."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Model, PipelineModel
@@ -9,9 +10,15 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sqltext import literal
 from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
 
+logger = logging.getLogger(__name__)
+
 
 def fit_model(
-    training: DataFrame, features: Mapping[str, str], columns: Sequence[str], fit: Callable[[DataFrame], Model]
+    training: DataFrame,
+    features: Mapping[str, str],
+    columns: Sequence[str],
+    fit: Callable[[DataFrame], Model],
+    prior: str = "NULL",
 ) -> PipelineModel:
     """Fit a model that carries its own feature expressions and fills nulls with training means.
 
@@ -22,16 +29,17 @@ def fit_model(
         features: SQL for each feature, by name.
         columns: What the estimator needs besides ``features``, such as its label.
         fit: Fits the estimator. Its examples are cached for as long as that takes.
-
-    Raises:
-        ValueError: If there are no training rows.
+        prior: SQL for the ``prediction`` of a model that had no rows to train on.
     """
     expressions = {f"feature_{name}": f"double({sql})" for name, sql in features.items()}
     assembler = VectorAssembler(inputCols=list(expressions), outputCol="features")
     with session_settings(training.sparkSession, COMPILABLE_STAGES):
         examples = training.selectExpr(*columns, *(f"{sql} AS {name}" for name, sql in expressions.items())).persist()
         try:
-            means = _means_of_varying(examples, list(expressions))
+            if (means := _means_of_varying(examples, list(expressions))) is None:
+                logger.warning("There are no rows to train on, so the model predicts a fixed prior")
+                statement = f"SELECT *, double({prior}) AS prediction FROM __THIS__"
+                return PipelineModel([SQLTransformer(statement=statement)])
             filled = examples.selectExpr(*columns, *(_filled(name, name, means) for name in expressions))
             model = fit(assembler.transform(filled))
         finally:
@@ -40,12 +48,10 @@ def fit_model(
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"), assembler, model])
 
 
-def _means_of_varying(examples: DataFrame, names: Sequence[str]) -> dict[str, float]:
+def _means_of_varying(examples: DataFrame, names: Sequence[str]) -> dict[str, float] | None:
     aggregates = (f"IF(min({name}) < max({name}), avg({name}), NULL)" for name in names)
     n_rows, *means = examples.selectExpr("count(*)", *aggregates).first()
-    if not n_rows:
-        raise ValueError("There are no rows to train on")
-    return {name: mean for name, mean in zip(names, means) if mean is not None}
+    return {name: mean for name, mean in zip(names, means) if mean is not None} if n_rows else None
 
 
 def _filled(name: str, sql: str, means: Mapping[str, float]) -> str:

@@ -32,6 +32,11 @@ APPLICATION_FEATURES = {
     "behavioral_risk": "behavioral_risk_flag",
 } | {measure: measure for measure in MACRO_MEASURES}
 
+# Without a loan to learn from, the chance of trouble is taken to rise from 3% at A1 to 37% at G5, and
+# the rate from 5.7% to 29.5%. A loan without a grade counts as D3.
+_TROUBLE_PRIOR = f"0.02 + 0.01 * coalesce({_GRADE_STEP}, 18)"
+_RATE_PRIOR = f"5 + 0.7 * coalesce({_GRADE_STEP}, 18)"
+
 # The price model is refitted until no parameter moves by more than the tolerance. Errors below the
 # floor, in points of interest, weigh alike.
 _MAX_REWEIGHTINGS = 20
@@ -44,7 +49,7 @@ _SCORE_DECIMALS = 5
 def fit_trouble_model(labelled: DataFrame) -> PipelineModel:
     """Fit a lightly penalised logistic regression of the 0 or 1 column ``troubled``."""
     regression = GeneralizedLinearRegression(family="binomial", labelCol="troubled", regParam=1e-3, tol=1e-3)
-    return fit_model(labelled, APPLICATION_FEATURES, ["troubled"], regression.fit)
+    return fit_model(labelled, APPLICATION_FEATURES, ["troubled"], regression.fit, _TROUBLE_PRIOR)
 
 
 def score_trouble(model: PipelineModel, loans: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def fit_rate_model(priced: DataFrame) -> PipelineModel:
                 break
         return model
 
-    return fit_model(priced, APPLICATION_FEATURES, ["interest_rate"], fit)
+    return fit_model(priced, APPLICATION_FEATURES, ["interest_rate"], fit, _RATE_PRIOR)
 
 
 def score_rate(model: PipelineModel, loans: DataFrame) -> DataFrame:

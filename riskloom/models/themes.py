@@ -1,18 +1,22 @@
-"""Themes in complaint narratives, by latent Dirichlet allocation."""
+"""Themes in complaint narratives, by latent Dirichlet allocation over hashed words."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literals
 from riskloom.operators.complaints import counted_complaints, with_month_received
-from riskloom.operators.conform import label_unknown
+from riskloom.operators.conform import add_missing_columns, label_unknown
+from riskloom.runtime.scratch import materialize
 
-# The model holds one weight per theme and word, so the vocabulary bounds its size.
-_VOCABULARY = 20_000
+# Every word is hashed to one of so many slots. That bounds the model's size without dropping a word.
+_SLOTS = 1 << 16
+
+# Each slot's prior count in a theme. It is small, so that the many empty slots do not outweigh the words.
+_SLOT_PRIOR = 0.005
 
 # A word in more than this share of narratives is a turn of phrase, not a theme.
 _MAX_WORD_SHARE = 0.15
@@ -22,63 +26,79 @@ _REDACTIONS = ("xxx", "xxxx", "xxxxx")
 
 _TERMS_PER_THEME = 8
 
-# The online optimiser takes this many steps, each on a random batch, and so sees the corpus twice.
-_STEPS, _BATCH_SHARE = 25, 0.08
+# Each step of the optimiser passes over all narratives. Spark weights them as in a bootstrap sample.
+_STEPS = 20
+
+_NO_THEMES = {"weights": "array<double>", "theme_names": "array<string>"}
 
 
 def narratives(complaints: DataFrame) -> DataFrame:
-    """The month, product and whole narrative of every counted complaint that has one."""
-    told = with_month_received(counted_complaints(complaints, "complaint_narrative"))
-    return label_unknown(told, "product").select("month_start", "product", "complaint_narrative")
+    """The complaints that have a narrative, with or without an id or a date."""
+    complete = add_missing_columns(complaints, {"complaint_narrative": "string", "product": "string"})
+    told = complete.where("complaint_narrative IS NOT NULL")
+    return told.select("complaint_id", "date_received", "product", "complaint_narrative")
 
 
 def fit_themes(texts: DataFrame, themes: int = 8, max_word_share: float = _MAX_WORD_SHARE) -> PipelineModel:
-    """Learn themes from narratives. The model adds ``theme_weights`` to each."""
+    """Learn themes from all narratives. The model adds ``theme_weights`` and ``theme_names`` to each.
+
+    If no narrative has a distinctive word, the model has no themes and adds neither.
+    """
     tokeniser = RegexTokenizer(inputCol="complaint_narrative", outputCol="words", pattern=r"\p{L}{3,}", gaps=False)
-    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *_REDACTIONS]
+    words = tokeniser.transform(texts)
+    usage = materialize(words.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count())
+    # These are at most the mean number of distinct words in a narrative, divided by the share.
+    phrases = [row.word for row in usage.where(F.col("count") > max_word_share * texts.count()).collect()]
+    stop_words = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *_REDACTIONS, *phrases})
+    distinctive = usage.where(f"word NOT IN ({literals(stop_words)})")
+    if distinctive.isEmpty():
+        return PipelineModel([tokeniser])
+
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True, locale="en_US"
     )
-    terms = remover.transform(tokeniser.transform(texts))
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY, maxDF=max_word_share, minDF=0, binary=True
-    ).fit(terms)
-    if not counter.vocabulary:
-        raise ValueError("The narratives hold no distinctive words to learn themes from")
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_SLOTS, binary=True)
     allocation = LDA(
         featuresCol="counts",
         topicDistributionCol="theme_weights",
         k=themes,
         maxIter=_STEPS,
-        subsamplingRate=_BATCH_SHARE,
-        learningOffset=1.0,
+        topicConcentration=_SLOT_PRIOR,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
+        learningDecay=0.01,
         seed=0,
-    )
-    return PipelineModel([tokeniser, remover, counter, allocation.fit(counter.transform(terms))])
-
-
-def theme_terms(model: PipelineModel) -> list[str]:
-    """The leading words of each theme, which serve as its name."""
-    *_, counter, allocation = model.stages
-    vocabulary, weights = counter.vocabulary, allocation.topicsMatrix().toArray().T
-    return [" ".join(vocabulary[i] for i in (-theme).argsort()[:_TERMS_PER_THEME]) for theme in weights]
+    ).fit(hasher.transform(remover.transform(words)))
+    names = _theme_names(allocation, hasher, distinctive)
+    naming = SQLTransformer(statement=f"SELECT *, array({literals(names)}) AS theme_names FROM __THIS__")
+    return PipelineModel([tokeniser, remover, hasher, allocation, naming])
 
 
 def monthly_theme_shares(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """Per month, product and theme: its mean weight in the narratives, and how many it leads.
+    """Per month, product and theme: its mean weight in the counted narratives, and how many it leads.
 
-    A narrative without any known word has no theme and is left out of the shares.
+    A narrative of nothing but stop words counts, but has no weights to add to the shares.
     """
-    weights = model.transform(texts).select(
-        "month_start", "product", vector_to_array(F.col("theme_weights")).alias("weights")
-    )
+    scored = model.transform(label_unknown(with_month_received(counted_complaints(texts)), "product"))
+    if "theme_weights" in scored.columns:
+        scored = scored.withColumn("weights", vector_to_array(F.col("theme_weights")))
     return (
-        weights.selectExpr("*", "posexplode_outer(weights) AS (theme_id, weight)")
-        .groupBy("month_start", "product", "theme_id")
+        add_missing_columns(scored, _NO_THEMES)
+        .selectExpr("*", "posexplode_outer(weights) AS (theme_id, weight)")
+        .groupBy("month_start", "product", "theme_id", F.expr("theme_names[theme_id] AS theme_terms"))
         .agg(
             F.expr("count(*) AS narratives"),
             F.expr("count_if(weight > 0 AND weight = array_max(weights)) AS leading_narratives"),
             F.expr("avg(IF(array_max(weights) > 0, weight, NULL)) AS theme_share"),
         )
-        .withColumn("theme_terms", F.expr(f"array({literals(theme_terms(model))})[theme_id]"))
+        .where("theme_id IS NOT NULL")
     )
+
+
+def _theme_names(allocation: LDAModel, hasher: HashingTF, usage: DataFrame) -> list[str]:
+    """The leading slots of each theme, each called by its commonest word."""
+    leading = (-allocation.topicsMatrix().toArray().T).argsort()[:, :_TERMS_PER_THEME].tolist()
+    hashed = hasher.transform(usage.withColumn("terms", F.array("word")))
+    slots = hashed.withColumn("slot", F.unwrap_udt("counts")["indices"][0]).where(F.col("slot").isin(sum(leading, [])))
+    word_of = dict(slots.groupBy("slot").agg(F.max_by("word", F.struct("count", "word"))).collect())
+    return [" ".join(word_of[slot] for slot in theme if slot in word_of) for theme in leading]

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.models import loan_scoring, themes
@@ -14,6 +15,7 @@ from riskloom.models.risk_factors import FACTORS
 from riskloom.models.risk_outlook import monthly_signals
 from riskloom.plans import modelling
 from riskloom.plans.datasets import Datasets
+from riskloom.runtime.concurrency import spread
 from riskloom.sources.model_store import SavedModel
 from tests.books import write_book
 from tests.support import assert_same_rows, duckdb_over, rows_of, sample_folder
@@ -150,9 +152,21 @@ def test_the_rate_model_is_not_pulled_away_by_outliers(spark, tmp_path):
     assert scored.residual[scored.interest_rate < 100].abs().max() < 0.05
 
 
-def test_a_model_without_training_rows_is_an_error(spark, small_book):
-    with pytest.raises(ValueError, match="no rows"):
-        modelling.interest_rate_model(spark, small_book, training_end=date(2000, 1, 1))
+@pytest.mark.parametrize(
+    ("job", "priors"), [(modelling.loan_trouble_model, (0.03, 0.2)), (modelling.interest_rate_model, (5.7, 17.6))]
+)
+def test_a_model_without_training_rows_warns_and_predicts_its_prior(spark, tmp_path, caplog, job, priors):
+    book = write_book(tmp_path, loans=[{"issue_month": "2024-01", "sub_grade": "A1"}, {"issue_month": "2025-01"}])
+    for reuse_model in (False, True):
+        scored = job(spark, book, str(tmp_path / "out"), reuse_model=reuse_model)
+        assert [row[2] for row in rows_of(scored)] == pytest.approx(priors)
+    assert "no rows to train on" in caplog.text
+
+
+@pytest.mark.parametrize("job", [modelling.loan_trouble_model, modelling.interest_rate_model])
+def test_a_single_training_row_is_enough(spark, tmp_path, job):
+    loans = [{"issue_month": month, "interest_rate": 9.0, "loan_status": "Current"} for month in ("2023-01", "2024-01")]
+    assert [row[2] is not None for row in job(spark, write_book(tmp_path, loans=loans)).collect()] == [True]
 
 
 def test_the_forecast_keeps_up_with_the_yearly_mean(spark):
@@ -225,9 +239,10 @@ def test_themes_learnt_in_one_month_tell_apart_the_products_of_the_next(spark):
         for product, words in vocabularies.items()
         for _ in range(200)
     ] + [(date(2020, 2, 1), "fraud", "🙂")]
-    texts = spark.createDataFrame(rows, "month_start date, product string, complaint_narrative string")
-    model = themes.fit_themes(texts.where("month(month_start) = 1"), themes=2, max_word_share=0.5)
-    shares = themes.monthly_theme_shares(model, texts.where("month(month_start) = 2"))
+    texts = spark.createDataFrame(rows, "date_received date, product string, complaint_narrative string")
+    model = themes.fit_themes(texts.where("month(date_received) = 1"), themes=2, max_word_share=0.5)
+    later = texts.where("month(date_received) = 2").withColumn("complaint_id", F.lit(1))
+    shares = themes.monthly_theme_shares(model, later)
     leading = shares.where("theme_share > 0.8").collect()
     assert all(set(row.theme_terms.split()) == set(vocabularies[row.product]) for row in leading)
     assert [row.leading_narratives for row in leading] == [200, 200]
@@ -241,3 +256,28 @@ def test_theme_shares_cover_every_narrative_and_repeat_with_the_saved_model(spar
     counted = duckdb_over(odd_book).sql(crosscheck_sql("counted_complaints")).df()
     assert set(shares.groupby("theme_id").narratives.sum()) == {counted.complaint_narrative.count()}
     assert shares.dropna().groupby(["month_start", "product"]).theme_share.sum().to_numpy() == pytest.approx(1)
+
+
+def test_hardship_emerges_as_a_theme_of_the_sample_complaints(spark):
+    texts = themes.narratives(Datasets(spark, str(sample_folder("sf0.01"))).complaints())
+    phrase = F.regexp_extract("complaint_narrative", "hardship|lost my job|fell behind", 0)
+    by_phrase = texts.withColumns({"product": phrase, "date_received": F.lit(date(2020, 1, 1))})
+    shares = themes.monthly_theme_shares(themes.fit_themes(spread(texts)), by_phrase).toPandas()
+    shares = shares.pivot(index="theme_id", columns="product", values="theme_share")
+    (theme,) = set(shares.drop(columns="").idxmax())
+    assert shares.drop(columns="").loc[theme].min() > 0.6 and shares.loc[theme, ""] < 0.25
+
+
+def test_narratives_without_an_id_or_a_date_are_learnt_from(spark, tmp_path):
+    # Made-up narratives of one word each.
+    complaints = [{"complaint_narrative": f"word{letter}"} for letter in "abcdefg"]
+    complaints.append({"complaint_narrative": "counted", "complaint_id": 1, "date_received": "1/1/20"})
+    shares = modelling.complaint_narrative_themes(spark, write_book(tmp_path, complaints=complaints), n_themes=2)
+    assert [(len(row.theme_terms.split()), row.narratives) for row in shares.collect()] == [(8, 1), (8, 1)]
+
+
+@pytest.mark.parametrize("narrative", [None, "the 1"])
+def test_without_words_there_are_no_themes(spark, tmp_path, narrative):
+    complaints = [{"complaint_id": 1, "date_received": "1/1/20", "complaint_narrative": narrative}]
+    shares = modelling.complaint_narrative_themes(spark, write_book(tmp_path, complaints=complaints))
+    assert "theme_share" in shares.columns and not shares.collect()
