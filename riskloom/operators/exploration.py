@@ -1,41 +1,46 @@
 """The feasibility report: can the risk measures be built from these raw inputs?"""
 
-from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.feeds import COMPLAINTS, CORE_FEEDS, LOANS
-from riskloom.functions.sqltext import literal, literals
+from riskloom.feeds import COMPLAINTS, CORE_FEEDS, LOANS, Feed
+from riskloom.functions.dates import parse_date
+from riskloom.functions.sqltext import ident, literal, literals
 from riskloom.operators import profiling
-from riskloom.operators.conform import union_all
+from riskloom.operators.conform import present_columns, union_all
 from riskloom.operators.profiling import Tables
-
-# The distributions in the report: dataset, column, whether null is a value, and how many to list.
-_DISTRIBUTIONS = (
-    (LOANS.name, "loan_status", True, 10),
-    (LOANS.name, "grade", False, None),
-    (LOANS.name, "emp_length", True, None),
-    (COMPLAINTS.name, "product", False, 10),
-)
-
-# The report's name for each statistic of the interest rate.
-_STATISTICS = {
-    "count": "n_values",
-    "mean": "mean_value",
-    "std": "std_value",
-    "min": "min_value",
-    "25%": "p25",
-    "50%": "p50",
-    "75%": "p75",
-    "max": "max_value",
+from riskloom.operators.quantiles import exact_quantiles
+from riskloom.runtime.concurrency import run_concurrently
+from riskloom.runtime.scratch import materialize
+
+# The distributions in the report, by dataset and column: whether null is a value, and how many to list.
+_DISTRIBUTIONS = {
+    LOANS.name: {"loan_status": (True, 10), "grade": (False, None), "emp_length": (True, None)},
+    COMPLAINTS.name: {"product": (False, 10)},
 }
 
+# The report's names for the aggregates and the quartiles of the interest rate.
+_RATE = "interest_rate"
+_RATE_AGGREGATES = {"count": "count", "mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
+_RATE_QUARTILES = ("25%", "50%", "75%")
+
+_MOST_MISSING = 15
 _PLAIN_NUMBER = "0.0" + "#" * 340
 
 
 def feasibility_report(tables: Tables) -> DataFrame:
-    """One row per ``section``, ``dataset`` and ``item``. A check whose column is absent is skipped."""
-    return union_all(_sections(tables))
+    """One row per ``section``, ``dataset`` and ``item``. A check whose column is absent is skipped.
+
+    Each table is scanned once for all its totals, and at most once more for all its distributions.
+    """
+    loans, complaints = tables[LOANS.name], tables[COMPLAINTS.name]
+    totals = (partial(_totals, tables[feed.name], feed) for feed in CORE_FEEDS)
+    sections, *others = run_concurrently(loans.sparkSession, partial(_loan_distributions, loans), *totals)
+    for column in present_columns(complaints, _DISTRIBUTIONS[COMPLAINTS.name]):
+        sections.append(_distribution(profiling.frequencies(complaints, column), COMPLAINTS.name, column))
+    return union_all(others + sections)
 
 
 def column_types(tables: Tables) -> DataFrame:
@@ -56,32 +61,56 @@ def samples(tables: Tables, rows: int = 3) -> DataFrame:
     )
 
 
-def _entries(df: DataFrame, dataset: str, *entries: tuple[str, str, str]) -> DataFrame:
-    """Turn each row into report entries, each given as its section and SQL for its item and value."""
-    structs = (
-        f"struct({literals((section, dataset))}, string({item}), double({value}))"
-        for section, item, value in entries
-    )
-    return df.selectExpr(f"inline(array({', '.join(structs)})) AS (section, dataset, item, value)")
+def _entry(section: str, item: str, value: str) -> str:
+    """SQL for one report entry, given its section and SQL for its item and value."""
+    return f"named_struct('section', {literal(section)}, 'item', string({item}), 'value', double({value}))"
+
+
+def _report(df: DataFrame, dataset: str, *entries: str, more: str = "array()") -> DataFrame:
+    listed = df.selectExpr(f"concat(array({', '.join(entries)}), {more}) AS entries").selectExpr("inline(entries)")
+    return listed.selectExpr("section", f"{literal(dataset)} AS dataset", "item", "value")
+
+
+def _totals(table: DataFrame, feed: Feed) -> DataFrame:
+    entries = [_entry("shape", "'rows'", "count(*)"), _entry("shape", "'columns'", str(len(table.columns)))]
+    if feed is LOANS:
+        if _RATE in table.columns:
+            entries += [_entry(_RATE, literal(item), f"{name}({_RATE})") for item, name in _RATE_AGGREGATES.items()]
+        return _report(table, feed.name, *entries, more=_most_missing(table.columns))
+    if feed.date_column in table.columns:
+        table = table.select(parse_date(feed.date_column).alias("day"))
+        entries += [_entry("first_date", "min(day)", "NULL"), _entry("last_date", "max(day)", "NULL")]
+    return _report(table, feed.name, *entries)
+
+
+def _most_missing(columns: list[str]) -> str:
+    """SQL for the entries of the columns with the fewest values. Ties favour the smaller name."""
+    counts = ", ".join(f"struct(count({ident(c)}) AS n, {literal(c)} AS name, count(*) AS total)" for c in columns)
+    entry = _entry("missing_pct", "c.name", "try_divide(100 * (c.total - c.n), c.total)")
+    return f"transform(slice(sort_array(array({counts})), 1, {_MOST_MISSING}), c -> {entry})"
+
 
+def _loan_distributions(loans: DataFrame) -> list[DataFrame]:
+    """The values of all columns are counted in one scan. The rate's quartiles follow from its counts."""
+    if not (columns := present_columns(loans, [*_DISTRIBUTIONS[LOANS.name], _RATE])):
+        return []
+    which = " ".join(f"WHEN grouping({name}) = 0 THEN {literal(name)}" for name in columns)
+    groups = loans.groupingSets([[name] for name in columns], *columns)
+    counts = materialize(groups.agg(F.expr(f"CASE {which} END AS counted"), F.count("*").alias("n_rows")))
 
-def _sections(tables: Tables) -> Iterator[DataFrame]:
-    for name, df in tables.items():
-        yield _entries(profiling.shape(df), name, ("shape", "'rows'", "n_rows"), ("shape", "'columns'", "n_columns"))
+    def section(column: str) -> DataFrame:
+        labels = counts.where(F.col("counted") == column).selectExpr(f"{column} AS label", "n_rows")
+        if column != _RATE:
+            return _distribution(labels, LOANS.name, column)
+        quartiles = zip(_RATE_QUARTILES, exact_quantiles(labels, ["label"], copies="n_rows")["label"])
+        entries = (_entry(_RATE, literal(item), literal(value)) for item, value in quartiles)
+        return _report(loans.sparkSession.range(0, 1, 1, 1), LOANS.name, *entries)
 
-    loans = tables[LOANS.name]
-    yield _entries(profiling.top_missing_columns(loans), LOANS.name, ("missing_pct", "column_name", "missing_pct"))
-    if "interest_rate" in loans.columns:
-        statistics = (("interest_rate", literal(item), column) for item, column in _STATISTICS.items())
-        yield _entries(profiling.numeric_summary(loans, ["interest_rate"]), LOANS.name, *statistics)
+    return [section(column) for column in columns]
 
-    for name, column, keep_null, top in _DISTRIBUTIONS:
-        if kind := dict(tables[name].dtypes).get(column):
-            item = f"format_number(label, '{_PLAIN_NUMBER}')" if kind == "double" else "label"
-            counts = profiling.frequencies(tables[name], column, keep_null=keep_null, top=top)
-            yield _entries(counts, name, (column, item, "n_rows"))
 
-    for feed in CORE_FEEDS:
-        if feed is not LOANS and feed.date_column in tables[feed.name].columns:
-            dates = profiling.date_range(tables[feed.name], feed.date_column)
-            yield _entries(dates, feed.name, *((end, end, "NULL") for end in dates.columns))
+def _distribution(counts: DataFrame, dataset: str, column: str) -> DataFrame:
+    keep_null, top = _DISTRIBUTIONS[dataset][column]
+    item = f"format_number(label, '{_PLAIN_NUMBER}')" if dict(counts.dtypes)["label"] == "double" else "label"
+    listed = profiling.commonest(counts if keep_null else counts.dropna(), top)
+    return _report(listed, dataset, _entry(column, item, "n_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.feeds import MACRO_SERIES, UNEMPLOYMENT, MacroSeries
 from riskloom.functions.dates import month_start, parse_date
 from riskloom.functions.numbers import exact_mean, rounded_percentage
-from riskloom.functions.sqltext import ident, literal
+from riskloom.functions.sqltext import ident, literal, literals
 from riskloom.operators.conform import (
     cast_columns,
     date_slice,
@@ -92,12 +92,17 @@ def macro_monthly(
     )
 
 
-def window_coverage(observed: DataFrame, window: MonthWindow) -> DataFrame:
-    """Per series that has rows: its rows and values within the window, and the months that have a value."""
+def window_coverage(
+    observed: DataFrame, window: MonthWindow, series: Sequence[MacroSeries] = MACRO_SERIES
+) -> DataFrame:
+    """Per series, even an empty one: its rows and values within the window, and the months that have a value."""
     inside = f"month_start BETWEEN {literal(window.first)} AND {literal(window.last)}"
     valued = f"{inside} AND observed_value IS NOT NULL"
+    # An undated row counts for nothing, but makes its series appear.
+    undated = observed.sparkSession.sql(f"SELECT explode(array({literals(s.dataset for s in series)})) AS dataset")
     return (
-        observed.withColumn("month_start", month_start("observation_date"))
+        union_all([observed, undated])
+        .withColumn("month_start", month_start("observation_date"))
         .groupBy("dataset")
         .agg(
             F.expr(f"count_if({inside}) AS n_rows"),

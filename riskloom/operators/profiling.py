@@ -63,9 +63,14 @@ def top_missing_columns(df: DataFrame, top: int = 15) -> DataFrame:
 
 
 def frequencies(df: DataFrame, column: str, *, keep_null: bool = True, top: int | None = None) -> DataFrame:
-    """Rows per ``label`` of one column, or only the commonest; ties favour the smaller, null last."""
+    """Rows per ``label`` of one column, or only those that are :func:`commonest`."""
     labels = df.selectExpr(f"{ident(column)} AS label")
     counts = (labels if keep_null else labels.dropna()).groupBy("label").agg(F.count("*").alias("n_rows"))
+    return commonest(counts, top)
+
+
+def commonest(counts: DataFrame, top: int | None) -> DataFrame:
+    """The ``top`` labels with the most ``n_rows``, or all; ties favour the smaller, null last."""
     return counts if top is None else counts.orderBy(F.desc("n_rows"), F.asc_nulls_last("label")).limit(top)
 
 

@@ -40,16 +40,17 @@ class _Bin(NamedTuple):
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES, copies: str = "1"
 ) -> dict[str, list[float | None]]:
     """The quantiles of each column of finite numbers, skipping nulls; ``None`` without values.
 
     With the n values sorted and numbered from 0, quantile p lies at position p * (n - 1). The first
     scan counts values in logarithmic bins. Each further scan subdivides only the bins that hold a
     wanted position, until its value is known. Two scans usually do, however many columns there
-    are, and each returns at most two rows per column and quantile.
+    are, and each returns at most two rows per column and quantile. A row counts ``copies`` times.
     """
-    numbered = df.selectExpr(*(f"double({ident(name)}) AS x{number}" for number, name in enumerate(columns)))
+    numbers = (f"double({ident(name)}) AS x{number}" for number, name in enumerate(columns))
+    numbered = df.selectExpr(*numbers, f"{copies} AS copies")
     totals: dict[int, int] = {}
     values: dict[tuple[int, int], float] = {}
     binnings = [_logarithmic_bins(column) for column in range(len(columns))]
@@ -112,10 +113,10 @@ def _bins_at_quantiles(df: DataFrame, binnings: Sequence[str], probabilities: Se
         for p in (literal(float(probability)) for probability in probabilities)
     )
     bins = (
-        df.selectExpr(f"inline(array({', '.join(binnings)}))")
+        df.selectExpr("copies", f"inline(array({', '.join(binnings)}))")
         .where("value IS NOT NULL")
         .groupBy("column", "skipped", "total", "bin")
-        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .agg(F.expr("sum(copies) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
         .selectExpr(
             "column",
             "size",

@@ -6,7 +6,7 @@ from riskloom.feeds import COMPLAINTS, CORE_FEEDS, LOANS
 from riskloom.operators import exploration, profiling, quality
 from riskloom.operators.complaints import DATE_COLUMNS
 from riskloom.operators.conform import present_columns
-from riskloom.operators.loans import issue_month_range
+from riskloom.operators.loans import issue_month_range, require_dated_loan
 from riskloom.plans.datasets import Datasets
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import output_folder
@@ -129,8 +129,10 @@ def date_ranges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def loan_period(spark: SparkSession, source: Source) -> DataFrame:
-    """The first and last month in which loans were issued."""
-    return issue_month_range(Datasets(spark, source).loans())
+    """The first and last month in which loans were issued. Fails if no issue month is readable."""
+    loans = Datasets(spark, source).loans()
+    require_dated_loan(loans)
+    return issue_month_range(loans)
 
 
 def months_in_use(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,6 @@
 SELECT dataset, count(month_start) AS n_rows, count(observed_value) AS n_values,
        count(DISTINCT month_start) FILTER (observed_value IS NOT NULL) AS months_with_value,
        (SELECT date_diff('month', min_month, max_month)::INT + 1 FROM loan_period) AS months_in_window
-FROM (SELECT DISTINCT dataset FROM macro_observations)
+FROM unnest(['macro_unrate', 'macro_cpi', 'macro_dff']) AS series(dataset)
 LEFT JOIN macro_in_loan_period USING (dataset)
 GROUP BY dataset
