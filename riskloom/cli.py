@@ -21,6 +21,9 @@ _SHARED_OPTIONS = {
     "report": "folder for the report",
     "processed": "folder of the processed layer",
     "analytics": "folder of the analytics layer",
+    "typed_copy": "folder for a Parquet copy of the analytics layer",
+    "one_month_form": "read all issue months in the one form that most have",
+    "macro": "folder of the macro series, if not the source",
     "extracts": "folder for the dashboard extracts",
     "store": "folder of the stored tables; give the same one on every run",
     "warehouse": "folder of the warehouse",

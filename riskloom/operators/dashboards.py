@@ -4,12 +4,14 @@ Loan datasets take tallies (see :mod:`riskloom.operators.measures`) at any grain
 columns they group by. Complaint datasets take one of the two complaint facts.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_index
 from riskloom.functions.numbers import ratio
-from riskloom.operators.conform import decimals_to_double, label_unknown
+from riskloom.operators.conform import decimals_to_double, label_unknown, union_all
 from riskloom.operators.joins import join_monthly
 from riskloom.operators.measures import roll_up, rounded, unrounded
 from riskloom.operators.ranking import share_of_total, with_rank
@@ -118,3 +120,17 @@ def complaint_trend(monthly: DataFrame, months: int = 12) -> DataFrame:
             "trailing_mean": F.avg("complaints_count").over(trailing),
         }
     )
+
+
+def key_findings(extracts: Mapping[str, DataFrame], correlations: DataFrame) -> DataFrame:
+    """The headline figures of the datasets above, given by name, as rows of ``finding``, ``item`` and ``value``."""
+    kpis, purposes = extracts["executive_kpis"], extracts["product_concentration"]
+    findings = {
+        "portfolio": kpis.unpivot([], kpis.columns, "item", "value"),
+        "purpose_exposure": purposes.select("loan_purpose", "exposure_share"),
+        "purpose_high_risk": purposes.select("loan_purpose", "high_risk_share"),
+        "complaint_product": extracts["complaint_concentration"].select("product", "complaint_share"),
+        "complaint_growth": extracts["complaints_latest_mom"].selectExpr("string(month_start)", "mom_growth_rate"),
+        "risk_driver": correlations.drop("n_loans"),
+    }
+    return union_all(rows.select(F.lit(name), "*").toDF("finding", "item", "value") for name, rows in findings.items())

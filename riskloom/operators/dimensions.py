@@ -35,11 +35,29 @@ def with_surrogate_key(members: DataFrame, key: str, after: int = 0) -> DataFram
     return ranked.withColumn(key, F.expr(f"int(rank + {after})")).drop("rank", "first_row_id")
 
 
+def distinct_attribute_sets(loans: DataFrame, *attribute_sets: Sequence[str]) -> list[DataFrame]:
+    """:func:`distinct_attributes` for several sets of attributes, from one scan."""
+    sets = [present_columns(loans, attributes) for attributes in attribute_sets]
+    columns = list(dict.fromkeys(name for names in sets for name in names))
+    rows = ", ".join(
+        f"struct({number} AS attribute_set, {', '.join(f'IF({c in names}, {c}, NULL) AS {c}' for c in columns)})"
+        for number, names in enumerate(sets)
+    )
+    members = distinct_attributes(loans.selectExpr("row_id", f"inline(array({rows}))"), ["attribute_set", *columns])
+    members = materialize(members)
+    return [members.where(f"attribute_set = {n}").select(*names, *members.columns[-2:]) for n, names in enumerate(sets)]
+
+
 def build_dimension(loans: DataFrame, spec: TableSpec) -> DataFrame:
     """A dimension of the loans' attribute combinations, keyed densely in order of first appearance."""
+    return keyed_members(distinct_attributes(loans, spec.attributes), spec)
+
+
+def keyed_members(members: DataFrame, spec: TableSpec) -> DataFrame:
+    """A dimension from the rows of :func:`distinct_attributes`."""
     (key,) = spec.key
-    members = with_surrogate_key(distinct_attributes(loans, spec.attributes), key)
-    return members.select(*present_columns(members, spec.columns))
+    keyed = with_surrogate_key(members, key)
+    return keyed.select(*present_columns(keyed, spec.columns))
 
 
 def with_dimension_key(loans: DataFrame, dimension: DataFrame, spec: TableSpec) -> DataFrame:

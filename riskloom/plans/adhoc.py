@@ -1,5 +1,6 @@
 """Small jobs for one-off questions: free SQL, any grouping of the loans, and extracts for sharing."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,8 +14,10 @@ from riskloom.operators.conform import cast_columns, date_slice, decimals_to_dou
 from riskloom.operators.constraints import declared_columns
 from riskloom.operators.views import VIEWS
 from riskloom.plans.datasets import Datasets
+from riskloom.runtime.concurrency import map_concurrently
 from riskloom.sources.inputs import Source
-from riskloom.star_schema import TABLES, declared_type
+from riskloom.sources.tables import read_table
+from riskloom.star_schema import FACT_LOANS, FACT_MACRO_MONTHLY, TABLES, TableSpec, declared_type
 
 LENDING_BESIDE_COMPLAINTS = """
     SELECT month_start, loan_count, high_risk_exposure_pct, complaints_count, mom_growth_rate
@@ -22,16 +25,30 @@ LENDING_BESIDE_COMPLAINTS = """
 """
 
 
-def run_sql(spark: SparkSession, source: Source, query: str = LENDING_BESIDE_COMPLAINTS) -> DataFrame:
+def run_sql(
+    spark: SparkSession, source: Source, query: str = LENDING_BESIDE_COMPLAINTS, analytics: str | None = None
+) -> DataFrame:
     """Run SQL over the seven analytics tables and five views without loading a warehouse.
 
-    They are registered as temporary views of the session, under their usual names.
+    Those that the query names become temporary views of the session. They are built from the source,
+    unless ``analytics`` names a layer that already holds them.
     """
-    tables = Datasets(spark, source).analytics_tables()
-    for spec in TABLES:
-        declared_columns(tables[spec.name], spec).createOrReplaceTempView(spec.name)
-    for view in VIEWS:
-        spark.sql(view.query.format(**{name: name for name in tables})).createOrReplaceTempView(view.name)
+    named = set(re.findall(r"\w+", query.lower()))
+    views = [view for view in VIEWS if view.name in named]
+    used = named | set(re.findall(r"\w+", " ".join(view.query for view in views)))
+    builders = (data := Datasets(spark, source)).table_builders()
+    if FACT_LOANS.name not in named and "income_band" not in used:
+        builders[FACT_LOANS.name] = data.unbanded_fact_loans
+    if FACT_MACRO_MONTHLY.name not in named:
+        builders[FACT_MACRO_MONTHLY.name] = data.macro_context
+
+    def register(spec: TableSpec) -> None:
+        table = read_table(spark, analytics, spec.name, spec.layer_types) if analytics else builders[spec.name]()
+        declared_columns(table, spec).createOrReplaceTempView(spec.name)
+
+    map_concurrently(spark, register, [spec for spec in TABLES if spec.name in used])
+    for view in views:
+        spark.sql(view.query.format(**{name: name for name in builders})).createOrReplaceTempView(view.name)
     return spark.sql(query)
 
 

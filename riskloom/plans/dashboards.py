@@ -1,67 +1,88 @@
 """Jobs for the ten datasets behind the three dashboards, singly or as one refresh."""
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import star_schema as star
 from riskloom.feeds import UNEMPLOYMENT
 from riskloom.functions.sqltext import literal
 from riskloom.operators import dashboards
-from riskloom.operators.conform import present_columns, union_all
-from riskloom.operators.measures import roll_up
+from riskloom.operators.conform import decimals_to_double, present_columns, union_all
+from riskloom.operators.constraints import declared_columns
+from riskloom.operators.measures import loan_tallies, roll_up
+from riskloom.operators.portfolio import risk_correlations
 from riskloom.plans.datasets import Datasets
+from riskloom.plans.publishing import loaded_warehouse
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import materialize, output_folder
 from riskloom.sources.inputs import Source
-from riskloom.sources.tables import PARQUET, write_table
+from riskloom.sources.tables import PARQUET, read_table, write_table
+
+
+class _Summaries(NamedTuple):
+    """What all extracts roll up from, so that they agree with one another even if the inputs change meanwhile."""
+
+    tallies: DataFrame
+    macro: DataFrame
+    monthly: DataFrame
+    by_product: DataFrame
+
+
+class _Extract(NamedTuple):
+    name: str
+    dashboard: str
+    rows: DataFrame
 
 
 def refresh_dashboard_extracts(
-    spark: SparkSession, source: Source, extracts: str | None = None, file_format: str = PARQUET
+    spark: SparkSession,
+    source: Source,
+    extracts: str | None = None,
+    file_format: str = PARQUET,
+    analytics: str | None = None,
 ) -> DataFrame:
     """Rebuild and store all ten dashboard datasets, and return each one's rows and total count.
 
-    Loans and complaints are each summarised once. All extracts roll up from those two summaries, so
-    they agree with one another even if the inputs change meanwhile.
+    Loans and complaints are each summarised once: from the source, unless ``analytics`` names a
+    layer that already holds the facts.
     """
-    data, location = Datasets(spark, source), output_folder(spark, extracts)
-    tallies, macro, (monthly, by_product) = run_concurrently(
-        spark,
-        lambda: materialize(roll_up(data.banded_tallies(), *dashboards.LOAN_DASHBOARD_GRAIN)),
-        lambda: data.macro_context([UNEMPLOYMENT]),
-        data.complaint_facts,
-    )
-    builders = {
-        "executive": {
-            "executive_kpis": lambda: dashboards.executive_kpis(tallies),
-            "behavioral_indicators": lambda: dashboards.behavioral_indicators(tallies),
-            "unemployment_overlay": lambda: dashboards.unemployment_overlay(tallies, macro),
-        },
-        "segmentation": {
-            "income_grade_heatmap": lambda: dashboards.income_grade_heatmap(tallies),
-            "product_concentration": lambda: dashboards.product_concentration(tallies),
-            "rate_vs_risk": lambda: dashboards.rate_vs_risk(tallies),
-        },
-        "complaints": {
-            "complaints_latest_mom": lambda: dashboards.complaints_latest_mom(monthly),
-            "complaint_concentration": lambda: dashboards.complaint_concentration(by_product),
-            "complaint_intensity": lambda: dashboards.complaint_intensity(by_product),
-            "complaint_trend": lambda: dashboards.complaint_trend(monthly),
-        },
-    }
-
-    def refresh(dashboard: str, name: str) -> DataFrame:
-        stored = write_table(builders[dashboard][name](), location, name, file_format)
-        (counted,) = present_columns(stored, ("loan_count", "complaints_count"))
-        return stored.selectExpr(
-            f"{literal(name)} AS extract_name",
-            f"{literal(dashboard)} AS dashboard",
+    if analytics:
+        summaries = _from_facts(lambda spec: read_table(spark, analytics, spec.name, spec.layer_types))
+    else:
+        summaries = _from_inputs(Datasets(spark, source))
+
+    def totals(extract: _Extract) -> DataFrame:
+        (counted,) = present_columns(extract.rows, ("loan_count", "complaints_count"))
+        return extract.rows.selectExpr(
+            f"{literal(extract.name)} AS extract_name",
+            f"{literal(extract.dashboard)} AS dashboard",
             "count(*) AS row_count",
             f"coalesce(sum({counted}), 0) AS total_count",
         )
 
-    refreshes = (partial(refresh, dashboard, name) for dashboard in builders for name in builders[dashboard])
-    return union_all(run_concurrently(spark, *refreshes))
+    return union_all(map(totals, _write_extracts(summaries, output_folder(spark, extracts), file_format)))
+
+
+def executive_summary(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    report: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Refresh the dashboards from the warehouse alone, and save their key findings beside them.
+
+    The findings cover exposure, its concentration, complaints and what high risk goes with. The
+    source is opened only if the warehouse has never been loaded.
+    """
+    stored, location = loaded_warehouse(spark, source, warehouse, database), output_folder(spark, report)
+    extracts = _write_extracts(_from_facts(lambda spec: stored.table(spec.name)), location, PARQUET)
+    correlations = risk_correlations(stored.table(star.FACT_LOANS.name))
+    findings = dashboards.key_findings({extract.name: extract.rows for extract in extracts}, correlations)
+    return write_table(findings, location, "executive_summary")
 
 
 def executive_kpis(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,3 +135,52 @@ def complaint_intensity(spark: SparkSession, source: Source) -> DataFrame:
 def complaint_trend(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:
     """Long-term complaint volume with a trailing mean."""
     return dashboards.complaint_trend(Datasets(spark, source).fact_complaints_monthly(), months)
+
+
+def _from_inputs(data: Datasets) -> _Summaries:
+    tallies, macro, complaints = run_concurrently(
+        data.spark,
+        lambda: _at_dashboard_grain(data.banded_tallies()),
+        lambda: data.macro_context([UNEMPLOYMENT]),
+        data.complaint_facts,
+    )
+    return _Summaries(tallies, macro, *complaints)
+
+
+def _from_facts(read: Callable[[star.TableSpec], DataFrame]) -> _Summaries:
+    complaint_facts = (star.FACT_COMPLAINTS_MONTHLY, star.FACT_COMPLAINTS_BY_PRODUCT_MONTH)
+    specs = (star.FACT_LOANS, star.FACT_MACRO_MONTHLY, *complaint_facts)
+    loans, macro, *complaints = (declared_columns(read(spec), spec) for spec in specs)
+    return _Summaries(_at_dashboard_grain(loan_tallies(loans)), decimals_to_double(macro), *complaints)
+
+
+def _at_dashboard_grain(tallies: DataFrame) -> DataFrame:
+    return materialize(roll_up(tallies, *dashboards.LOAN_DASHBOARD_GRAIN))
+
+
+def _write_extracts(summaries: _Summaries, location: str, file_format: str) -> list[_Extract]:
+    tallies, macro, monthly, by_product = summaries
+    builders = {
+        "executive": {
+            "executive_kpis": lambda: dashboards.executive_kpis(tallies),
+            "behavioral_indicators": lambda: dashboards.behavioral_indicators(tallies),
+            "unemployment_overlay": lambda: dashboards.unemployment_overlay(tallies, macro),
+        },
+        "segmentation": {
+            "income_grade_heatmap": lambda: dashboards.income_grade_heatmap(tallies),
+            "product_concentration": lambda: dashboards.product_concentration(tallies),
+            "rate_vs_risk": lambda: dashboards.rate_vs_risk(tallies),
+        },
+        "complaints": {
+            "complaints_latest_mom": lambda: dashboards.complaints_latest_mom(monthly),
+            "complaint_concentration": lambda: dashboards.complaint_concentration(by_product),
+            "complaint_intensity": lambda: dashboards.complaint_intensity(by_product),
+            "complaint_trend": lambda: dashboards.complaint_trend(monthly),
+        },
+    }
+
+    def write(dashboard: str, name: str) -> _Extract:
+        return _Extract(name, dashboard, write_table(builders[dashboard][name](), location, name, file_format))
+
+    writes = (partial(write, dashboard, name) for dashboard in builders for name in builders[dashboard])
+    return run_concurrently(tallies.sparkSession, *writes)

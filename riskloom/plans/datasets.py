@@ -16,19 +16,26 @@ from riskloom.operators.complaints import (
     product_month_fact,
 )
 from riskloom.operators.conform import present_columns, require_columns, union_all
-from riskloom.operators.dimensions import build_dimension, month_union, with_calendar_parts
+from riskloom.operators.dimensions import (
+    build_dimension,
+    distinct_attribute_sets,
+    keyed_members,
+    month_union,
+    with_calendar_parts,
+)
 from riskloom.operators.loans import (
     MonthWindow,
     clean_loans,
     loan_month_window,
     require_dated_loan,
+    single_month_form,
     unsourced_columns,
     with_income_band,
     with_macro,
 )
 from riskloom.operators.measures import loan_tallies
 from riskloom.runtime.concurrency import map_concurrently, once, run_concurrently
-from riskloom.runtime.scratch import materialize
+from riskloom.runtime.scratch import materialize, materialize_as_table
 from riskloom.sources.inputs import FILE_ORDER, Source, read_input
 from riskloom.star_schema import DIM_BORROWER_SEGMENT, DIM_LOAN_PRODUCT, FACT_LOANS
 
@@ -43,11 +50,15 @@ class Datasets:
 
     Loans are never cached or shuffled. Cleaning is a cheap projection, so each table reads just
     the raw columns that it needs.
+
+    Args:
+        one_month_form: Read all issue months in the one form that most have, instead of each in its own.
     """
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    def __init__(self, spark: SparkSession, source: Source, one_month_form: bool = False) -> None:
         self.spark = spark
         self._source = source
+        self._one_month_form = one_month_form
 
     @once
     def _read(self, feed: Feed) -> DataFrame:
@@ -79,7 +90,8 @@ class Datasets:
     @once
     def loans(self) -> DataFrame:
         """Cleaned loans with every feature that depends on the loan alone."""
-        return clean_loans(self.numbered_loans())
+        loans = self.numbered_loans()
+        return clean_loans(loans, single_month_form(loans)) if self._one_month_form else clean_loans(loans)
 
     @once
     def banded_loans(self) -> DataFrame:
@@ -179,8 +191,36 @@ class Datasets:
             "fact_complaints_by_product_month": lambda: self.complaint_facts().by_product,
         }
 
+    def unbanded_fact_loans(self) -> DataFrame:
+        """The loan fact without its income band, and so without any scan in advance."""
+        loans = self.sourced(self.loans_with_macro())
+        return loans.select(*present_columns(loans, FACT_LOANS.columns))
+
     def analytics_tables(self) -> dict[str, DataFrame]:
         """The seven analytics tables by name. Any fault in the inputs is raised here."""
         self.validate()
         builders = self.table_builders()
         return dict(zip(builders, run_concurrently(self.spark, *builders.values())))
+
+
+class StagedDatasets(Datasets):
+    """For a job that writes every table: the loans are cleaned once into Parquet, and all else is taken from that."""
+
+    @once
+    def loans_processed(self) -> DataFrame:
+        banded, monthly = run_concurrently(self.spark, self.banded_loans, self.macro_context)
+        return materialize_as_table(self.sourced(with_macro(banded, monthly)))
+
+    @once
+    def _members(self) -> list[DataFrame]:
+        sets = (["issue_month_start"], DIM_BORROWER_SEGMENT.attributes, DIM_LOAN_PRODUCT.attributes)
+        return distinct_attribute_sets(self.loans_processed(), *sets)
+
+    def loan_months(self) -> DataFrame:
+        return self._members()[0].drop("first_row_id")
+
+    def dim_borrower_segment(self) -> DataFrame:
+        return keyed_members(self._members()[1], DIM_BORROWER_SEGMENT)
+
+    def dim_loan_product(self) -> DataFrame:
+        return keyed_members(self._members()[2], DIM_LOAN_PRODUCT)

@@ -14,9 +14,8 @@ from riskloom.feeds import COMPLAINTS, LOANS, MACRO_MEASURES
 from riskloom.functions.sqltext import literal
 from riskloom.operators.conform import add_missing_columns, present_columns, union_all
 from riskloom.operators.dimensions import with_dimension_key
-from riskloom.operators.profiling import missing_percentages
 from riskloom.operators.quality import macro_coverage, status_totals
-from riskloom.plans.datasets import Datasets
+from riskloom.plans.datasets import Datasets, StagedDatasets
 from riskloom.runtime.concurrency import run_concurrently
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source
@@ -54,13 +53,15 @@ def build_analytics_layers(
     processed: str | None = None,
     analytics: str | None = None,
     file_format: str = CSV,
+    typed_copy: str | None = None,
+    one_month_form: bool = False,
 ) -> DataFrame:
     """Turn the five raw inputs into three processed and seven analytics tables.
 
-    Nothing is written unless all inputs are usable. Returns each table's layer, its number of rows
-    and its first and last month.
+    Nothing is written unless all inputs are usable. How much macro context is missing is saved in
+    ``<analytics>/reports``. Returns each table's layer, its number of rows and its first and last month.
     """
-    data = Datasets(spark, source)
+    data = StagedDatasets(spark, source, one_month_form)
     data.validate()
     builders = {
         "processed": {
@@ -73,12 +74,15 @@ def build_analytics_layers(
     locations = {"processed": output_folder(spark, processed), "analytics": output_folder(spark, analytics)}
 
     def build(layer: str, name: str) -> DataFrame:
-        return _describe(write_table(builders[layer][name](), locations[layer], name, file_format), name, layer)
+        table = builders[layer][name]()
+        if typed_copy and layer == "analytics":
+            table = write_table(table, typed_copy, name)
+        return _describe(write_table(table, locations[layer], name, file_format), name, layer)
 
     *descriptions, _ = run_concurrently(
         spark,
         *(partial(build, layer, name) for layer in builders for name in builders[layer]),
-        lambda: _log_missing(macro_coverage(data.fact_macro_monthly(), data.loan_months())),
+        lambda: report_macro_coverage(data.fact_macro_monthly(), data.loan_months(), locations["analytics"]),
     )
     return union_all(descriptions)
 
@@ -118,9 +122,9 @@ def fact_loans(
     spark: SparkSession, source: Source, analytics: str | None = None, file_format: str = PARQUET
 ) -> DataFrame:
     """Build the denormalised loan fact that all risk reporting reads."""
-    stored = _store(Datasets(spark, source).fact_loans(), analytics, star.FACT_LOANS, file_format)
-    coverage = missing_percentages(stored, MACRO_MEASURES)
-    _log_missing(coverage.selectExpr(f"{literal(star.FACT_LOANS.name)} AS table_name", "*"))
+    data, location = Datasets(spark, source), output_folder(spark, analytics)
+    stored = _store(data.fact_loans(), location, star.FACT_LOANS, file_format)
+    report_macro_coverage(data.fact_macro_monthly(), data.loan_months(), location)
     return stored
 
 
@@ -204,6 +208,17 @@ def partitioned_fact_sink(spark: SparkSession, source: Source, output: str | Non
     return status_totals(add_missing_columns(loans, star.FACT_LOANS.layer_types))
 
 
+def report_macro_coverage(macro_monthly: DataFrame, loan_months: DataFrame, location: str) -> None:
+    """Log how much of each macro column is missing, per month and per loan, and save it under ``reports``.
+
+    A column that is missing throughout points to a failed alignment, and is logged as a warning.
+    """
+    coverage = write_table(macro_coverage(macro_monthly, loan_months), f"{location}/reports", "macro_coverage")
+    for row in coverage.collect():
+        level = logging.WARNING if row.n_missing == row.n_rows else logging.INFO
+        logger.log(level, "%s.%s: %s%% missing", row.table_name, row.column_name, row.missing_pct)
+
+
 def _store(table: DataFrame, location: str | None, spec: star.TableSpec, file_format: str) -> DataFrame:
     return write_table(table, output_folder(table.sparkSession, location), spec.name, file_format)
 
@@ -217,10 +232,3 @@ def _describe(table: DataFrame, name: str, layer: str) -> DataFrame:
         f"trunc(min({dated_by}), 'month') AS first_month",
         f"trunc(max({dated_by}), 'month') AS last_month",
     )
-
-
-def _log_missing(coverage: DataFrame) -> None:
-    """Log one line per macro column. One that is missing throughout points to a failed alignment."""
-    for row in coverage.collect():
-        level = logging.WARNING if row.n_missing == row.n_rows else logging.INFO
-        logger.log(level, "%s.%s: %s%% missing", row.table_name, row.column_name, row.missing_pct)

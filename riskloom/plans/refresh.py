@@ -41,12 +41,14 @@ def full_refresh(
     run = f"{location}/run-{run_id or fingerprint(spark, source, CORE_FEEDS)}-{file_format}"
     layers = {"processed": f"{run}/processed", "analytics": f"{run}/analytics"}
     target = Warehouse(spark, output_folder(spark, warehouse or f"{location}/warehouse"), database)
+    # CSV is for delivery only. The warehouse is loaded from Parquet, which needs no parsing.
+    typed_copy = f"{run}/typed" if file_format == CSV else None
 
     def build_layers() -> None:
-        build_analytics_layers(spark, source, **layers, file_format=file_format)
+        build_analytics_layers(spark, source, **layers, file_format=file_format, typed_copy=typed_copy)
 
     def stage_load() -> str:
-        return target.stage(read_analytics_layer(spark, layers["analytics"]))
+        return target.stage(read_analytics_layer(spark, typed_copy or layers["analytics"]))
 
     _run_stage(spark, f"{run}/stages/layers.json", build_layers)
     target.publish(_run_stage(spark, f"{run}/stages/load-{target.identity}.json", stage_load))

@@ -1,3 +1,5 @@
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +9,11 @@ from tests.books import write_odd_book
 from tests.support import duckdb_over, local_session, sample_folder
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return local_session(tmp_path_factory.mktemp("spark"))

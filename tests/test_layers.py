@@ -10,7 +10,7 @@ import pytest
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.feeds import COMPLAINT_HEADERS, CORE_FEEDS, MACRO_SERIES
 from riskloom.jobs import JOBS
-from riskloom.plans import dashboards, exploration, layers, macro, publishing
+from riskloom.plans import adhoc, dashboards, exploration, layers, macro, publishing
 from riskloom.sources.tables import read_table
 from riskloom.star_schema import TABLES
 from tests.books import sample_table, write_book
@@ -58,6 +58,8 @@ def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_bo
     assert_matches_sql(loaded, expected, crosscheck_sql("warehouse_load"))
     assert contents(downloads) == before
     assert caplog.text.count("% missing") == 6
+    coverage = spark.read.parquet(str(tmp_path / "a/reports/macro_coverage"))
+    assert_matches_sql(coverage, expected, crosscheck_sql("macro_join_coverage"))
     with next((tmp_path / "p/loans_processed").glob("*.csv")).open() as part:
         header = next(csv.reader(part))
     assert {"issue_month", "paid.total (`usd`)"} < set(header) and not any(name.endswith("_joint") for name in header)
@@ -164,3 +166,37 @@ def test_stored_extracts_equal_the_single_datasets(spark, odd_book, tmp_path):
     for row in dashboards.refresh_dashboard_extracts(spark, odd_book, str(tmp_path)).collect():
         stored = spark.read.parquet(str(tmp_path / row.extract_name))
         assert_matches_sql(stored, expected, crosscheck_sql(row.extract_name))
+
+
+def test_dashboards_and_sql_need_no_raw_input_beside_a_stored_layer(spark, odd_book, tmp_path):
+    expected, analytics = duckdb_over(odd_book), str(tmp_path / "analytics")
+    layers.build_analytics_layers(spark, odd_book, analytics=analytics)
+    assert_matches_sql(adhoc.run_sql(spark, {}, analytics=analytics), expected, crosscheck_sql("run_sql"))
+    for row in dashboards.refresh_dashboard_extracts(spark, {}, str(tmp_path), analytics=analytics).collect():
+        stored = spark.read.parquet(str(tmp_path / row.extract_name))
+        assert_matches_sql(stored, expected, crosscheck_sql(row.extract_name))
+
+
+@pytest.mark.parametrize(
+    ("name", "inputs"),
+    [("dim_borrower_segment", ["loans"]), ("fact_loans", ["loans", *(s.dataset for s in MACRO_SERIES)])],
+)
+def test_sql_opens_only_the_inputs_of_the_tables_that_it_names(spark, small_book, name, inputs):
+    result = adhoc.run_sql(spark, {feed: f"{small_book}/{feed}.parquet" for feed in inputs}, f"TABLE {name.upper()}")
+    assert_matches_sql(result, duckdb_over(small_book), crosscheck_sql(name))
+
+
+def test_all_issue_months_can_be_read_in_one_form(spark, tmp_path):
+    book = write_book(tmp_path, loans=[{"issue_month": month} for month in ("2018-01", "Feb-2019", "Mar-2019")])
+    summary = layers.build_analytics_layers(spark, book, file_format="parquet", one_month_form=True)
+    assert summary.where("table_name = 'fact_loans'").first()[2:] == (3, date(2019, 2, 1), date(2019, 3, 1))
+
+
+def test_the_loan_period_needs_a_readable_month(spark, tmp_path):
+    with pytest.raises(ValueError, match="readable"):
+        exploration.loan_period(spark, write_book(tmp_path, loans=[{"issue_month": "pending"}]))
+
+
+def test_an_empty_series_covers_none_of_the_loan_period(spark, tmp_path):
+    book = write_book(tmp_path, loans=[{"issue_month": "2018-01"}, {"issue_month": "2018-03"}], macro_cpi=[])
+    assert ("macro_cpi", 0, 0, 0, 3) in rows_of(macro.macro_period_coverage(spark, book))

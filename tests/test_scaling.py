@@ -6,11 +6,13 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.crosscheck import crosscheck_sql
+from riskloom.feeds import CORE_FEEDS
 from riskloom.jobs import JOBS
 from riskloom.operators.conform import null_missing
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import bloom_filter, lookup_join
 from riskloom.operators.quantiles import exact_quantiles, histogram_quantile, with_value_ranks
 from riskloom.operators.ranking import with_rank
 from riskloom.runtime.limits import BROADCAST_BYTES, RANKED_ROWS_PER_TASK
@@ -118,3 +120,25 @@ def test_loans_are_never_shuffled_for_a_join(spark, small_book, name):
 
 def test_a_filter_on_a_parsed_date_does_not_parse_it_again(spark, small_book):
     assert physical_plan(JOBS["late_complaint_arrivals"](spark, small_book)).count("RLIKE") == 1
+
+
+def test_a_bloom_filter_loses_no_wanted_row_and_passes_few_others(spark):
+    wanted = spark.range(0, 200_000, 10)
+    passed = {row.id for row in bloom_filter(spark.range(200_000), wanted, "id").collect()}
+    assert passed >= set(range(0, 200_000, 10)) and len(passed) < 20_100
+
+
+def test_repeated_ids_read_the_narratives_once(spark, small_book):
+    with session_settings(spark, NOTHING_IS_SMALL | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(JOBS["repeated_complaint_ids"](spark, small_book))
+    assert sum("complaint_narrative" in schema for schema in re.findall(r"ReadSchema: (.*)", plan)) == 1
+
+
+@pytest.mark.parametrize(("name", "passes"), [("explore_raw_data", 4), ("build_analytics_layers", 4), ("run_sql", 1)])
+def test_jobs_make_few_passes_over_the_loans(spark, small_book, name, passes):
+    rows_read, loans = spark.sparkContext.accumulator(0), spark.read.parquet(f"{small_book}/loans.parquet")
+    counted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    loans.where(counted()).createOrReplaceTempView("counted_loans")
+    source = {feed.name: f"{small_book}/{feed.name}.parquet" for feed in CORE_FEEDS} | {"loans": "table:counted_loans"}
+    JOBS[name](spark, source).collect()
+    assert 0 < rows_read.value <= passes * loans.count()
