@@ -147,6 +147,17 @@ def mix_drift(loans: DataFrame, attributes: Sequence[str] = MIX_ATTRIBUTES, floo
     )
 
 
+def band_summary(fact_loans: DataFrame) -> DataFrame:
+    """A loan fact by issue month, risk band and income band, unrounded, with the month's macro values."""
+    return fact_loans.groupBy("issue_month_start", "risk_band", "income_band").agg(
+        F.count("*").alias("loan_count"),
+        F.sum("behavioral_risk_flag").alias("flagged_loans"),
+        F.sum("loan_amount").alias("exposure"),
+        F.avg("interest_rate").alias("avg_interest_rate"),
+        *(F.max(measure).alias(measure) for measure in MACRO_MEASURES),
+    )
+
+
 def risk_correlations(loans: DataFrame) -> DataFrame:
     """How being high-risk correlates with the behavioural flag and with each macro value of a loan."""
     rows = [

@@ -1,13 +1,20 @@
 """Jobs that check and load delivered CSV files, from a folder or from a table of file bodies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.feeds import COMPLAINT_FILES, COMPLAINTS, LOAN_FILES, LOANS, Feed
-from riskloom.operators import deliveries
+from riskloom.operators import deliveries, inference
+from riskloom.operators.loans import loan_month_window, with_income_band, with_macro
+from riskloom.operators.macro import macro_monthly
+from riskloom.operators.portfolio import band_summary
 from riskloom.operators.profiling import by_dataset
-from riskloom.runtime.scratch import output_folder
+from riskloom.plans.datasets import Datasets
+from riskloom.plans.layers import report_macro_coverage
+from riskloom.runtime.scratch import materialize, materialize_as_table, output_folder
 from riskloom.sources.inputs import Source, read_delivered_records
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import save_table, write_table
+from riskloom.star_schema import FACT_LOANS, FACT_MACRO_MONTHLY
 
 _CONTENT = {LOAN_FILES: LOANS, COMPLAINT_FILES: COMPLAINTS}
 
@@ -25,6 +32,40 @@ def validate_raw_files(spark: SparkSession, source: Source, report: str | None =
     return saved.drop("file_name", "absent_names", "unknown_names")
 
 
+def infer_file_schemas(spark: SparkSession, source: Source, report: str | None = None) -> DataFrame:
+    """Infer the type of every column of every delivered file, and show where deliveries disagree.
+
+    Undeclared columns are included, and numeric ones get their minimum, mean and maximum.
+    """
+    columns = {
+        files.name: inference.file_columns(read_delivered_records(spark, source, files, content))
+        for files, content in _CONTENT.items()
+    }
+    compared = inference.with_type_counts(materialize_as_table(by_dataset(columns)))
+    return write_table(compared, output_folder(spark, report), "file_schemas")
+
+
+def loan_book_from_files(
+    spark: SparkSession, source: Source, analytics: str | None = None, macro: str | None = None
+) -> DataFrame:
+    """Turn delivered loan files into the loan fact and the macro fact, and summarise the book by band.
+
+    Each file's months are read in one form, while income quartiles span all files. What is rejected
+    goes to ``loan_quarantine``, and the missing macro percentages to ``reports``. Nothing is
+    written if an input is absent or no issue month is readable.
+    """
+    observed, location = Datasets(spark, macro or source).observations(), output_folder(spark, analytics)
+    records = materialize_as_table(deliveries.for_storage(_classified(spark, source, LOAN_FILES), LOANS))
+    loans = deliveries.clean_delivered_loans(records.where(F.col("outcome") == deliveries.ACCEPTED))
+    months = materialize(loans.groupBy("issue_month_start").agg(F.count("*").alias("loan_count")))
+    monthly = write_table(macro_monthly(observed, loan_month_window(months)), location, FACT_MACRO_MONTHLY.name)
+    fact = with_macro(with_income_band(loans), monthly).select(*FACT_LOANS.columns)
+    rejected = records.where(F.col("outcome") == deliveries.REJECTED).drop("outcome", *LOANS.columns)
+    save_table(rejected, location, "loan_quarantine")
+    report_macro_coverage(monthly, months, location)
+    return band_summary(write_table(fact, location, FACT_LOANS.name))
+
+
 def ingest_loan_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Read loan files with differing headers into one typed table.
 
