@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_index
 from riskloom.functions.numbers import correlation
-from riskloom.operators.complaints import counted_complaints
+from riskloom.operators.complaints import complaint_counts, counted_complaints, product_month_fact, with_month_received
 from riskloom.operators.conform import drop_undated, label_unknown
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.measures import roll_up, unrounded
+from riskloom.operators.ranking import with_rank
 
 SPIKE_FACTOR = 1.5
 BASELINE_MONTHS = 6
+SPIKE_ATTRIBUTES = ("company", "issue", "sub_product", "state")
 
 
 def with_spikes(by_product: DataFrame, factor: float = SPIKE_FACTOR, months: int = BASELINE_MONTHS) -> DataFrame:
@@ -18,10 +21,46 @@ def with_spikes(by_product: DataFrame, factor: float = SPIKE_FACTOR, months: int
 
     Absent months are skipped, not taken as 0. The comparison is made in exact arithmetic.
     """
+    return _with_history(by_product, factor, months).drop("earlier", "n_earlier")
+
+
+def spike_drivers(complaints: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Divide each spike's excess over its baseline among the labels of each of ``SPIKE_ATTRIBUTES``."""
+    spikes = _with_history(product_month_fact(complaint_counts(complaints)), factor, BASELINE_MONTHS).where("is_spike")
+    spike = "struct(month_start AS month, n_earlier, complaints_count * n_earlier - earlier AS excess) AS spike"
+    bearing_on = (
+        spikes.selectExpr("product", spike, f"explode(sequence(0, {BASELINE_MONTHS})) AS age")
+        .groupBy("product", F.expr("add_months(spike.month, -age) AS month_start"))
+        .agg(F.collect_list("spike").alias("spikes"))
+    )
+    counted = label_unknown(with_month_received(counted_complaints(complaints, "product")), *SPIKE_ATTRIBUTES)
+    cells = counted.unpivot(["month_start", "product"], list(SPIKE_ATTRIBUTES), "attribute_name", "label")
+    labels = (
+        lookup_join(cells.groupBy(*cells.columns).count(), bearing_on, ["product", "month_start"], "inner")
+        .withColumn("spike", F.explode("spikes"))
+        .groupBy("spike", "product", "attribute_name", "label")
+        .agg(
+            F.expr("sum(IF(month_start = spike.month, count, 0)) AS complaints_count"),
+            F.expr("sum(IF(month_start = spike.month, 0, count)) AS earlier"),
+        )
+        .selectExpr("*", "spike.month AS month_start", "complaints_count * spike.n_earlier - earlier AS excess")
+    )
+    keys = ("month_start", "product", "attribute_name")
+    return with_rank(labels, "excess", descending=True, within=keys).selectExpr(
+        *keys,
+        "label",
+        "complaints_count",
+        "earlier / spike.n_earlier AS baseline",
+        "excess / spike.excess AS excess_share",
+        "int(rank) AS driver_rank",
+    )
+
+
+def _with_history(by_product: DataFrame, factor: float, months: int) -> DataFrame:
     before = Window.partitionBy("product").orderBy(month_index("month_start")).rangeBetween(-months, -1)
     history = {"earlier": F.sum("complaints_count").over(before), "n_earlier": F.count("*").over(before)}
     return by_product.withColumns(history).selectExpr(
-        *by_product.columns,
+        "*",
         "try_divide(earlier, n_earlier) AS baseline",
         f"(complaints_count * n_earlier > {factor}BD * earlier) IS TRUE AS is_spike",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.feeds import PRODUCT_CROSSWALK
 from riskloom.functions.risk import FIXED_INCOME_BANDS
-from riskloom.operators import complaint_analysis, early_warning, portfolio
+from riskloom.operators import complaint_analysis, early_warning, pockets, portfolio, runoff
 from riskloom.operators.conform import drop_undated
 from riskloom.operators.loans import with_income_band
 from riskloom.operators.measures import roll_up
@@ -30,6 +30,16 @@ def high_risk_segment_pareto(spark: SparkSession, source: Source) -> DataFrame:
     return portfolio.high_risk_segment_pareto(Datasets(spark, source).banded_tallies())
 
 
+def high_risk_pockets(spark: SparkSession, source: Source, min_lift: float = 1.5) -> DataFrame:
+    """Sizeable combinations of attributes where high-risk loans cluster, as candidates for underwriting rules."""
+    return pockets.high_risk_pockets(Datasets(spark, source).banded_loans(), min_lift)
+
+
+def scheduled_exposure_runoff(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of the book is owed in every month, past and future, if all loans repay on schedule."""
+    return runoff.exposure_runoff(Datasets(spark, source).loans())
+
+
 def vintage_trouble_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Whether risk bands and the behavioural flag foretell late payment and default, by year of issue."""
     return portfolio.vintage_trouble_rates(Datasets(spark, source).loans())
@@ -52,6 +62,11 @@ def lending_growth(spark: SparkSession, source: Source) -> DataFrame:
     return with_month_on_month(dated, "loan_count", ["risk_band"])
 
 
+def complaint_spike_drivers(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain each complaint spike: which companies, issues, sub-products and states supplied the excess."""
+    return early_warning.spike_drivers(Datasets(spark, source).complaints())
+
+
 def product_complaint_change(spark: SparkSession, source: Source) -> DataFrame:
     """How each product's complaints change from month to month, to trace a jump in the total."""
     by_product = Datasets(spark, source).fact_complaints_by_product_month()

@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.jobs import JOBS
-from riskloom.plans import analysis, dashboards
+from riskloom.plans import analysis, dashboards, exploration
 from tests.books import TABLE_NAMES, write_book
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
@@ -94,6 +94,131 @@ def test_the_trailing_mean_includes_zeros_and_skips_absent_months(spark, tmp_pat
     assert [row[1:] for row in rows_of(trend)] == [(6, 1, 6), (0, 2, 3), (2, 2, 1)]
 
 
+def test_every_level_of_the_cube_counts_each_loan_once(spark, tmp_path):
+    loans = lent("2020-01", state="OH") + lent("2021-01", state="OH", grade="A") + lent(None, loan_amount=None)
+    cube = analysis.risk_cube(spark, write_book(tmp_path, loans=loans))
+    assert rows_of(cube.groupBy("rolled_up").sum("loan_count")) == [(level, 3) for level in range(16)]
+    assert rows_of(cube.where("rolled_up = 14").select(cube.columns[4:])) == [
+        ("OH", 2, 200.0, 100.0, 0.5),
+        ("Unknown", 1, None, None, 1.0),
+    ]
+
+
+def test_sensitivity_weighs_months_equally(spark, tmp_path):
+    loans = lent("2020-01", 5, grade="A") + lent("2020-02") + lent("2020-02", grade="A") + lent("2020-03")
+    rates = [{"observation_date": f"2020-0{month}-01", "unrate": 2.0 + 2 * month} for month in (1, 2, 3)]
+    book = write_book(tmp_path, loans=loans, macro_unrate=rates, macro_cpi=[], macro_dff=[])
+    assert_same_rows(
+        analysis.macro_sensitivity(spark, book).drop("loan_purpose").collect(),
+        [
+            ("unemployment_rate", 3, 0.25, -1.0, 1.0),
+            ("cpi_inflation_proxy", 0, None, None, None),
+            ("fed_funds_rate_avg", 0, None, None, None),
+        ],
+    )
+
+
+def test_complaints_are_paired_with_the_loans_of_later_months(spark, tmp_path):
+    complaints = filed("2020-01-01") + filed("2020-02-01", 3) + filed("2020-03-01")
+    grades = {"2020-02": "A", "2020-03": "D", "2020-04": "A"}
+    loans = [row for month, grade in grades.items() for row in lent(month, grade=grade, loan_purpose="car")]
+    links = [{"product": "Card", "loan_purpose": "car"}]
+    book = write_book(tmp_path, complaints=complaints, loans=loans, product_crosswalk=links)
+    expected = [(0, 2, -1.0), (1, 3, 1.0), (2, 2, -1.0), (3, 1, None), (4, 0, None), (5, 0, None), (6, 0, None)]
+    assert_same_rows(analysis.complaint_lead_lag(spark, book).drop("product").collect(), expected)
+
+
+def test_the_scorecard_keeps_states_with_only_loans_or_only_complaints(spark, tmp_path):
+    loans = lent("2020-01", state="OH") + lent("2020-12", 3, state="OH", grade="B") + lent("2021-01") + lent(None)
+    complaints = filed("2020-05-01", 2, state="OH") + filed("2020-05-01", state="TX") + filed("soon", state="OH")
+    book = write_book(tmp_path, loans=loans, complaints=complaints)
+    assert rows_of(analysis.state_stress_scorecard(spark, book)) == [
+        ("OH", 2020, 4, 400.0, 0.25, 2, 500.0),
+        ("TX", 2020, 0, None, None, 1, None),
+        ("Unknown", 2021, 1, 100.0, 1.0, 0, 0.0),
+    ]
+
+
+def test_top_companies_break_ties_by_name_and_share_with_all(spark, tmp_path):
+    complaints = [row for name in "aJIHGFEDCBAZZZZZ" for row in filed("2020-01-01", company=name)]
+    top = analysis.top_companies_by_product(spark, write_book(tmp_path, complaints=complaints))
+    others = [(place, name, 1, 1 / 16) for place, name in enumerate("ABCDEFGHI", start=2)]
+    assert [row[2:] for row in rows_of(top)] == [(1, "Z", 5, 5 / 16), *others]
+
+
+def test_trouble_rates_leave_out_unknown_statuses(spark, tmp_path):
+    statuses = {"Late": 10.0, "Default": None, "late": 20.0, "Current": 40.0, None: 80.0}
+    loans = [row for status, owed in statuses.items() for row in lent("2020-01", loan_status=status, balance=owed)]
+    book = write_book(tmp_path, loans=loans + lent("2020-02", months_since_90d_late=23.0))
+    assert rows_of(analysis.vintage_trouble_rates(spark, book)) == [
+        (2020, "High", 0, 5, 4, 2, 0.5, 10.0),
+        (2020, "High", 1, 1, 0, 0, None, 0.0),
+    ]
+
+
+def test_cleaning_tells_missing_values_from_invalid_ones(spark, tmp_path):
+    loans = lent("2020-01", 2, interest_rate=100.0) + lent("NA", grade=" g ", loan_amount=0.0) + lent("soon", grade="H")
+    assert [row[1:] for row in rows_of(exploration.cleaning_impact(spark, write_book(tmp_path, loans=loans)))] == [
+        ("annual_income", 4, 4, 0, 0.0),
+        ("grade", 4, 0, 1, 0.75),
+        ("interest_rate", 4, 2, 0, 0.5),
+        ("issue_month", 4, 1, 1, 0.5),
+        ("loan_amount", 4, 0, 1, 0.75),
+    ]
+
+
+def test_reconciliation_accounts_for_every_row_that_is_not_reported(spark, tmp_path):
+    loans = lent("2020-01", 2) + lent("2020-01", grade="overlong") + lent(None)
+    faults = ({}, {"complaint_id": None}, {"product": None}, {"product": "x" * 101})
+    complaints = [row for fault in faults for row in filed("2020-01-09", **fault)] + filed("soon")
+    book = write_book(tmp_path, loans=loans, complaints=complaints)
+    assert rows_of(exploration.layer_reconciliation(spark, book)) == [
+        (date(2020, 1, 1), 3, 2, 4, 1, 1, 3, 1),
+        (None, 1, 1, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_a_spike_is_divided_among_labels_that_rose_and_fell(spark, tmp_path):
+    before = filed("2020-01-01", 2) + filed("2020-01-01", 2, company="B") + filed("2020-03-01", complaint_id=None)
+    spike = filed("2020-04-01", 4) + filed("2020-04-01", 3, company=None)
+    parts = analysis.complaint_spike_drivers(spark, write_book(tmp_path, complaints=before + spike))
+    assert [row[3:] for row in rows_of(parts.where("attribute_name = 'company'"))] == [
+        ("A", 4, 1.0, 0.6, 1),
+        ("B", 0, 1.0, -0.2, 3),
+        ("Unknown", 3, 0.0, 0.6, 1),
+    ]
+
+
+def test_a_pocket_must_be_riskier_than_every_wider_one(spark, tmp_path):
+    loans = (
+        lent(None, 30, state="OH", loan_purpose="car")
+        + lent(None, 30, state="OH", grade="A")
+        + lent(None, 29, state="TX")
+        + lent(None, 88, loan_purpose="car", grade="A")
+    )
+    found = analysis.high_risk_pockets(spark, write_book(tmp_path, loans=loans))
+    pockets = found.select("state", "loan_purpose", "behavioral_risk_flag", "loan_count", "lift", "high_risk_exposure")
+    assert_same_rows(pockets.collect(), [("OH", None, None, 60, 1.5, 3000.0), ("OH", "car", None, 30, 3.0, 3000.0)])
+
+
+def test_equal_payments_are_split_into_interest_and_principal(spark, tmp_path):
+    loans = lent("2020-12", term=" 2 MONTHS", loan_amount=201.0, interest_rate=12.0)
+    loans += [row for term in ("1", "0", "1 month", "1000") for row in lent("2021-01", term=term, interest_rate=0.0)]
+    assert_same_rows(
+        analysis.scheduled_exposure_runoff(spark, write_book(tmp_path, loans=loans)).drop("risk_band").collect(),
+        [
+            (date(2020, 12, 1), 1, 201.0, 0.0, 0.0, 201.0),
+            (date(2021, 1, 1), 2, 100.0, 100.0, 2.01, 201.0),
+            (date(2021, 2, 1), 0, 0.0, 201.0, 1.01, 0.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("job", ["high_risk_pockets", "scheduled_exposure_runoff", "complaint_spike_drivers"])
+def test_searches_find_nothing_in_empty_inputs(spark, tmp_path, job):
+    assert not JOBS[job](spark, write_book(tmp_path, loans=[], complaints=[])).collect()
+
+
 @pytest.mark.parametrize(
     "job",
     ["executive_kpis", "risk_driver_correlation", "macro_diagnostics", "numeric_summary", "date_column_candidates"],
