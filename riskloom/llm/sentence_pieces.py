@@ -28,9 +28,13 @@ type ModelPath = str | os.PathLike | None
 
 _SPACE_MARK = "▁"
 _WORD = re.compile(f"{_SPACE_MARK}*+[^{_SPACE_MARK}]+|{_SPACE_MARK}+")
-_STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _WORDS_PER_CHECK = 100
 
+# A control id reads as nothing, but parts the bytes around it. While decoding it is the byte 0xFF,
+# which UTF-8 never uses; the piece for that byte reads as 0xFE, which is just as invalid.
+_CONTROL = b"\xff"
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\N{REPLACEMENT CHARACTER}") | {0xDCFF: None}
+
 
 def encode_pieces(
     docs: DataFrame, model: ModelPath = None, *, decode: bool = False, check_whole_texts: bool = False
@@ -110,10 +114,12 @@ class PieceCodec:
         self._unchecked: list[str] = []
 
         # What each piece reads as at the start of a text, and then what it reads as further on.
-        opening = [bytes([byte_values[n]]) if n in byte_values else library.decode([n]) for n in range(len(pieces))]
+        self._speaks = np.array([not library.is_control(n) for n in range(len(pieces))])
+        opening = [library.decode([n]) if speaks else _CONTROL for n, speaks in enumerate(self._speaks)]
+        for n, value in byte_values.items():
+            opening[n] = bytes([min(value, 0xFE)])
         inner = [piece.replace(_SPACE_MARK, " ") if piece in normal else alone for piece, alone in zip(pieces, opening)]
         self._surfaces = pa.array(opening + inner, pa.large_binary())
-        self._speaks = np.array([not library.is_control(n) for n in range(len(pieces))])
 
     def encode_batch(self, texts: list[str], check_whole_texts: bool = False) -> pa.Array:
         """The ids of each text. Raises ``ValueError`` if the library encodes differently."""
@@ -171,7 +177,7 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
+        return data.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
 
 def _codec_udf(

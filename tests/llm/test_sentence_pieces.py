@@ -4,7 +4,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -48,14 +48,15 @@ def test_odd_rows_match_the_library(spark, library):
     assert_clashes_survive(found)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.text() | st.text(" \nthe▁ing1"), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_the_library(model, library, texts):
     assert piece_codec(model).encode_batch(texts).to_pylist() == [library.encode(text) for text in texts]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705), max_size=8), min_size=1))
+@example([[3 + 0xD7, 1, 3 + 0xA8], [3 + 0xD7, 3 + 0xA8, 3 + 0xFF]])
 def test_any_ids_are_decoded_as_by_the_library(model, library, lists):
     decoded = piece_codec(model).decode_batch(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
