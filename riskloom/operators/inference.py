@@ -12,8 +12,9 @@ from riskloom.functions.sqltext import ident
 from riskloom.operators.conform import where_derived
 from riskloom.operators.joins import lookup_join
 
-# The first type that fits. Whole numbers and truth values have no way to be missing.
-_TYPE = """CASE WHEN n_values + n_missing = 0 THEN 'string'
+# The first type that fits. Whole numbers and truth values have no way to be missing, and whole numbers
+# beyond 64 bits stay text so that no digit is lost.
+_TYPE = """CASE WHEN n_values + n_missing = 0 OR (n_whole = n_values AND n_long < n_values) THEN 'string'
                 WHEN n_missing = 0 AND n_whole = n_values THEN 'bigint'
                 WHEN n_numbers = n_values THEN 'double'
                 WHEN n_missing = 0 AND n_truths = n_values THEN 'boolean'
@@ -51,13 +52,15 @@ def _profile(cells: DataFrame, *keys: str) -> DataFrame:
     """Summarise ``text``, null where missing. A row that is no cell only makes its group appear."""
     numeric = "inferred_type IN ('bigint', 'double')"
     return (
-        cells.withColumn("number", parse_number("text"))
+        cells.withColumn("number", F.when(~F.col("text").rlike(r"[\t-\r]"), parse_number("text")))
+        .withColumn("whole", F.expr("number IS NOT NULL AND text NOT RLIKE '[.eE]'"))
         .groupBy(*keys)
         .agg(
             F.expr("count(text) AS n_values"),
             F.expr("count_if(is_cell AND text IS NULL) AS n_missing"),
             F.expr("count(number) AS n_numbers"),
-            F.expr("count_if(number IS NOT NULL AND text NOT RLIKE '[.eE]' AND abs(number) <= pow(2, 63)) AS n_whole"),
+            F.expr("count_if(whole) AS n_whole"),
+            F.expr("count(IF(whole, try_cast(text AS BIGINT), NULL)) AS n_long"),
             F.expr(r"count_if(text RLIKE r'(?i)\A(true|false)\z') AS n_truths"),
             F.expr("struct(min(number) AS min, avg(number) AS mean, max(number) AS max) AS range"),
         )

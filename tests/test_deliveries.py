@@ -56,6 +56,7 @@ def test_no_loan_book_is_written_without_a_readable_month(spark, tmp_path):
 
 def test_types_are_inferred_per_file_and_disagreements_counted(spark, tmp_path):
     bodies = ("n,x,flag,gap\n1, -2.5e1 ,TRUE,NA\n+3,5,false\n9,9,9,9,surplus\n", 'n,flag\n"4",true\nnull,\n', "n\n", "")
+    bodies += ("tabbed,huge\n1\t,99999999999999999999\n",)
     book = write_book(tmp_path, loan_files=[{"body": body} for body in bodies], complaint_files=[])
     assert_same_rows(
         ingestion.infer_file_schemas(spark, book).drop("dataset").collect(),
@@ -67,5 +68,7 @@ def test_types_are_inferred_per_file_and_disagreements_counted(spark, tmp_path):
             (2, "n", "double", 1, 1, 4.0, 4.0, 4.0, 2),
             (2, "flag", "string", 1, 1, None, None, None, 2),
             (3, "n", "string", 0, 0, None, None, None, 2),
+            (5, "tabbed", "string", 1, 0, None, None, None, 1),
+            (5, "huge", "string", 1, 0, None, None, None, 1),
         ],
     )
