@@ -67,7 +67,8 @@ def read_deliveries(
 
     def records(batch: DataFrame) -> DataFrame:
         empty = explode_bodies(delivered_files(spark, location.address).empty_files(), headers)
-        paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        # Spark lists a batch's files more than once if one has a wildcard character in its name.
+        paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in sorted(set(batch.collect()))]
         return empty.unionByName(delivered_files(spark, location.address, paths).records(headers)) if paths else empty
 
     listing = _reader(spark, pace).format("binaryFile").schema(_FILE_LISTING)
