@@ -64,6 +64,7 @@ def fit_themes(texts: DataFrame, themes: int = 8, max_word_share: float = _MAX_W
         k=themes,
         maxIter=_STEPS,
         topicConcentration=_SLOT_PRIOR,
+        optimizeDocConcentration=False,
         subsamplingRate=1.0,
         learningOffset=0.01,
         learningDecay=0.01,
