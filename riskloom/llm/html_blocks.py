@@ -29,7 +29,8 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words by which a class, id or role commonly marks furniture.
+# Words by which a class, id or role commonly marks the content, and furniture.
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
@@ -90,7 +91,7 @@ class _BlockReader(HTMLParser):
             while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
                 self.handle_endtag(self._open[-1].block_tag)
         if tag not in _VOID_TAGS:
-            self._open.append(_element(tag, {name: value or "" for name, value in attrs}, self._open[-1]))
+            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,26 +126,26 @@ class _BlockReader(HTMLParser):
         self._parts.append(" ")
         self._after_break = True
 
-
-def _element(tag: str, attrs: dict[str, str], parent: _Element) -> _Element:
-    hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
-    unread = parent.unread or hidden or tag in _UNREAD_TAGS
-    linked = parent.linked or (tag == "a" and "href" in attrs)
-    if tag in _BLOCK_TAGS:
-        return _Element(tag, tag, _region(tag, attrs, parent.region), linked, unread)
-    return _Element(tag, parent.block_tag, parent.region, linked, unread)
-
-
-def _region(tag: str, attrs: dict[str, str], around: str) -> str:
-    if tag == "main" or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
-        return CONTENT
-    if tag in _FURNITURE_TAGS or (tag == "header" and around != CONTENT):
-        return FURNITURE
-    if attrs and tag not in ("html", "body") and _is_named_furniture(attrs):
-        return FURNITURE
-    return CONTENT if tag == "article" and around != FURNITURE else around
-
-
-def _is_named_furniture(attrs: dict[str, str]) -> bool:
+    def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
+        parent = self._open[-1]
+        hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
+        unread = parent.unread or hidden or tag in _UNREAD_TAGS
+        linked = parent.linked or (tag == "a" and "href" in attrs)
+        if tag in _BLOCK_TAGS:
+            return _Element(tag, tag, self._region(tag, attrs), linked, unread)
+        return _Element(tag, parent.block_tag, parent.region, linked, unread)
+
+    def _region(self, tag: str, attrs: dict[str, str]) -> str:
+        """Comments and teasers are marked as articles too, so only ``main`` overrules furniture around it."""
+        if tag == "main" or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
+            return CONTENT
+        around, names = self._open[-1].region, set() if tag in ("html", "body") else _name_words(attrs)
+        heads_the_page = tag == "header" and not (self._open_tags["article"] or self._open_tags["main"])
+        if around == FURNITURE or tag in _FURNITURE_TAGS or heads_the_page or names & _FURNITURE_NAMES:
+            return FURNITURE
+        return CONTENT if tag == "article" or (names & _CONTENT_NAMES and tag not in _PROSE_TAGS) else around
+
+
+def _name_words(attrs: dict[str, str]) -> set[str]:
     names = _LAYOUT_NAME.sub("", " ".join(attrs.get(name, "") for name in ("class", "id", "role")))
-    return any(word.lower() in _FURNITURE_NAMES for word in _NAME_WORD.findall(names))
+    return {word.lower() for word in _NAME_WORD.findall(names)}

@@ -43,7 +43,7 @@ class BlockRules:
         max_link_density: A block with a larger share of its characters in links is bad.
         short_chars: A block with fewer characters is ambiguous.
         good_chars, good_stop_density: A block that reaches both is good.
-        min_stop_density: Any other block with a smaller share of stop words is bad.
+        min_stop_density: Any other block with a smaller share of stop words is bad, unless marked as prose.
     """
 
     max_link_density: float = 0.5
@@ -93,11 +93,12 @@ def _first_pass(block: Column, rules: BlockRules) -> Column:
     words = F.split(F.lower(block["text"]), " ")
     stop_words = F.size(F.filter(words, lambda word: F.btrim(word, F.lit(".,;:!?")).isin(*sorted(rules.stop_words))))
     stop_density = stop_words / (chars - F.char_length(F.replace(block["text"], F.lit(" "))) + 1)
+    marked = block["prose"] | _in_content(block)
     return (
         F.when((block["region"] == FURNITURE) | (block["link_chars"] > rules.max_link_density * chars), _BAD)
-        .when(chars < rules.short_chars, F.when(block["prose"] | _in_content(block), _LIKELY).otherwise(_SHORT))
+        .when(chars < rules.short_chars, F.when(marked, _LIKELY).otherwise(_SHORT))
         .when((chars >= rules.good_chars) & (stop_density >= rules.good_stop_density), _GOOD)
-        .when(_in_content(block) | (stop_density >= rules.min_stop_density), _LIKELY)
+        .when(marked | (stop_density >= rules.min_stop_density), _LIKELY)
         .otherwise(_BAD)
     )
 
@@ -109,7 +110,7 @@ def _declares_article(blocks: Column) -> Column:
         return F.aggregate(F.filter(blocks, condition), F.lit(0), lambda total, block: total + F.length(block["text"]))
 
     inside = chars(lambda block: _in_content(block) & (block["label"] != _BAD))
-    outside = chars(lambda block: ~_in_content(block) & block["prose"] & (block["label"] == _GOOD))
+    outside = chars(lambda block: ~_in_content(block) & (block["label"] == _GOOD))
     return (inside > 0) & (4 * inside >= outside)
 
 

@@ -40,6 +40,11 @@ PAGES = {
             <p>End.{MENU}</article><div>Next</div>""",
         f"Title\n{TERSE}\nEnd.",
     ),
+    "named content": (
+        f"<div id=main><header>Site</header><div class=post-body>{TERSE}</div><div class=comment-content>{GOOD}",
+        TERSE,
+    ),
+    "terse paragraph": (f"<p>{GOOD}<p>{TERSE}{MENU}<p>{TERSE}", f"{GOOD}\n{TERSE}"),
     "teasers": (f"<p>{GOOD}</p>{MENU}<article>Read on</article>{MENU}", GOOD),
     "page in a form": (f"<form>{MENU}<main>Hello</main></form>", "Hello"),
     "references and space": (
