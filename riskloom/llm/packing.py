@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import offsets_of, ship_library, sliced_udf, values_of
+from riskloom.llm.batches import offsets_of, ship_library, sliced_udf
 from riskloom.llm.columns import Carried, row_hash, whole_text, with_fields
 from riskloom.llm.vocabularies import BYTE_PAIR_FILE, ID_BYTES, byte_pairs, pack_ids, read_vocabulary
 from riskloom.runtime.scratch import materialize_as_table
@@ -178,8 +178,4 @@ def _count(ids: Column) -> Column:
 def _encoder(table: DataFrame, tokenizer: TokenizerPath) -> Callable[[Column], Column]:
     spark = table.sparkSession
     shared = spark.sparkContext.broadcast(read_vocabulary(tokenizer, BYTE_PAIR_FILE))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(byte_pairs(shared.value).encode, values_of(texts))), pa.binary())
-
-    return sliced_udf(spark, encode, "binary")
+    return sliced_udf(spark, lambda texts: byte_pairs(shared.value).encode_batch(texts), "binary")

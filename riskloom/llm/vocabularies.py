@@ -5,19 +5,23 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from riskloom.llm.batches import from_raw, raw, values_of
+
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 # Ids are packed as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-# A worker remembers the ids of at most so many chunks, of at most so many characters.
-_REMEMBERED_CHUNKS = 600_000
+# Longer chunks hardly ever recur, so their ids are not remembered.
 _REMEMBERED_LENGTH = 64
 
 # The characters with the Unicode property White_Space, the letters of Latin-1, and common punctuation.
@@ -49,15 +53,17 @@ def pack_ids(ids: Iterable[int]) -> bytes:
 class ChunkMemory(dict[str, bytes]):
     """The packed ids of chunks of text, each encoded when it is first looked up.
 
-    When full it forgets the newer half, because the words that are met first are the frequent ones.
+    A chunk takes about 150 bytes. At its ``capacity`` the memory forgets the newer half, because the
+    words that are met first are the frequent ones.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
+    def __init__(self, encode: Callable[[str], bytes], capacity: int) -> None:
         super().__init__()
         self._encode = encode
+        self._capacity = capacity
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= _REMEMBERED_CHUNKS:
+        if len(self) >= self._capacity:
             for _ in range(len(self) // 2):
                 self.popitem()
         ids = self._encode(chunk)
@@ -65,6 +71,15 @@ class ChunkMemory(dict[str, bytes]):
             self[chunk] = ids
         return ids
 
+    def encode_texts(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The packed ids of texts in UTF-8, given before which bytes to cut. Python sees only distinct chunks."""
+        cuts[offsets] = True
+        starts = np.flatnonzero(cuts)
+        chunks = from_raw(data, starts).view(pa.string()).dictionary_encode()
+        distinct = pa.array(list(map(self.__getitem__, values_of(chunks.dictionary))), pa.large_binary())
+        ids, id_offsets = raw(distinct.take(chunks.indices))
+        return from_raw(ids, id_offsets[np.searchsorted(starts, offsets)])
+
 
 class BytePairs:
     """A tokenizer of the ``tokenizers`` library, applied to chunks whose ids do not depend on their context."""
@@ -75,7 +90,7 @@ class BytePairs:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._splits = _is_plain_byte_level(json.loads(definition))
-        self._memory = ChunkMemory(self._encode)
+        self._memory = ChunkMemory(self._encode, capacity=340_000)
 
     def chunks(self, text: str) -> list[str]:
         """Runs of pre-tokens, mostly single ones. For another kind of tokenizer the whole text is one chunk."""
@@ -85,9 +100,11 @@ class BytePairs:
         """The packed ids of each chunk."""
         return map(self._memory.__getitem__, chunks)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids that the library gives for the whole text, without added special tokens."""
-        return b"".join(self.encode_chunks(self.chunks(text)))
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The packed ids that the library gives for each whole text, without added special tokens."""
+        data, offsets = raw(texts)
+        cuts = _certain_cuts(data) if self._splits else np.zeros(len(data) + 1, bool)
+        return self._memory.encode_texts(data, offsets, cuts)
 
     def _encode(self, chunk: str) -> bytes:
         """A plain word goes straight to the library's merges, which take a fraction of the time of all its steps."""
@@ -103,6 +120,24 @@ def byte_pairs(definition: bytes) -> BytePairs:
     return BytePairs(definition)
 
 
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text where the bytes around them show that a pre-token starts."""
+    earlier, before, byte = data[:-2], data[1:-1], data[2:]
+    # White space beyond ASCII has the byte 0xC2, or one below 0xA1, before its last.
+    after_solid = (before > 0x20) & ((before < 0x80) | ((earlier > 0xA0) & (earlier != 0xC2)))
+    word = after_solid & ((byte == ord(" ")) | (byte == ord("\n")))
+    mark = _is_letter(before) & reduce(or_, (byte == code for code in _MARKS.encode()))
+    line = (earlier > 0x20) & (earlier < 0x80) & (before == ord("\n")) & _is_letter(byte)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[2:-1] = word | mark | line
+    return cuts
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    lowered = data | 0x20
+    return (lowered >= ord("a")) & (lowered <= ord("z"))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from tests.support import assert_same_rows
 EDIT_SCHEMA = "doc_id long, edit_id long, start long, deleted long, inserted string"
 
 # Fragments whose tokens depend on their neighbours.
-FRAGMENTS = [*" \n\xa0\x1c'sé1.!語😀", "  ", "ll", "the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\xa0 \x1c'sé1.!語😀", "  ", "ll", "the", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
@@ -37,20 +38,23 @@ def edited(text, start, deleted, inserted):
     return text[:start] + (inserted or "") + text[start + max(deleted or 0, 0) :]
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(TEXTS | st.text())
-def test_chunks_give_the_ids_of_the_whole_text(definition, ids_of, text):
-    assert byte_pairs(definition).encode(text) == pack_ids(ids_of(text))
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(TEXTS | st.text(), min_size=1, max_size=4))
+def test_chunks_give_the_ids_of_the_whole_text(definition, ids_of, texts):
+    encoder, expected = byte_pairs(definition), [pack_ids(ids_of(text)) for text in texts]
+    assert [b"".join(encoder.encode_chunks(encoder.chunks(text))) for text in texts] == expected
+    assert encoder.encode_batch(pa.array(texts)).to_pylist() == expected
 
 
 def test_another_kind_of_tokenizer_sees_whole_texts():
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(str(path)).encode("Some words, here.", add_special_tokens=False).ids
     encoder = BytePairs(path.read_bytes())
-    assert len(encoder.chunks("Some words, here.")) == 1 and encoder.encode("Some words, here.") == pack_ids(expected)
+    assert len(encoder.chunks("Some words, here.")) == 1
+    assert encoder.encode_batch(pa.array(["Some words, here."])).to_pylist() == [pack_ids(expected)]
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(TEXTS, st.lists(st.tuples(st.integers(-2, 80), st.integers(-1, 20), TEXTS), max_size=6), st.integers(1, 12))
 def test_the_tree_follows_any_edits(definition, ids_of, text, edits, leaf_chars):
     encoder = byte_pairs(definition)
