@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 Encoding keeps an agenda of the adjacent symbol pairs that form a piece, and always merges the pair
-with the highest score, the leftmost among equals. No piece spans two words, so each distinct word
-is merged once and remembered. Every Arrow batch is checked against the ``sentencepiece`` library,
-which also supplies the model's own text normalisation. A disagreement fails the job.
+with the highest score, the leftmost among equals. Where two characters stand side by side in no
+piece, no merge can cross; so texts are cut there into words, and each distinct word is merged once
+and remembered. Every Arrow batch is checked against the ``sentencepiece`` library, which also
+supplies the model's own text normalisation. A disagreement fails the job.
 """
 
 import os
-import re
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import batched, pairwise
@@ -27,7 +28,6 @@ from riskloom.llm.vocabularies import ID_BYTES, SENTENCE_PIECE_FILE, ChunkMemory
 type ModelPath = str | os.PathLike | None
 
 _SPACE_MARK = "▁"
-_WORD = re.compile(f"{_SPACE_MARK}*+[^{_SPACE_MARK}]+|{_SPACE_MARK}+")
 _WORDS_PER_CHECK = 100
 
 # A control id reads as nothing, but parts the bytes around it. While decoding it is the byte 0xFF,
@@ -109,8 +109,8 @@ class PieceCodec:
         self._costs = {piece: -library.get_score(n) for piece, n in normal.items()}
         self._packed = {piece: pack_ids([n]) for piece, n in normal.items()}
         self._byte_ids = {value: n for n, value in byte_values.items()}
-        self._splits = all(len(_WORD.findall(piece)) == 1 for piece in normal)
-        self._memory = ChunkMemory(self._merge)
+        self._letters, self._apart = _pair_table(normal)
+        self._memory = ChunkMemory(self._merge, capacity=690_000)
         self._unchecked: list[str] = []
 
         # What each piece reads as at the start of a text, and then what it reads as further on.
@@ -123,34 +123,39 @@ class PieceCodec:
 
     def encode_batch(self, texts: list[str], check_whole_texts: bool = False) -> pa.Array:
         """The ids of each text. Raises ``ValueError`` if the library encodes differently."""
-        packed = [self._encode(text) for text in texts]
-        new_words = ["".join(words).replace(_SPACE_MARK, " ") for words in batched(self._unchecked, _WORDS_PER_CHECK)]
-        for text in texts if check_whole_texts else new_words:
-            if self._encode(text) != pack_ids(self._library.encode(text)):
+        packed = self._encode(texts)
+        new_words = ["\n".join(("", *words)) for words in batched(self._unchecked, _WORDS_PER_CHECK)]
+        checked = (texts, packed) if check_whole_texts else (new_words, self._encode(new_words))
+        for text, ids in zip(*checked):
+            if ids.as_py() != pack_ids(self._library.encode(text)):
                 raise ValueError(f"The library encodes {text[:80]!r} differently. Is this a merge-type model?")
         self._unchecked.clear()
-        offsets = offsets_of([len(ids) // ID_BYTES for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        data, offsets = raw(packed)
+        return pa.ListArray.from_arrays((offsets // ID_BYTES).astype(np.int32), data.view(np.int32))
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Raises ``ValueError`` if the library decodes differently."""
         size, offsets = len(self._speaks), offsets_of(lists.value_lengths().to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < size), ids, self._library.unk_id())
+        ids = np.where((ids >= 0) & (ids < size), ids, self._library.unk_id()).astype(np.int32)
         speaking = np.append(np.flatnonzero(self._speaks[ids]), len(ids))
         surfaces = np.append(ids + size, 0)
         surfaces[speaking[np.searchsorted(speaking, offsets)]] %= size
         data, ends = raw(self._surfaces.take(surfaces[:-1]))
         texts = [_as_text(data[start:stop].tobytes()) for start, stop in pairwise(ends[offsets].tolist())]
         for text, (start, stop) in zip(texts, pairwise(offsets.tolist())):
-            if start < stop and text != self._library.decode(ids[start:stop].tolist()):
+            if start < stop and text != self._library.decode(ids[start:stop]):
                 raise ValueError(f"The library decodes the ids of {text[:80]!r} differently")
         return pa.array(texts, pa.string())
 
-    def _encode(self, text: str) -> bytes:
-        normalised = self._library.normalize(text)
-        words = _WORD.findall(normalised) if self._splits else [normalised]
-        return b"".join(map(self._memory.__getitem__, words))
+    def _encode(self, texts: list[str]) -> pa.Array:
+        normalised = list(map(self._library.normalize, texts))
+        data, offsets = raw(pa.array(normalised, pa.string()))
+        letters = self._letters.take(np.frombuffer("".join(normalised).encode("utf-32-le"), "<i4"))
+        apart = self._apart.take(letters[:-1] * len(self._apart) + letters[1:])
+        cuts, starts_a_character = np.zeros(len(data) + 1, bool), data & 0xC0 != 0x80
+        cuts[:-1][starts_a_character] = np.append(True, apart)
+        return self._memory.encode_texts(data, offsets, cuts)
 
     def _merge(self, word: str) -> bytes:
         self._unchecked.append(word)
@@ -173,6 +178,17 @@ def piece_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _pair_table(pieces: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A small number for each code point, and for each two numbers whether no piece has them side by side."""
+    pairs = np.array([(ord(a), ord(b)) for piece in pieces for a, b in pairwise(piece)], int).reshape(-1, 2)
+    paired = np.unique(pairs)
+    letters = np.zeros(sys.maxunicode + 1, np.int32)
+    letters[paired] = np.arange(1, len(paired) + 1)
+    apart = np.ones((len(paired) + 1, len(paired) + 1), bool)
+    apart[letters[pairs[:, 0]], letters[pairs[:, 1]]] = False
+    return letters, apart
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
