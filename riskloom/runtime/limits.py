@@ -27,5 +27,8 @@ RANKED_ROWS_PER_TASK = Limit("spark.riskloom.maxRankedRowsPerTask", 250_000)
 # The largest CSV file that a single task holds in memory and parses.
 WHOLE_FILE_BYTES = Limit("spark.riskloom.maxWholeFileBytes", 16 * _MEBIBYTE)
 
+# The most records in one written CSV file. Fields may hold line breaks, so one task reads such a file whole.
+CSV_RECORDS_PER_FILE = Limit("spark.riskloom.maxCsvRecordsPerFile", 100_000)
+
 # A quote that stays open over whole blocks of more than this size is taken to be unclosed.
 RECORD_BYTES = Limit("spark.riskloom.maxRecordBytes", 256 * _MEBIBYTE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.conform import cast_columns, present_columns
 from riskloom.runtime import filesystem
 from riskloom.runtime.concurrency import map_concurrently
+from riskloom.runtime.limits import CSV_RECORDS_PER_FILE
 from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
 from riskloom.star_schema import TABLES, TableSpec
 
@@ -62,6 +63,8 @@ def save_table(
     if filesystem.is_file(spark, path) or entries > filesystem.count(spark, f"{path}/{_SPARK_OUTPUT}"):
         raise FileExistsError(f"{path} holds other files than an earlier version of the table")
     writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
+    if file_format != PARQUET:
+        writer = writer.option("maxRecordsPerFile", CSV_RECORDS_PER_FILE.of(spark))
     with session_settings(spark, COMPILABLE_STAGES | (_PARTITIONED_WRITE if partition_by else {})):
         writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
 

@@ -11,6 +11,8 @@ from riskloom.crosscheck import crosscheck_sql
 from riskloom.feeds import COMPLAINT_HEADERS, CORE_FEEDS, MACRO_SERIES
 from riskloom.jobs import JOBS
 from riskloom.plans import adhoc, dashboards, exploration, layers, macro, publishing
+from riskloom.runtime.limits import CSV_RECORDS_PER_FILE
+from riskloom.runtime.session import session_settings
 from riskloom.sources.tables import read_table
 from riskloom.star_schema import TABLES
 from tests.books import sample_table, write_book
@@ -45,6 +47,21 @@ def contents(folder):
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def records_per_file(folder):
+    options = pyarrow.csv.ParseOptions(newlines_in_values=True)
+    return sorted(len(pyarrow.csv.read_csv(part, parse_options=options)) for part in folder.glob("part-*"))
+
+
+def test_processed_complaints_are_cut_into_files_of_bounded_length(spark, tmp_path):
+    # Made-up narratives of two lines each.
+    rows = [(number, f'I said "{number}",\nand left') for number in range(25)]
+    book = write_book(tmp_path / "raw", complaints=[{"complaint_id": n, "complaint_narrative": t} for n, t in rows])
+    with session_settings(spark, {CSV_RECORDS_PER_FILE.setting: "10"}):
+        stored = layers.complaints_processed(spark, book, str(tmp_path))
+    assert records_per_file(tmp_path / "complaints_processed") == [5, 10, 10]
+    assert rows_of(stored.select("complaint_id", "complaint_narrative")) == rows
+
+
 def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_book, tmp_path, caplog):
     before = contents(downloads)
     with caplog.at_level(logging.INFO, "riskloom"):
