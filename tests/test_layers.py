@@ -62,6 +62,15 @@ def test_processed_complaints_are_cut_into_files_of_bounded_length(spark, tmp_pa
     assert rows_of(stored.select("complaint_id", "complaint_narrative")) == rows
 
 
+def test_every_layer_table_is_cut_into_files_of_bounded_length(spark, small_book, tmp_path):
+    with session_settings(spark, {CSV_RECORDS_PER_FILE.setting: "500"}):
+        summary = layers.build_analytics_layers(spark, small_book, str(tmp_path), str(tmp_path))
+    assert_matches_sql(summary, duckdb_over(small_book), crosscheck_sql("build_analytics_layers"))
+    for table in summary.collect():
+        lengths = records_per_file(tmp_path / table.table_name)
+        assert max(lengths) <= 500 and sum(lengths) == table.row_count
+
+
 def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_book, tmp_path, caplog):
     before = contents(downloads)
     with caplog.at_level(logging.INFO, "riskloom"):
