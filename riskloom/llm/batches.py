@@ -1,11 +1,6 @@
 """Running Python over Arrow batches of text, in slices of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,24 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import riskloom
-from riskloom.runtime import filesystem
-from riskloom.runtime.scratch import shared_folder
+from riskloom.runtime.shipping import ship_library
 
 # Working arrays are some tens of times larger than the text that they are made from.
 SLICE_BYTES = 2 << 20
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on every executor, also on those that start later. Once per session is enough."""
-    package = Path(riskloom.__file__).parent
-    if package.is_dir():
-        path = f"{shared_folder(spark)}/libraries/riskloom-{uuid.uuid4().hex}.zip"
-        filesystem.create_file(spark, path, _zipped(package))
-        spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
-
-
 def sliced_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:
@@ -100,11 +83,3 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices of several ranges, end to end."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    return content.getvalue()

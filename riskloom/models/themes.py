@@ -1,13 +1,13 @@
 """Themes in complaint narratives, by latent Dirichlet allocation over hashed words."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literals
+from riskloom.models.allocation import ThemeAllocation, fit_allocation
 from riskloom.operators.complaints import counted_complaints, with_month_received
 from riskloom.operators.conform import add_missing_columns, label_unknown
 from riskloom.runtime.scratch import materialize
@@ -26,7 +26,7 @@ _REDACTIONS = ("xxx", "xxxx", "xxxxx")
 
 _TERMS_PER_THEME = 8
 
-# Each step of the optimiser passes over all narratives. Spark weights them as in a bootstrap sample.
+# Each step of the optimiser passes over all narratives.
 _STEPS = 20
 
 _NO_THEMES = {"weights": "array<double>", "theme_names": "array<string>"}
@@ -58,18 +58,7 @@ def fit_themes(texts: DataFrame, themes: int = 8, max_word_share: float = _MAX_W
         inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True, locale="en_US"
     )
     hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_SLOTS, binary=True)
-    allocation = LDA(
-        featuresCol="counts",
-        topicDistributionCol="theme_weights",
-        k=themes,
-        maxIter=_STEPS,
-        topicConcentration=_SLOT_PRIOR,
-        optimizeDocConcentration=False,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        learningDecay=0.01,
-        seed=0,
-    ).fit(hasher.transform(remover.transform(words)))
+    allocation = fit_allocation(hasher.transform(remover.transform(words)), _SLOTS, themes, _STEPS, _SLOT_PRIOR)
     names = _theme_names(allocation, hasher, distinctive)
     naming = SQLTransformer(statement=f"SELECT *, array({literals(names)}) AS theme_names FROM __THIS__")
     return PipelineModel([tokeniser, remover, hasher, allocation, naming])
@@ -96,9 +85,9 @@ def monthly_theme_shares(model: PipelineModel, texts: DataFrame) -> DataFrame:
     )
 
 
-def _theme_names(allocation: LDAModel, hasher: HashingTF, usage: DataFrame) -> list[str]:
+def _theme_names(allocation: ThemeAllocation, hasher: HashingTF, usage: DataFrame) -> list[str]:
     """The leading slots of each theme, each called by its commonest word."""
-    leading = (-allocation.topicsMatrix().toArray().T).argsort()[:, :_TERMS_PER_THEME].tolist()
+    leading = (-allocation.topics.T).argsort()[:, :_TERMS_PER_THEME].tolist()
     hashed = hasher.transform(usage.withColumn("terms", F.array("word")))
     slots = hashed.withColumn("slot", F.unwrap_udt("counts")["indices"][0]).where(F.col("slot").isin(sum(leading, [])))
     word_of = dict(slots.groupBy("slot").agg(F.max_by("word", F.struct("count", "word"))).collect())

@@ -6,10 +6,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.models import loan_scoring, themes
+from riskloom.models.allocation import ThemeAllocation, fit_allocation
 from riskloom.models.forecast import forecast_complaints
 from riskloom.models.risk_factors import FACTORS
 from riskloom.models.risk_outlook import monthly_signals
@@ -268,6 +271,40 @@ def test_hardship_emerges_as_a_theme_of_the_sample_complaints(spark):
     assert shares.drop(columns="").loc[theme].min() > 0.6 and shares.loc[theme, ""] < 0.25
 
 
+def word_sets(spark, count):
+    """Made-up documents of 0 to 39 of 90 words, most of them from one third of the words."""
+    rng = random.Random(0)
+    sets = [
+        {rng.randrange(90) if rng.random() < 0.2 else rng.randrange(30) + number % 3 * 30 for _ in range(number % 40)}
+        for number in range(count)
+    ]
+    return sets, spark.createDataFrame([(Vectors.sparse(90, dict.fromkeys(words, 1)),) for words in sets], ["counts"])
+
+
+def test_theme_weights_inferred_in_arrays_are_those_of_mllib(spark):
+    _, documents = word_sets(spark, 300)
+    model = LDA(featuresCol="counts", k=3, maxIter=8, subsamplingRate=1, optimizeDocConcentration=False, seed=0)
+    model = model.setLearningOffset(0.01).setLearningDecay(0.01).fit(documents)
+    rows = ThemeAllocation.of(model.topicsMatrix().toArray()).transform(model.transform(documents)).collect()
+    assert len(rows) == 300
+    for row in rows:
+        assert row.theme_weights.toArray() == pytest.approx(row.topicDistribution.toArray(), abs=0.005)
+
+
+def test_every_word_of_every_document_counts_once_however_they_are_partitioned(spark):
+    sets, documents = word_sets(spark, 300)
+    whole, dealt = (fit_allocation(documents.repartition(parts), 90, 3, 4, 0.005).topics for parts in (1, 5))
+    assert whole.sum(axis=1) == pytest.approx([sum(w in words for words in sets) + 0.015 for w in range(90)], rel=1e-4)
+    assert dealt == pytest.approx(whole, abs=0.01)
+
+
+def test_a_document_may_use_every_slot(spark):
+    topics = np.repeat([[9.0, 0.005], [0.005, 9.0]], [15_000, 45_000], axis=0)
+    document = spark.createDataFrame([(Vectors.sparse(60_000, dict.fromkeys(range(60_000), 1)),)], ["counts"])
+    weights = ThemeAllocation.of(topics).transform(document).first().theme_weights
+    assert weights.toArray() == pytest.approx([0.25, 0.75], abs=1e-4)
+
+
 def test_narratives_without_an_id_or_a_date_are_learnt_from(spark, tmp_path):
     # Made-up narratives of one word each.
     complaints = [{"complaint_narrative": f"word{letter}"} for letter in "abcdefg"]
