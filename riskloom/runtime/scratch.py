@@ -52,10 +52,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
+def materialize_as_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for many wide rows: as Parquet, later steps read only their columns."""
     spark = df.sparkSession
     path = output_folder(spark)
     with session_settings(spark, COMPILABLE_STAGES):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

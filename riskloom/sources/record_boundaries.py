@@ -4,11 +4,17 @@ A task cannot know whether its block starts inside a quoted field. So each line
 If it ends in the same state either way, it *settles* the state; otherwise it keeps or flips it. The
 state at any point is then the parity of the flips since the last settling line. A whole block has
 an effect of the same form, so one rule gives the state before each block and before each line.
+
+After a settling line the state is known without any other block. The task that reads the lines
+joins those records at once, so only the few *loose* lines around them are ever shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +23,7 @@ from riskloom.operators.conform import union_all
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime.limits import RECORD_BYTES
 from riskloom.runtime.scratch import materialize, materialize_as_table
+from riskloom.runtime.shipping import ship_library
 from riskloom.sources.file_order import FILE_PATH
 
 HAS_TEXT = r"line NOT IN ('', '\r')"
@@ -50,8 +57,12 @@ class RecordBoundaries:
     def __init__(self, lines: DataFrame) -> None:
         outside, inside = (ends_in_quotes(F.col("line"), starts_in_quotes) for starts_in_quotes in (False, True))
         effects = lines.withColumns({"flip": outside.cast("int"), "settles": outside == inside})
+        effects = effects.withColumn("has_text", F.expr(HAS_TEXT))
+        ship_library(lines.sparkSession)
+        columns = [*effects.dtypes, ("n_lines", "bigint"), ("loose", "boolean"), ("joined", "string")]
+        joined = effects.mapInArrow(_join_settled, ", ".join(f"{name} {kind}" for name, kind in columns))
         # Stored, because the blocks of another scan would depend on the executors at hand.
-        self._lines = materialize_as_table(effects.withColumn("has_text", F.expr(HAS_TEXT)))
+        self._lines = materialize_as_table(joined, compression="zstd")
 
     def headers(self) -> DataFrame:
         """Each ``file_path`` with its ``header_record`` or null, and whether it is ``unclosed`` and ``has_records``."""
@@ -68,7 +79,8 @@ class RecordBoundaries:
 
     def records(self) -> DataFrame:
         """``file_path``, ``position`` and ``record`` of all records after the headers."""
-        return self._assembled(self._lines).where("position > header_position").drop("header_position")
+        assembled = self._assembled(self._lines).where("position > header_position").drop("header_position")
+        return assembled.unionByName(self._settled_records())
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -90,7 +102,7 @@ class RecordBoundaries:
         settled = self._lines.where("settles").groupBy(*_BLOCK).agg(F.max("sequence").alias("last_settled"))
         effects = lookup_join(self._lines, settled, _BLOCK).groupBy(*_BLOCK, "block_end")
         blocks = effects.agg(
-            F.expr("count(*) AS n_lines"),
+            F.expr("sum(n_lines) AS n_lines"),
             F.expr("min(sequence) AS first_sequence"),
             F.expr("min(IF(has_text, sequence, NULL)) AS first_text"),
             F.expr("max(IF(has_text, sequence, NULL)) AS last_text"),
@@ -113,9 +125,20 @@ class RecordBoundaries:
         )
         return materialize(described.drop("n_lines", "first_sequence", "first_text", "settles", "flip"))
 
+    def _settled_records(self) -> DataFrame:
+        """The records that were joined as they were read. Each follows another record, so none is a header."""
+        parts = r"IF(unclosed AND n_lines > 1, split(joined, '\n'), array(joined))"
+        return (
+            lookup_join(self._lines.where("NOT loose"), self._blocks, _BLOCK)
+            .selectExpr("file_path", "sequence + shift AS start", f"posexplode({parts}) AS (place, line)")
+            .where(HAS_TEXT)
+            .selectExpr("file_path", "start + place AS position", f"{_RECORD} AS record")
+        )
+
     def _assembled(self, lines: DataFrame) -> DataFrame:
-        """Only blocks that may hold part of a record of several lines are shuffled."""
-        placed = lookup_join(lines, self._blocks, _BLOCK).withColumn("position", F.expr("sequence + shift"))
+        """The records in loose lines. Only those of blocks that may hold part of a longer record are shuffled."""
+        loose = lookup_join(lines.where("loose"), self._blocks, _BLOCK)
+        placed = loose.withColumn("position", F.expr("sequence + shift"))
         line_by_line = F.expr("unclosed OR NOT (enters_quoted OR may_open)")
         stated = _with_states(placed.where(~line_by_line))
         in_block = Window.partitionBy(*_BLOCK).orderBy("sequence").rowsBetween(Window.unboundedPreceding, 0)
@@ -132,6 +155,41 @@ class RecordBoundaries:
         return records.selectExpr(*columns[:-1], f"{_RECORD} AS record")
 
 
+def _join_settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of the ``n_lines`` between two certain ends of a record, with their text in ``joined``.
+
+    Such a row starts and ends outside quotes, so it has no effect on the state. Other lines stay ``loose``.
+    """
+    for batch in filter(len, batches):
+        block, flip, settles = (batch[name].to_numpy(zero_copy_only=False) for name in ("block", "flip", "settles"))
+        other_file = pc.not_equal(batch["file_path"][1:], batch["file_path"][:-1]).to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(other_file | (block[1:] != block[:-1])) + 1), len(batch)]
+        loose, begins = np.ones((2, len(batch)), bool)
+        for first, stop in zip(edges, edges[1:]):
+            if len(ends := first + _certain_ends(flip[first:stop], settles[first:stop])):
+                loose[ends[0] : ends[-1]] = begins[ends[0] : ends[-1]] = False
+                begins[ends[:-1]] = True
+
+        starts = np.flatnonzero(begins)
+        offsets, loose = np.append(starts, len(batch)), loose[starts]
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["line"]), pa.scalar("\n", batch["line"].type))
+        changed = {
+            "line": pc.if_else(loose, texts, None),
+            "flip": flip[starts] * loose,
+            "settles": settles[starts] & loose,
+        }
+        rows = {name: changed[name] if name in changed else batch[name].take(starts) for name in batch.column_names}
+        added = {"n_lines": np.diff(offsets), "loose": loose, "joined": pc.if_else(loose, None, texts)}
+        yield pa.record_batch(rows | added)
+
+
+def _certain_ends(flip: np.ndarray, settles: np.ndarray) -> np.ndarray:
+    """After how many of some consecutive lines a record ends, whatever the state before them."""
+    last_settled = np.maximum.accumulate(np.where(settles, np.arange(len(flip)), -1))
+    flips = np.cumsum(flip)
+    return np.flatnonzero((last_settled >= 0) & ((flips - (flips - flip)[last_settled]) % 2 == 0)) + 1
+
+
 def _before(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 

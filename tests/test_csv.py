@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from unittest import mock
 
 import pytest
@@ -21,6 +22,7 @@ from riskloom.runtime.session import session_settings
 from riskloom.sources import inputs
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.csv_tables import read_csv_table
+from riskloom.sources.record_boundaries import RecordBoundaries, read_lines
 from riskloom.sources.tables import CSV, write_table
 from tests.books import sample_table, write_book
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, physical_plan, rows_of
@@ -170,6 +172,18 @@ def test_broken_large_deliveries_are_quarantined_and_the_others_loaded(spark, tm
     ]
 
 
+def test_records_of_several_lines_are_joined_without_shuffling_the_file(spark, tmp_path):
+    # Made-up records of three lines each.
+    expected = [(1 + 3 * number, f'{number},"first\n\nthird {number}",end') for number in range(20_000)]
+    (tmp_path / "t.csv").write_text("\n".join(["a,b,c", *(record for _, record in expected)]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        records = RecordBoundaries(read_lines(spark, [str(tmp_path)])).records().select("position", "record")
+        assert rows_of(records) == expected
+    plan = spark._jvm.PythonSQLUtils.explainString(records._jdf.queryExecution(), "formatted")
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)]
+    assert 0 < sum(shuffled) < len(expected) / 50
+
+
 def test_a_file_may_have_thousands_of_columns(spark, tmp_path):
     names = [f"column\n{number}" for number in range(2_500)]
     (tmp_path / "t.csv").write_bytes(as_csv([names]))
