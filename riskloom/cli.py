@@ -28,7 +28,7 @@ _SHARED_OPTIONS = {
     "store": "folder of the stored tables; give the same one on every run",
     "warehouse": "folder of the warehouse",
     "database": "name of the warehouse in the Spark catalog",
-    "file_format": "parquet or csv",
+    "file_format": "parquet, csv or csv.gz",
     "url": "JDBC address",
     "properties": "file of key=value connection properties",
     "first": "first day of the period",

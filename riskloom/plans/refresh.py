@@ -14,7 +14,7 @@ from riskloom.runtime import filesystem
 from riskloom.runtime.scratch import output_folder
 from riskloom.sources.inputs import Source, fingerprint
 from riskloom.sources.stored import Journal
-from riskloom.sources.tables import CSV, read_analytics_layer
+from riskloom.sources.tables import GZIP_CSV, PARQUET, read_analytics_layer
 from riskloom.sources.warehouse import Warehouse
 from riskloom.star_schema import DIM_TIME
 
@@ -27,7 +27,7 @@ def full_refresh(
     output: str | None = None,
     warehouse: str | None = None,
     database: str | None = None,
-    file_format: str = CSV,
+    file_format: str = GZIP_CSV,
     run_id: str | None = None,
 ) -> DataFrame:
     """Build the layers, load the warehouse and publish the views. Returns a summary per month.
@@ -35,14 +35,14 @@ def full_refresh(
     A run works in a folder of its own under ``output``. Its id is by default a fingerprint of the
     input files, so started again on the same inputs it skips the stages that it finished. Readers go
     on seeing the previous run until one step switches all tables; ``<output>/published`` then names
-    the new layers.
+    the new layers. Every run keeps a whole copy of them, so their CSV files are gzipped by default.
     """
     location = output_folder(spark, output)
     run = f"{location}/run-{run_id or fingerprint(spark, source, CORE_FEEDS)}-{file_format}"
     layers = {"processed": f"{run}/processed", "analytics": f"{run}/analytics"}
     target = Warehouse(spark, output_folder(spark, warehouse or f"{location}/warehouse"), database)
     # CSV is for delivery only. The warehouse is loaded from Parquet, which needs no parsing.
-    typed_copy = f"{run}/typed" if file_format == CSV else None
+    typed_copy = f"{run}/typed" if file_format != PARQUET else None
 
     def build_layers() -> None:
         build_analytics_layers(spark, source, **layers, file_format=file_format, typed_copy=typed_copy)

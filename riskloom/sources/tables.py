@@ -15,7 +15,7 @@ from riskloom.runtime.limits import CSV_RECORDS_PER_FILE
 from riskloom.runtime.session import COMPILABLE_STAGES, session_settings
 from riskloom.star_schema import TABLES, TableSpec
 
-PARQUET, CSV = "parquet", "csv"
+PARQUET, CSV, GZIP_CSV = "parquet", "csv", "csv.gz"
 
 # Standard CSV: doubled quotes, line breaks inside quotes, padding kept and null as an empty field.
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -28,6 +28,7 @@ _WRITE_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     },
 }
+_WRITE_OPTIONS[GZIP_CSV] = _WRITE_OPTIONS[CSV] | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # With a non-character as the null marker, a quoted empty text stays distinct from an empty field.
 _READ_OPTIONS = {PARQUET: {}, CSV: _CSV_DIALECT | {"multiLine": "true", "nullValue": chr(0xFFFF)}}
 
@@ -66,7 +67,7 @@ def save_table(
     if file_format != PARQUET:
         writer = writer.option("maxRecordsPerFile", CSV_RECORDS_PER_FILE.of(spark))
     with session_settings(spark, COMPILABLE_STAGES | (_PARTITIONED_WRITE if partition_by else {})):
-        writer.save(path, file_format, mode="overwrite", partitionBy=partition_by)
+        writer.save(path, _uncompressed(file_format), mode="overwrite", partitionBy=partition_by)
 
 
 def write_table(
@@ -74,7 +75,8 @@ def write_table(
 ) -> DataFrame:
     """Write a table and return it as read back from its files."""
     save_table(df, location, name, file_format, partition_by)
-    return df.sparkSession.read.load(f"{location}/{name}", file_format, df.schema, **_READ_OPTIONS[file_format])
+    kind = _uncompressed(file_format)
+    return df.sparkSession.read.load(f"{location}/{name}", kind, df.schema, **_READ_OPTIONS[kind])
 
 
 def write_by_month(fact: DataFrame, location: str, spec: TableSpec) -> DataFrame:
@@ -100,3 +102,7 @@ def read_analytics_layer(spark: SparkSession, location: str) -> dict[str, DataFr
     """The seven tables of a stored analytics layer, by name."""
     tables = map_concurrently(spark, lambda spec: read_table(spark, location, spec.name, spec.layer_types), TABLES)
     return {spec.name: table for spec, table in zip(TABLES, tables)}
+
+
+def _uncompressed(file_format: str) -> str:
+    return CSV if file_format == GZIP_CSV else file_format
