@@ -3,17 +3,19 @@
 import csv
 import logging
 from datetime import date
+from unittest import mock
 
 import pyarrow.csv
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskloom.crosscheck import crosscheck_sql
 from riskloom.feeds import COMPLAINT_HEADERS, CORE_FEEDS, MACRO_SERIES
 from riskloom.jobs import JOBS
 from riskloom.plans import adhoc, dashboards, exploration, layers, macro, publishing
-from riskloom.runtime.limits import CSV_RECORDS_PER_FILE
+from riskloom.runtime.limits import CSV_BYTES_PER_FILE, CSV_RECORDS_PER_FILE
 from riskloom.runtime.session import session_settings
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import CSV, read_table, write_table
 from riskloom.star_schema import TABLES
 from tests.books import sample_table, write_book
 from tests.support import assert_matches_sql, duckdb_over, physical_plan, rows_of
@@ -71,6 +73,33 @@ def test_every_layer_table_is_cut_into_files_of_bounded_length(spark, small_book
         assert max(lengths) <= 500 and sum(lengths) == table.row_count
 
 
+def test_long_narratives_do_not_make_large_layer_files(spark, tmp_path):
+    # Made-up narratives: short ones, then a run of long ones that grow when they are encoded and quoted.
+    rows = [(number, '"é",\n' * (500 if number >= 900 else 1)) for number in range(1000)]
+    book = write_book(tmp_path / "raw", complaints=[{"complaint_id": n, "complaint_narrative": t} for n, t in rows])
+    out, limit, longest_record = tmp_path / "out", 100_000, 4_100
+    with session_settings(spark, {CSV_BYTES_PER_FILE.setting: str(limit)}):
+        summary = layers.build_analytics_layers(spark, book, str(out), str(out))
+    assert max(part.stat().st_size for part in out.glob("*/part-*")) <= limit + longest_record
+    assert_matches_sql(summary, duckdb_over(book), crosscheck_sql("build_analytics_layers"))
+    stored = read_table(spark, str(out), "complaints_processed", {"complaint_id": "bigint"})
+    assert rows_of(stored.select("complaint_id", "complaint_narrative")) == rows
+
+
+def test_one_huge_record_does_not_shatter_a_table_into_tiny_files(spark, tmp_path):
+    table = spark.range(0, 256, numPartitions=2).selectExpr("id", "repeat('x', IF(id = 70, 50000, 100)) AS `a.b`")
+    with session_settings(spark, {CSV_BYTES_PER_FILE.setting: "10000"}):
+        stored = write_table(table, str(tmp_path), "texts", CSV)
+    assert records_per_file(tmp_path / "texts") == [64] * 4
+    assert rows_of(stored) == rows_of(table)
+
+
+def test_a_table_of_short_records_is_written_once(spark, tmp_path):
+    with mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        assert write_table(spark.range(100), str(tmp_path), "numbers", CSV).count() == 100
+    assert save.call_count == 1
+
+
 def test_csv_downloads_give_the_same_analytics_tables(spark, downloads, small_book, tmp_path, caplog):
     before = contents(downloads)
     with caplog.at_level(logging.INFO, "riskloom"):
